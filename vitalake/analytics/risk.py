@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import demographics, pressure, risk
 from vitalake.functions.rules import UNKNOWN
-from vitalake.operators.frames import union_all
+from vitalake.operators.frames import materialize, union_all
 from vitalake.operators.keyed import top_per_key
 from vitalake.plans.customers import RISK_FLAGS, customer_dimension
 from vitalake.plans.latest import latest_entries
@@ -61,7 +61,8 @@ def overdue_by_programme(raw: Tables, as_of: date, size: int = 100) -> DataFrame
         .select(programme, *details)
     )
     urgency = [F.desc(COMPOSITE), "latest_checkup_date", "customer_id"]
-    lists = top_per_key(overdue, [programme], urgency, size, "list_position")
+    # Stored first: pushing the last filter down through all the scoring rules would stall the optimizer.
+    lists = materialize(top_per_key(overdue, [programme], urgency, size, "list_position"))
     return lists.where(F.col(programme) != risk.NO_RECOMMENDATION).select(programme, "list_position", *details)
 
 

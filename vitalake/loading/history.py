@@ -14,6 +14,19 @@ from vitalake.operators.frames import union_all
 from vitalake.tables import BATCH, SourceTable
 
 
+def row_versions(start: DataFrame, batches: DataFrame, key: str) -> DataFrame:
+    """Every state of every key, with the batch that brought it, if any, and the one it was ``replaced_in``."""
+    first_batches = batches.groupBy(key).agg(F.min(BATCH).alias("replaced_in"))
+    next_batch = F.lead(BATCH).over(Window.partitionBy(key).orderBy(BATCH))
+    return union_all([start.join(first_batches, key, "left"), batches.distinct().withColumn("replaced_in", next_batch)])
+
+
+def state_after(versions: DataFrame, number: int) -> DataFrame:
+    """The table that ``row_versions`` describe, as it stood after one batch."""
+    is_current = f"({BATCH} IS NULL OR {BATCH} <= {number}) AND (replaced_in IS NULL OR replaced_in > {number})"
+    return versions.where(is_current).drop(BATCH, "replaced_in")
+
+
 def _successive_states(start: DataFrame, batches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each key's ``state`` beside the ``previous`` one. The starting row has no batch number and is first."""
     state = as_struct(columns, "state")

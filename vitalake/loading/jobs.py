@@ -112,8 +112,10 @@ def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None
     extracts, export = Extracts(spark, data_dir), FileExport(spark, output or new_folder(spark, "export"))
 
     def round_trip(table: SourceTable) -> DataFrame:
-        export.write(table.name, extracts.read(table.name), FIRST_LOAD)
-        export.write_many(table.name, extracts.batches(table.name).withColumnRenamed(BATCH, LOAD_ID))
+        source, batches = extracts.read(table.name), extracts.batches(table.name)
+        numbered_like_first = batches.where(f"{BATCH} = {FIRST_LOAD}").select(*source.columns)
+        export.write(table.name, source.union(numbered_like_first), FIRST_LOAD)
+        export.write_many(table.name, batches.withColumn(LOAD_ID, F.col(BATCH)))
         return export.read(table.name, table.schema)
 
     return load_summaries(dict(zip(SOURCE_TABLES, concurrently(spark, round_trip, SOURCE_TABLES.values()))))

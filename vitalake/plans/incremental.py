@@ -3,38 +3,69 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vitalake.loading.batches import batch_label, batch_numbers
+from vitalake.loading.history import row_versions, state_after
 from vitalake.operators.frames import materialize, union_all
-from vitalake.operators.keyed import upsert
-from vitalake.plans.customers import FLAGGED_READING_TABLES, customer_dimension
+from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, customer_dimension
 from vitalake.plans.staging import with_run_timestamp
+from vitalake.session import concurrently
 from vitalake.sources.stored import StoredTable
-from vitalake.tables import CHECKUPS, CUSTOMERS, SOURCE_TABLES, Tables
+from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, SourceTable, Tables
 
 
-def affected_customers(before: Tables, changes: Tables) -> DataFrame:
-    """The ids of the customers whose dimension row ``changes`` may alter.
+def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> list[int]:
+    """Apply to ``mart``, first built from ``start``, each batch that it does not hold; return their numbers.
 
-    A changed reading or checkup affects the customer it belonged to as well as the one it belongs to now.
+    The affected customers' rows are picked out of the large tables once, however many batches are pending.
+    Each batch is then worked out from that extract alone and upserted as a step of its own.
     """
-    touched = [changes[CHECKUPS.name].select("checkup_id")]
-    for table in FLAGGED_READING_TABLES:
-        touched.append(changes[table.name].select("checkup_id"))
-        touched.append(before[table.name].join(changes[table.name], table.key, "left_semi").select("checkup_id"))
-    earlier_checkups = before[CHECKUPS.name].join(union_all(touched).distinct(), "checkup_id", "left_semi")
-    owners = (earlier_checkups, changes[CHECKUPS.name], changes[CUSTOMERS.name])
-    return union_all(rows.select("customer_id") for rows in owners).distinct()
+    numbers = batch_numbers(union_all(batches[table.name].select(BATCH) for table in DIMENSION_INPUTS))
+    pending = [number for number in numbers if not mart.holds(batch_label(number))]
+    if not pending:
+        return []
+    affected = materialize(affected_customers(start, batches).where(F.col(BATCH).isin(pending)))
+    histories = _histories(start, batches, affected.select("customer_id"))
+    for number in pending:
+        tables = {name: state_after(versions, number) for name, versions in histories.items()}
+        customers = affected.where(f"{BATCH} = {number}")
+        for table in (CUSTOMERS, CHECKUPS):
+            tables[table.name] = tables[table.name].join(customers, "customer_id", "left_semi")
+        mart.upsert(with_run_timestamp(customer_dimension(tables, as_of)), batch_label(number))
+    return pending
 
 
-def refresh_dimension(mart: StoredTable, before: Tables, changes: Tables, as_of: date, label: str) -> None:
-    """Bring ``mart``, built from the raw tables ``before``, up to date with one batch.
+def affected_customers(start: Tables, batches: Tables) -> DataFrame:
+    """Each batch number with the customers whose dimension row that batch may alter.
 
-    ``changes`` holds each table's new rows, one per key. A batch whose ``label`` the mart holds is skipped.
+    A delivered reading or checkup counts for every parent that it has ever had, so moving it affects both its
+    old and its new customer.
     """
-    if mart.holds(label):
-        return
-    affected = materialize(affected_customers(before, changes))
-    after = {name: upsert(before[name], rows, [SOURCE_TABLES[name].key]) for name, rows in changes.items()}
-    for table in (CUSTOMERS, CHECKUPS):
-        after[table.name] = after[table.name].join(affected, "customer_id", "left_semi")
-    mart.upsert(with_run_timestamp(customer_dimension(after, as_of)), label)
+
+    def delivered(table: SourceTable) -> DataFrame:
+        return batches[table.name].select(BATCH, table.key)
+
+    def parents(table: SourceTable, touched: DataFrame) -> DataFrame:
+        return _parent_links(table, start, batches).join(touched.distinct(), table.key).drop(table.key)
+
+    checkups = union_all([delivered(CHECKUPS), *(parents(table, delivered(table)) for table in FLAGGED_READING_TABLES)])
+    return union_all([delivered(CUSTOMERS), parents(CHECKUPS, checkups)]).distinct()
+
+
+def _parent_links(table: SourceTable, start: Tables, batches: Tables) -> DataFrame:
+    link = [table.key, table.parent.key]
+    return union_all([start[table.name].select(*link), batches[table.name].select(*link).distinct()])
+
+
+def _histories(start: Tables, batches: Tables, customers: DataFrame) -> Tables:
+    """The ``row_versions`` of each table that belong to ``customers`` at some time."""
+    checkups = _parent_links(CHECKUPS, start, batches).join(customers, "customer_id", "left_semi").select("checkup_id")
+
+    def extract(table: SourceTable) -> DataFrame:
+        owners = checkups if table in FLAGGED_READING_TABLES else customers
+        versions = row_versions(start[table.name].drop("notes"), batches[table.name].drop("notes"), table.key)
+        return materialize(versions.join(owners, owners.columns, "left_semi"))
+
+    extracts = concurrently(customers.sparkSession, extract, DIMENSION_INPUTS)
+    return {table.name: rows for table, rows in zip(DIMENSION_INPUTS, extracts)}

@@ -7,9 +7,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.loading.batches import batch_label, batch_numbers, latest_rows, one_batch
-from vitalake.operators.frames import union_all
-from vitalake.operators.keyed import upsert
 from vitalake.plans.build import build_models, describe_models, publish_staging_view, store_mart
 from vitalake.plans.customers import DIMENSION, DIMENSION_INPUTS, checkup_metrics
 from vitalake.plans.facts import measurement_fact_table, panel_summary
@@ -20,17 +17,7 @@ from vitalake.plans.staging import RUN_TIMESTAMP, stage_readings
 from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import ANALYTICS, Warehouse
-from vitalake.tables import (
-    BATCH,
-    CHECKUPS,
-    CUSTOMERS,
-    GLUCOSE,
-    LIPIDS,
-    PRESSURE,
-    REPORTING_DATE,
-    SODIUM,
-    SourceTable,
-)
+from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, REPORTING_DATE, SODIUM, SourceTable
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table: SourceTable, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -136,17 +123,8 @@ def incremental_mart_refresh(
     mart = warehouse.table(ANALYTICS, DIMENSION, [CUSTOMERS.key])
     if not mart.exists():
         store_mart(DIMENSION, extracts, warehouse, as_of)
-
     names = [table.name for table in DIMENSION_INPUTS]
-    batches = dict(zip(DIMENSION_INPUTS, concurrently(spark, extracts.batches, names)))
-    for number in batch_numbers(union_all(rows.select(BATCH) for rows in batches.values())):
-        before, changes = {}, {}
-        for table, rows in batches.items():
-            earlier = latest_rows(rows.where(f"{BATCH} < {number}"), table.key).drop(BATCH)
-            before[table.name] = upsert(extracts[table.name], earlier, [table.key])
-            changes[table.name] = one_batch(rows, number)
-        refresh_dimension(mart, before, changes, as_of, batch_label(number))
-
+    refresh_dimension(mart, extracts, dict(zip(names, concurrently(spark, extracts.batches, names))), as_of)
     return mart.read().select(
         "customer_id",
         "email",

@@ -16,6 +16,7 @@ from vitalake.sources.folders import Location
 from vitalake.tables import SOURCE_TABLES
 
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+_KEY_SPAN = "MIN(k) AS first_key, MAX(k) AS last_key, COUNT(k) AS n"
 _HISTOGRAM_BUCKETS = 1024
 _WRITE_ATTEMPTS = 3
 
@@ -96,30 +97,27 @@ class Database:
 
     def _even_cuts(self, table: str, key: str) -> list[int]:
         """Keys that divide the table into at most ``max_connections`` ranges of about equal size."""
-        [(low, high, total)] = self._key_spans(table, key)
+        keys = f"SELECT {key} AS k FROM {table}"
+        [(low, high, total)] = self._whole_numbers(f"SELECT {_KEY_SPAN} FROM ({keys}) all_keys")
         share = total / self._max_connections
         cuts, rows_before = [], 0
-        for first_key, count in self._histogram(table, key, low, high, share / 4):
+        for first_key, count in self._histogram(keys, low, high, share / 4):
             if rows_before >= share * (len(cuts) + 1):
                 cuts.append(first_key)
             rows_before += count
         return cuts
 
-    def _histogram(self, table: str, key: str, low: int, high: int, max_rows: float) -> Iterator[tuple[int, int]]:
+    def _histogram(self, keys: str, low: int, high: int, max_rows: float) -> Iterator[tuple[int, int]]:
         """The first key and size of consecutive buckets, counted by the database. Full ones are split again."""
         width = (high - low) // _HISTOGRAM_BUCKETS + 1
-        grouped = f"WHERE {key} BETWEEN {low} AND {high} GROUP BY FLOOR({key} / {width} - ({low // width}))"
-        for first_key, last_key, count in sorted(self._key_spans(table, key, grouped)):
+        bucketed = f"SELECT k, k - MOD(k, {width}) AS bucket FROM ({keys}) all_keys WHERE k BETWEEN {low} AND {high}"
+        buckets = self._whole_numbers(f"SELECT {_KEY_SPAN} FROM ({bucketed}) bucketed GROUP BY bucket")
+        for first_key, last_key, count in sorted(buckets):
             if count > max_rows and first_key < last_key:
-                yield from self._histogram(table, key, first_key, last_key, max_rows)
+                yield from self._histogram(keys, first_key, last_key, max_rows)
             else:
                 yield first_key, count
 
-    def _key_spans(self, table: str, key: str, clauses: str = "") -> list[tuple[int, ...]]:
-        return self._whole_numbers(
-            f"SELECT MIN({key}) AS first_key, MAX({key}) AS last_key, COUNT({key}) AS n FROM {table} {clauses}"
-        )
-
     def _whole_numbers(self, query: str) -> list[tuple[int, ...]]:
         counts = self.spark.read.format("jdbc").options(url=self._url, query=query, **self._options).load()
         return [tuple(int(value or 0) for value in row) for row in counts.collect()]
