@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalake.tables import SOURCE_TABLES
 
@@ -23,23 +25,37 @@ _ARROW_TYPES = {
 
 # Deliberately hostile text, made up to trip trimming, CSV and JSON.
 AWKWARD_TEXTS = (
-    *("", " ", "NULL", "\\N", '"', '""', "a,b", 'say "ah"', "back\\slash\\", '\\"', "#note", "\0", "﻿x"),
-    *("\ttab\t", "  padded　", "two\nlines", "two\r\nlines", "\r", "é", "再測定", "🙂", "long " * 9000),
+    *("", " ", "NULL", "\\N", '"', '""', "a,b", 'say "ah"', "back\\slash\\", '\\"', "#note", "\0"),
+    *("\ttab\t", "two\nlines", "two\r\nlines", "\r", "\N{NO-BREAK SPACE} padded\N{IDEOGRAPHIC SPACE}"),
+    *("\N{BYTE ORDER MARK}x", "e\N{COMBINING ACUTE ACCENT}", "再測定", "🙂", "long " * 9000),
 )
 
 
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows of a source table or of its ``_batches`` table. Columns that a row leaves out are null."""
+    columns = dict(SOURCE_TABLES[name.removesuffix("_batches")].columns)
+    if name == "sodium_readings_batches":
+        columns["specimen"] = "string"
+    if name.endswith("_batches"):
+        columns["batch_no"] = "int"
+
+    def typed(column: str, value: object) -> object:
+        return Decimal(str(value)) if value is not None and "decimal" in columns[column] else value
+
+    records = [{column: typed(column, value) for column, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(records, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()}))
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    table = arrow_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all twelve tables. Those not given are empty, and columns that a row leaves out are null."""
-    for name, table in SOURCE_TABLES.items():
-        gained = {"specimen": "string"} if name == "sodium_readings" else {}
-        for file, columns in ((name, table.columns), (f"{name}_batches", {**table.columns, **gained, "batch_no": "int"})):
-            rows = [
-                {column: Decimal(str(value)) if value is not None and "decimal" in columns[column] else value
-                 for column, value in row.items()}
-                for row in tables.get(file, [])
-            ]
-            schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-            pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{file}.parquet")
+    """Write all twelve tables; those not given are empty."""
+    for table in SOURCE_TABLES:
+        for name in (table, f"{table}_batches"):
+            pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -62,10 +78,10 @@ def _times() -> list[datetime]:
 
 
 _VALUES = {
-    "first_name": ["Ana", " ana　", "Anna", "ÅNA", "Ana\t", "Bo", "İΣ", "", "A" * 120],
+    "first_name": ["Ana", " ana\N{EM SPACE}", "Anna", "ÅNA", "Ana\t", "Bo", "İΣ", "", "A" * 120],
     "last_name": ["Lee", "LEE ", "Le", "Léé", "L🙂e", "Ana Lee", "Quist", "Quisst", " "],
     "email": ["", " ", "É@x.example", " é@X.example ", *(f"p{number}@x.example" for number in range(90))],
-    "date_of_birth": [date(year, 12, 31) for year in (1500, 1900, 1959, 1960, 1969, 1970, 1989, 1990, 2006, 2007, 2090)],
+    "date_of_birth": [date(2024 - age, 12, 31) for age in (-66, 17, 18, 34, 35, 54, 55, 64, 65, 124, 524)],
     "gender": ["Male", "Female", "Other", "Prefer not to say", "male", " Female", "", "All"],
     "checkup_type": ["Annual", " routine ", ""],
     "height_cm": [200] * 12 + [0, -1, 101, 172.5, 250, 250.01, 999.99],

@@ -1,3 +1 @@
 """Load, classify, check and analyse clinical checkup data on Apache Spark."""
-
-__version__ = "0.1.0"

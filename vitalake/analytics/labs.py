@@ -92,13 +92,14 @@ def ldl_after_statin_advice(raw: Tables) -> DataFrame:
     Panels are reduced to one row per customer and day first, so the calendar bounds a customer's window.
     """
     earliest, ideal, latest = FOLLOW_UP_DAYS
+    needs_statin = f"ldl_cholesterol >= {lipids.STATIN_LDL}"
     panels = stage_readings(LIPIDS, raw[LIPIDS.name], "checkup_id", "reading_id", "ldl_cholesterol")
     days = (
         with_checkup(panels, dated_checkups(raw))
         .groupBy("customer_id", F.expr("date(checkup_date) AS day"))
         .agg(
             F.expr("max_by(ldl_cholesterol, reading_id) AS ldl"),
-            F.expr(f"max_by(ldl_cholesterol, if(ldl_cholesterol >= {lipids.STATIN_LDL}, reading_id, NULL)) AS high_ldl"),
+            F.expr(f"max_by(ldl_cholesterol, if({needs_statin}, reading_id, NULL)) AS high_ldl"),
         )
     )
     baseline_day = F.expr("min(if(high_ldl IS NULL, NULL, day))").over(Window.partitionBy("customer_id"))

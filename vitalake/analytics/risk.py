@@ -41,13 +41,16 @@ def demographic_summary(raw: Tables, as_of: date) -> DataFrame:
             F.expr(f"sum({COMPOSITE}) FILTER (WHERE bmi IS NOT NULL) AS score_total"),
         )
     )
-    totals = cells.cube("age_group", "gender").agg(
-        F.expr("sum(customers) AS customer_count"),
-        F.expr("sum(examined) AS examined_count"),
-        F.expr("sum(high_risk) AS high_risk_count"),
+    figures = [
+        F.expr("zeroifnull(sum(customers)) AS customer_count"),
+        F.expr("zeroifnull(sum(examined)) AS examined_count"),
+        F.expr("zeroifnull(sum(high_risk)) AS high_risk_count"),
         F.expr("try_divide(double(sum(score_total)), sum(examined)) AS mean_score"),
-    )
-    return totals.fillna("All", ["age_group", "gender"])
+    ]
+    groups = ["age_group", "gender"]
+    # A cube would leave out the grand total when there are no customers.
+    totals = [cells.groupingSets([groups, groups[:1], groups[1:]], *groups).agg(*figures), cells.agg(*figures)]
+    return union_all(totals).fillna("All", groups)
 
 
 def overdue_by_programme(raw: Tables, as_of: date, size: int = 100) -> DataFrame:

@@ -48,7 +48,7 @@ cardiovascular_risk = Rule(
 
 
 def is_suspect(systolic: Column, diastolic: Column, pulse: Column) -> Column:
-    """Whether the pressures are the wrong way round or any value is implausible."""
+    """Whether the pressures are swapped or any value is implausible."""
     plausible = (
         (systolic > diastolic)
         & systolic.between(*PLAUSIBLE_SYSTOLIC)

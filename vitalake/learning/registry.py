@@ -34,7 +34,8 @@ def save_moments(warehouse: Warehouse, name: str, moments: Moments) -> None:
         (position, measure, moments.count, float(moments.mean[position]), moments.covariance[position].tolist())
         for position, measure in enumerate(moments.columns)
     ]
-    _save(warehouse, name, rows, "position int, measure string, row_count bigint, mean double, covariance array<double>")
+    schema = "position int, measure string, row_count bigint, mean double, covariance array<double>"
+    _save(warehouse, name, rows, schema)
 
 
 def load_moments(warehouse: Warehouse, name: str) -> Moments:

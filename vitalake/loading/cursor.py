@@ -14,14 +14,12 @@ from vitalake.sources.stored import StoredTable
 from vitalake.tables import BATCH, SourceTable
 
 
-def past_mark(table: SourceTable, stored: StoredTable, rows: DataFrame) -> DataFrame:
-    """The ``rows`` at or past the stored mark, or all if there is none.
+def past_mark(table: SourceTable, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` at or past the mark of the ``stored`` rows, or all if there is none.
 
     The mark goes into the plan as a constant, so that a database or a Parquet scan skips the older rows.
     """
-    if not stored.exists():
-        return rows
-    [mark] = stored.read().agg(F.max(table.cursor).cast("string")).first()
+    [mark] = stored.agg(F.max(table.cursor).cast("string")).first()
     cursor = rows.schema[table.cursor]
     return rows if mark is None else rows.where(F.col(cursor.name) >= F.lit(mark).cast(cursor.dataType))
 

@@ -6,13 +6,13 @@ from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.loading.batches import latest_rows
 from vitalake.loading.cursor import past_mark
 from vitalake.loading.log import FAILED, LOADED, SKIPPED, TableLoad, record_load
 from vitalake.loading.merge import merge_rows, replace_rows
-from vitalake.loading.selection import Selection
+from vitalake.loading.selection import Selection, select_rows
 from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import Warehouse
@@ -57,21 +57,29 @@ def load_tables(
     mode: Mode = Mode.MERGE,
     selections: Mapping[str, Selection] | None = None,
 ) -> list[TableLoad]:
-    """Load the named tables, or all six, side by side. The outcomes are what ``record_load`` takes."""
+    """Load the named tables, or all six. The outcomes are what ``record_load`` takes."""
 
     def load(table: SourceTable) -> TableLoad:
         stored, rows = warehouse.raw(table.name), source.read(table.name)
-        if mode == Mode.INCREMENTAL:
-            rows = past_mark(table, stored, rows)
-        rows = (selections or {}).get(table.name, Selection()).apply(table, rows)
-        return (replace_rows if mode == Mode.REPLACE else merge_rows)(table.name, stored, rows)
+        if mode == Mode.INCREMENTAL and stored.exists():
+            rows = past_mark(table, stored.read(), rows)
+        write = replace_rows if mode == Mode.REPLACE else merge_rows
+        return write(table.name, stored, select_rows(table, rows, selections))
 
-    requested = dict.fromkeys(names or SOURCE_TABLES)
-    return concurrently(warehouse.spark, lambda name: _attempt(load, name), requested)
+    return for_each_table(warehouse.spark, names, load)
+
+
+def for_each_table(
+    spark: SparkSession, names: Sequence[str] | None, load: Callable[[SourceTable], TableLoad]
+) -> list[TableLoad]:
+    """Call ``load`` for the named tables side by side; no names means all six.
+
+    An unknown name or a failure is an outcome like any other, so it never holds up the other tables.
+    """
+    return concurrently(spark, lambda name: _attempt(load, name), dict.fromkeys(names or SOURCE_TABLES))
 
 
 def _attempt(load: Callable[[SourceTable], TableLoad], name: str) -> TableLoad:
-    """An unknown name or a failure is an outcome like any other, so it never holds up other tables."""
     if name not in SOURCE_TABLES:
         return TableLoad(name, SKIPPED, error=f"{name!r} is not a source table.")
     try:
@@ -92,7 +100,7 @@ def load_and_record(
     """Run ``load_tables`` and return its entries in the load log. Raises, after logging, if a table is missed."""
     outcomes = load_tables(source, warehouse, names, mode, selections)
     entries = record_load(warehouse, outcomes)
-    _require_loaded(outcomes)
+    require_loaded(outcomes)
     return entries
 
 
@@ -100,10 +108,11 @@ def start_raw_layer(source: Source, warehouse: Warehouse, names: Sequence[str] =
     """Copy in those of the named tables that the raw layer does not hold yet."""
     missing = [name for name in names if not warehouse.raw(name).exists()]
     if missing:
-        _require_loaded(load_tables(source, warehouse, missing))
+        require_loaded(load_tables(source, warehouse, missing))
 
 
-def _require_loaded(outcomes: list[TableLoad]) -> None:
+def require_loaded(outcomes: list[TableLoad]) -> None:
+    """Raise unless every table was loaded."""
     problems = [f"{outcome.table_name}: {outcome.error}" for outcome in outcomes if outcome.status != LOADED]
     if problems:
         raise LoadError("; ".join(problems))

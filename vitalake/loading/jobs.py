@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.loading.cursor import load_batches_by_cursor, missed_changes
-from vitalake.loading.extract import LatestBatchRows, Mode, load_and_record, start_raw_layer
+from vitalake.loading.destinations import export_tables, load_into_database
+from vitalake.loading.extract import LatestBatchRows, Mode, load_and_record, require_loaded, start_raw_layer
 from vitalake.loading.history import change_audit, version_history
 from vitalake.loading.log import LOADED
 from vitalake.loading.selection import IN_ORDER, NEWEST_ROWS, RECENT_CHECKUPS, Selection, file_positions
@@ -122,14 +123,9 @@ def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _export_as_text(spark: SparkSession, data_dir: str, output: str | None, file_format: str) -> DataFrame:
-    extracts = Extracts(spark, data_dir)
     export = FileExport(spark, output or new_folder(spark, "export"), file_format)
-
-    def round_trip(table: SourceTable) -> DataFrame:
-        export.write(table.name, extracts[table.name], FIRST_LOAD)
-        return export.read(table.name, table.schema)
-
-    return spot_check(dict(zip(SOURCE_TABLES, concurrently(spark, round_trip, SOURCE_TABLES.values()))))
+    require_loaded(export_tables(Extracts(spark, data_dir), export, FIRST_LOAD))
+    return spot_check({name: export.read(name, table.schema) for name, table in SOURCE_TABLES.items()})
 
 
 def export_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -148,8 +144,9 @@ def database_merge_load(spark: SparkSession, data_dir: str, destination: Databas
     Without a ``destination``, an embedded database is used, which only a ``local`` session can reach.
     """
     extracts, database = Extracts(spark, data_dir), destination or embedded_database(spark)
-    database.replace(CUSTOMERS.name, extracts[CUSTOMERS.name], CUSTOMERS.key)
-    database.upsert(CUSTOMERS.name, LatestBatchRows(extracts).read(CUSTOMERS.name), CUSTOMERS.key)
+    if not database.exists(CUSTOMERS.name):
+        require_loaded(load_into_database(extracts, database, [CUSTOMERS.name]))
+    require_loaded(load_into_database(LatestBatchRows(extracts), database, [CUSTOMERS.name]))
     return database.read(CUSTOMERS.name)
 
 

@@ -1,7 +1,6 @@
 """Optional per-table settings that narrow or order an extract."""
 
-from __future__ import annotations
-
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -53,6 +52,11 @@ NEWEST_ROWS = {
 }
 
 
+def select_rows(table: SourceTable, rows: DataFrame, selections: Mapping[str, Selection] | None) -> DataFrame:
+    """Apply the table's entry in ``selections``, if it has one."""
+    return (selections or {}).get(table.name, Selection()).apply(table, rows)
+
+
 def file_positions(tables: Tables) -> DataFrame:
     """Key, cursor and position of every row when each table's Parquet files are read in sequence.
 

@@ -1,5 +1,6 @@
 WITH decisions AS ${cursor_decisions}, batches AS (
-    SELECT table_name, batch_no, mark, count(*) FILTER (taken) AS rows_taken, count(*) FILTER (NOT taken) AS rows_skipped
+    SELECT
+        table_name, batch_no, mark, count(*) FILTER (taken) AS rows_taken, count(*) FILTER (NOT taken) AS rows_skipped
     FROM decisions
     WHERE batch_no IS NOT NULL
     GROUP BY ALL

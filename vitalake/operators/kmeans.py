@@ -43,7 +43,8 @@ def kmeans(
 
 
 def _squared_distance(vector: str, centre: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"power({vector}[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre.tolist())))
+    squares = [f"power({vector}[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre.tolist())]
+    return F.expr(" + ".join(squares))
 
 
 def _group_means(points: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def exact_percentiles(
             F.sum("_size").over(group).alias("_total"),
         )
     )
-    ranked = histogram.join(bins, [*groups, "_bin"]).withColumn("_rank", F.col("_before") + F.sum("_count").over(in_bin))
+    rank = F.col("_before") + F.sum("_count").over(in_bin)
+    ranked = histogram.join(bins, [*groups, "_bin"]).withColumn("_rank", rank)
     return ranked.groupBy(*groups).agg(
         *(F.expr(f"sum(if({condition}, _count, 0)) AS {name}") for name, condition in (counts or {}).items()),
         *(F.expr(f"min(if(_rank * 100 >= _total * {p}, {value}, NULL)) AS {name}") for name, p in percentiles.items()),

@@ -28,8 +28,8 @@ def close_pairs(rows: DataFrame, crowd: int = 256, tile: int = 1000) -> DataFram
     tiles of about ``tile`` rows so that many copies do not end up in one task. Neither setting affects the
     result.
     """
-    tiles = F.expr(f"int(ceil(count(*) / {tile})) AS tiles")
-    spellings = materialize(rows.groupBy("block", "text").agg(F.min("id").alias("spelling"), tiles, F.count("*").alias("copies")))
+    distinct = rows.groupBy("block", "text").agg(F.min("id").alias("spelling"), F.count("*").alias("copies"))
+    spellings = materialize(distinct.withColumn("tiles", F.expr(f"int(ceil(copies / {tile}))")))
     identical = spellings.where("copies > 1").selectExpr(
         "spelling AS spelling_a", "tiles AS tiles_a", "spelling AS spelling_b", "tiles AS tiles_b", "0 AS distance"
     )

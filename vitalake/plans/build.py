@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.frames import union_all
+from vitalake.operators.frames import small_table, union_all
 from vitalake.plans.customers import DIMENSION, customer_dimension
 from vitalake.plans.risk_profile import RISK_PROFILE, risk_profile
 from vitalake.plans.staging import stage, view_name, with_run_timestamp
-from vitalake.sources.warehouse import Warehouse
+from vitalake.sources.stored import StoredTable
+from vitalake.sources.warehouse import ANALYTICS, Warehouse
 from vitalake.tables import CUSTOMERS, SOURCE_TABLES, SourceTable, Tables
 
 MARTS = {DIMENSION: customer_dimension, RISK_PROFILE: risk_profile}
@@ -37,9 +38,15 @@ def publish_staging_view(table: SourceTable, raw: Tables | Warehouse, as_of: dat
     return view
 
 
+def mart_table(warehouse: Warehouse, name: str) -> StoredTable:
+    return warehouse.table(ANALYTICS, name, [CUSTOMERS.key])
+
+
 def store_mart(name: str, raw: Tables, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Build one of ``MARTS`` in full, replacing any earlier build, and return the stored rows."""
-    return warehouse.store(name, with_run_timestamp(MARTS[name](raw, as_of)), keys=[CUSTOMERS.key])
+    mart = mart_table(warehouse, name)
+    mart.replace(with_run_timestamp(MARTS[name](raw, as_of)))
+    return mart.publish(name)
 
 
 def build_models(warehouse: Warehouse, as_of: date, raw: Tables | None = None) -> dict[str, DataFrame]:
@@ -55,22 +62,31 @@ def build_models(warehouse: Warehouse, as_of: date, raw: Tables | None = None) -
     return models | {name: store_mart(name, raw, warehouse, as_of) for name in MARTS}
 
 
+def open_models(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """Make the models of a warehouse that another session built queryable by name, without rebuilding them."""
+    views = {view_name(table): publish_staging_view(table, warehouse, as_of) for table in SOURCE_TABLES.values()}
+    return views | {name: mart_table(warehouse, name).publish(name) for name in MARTS}
+
+
 def describe_models(raw: Tables, models: Tables) -> DataFrame:
     """One row per model: its size, the raw rows it leaves out and the readings it flags."""
     origins = {view_name(table): table for table in SOURCE_TABLES.values()} | dict.fromkeys(MARTS, CUSTOMERS)
-    tallies = []
+    headings, tallies = [], []
     for name, origin in origins.items():
-        layer, materialization = ("analytics", "table") if name in MARTS else ("staging", "view")
-        model = [f"'{name}' AS model_name", f"'{layer}' AS layer", f"'{materialization}' AS materialization"]
-        flagged = ["int(data_quality_flag) AS flagged"] if "data_quality_flag" in models[name].columns else []
-        tallies.append(models[name].selectExpr(*model, "1 AS published", *flagged))
-        tallies.append(raw[origin.name].selectExpr(*model, "1 AS loaded"))
-    return (
+        has_flag = "data_quality_flag" in models[name].columns
+        headings.append((name, *(("analytics", "table") if name in MARTS else ("staging", "view")), has_flag))
+        flagged = "data_quality_flag" if has_flag else "false"
+        tallies.append(models[name].selectExpr(f"'{name}' AS model_name", "1 AS published", f"{flagged} AS flagged"))
+        tallies.append(raw[origin.name].selectExpr(f"'{name}' AS model_name", "1 AS loaded"))
+    counts = (
         union_all(tallies)
-        .groupBy("model_name", "layer", "materialization")
+        .groupBy("model_name")
         .agg(
-            F.count("published").alias("row_count"),
-            (F.count("loaded") - F.count("published")).alias("dropped_rows"),
-            F.sum("flagged").alias("flagged_rows"),
+            F.expr("count(published) AS row_count"),
+            F.expr("count(loaded) - count(published) AS dropped_rows"),
+            F.expr("count_if(flagged) AS flagged_rows"),
         )
     )
+    schema = "model_name string, layer string, materialization string, has_flag boolean"
+    described = small_table(counts.sparkSession, headings, schema).join(counts, "model_name", "left").fillna(0)
+    return described.withColumn("flagged_rows", F.expr("if(has_flag, flagged_rows, NULL)")).drop("has_flag")

@@ -7,16 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.plans.build import build_models, describe_models, publish_staging_view, store_mart
+from vitalake.plans.build import build_models, describe_models, mart_table, publish_staging_view, store_mart
 from vitalake.plans.customers import DIMENSION, DIMENSION_INPUTS, checkup_metrics
 from vitalake.plans.facts import measurement_fact_table, panel_summary
 from vitalake.plans.incremental import refresh_dimension
-from vitalake.plans.latest import latest_values
+from vitalake.plans.latest import latest_checkups, latest_readings, latest_values
 from vitalake.plans.risk_profile import RISK_PROFILE
 from vitalake.plans.staging import RUN_TIMESTAMP, stage_readings
 from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import ANALYTICS, Warehouse
+from vitalake.sources.warehouse import Warehouse
 from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, REPORTING_DATE, SODIUM, SourceTable
 
 
@@ -83,6 +83,31 @@ def latest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_values(raw, raw[CUSTOMERS.name].select("customer_id"))
 
 
+def latest_checkup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each examined customer's latest checkup in full."""
+    return latest_checkups(Extracts(spark, data_dir))
+
+
+def latest_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the pressure reading behind each customer's risk profile, with its id and all its labels."""
+    return latest_readings(Extracts(spark, data_dir), PRESSURE)
+
+
+def latest_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the glucose reading behind each customer's risk profile, with its id and all its labels."""
+    return latest_readings(Extracts(spark, data_dir), GLUCOSE)
+
+
+def latest_cholesterol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the lipid panel behind each customer's risk profile, with its id and all its labels."""
+    return latest_readings(Extracts(spark, data_dir), LIPIDS)
+
+
+def latest_sodium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sodium reading behind each customer's risk profile, with its id and all its labels."""
+    return latest_readings(Extracts(spark, data_dir), SODIUM)
+
+
 def dim_customers(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
@@ -120,7 +145,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Build the customer mart once, then update it batch by batch for the affected customers only."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    mart = warehouse.table(ANALYTICS, DIMENSION, [CUSTOMERS.key])
+    mart = mart_table(warehouse, DIMENSION)
     if not mart.exists():
         store_mart(DIMENSION, extracts, warehouse, as_of)
     names = [table.name for table in DIMENSION_INPUTS]

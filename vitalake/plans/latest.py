@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.operators.frames import union_all
-from vitalake.plans.staging import checkup_columns, reading_columns
+from vitalake.operators.keyed import latest_per_key
+from vitalake.plans.staging import IS_USABLE_CHECKUP, checkup_columns, reading_columns, stage_checkups
 from vitalake.plans.visits import customer_checkups
-from vitalake.tables import GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SODIUM, ReadingTable, Tables
+from vitalake.tables import CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SODIUM, ReadingTable, Tables
 
 CHECKUP = "checkup"
 
@@ -48,6 +49,20 @@ _SOURCES = {
 }
 
 
+def latest_checkups(raw: Tables) -> DataFrame:
+    """For each customer id, the staged row of its latest checkup."""
+    usable = raw[CHECKUPS.name].where(f"{IS_USABLE_CHECKUP} AND customer_id IS NOT NULL")
+    return stage_checkups(latest_per_key(usable, ["customer_id"], "checkup_date", "checkup_id"))
+
+
+def latest_readings(raw: Tables, table: ReadingTable) -> DataFrame:
+    """For each customer id, the staged row of its latest reading of one kind, and the date of that checkup."""
+    per_checkup = latest_per_key(raw[table.name].where(table.is_complete), ["checkup_id"], "reading_id")
+    dated = per_checkup.join(customer_checkups(raw), "checkup_id")
+    latest = latest_per_key(dated, ["customer_id"], "checkup_date", "reading_id")
+    return latest.select("customer_id", "checkup_date", *reading_columns(table).values())
+
+
 def latest_entries(
     checkups: DataFrame, entries: DataFrame, per: Sequence[str] = ("customer_id",), how: str = "left"
 ) -> DataFrame:

@@ -10,10 +10,9 @@ SELECT
     checkup_id, customer_id, checkup_date, ifnull(checkup_type, 'General') AS checkup_type, trim(notes) AS notes,
     height_cm, weight_kg,
     (round(100 * b) / 100)::DECIMAL(5, 2) AS bmi,
-    ifnull(
-        ['Underweight', 'Normal weight', 'Overweight', 'Obesity Class I', 'Obesity Class II', 'Obesity Class III'][band],
-        'Unknown'
-    ) AS bmi_category,
+    ifnull([
+        'Underweight', 'Normal weight', 'Overweight', 'Obesity Class I', 'Obesity Class II', 'Obesity Class III'
+    ][band], 'Unknown') AS bmi_category,
     if(b >= 30, 'High', ifnull(['High', 'Low', 'Moderate'][band], 'Unknown')) AS health_risk_level,
     created_at
 FROM banded

@@ -60,7 +60,8 @@ def customer_clusters(customers: DataFrame) -> DataFrame:
     )
     followers = connected_components(links.select("customer_id", "first_id")).toDF("customer_id", "cluster_id")
     clusters = followers.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    members = union_all([lookup(followers, clusters, ["cluster_id"]), clusters.withColumn("customer_id", F.col("cluster_id"))])
+    leaders = clusters.withColumn("customer_id", F.col("cluster_id"))
+    members = union_all([leaders, lookup(followers, clusters, ["cluster_id"])])
     return customers.join(members, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )

@@ -13,11 +13,16 @@ from vitalake.quality.suites import ALL_CHECKS
 from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import QUALITY, Warehouse
-from vitalake.tables import REPORTING_DATE, SOURCE_TABLES
+from vitalake.tables import REPORTING_DATE, SOURCE_TABLES, Tables
 
 CHECK_REPORT = "check_report"
 
 
+def check_warehouse(warehouse: Warehouse, models: Tables) -> DataFrame:
+    """Run all declared checks on the raw layer and the eight ``models``, and store the report."""
+    return warehouse.store(CHECK_REPORT, run_checks({**warehouse.raw_tables(), **models}, ALL_CHECKS), QUALITY)
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
@@ -33,7 +38,7 @@ def refresh_warehouse(
     concurrently(spark, lambda name: warehouse.raw(name).compact(), SOURCE_TABLES)
 
     models = build_models(warehouse, as_of)
-    warehouse.store(CHECK_REPORT, run_checks(warehouse.raw_tables() | models, ALL_CHECKS), QUALITY)
+    check_warehouse(warehouse, models)
 
     history = models[DIMENSION].select(
         "customer_id", "email", "total_checkups", "engagement_status", "total_risk_flags"

@@ -37,7 +37,17 @@ class Database:
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}
         self._prefix = f"{schema}." if schema else ""
         self._max_connections = max_connections
-        self._quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._quote = self._dialect.quoteIdentifier
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def exists(self, name: str) -> bool:
+        with self._transaction() as statement:
+            return self._jdbc.JdbcUtils.tableExists(statement.getConnection(), self._spark_options(name))
+
+    def row_count(self, name: str) -> int:
+        [(count,)] = self._whole_numbers(f"SELECT COUNT(*) AS n FROM {self._prefix}{name}")
+        return count
 
     def read(self, name: str, key: str | None = None) -> DataFrame:
         """A whole table with the database's column types, read in parallel ranges of its whole-number key.
@@ -58,22 +68,26 @@ class Database:
 
     def replace(self, name: str, rows: DataFrame, key: str) -> None:
         """Make ``rows``, which must hold each key once, the whole table, and index the key."""
-        table = self._prefix + name
-        self._write_exactly_once(table, rows)
+        self._write_exactly_once(name, rows)
         with self._transaction() as statement:
-            statement.execute(f"CREATE UNIQUE INDEX {name}_key ON {table} ({self._quote(key)})")
+            statement.execute(f"CREATE UNIQUE INDEX {name}_key ON {self._prefix}{name} ({self._quote(key)})")
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Replace or add the row of each key in ``rows``, which must hold each key once.
 
         Executors fill a side table in parallel, and the database swaps its rows in within one transaction.
+        New columns widen the table.
         """
         side_name = f"merge_{uuid.uuid4().hex[:16]}"
         table, side_table = self._prefix + name, self._prefix + side_name
         columns, quoted_key = ", ".join(map(self._quote, rows.columns)), self._quote(key)
+        known = self.spark.read.jdbc(self._url, table, properties=self._options).columns
         self.replace(side_name, rows, key)
         try:
             with self._transaction() as statement:
+                for field in rows._jdf.drop(self.spark._jvm.PythonUtils.toSeq(known)).schema().fields():
+                    kind = self._jdbc.JdbcUtils.getJdbcType(field.dataType(), self._dialect).databaseTypeDefinition()
+                    statement.execute(f"ALTER TABLE {table} ADD {self._quote(field.name())} {kind}")
                 statement.execute(
                     f"DELETE FROM {table} WHERE {quoted_key} IN (SELECT {quoted_key} FROM {side_table})"
                 )
@@ -82,7 +96,7 @@ class Database:
             with self._transaction() as statement:
                 statement.execute(f"DROP TABLE {side_table}")
 
-    def _write_exactly_once(self, table: str, rows: DataFrame) -> None:
+    def _write_exactly_once(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as a new table, starting over if some arrived twice.
 
         That happens when an executor is lost after the database committed its task but before Spark heard.
@@ -90,10 +104,10 @@ class Database:
         options = {**self._options, "numPartitions": str(self._max_connections)}
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.jdbc(self._url, table, mode="overwrite", properties=options)
-            if self._whole_numbers(f"SELECT COUNT(*) AS n FROM {table}") == [(expected,)]:
+            rows.write.jdbc(self._url, self._prefix + name, mode="overwrite", properties=options)
+            if self.row_count(name) == expected:
                 return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
 
     def _even_cuts(self, table: str, key: str) -> list[int]:
         """Keys that divide the table into at most ``max_connections`` ranges of about equal size."""
@@ -122,13 +136,14 @@ class Database:
         counts = self.spark.read.format("jdbc").options(url=self._url, query=query, **self._options).load()
         return [tuple(int(value or 0) for value in row) for row in counts.collect()]
 
+    def _spark_options(self, name: str):
+        options = {**self._options, "url": self._url, "dbtable": self._prefix + name}
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
+
     @contextmanager
     def _transaction(self) -> Iterator:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for option, value in self._options.items():
-            properties.setProperty(option, value)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        """A statement on a connection opened just as Spark opens its own; all or none of its work is kept."""
+        connection = self._dialect.createConnectionFactory(self._spark_options("any")).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()

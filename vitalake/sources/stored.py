@@ -102,7 +102,7 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"The table in {self.folder.path} has no key to merge on.")
-        marked = rows.withColumn(_REMOVED, F.lit(False) if remove_where is None else remove_where)
+        marked = rows.withColumn(_REMOVED, F.lit(False) if remove_where is None else remove_where.eqNullSafe(True))
         if self.exists():
             self._add_changes(marked, label)
         else:

@@ -40,8 +40,8 @@ class Warehouse:
         names = [name for name in (self.folder / RAW).names() if name in SOURCE_TABLES]
         return {name: self.raw(name).read() for name in names if self.raw(name).exists()}
 
-    def store(self, name: str, rows: DataFrame, layer: str = ANALYTICS, keys: Sequence[str] = ()) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, layer: str = ANALYTICS) -> DataFrame:
         """Replace a table, make it queryable under its name, and return the stored rows."""
-        table = self.table(layer, name, keys)
+        table = self.table(layer, name)
         table.replace(rows)
         return table.publish(name)
