@@ -13,18 +13,26 @@ from vitalake.loading.batches import as_struct
 from vitalake.operators.frames import union_all
 from vitalake.tables import BATCH, SourceTable
 
+REPLACED_IN = "replaced_in"
+VALIDITY = (BATCH, REPLACED_IN)
+
 
 def row_versions(start: DataFrame, batches: DataFrame, key: str) -> DataFrame:
-    """Every state of every key, with the batch that brought it, if any, and the one it was ``replaced_in``."""
-    first_batches = batches.groupBy(key).agg(F.min(BATCH).alias("replaced_in"))
+    """Every state of every key with its ``VALIDITY``: the batches, if any, that brought and that replaced it."""
+    first_batches = batches.groupBy(key).agg(F.min(BATCH).alias(REPLACED_IN))
     next_batch = F.lead(BATCH).over(Window.partitionBy(key).orderBy(BATCH))
-    return union_all([start.join(first_batches, key, "left"), batches.distinct().withColumn("replaced_in", next_batch)])
+    return union_all([start.join(first_batches, key, "left"), batches.distinct().withColumn(REPLACED_IN, next_batch)])
 
 
 def state_after(versions: DataFrame, number: int) -> DataFrame:
     """The table that ``row_versions`` describe, as it stood after one batch."""
-    is_current = f"({BATCH} IS NULL OR {BATCH} <= {number}) AND (replaced_in IS NULL OR replaced_in > {number})"
-    return versions.where(is_current).drop(BATCH, "replaced_in")
+    begun = versions.where(f"{BATCH} IS NULL OR {BATCH} <= {number}")
+    return begun.where(f"{REPLACED_IN} IS NULL OR {REPLACED_IN} > {number}").drop(*VALIDITY)
+
+
+def change_points(versions: DataFrame, column: str) -> DataFrame:
+    """The ``column`` of each of the ``row_versions``, once for every batch in which it begins or ends."""
+    return versions.select(column, F.explode(F.array(*VALIDITY)).alias(BATCH)).where(F.isnotnull(BATCH))
 
 
 def _successive_states(start: DataFrame, batches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

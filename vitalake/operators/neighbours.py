@@ -22,7 +22,7 @@ _GRID_RADIUS = 64
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, count: int, seed: int = 0, curves: int = 8, stretch: int = 768
+    points: DataFrame, dimensions: int, count: int, seed: int = 0, curves: int = 6, stretch: int = 512
 ) -> DataFrame:
     """For each ``id``, ``count`` others as ``neighbour`` with their ``rank`` and true Euclidean ``distance``.
 
@@ -44,11 +44,12 @@ def nearest_neighbours(
         members = members.sort_by("id")
         ids = members["id"].to_numpy()
         vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), dimensions)
-        squared = sum((axis[:, None] - axis) ** 2 for axis in vectors.T)
-        np.fill_diagonal(squared, np.inf)
+        # Squared distances less the point's own squared length, which does not affect the choice.
+        remoteness = (vectors**2).sum(axis=1) - 2 * vectors @ vectors.T
+        np.fill_diagonal(remoteness, np.inf)
         wanted = min(count, len(ids) - 1)
-        best = np.argpartition(squared, wanted, axis=1)[:, :wanted]
-        distances = np.sqrt(np.take_along_axis(squared, best, axis=1))
+        best = np.argpartition(remoteness, wanted, axis=1)[:, :wanted]
+        distances = np.linalg.norm(vectors[:, None] - vectors[best], axis=2)
         return pa.table({"id": ids.repeat(wanted), "neighbour": ids[best].ravel(), "distance": distances.ravel()})
 
     candidates = placed.groupBy("curve", "stretch").applyInArrow(search, "id bigint, neighbour bigint, distance double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitalake.functions import body_mass, demographics, risk
 from vitalake.functions.numeric import exact_mean, round2
 from vitalake.operators.frames import named, union_all
-from vitalake.plans.staging import reading_columns, stage_customers
+from vitalake.plans.staging import reading_columns, stage_checkups, stage_customers
 from vitalake.plans.visits import customer_checkups
 from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, ReadingTable, Tables
 
@@ -57,23 +57,37 @@ def checkup_metrics(raw: Tables, as_of: date) -> DataFrame:
 
 
 def customer_dimension(raw: Tables, as_of: date) -> DataFrame:
-    """One row per customer, with or without checkups.
+    """One row per customer, with or without checkups."""
+    flags = union_all(raised_flags(table, raw[table.name]) for table in FLAGGED_READING_TABLES)
+    return dimension_from(raw[CUSTOMERS.name], raw[CHECKUPS.name], flags, as_of)
+
+
+def raised_flags(table: ReadingTable, readings: DataFrame, *keep: str) -> DataFrame:
+    """The checkup, the lifetime flags and the ``keep`` columns of each staged reading that raises a flag."""
+    flagged = readings.where(table.is_complete).select("checkup_id", *_flags(table), *keep)
+    return flagged.where(" OR ".join(_READING_FLAGS[table]))
+
+
+def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame, as_of: date) -> DataFrame:
+    """The dimension rows of raw ``customers``, given their raw ``checkups`` and all ``raised_flags``.
 
     Readings are reduced to one row per flagged checkup before the only join on checkups, and checkups to one
     row per customer before the only join on customers. Readings thus never multiply checkups, and both
     reductions start in the scanning tasks, so no hot checkup or customer reaches a join.
     """
+    ever = {flag: F.expr(f"bool_or({flag}) AS {flag}") for flag in RISK_FLAGS}
+    flagged_checkups = flags.groupBy("checkup_id").agg(*(ever[flag] for flag in RISK_FLAGS if flag != _CHECKUP_FLAG))
     history = (
-        customer_checkups(raw, "bmi", "health_risk_level")
+        stage_checkups(checkups, "checkup_id", "customer_id", "checkup_date", "bmi", "health_risk_level")
         .withColumn(_CHECKUP_FLAG, F.expr("health_risk_level = 'High'"))
-        .join(flagged_checkups(raw), "checkup_id", "left")
+        .join(flagged_checkups, "checkup_id", "left")
         .groupBy("customer_id")
-        .agg(*_checkup_totals(), *(F.expr(f"bool_or({flag}) AS {flag}") for flag in RISK_FLAGS))
+        .agg(*_checkup_totals(), *ever.values())
     )
     flag_count = F.expr(" + ".join(RISK_FLAGS))
     metrics = _metric_columns(as_of)
     return (
-        stage_customers(raw[CUSTOMERS.name], as_of)
+        stage_customers(customers, as_of)
         .join(history, "customer_id", "left")
         .withColumns({flag: F.expr(f"if({flag}, 1, 0)") for flag in RISK_FLAGS})
         .select(
@@ -100,15 +114,6 @@ def customer_dimension(raw: Tables, as_of: date) -> DataFrame:
     )
 
 
-def flagged_checkups(raw: Tables) -> DataFrame:
-    """One row per checkup at which some reading raises a lifetime flag; the flags it raises are true."""
-    raised = union_all(
-        raw[table.name].where(table.is_complete).select("checkup_id", *_flags(table)).where(" OR ".join(flags))
-        for table, flags in _READING_FLAGS.items()
-    )
-    return raised.groupBy("checkup_id").agg(*(F.expr(f"bool_or({flag}) AS {flag}") for flag in RISK_FLAGS[1:]))
-
-
 @cache
 def _flags(table: ReadingTable) -> list[Column]:
     staged = reading_columns(table)

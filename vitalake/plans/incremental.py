@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.loading.batches import batch_label, batch_numbers
-from vitalake.loading.history import row_versions, state_after
+from vitalake.loading.history import VALIDITY, change_points, row_versions, state_after
 from vitalake.operators.frames import materialize, union_all
-from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, customer_dimension
+from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, dimension_from, raised_flags
 from vitalake.plans.staging import with_run_timestamp
 from vitalake.session import concurrently
 from vitalake.sources.stored import StoredTable
@@ -25,47 +25,40 @@ def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of:
     pending = [number for number in numbers if not mart.holds(batch_label(number))]
     if not pending:
         return []
-    affected = materialize(affected_customers(start, batches).where(F.col(BATCH).isin(pending)))
-    histories = _histories(start, batches, affected.select("customer_id"))
-    for number in pending:
-        tables = {name: state_after(versions, number) for name, versions in histories.items()}
-        customers = affected.where(f"{BATCH} = {number}")
-        for table in (CUSTOMERS, CHECKUPS):
-            tables[table.name] = tables[table.name].join(customers, "customer_id", "left_semi")
-        mart.upsert(with_run_timestamp(customer_dimension(tables, as_of)), batch_label(number))
-    return pending
 
+    customers, checkups, flags = _input_versions(start, batches)
+    affected = materialize(_affected_customers(customers, checkups, flags).where(F.col(BATCH).isin(pending)))
+    checkups = _of(affected, checkups)
+    extracts = [_of(affected, customers), checkups, flags.join(checkups, "checkup_id", "left_semi")]
+    customers, checkups, flags = concurrently(mart.spark, materialize, extracts)
 
-def affected_customers(start: Tables, batches: Tables) -> DataFrame:
-    """Each batch number with the customers whose dimension row that batch may alter.
-
-    A delivered reading or checkup counts for every parent that it has ever had, so moving it affects both its
-    old and its new customer.
-    """
+    for number in pending:
+        touched = affected.where(f"{BATCH} = {number}")
+        inputs = (_of(touched, customers), _of(touched, checkups), flags)
+        rebuilt = dimension_from(*(state_after(versions, number) for versions in inputs), as_of)
+        mart.upsert(with_run_timestamp(rebuilt), batch_label(number))
+    return pending
 
-    def delivered(table: SourceTable) -> DataFrame:
-        return batches[table.name].select(BATCH, table.key)
 
-    def parents(table: SourceTable, touched: DataFrame) -> DataFrame:
-        return _parent_links(table, start, batches).join(touched.distinct(), table.key).drop(table.key)
+def _input_versions(start: Tables, batches: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``row_versions`` of customers, of checkups, and of the flags that each checkup's readings raise."""
 
-    checkups = union_all([delivered(CHECKUPS), *(parents(table, delivered(table)) for table in FLAGGED_READING_TABLES)])
-    return union_all([delivered(CUSTOMERS), parents(CHECKUPS, checkups)]).distinct()
+    def versions(table: SourceTable) -> DataFrame:
+        return row_versions(start[table.name].drop("notes"), batches[table.name].drop("notes"), table.key)
 
+    flags = union_all(raised_flags(table, versions(table), *VALIDITY) for table in FLAGGED_READING_TABLES)
+    return versions(CUSTOMERS), versions(CHECKUPS), flags.distinct()
 
-def _parent_links(table: SourceTable, start: Tables, batches: Tables) -> DataFrame:
-    link = [table.key, table.parent.key]
-    return union_all([start[table.name].select(*link), batches[table.name].select(*link).distinct()])
 
+def _affected_customers(customers: DataFrame, checkups: DataFrame, flags: DataFrame) -> DataFrame:
+    """Each batch number with the customers for whom some version begins or ends in that batch.
 
-def _histories(start: Tables, batches: Tables, customers: DataFrame) -> Tables:
-    """The ``row_versions`` of each table that belong to ``customers`` at some time."""
-    checkups = _parent_links(CHECKUPS, start, batches).join(customers, "customer_id", "left_semi").select("checkup_id")
+    A moved reading or checkup ends under one customer and begins under another, so it affects both.
+    """
+    owners = checkups.select("checkup_id", "customer_id")
+    reflagged = change_points(flags, "checkup_id").distinct().join(owners, "checkup_id").drop("checkup_id")
+    return union_all([reflagged, *(change_points(rows, "customer_id") for rows in (customers, checkups))]).distinct()
 
-    def extract(table: SourceTable) -> DataFrame:
-        owners = checkups if table in FLAGGED_READING_TABLES else customers
-        versions = row_versions(start[table.name].drop("notes"), batches[table.name].drop("notes"), table.key)
-        return materialize(versions.join(owners, owners.columns, "left_semi"))
 
-    extracts = concurrently(customers.sparkSession, extract, DIMENSION_INPUTS)
-    return {table.name: rows for table, rows in zip(DIMENSION_INPUTS, extracts)}
+def _of(customers: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(customers, "customer_id", "left_semi")
