@@ -18,15 +18,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def as_rows(table: pa.Table) -> list[tuple]:
     """The rows in a fixed order that floating-point noise does not affect."""
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    exact = [index for index, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
-    return sorted(rows, key=lambda row: [(row[index] is None, row[index]) for index in exact])
+    exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
 
+    def place(row: tuple) -> list:
+        values = (round(row[index], 6) if isinstance(row[index], float) else row[index] for index in exact_first)
+        return [(value is None, value) for value in values]
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=place)
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and values must agree; doubles to nine digits."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(as_rows(got), as_rows(wanted)):

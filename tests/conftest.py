@@ -5,24 +5,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import write_awkward_tables, write_tables
+from tests.sessions import large_table_settings
 from vitalake.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Makes small tables take the paths that large ones would, in a time zone with daylight saving.
-_AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "5",
-    "spark.sql.session.timeZone": "America/New_York",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Generated code runs too briefly on small tables to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -34,12 +29,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in _AS_IF_LARGE}
-    for name, value in _AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with large_table_settings(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

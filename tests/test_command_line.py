@@ -1,6 +1,18 @@
 """The commands, run one after another as a scheduler would."""
 
-from vitalake.__main__ import main, ready_made_jobs
+import json
+
+import pyarrow.parquet as pq
+import pytest
+
+from tests.comparison import assert_same_rows, run_sql
+from tests.made_up import arrow_table, write_tables
+from vitalake.catalog import ready_made_jobs
+from vitalake.cli import main
+from vitalake.plain_sql import plain_sql
+from vitalake.sources.database import embedded_database
+from vitalake.sources.warehouse import Warehouse
+from vitalake.streaming.alerts import alert_table
 
 
 def test_load_build_and_check(spark, small_dir, tmp_path, capsys):
@@ -26,5 +38,64 @@ def test_run_a_job_as_of_another_day(spark, small_dir, tmp_path):
     assert {row.engagement_status for row in spark.read.parquet(saved).collect()} == {"Never", "Inactive"}
 
 
+def test_a_job_reads_a_warehouse_as_it_would_the_extracts(spark, small_dir, tmp_path, capsys):
+    warehouse, saved = str(tmp_path / "warehouse"), str(tmp_path / "result")
+    assert main(["show", "--warehouse", warehouse]) == 1
+    assert main(["load", "--source", small_dir, "--warehouse", warehouse]) == 0
+    assert main(["show", "--warehouse", warehouse]) == 0
+    assert capsys.readouterr().out.count('{"reading_id":') == 12
+    assert main(["run", "orphan_rows", "--data-dir", warehouse, "--save", saved]) == 0
+    assert_same_rows(spark.read.parquet(saved), run_sql(small_dir, plain_sql("orphan_rows")))
+
+
+def test_selected_rows_are_pushed_to_a_database_and_loaded_from_it(spark, small_dir, tmp_path):
+    settings, url = tmp_path / "selections.json", embedded_database(spark).url
+    newest_women = {"where": "gender = 'Female'", "order": {"column": "created_at", "descending": True}, "limit": 7}
+    settings.write_text(json.dumps({"customers": newest_women}))
+    customers = ["--tables", "customers"]
+    assert main(["push", "--source", small_dir, "--selections", str(settings), "--to", url, *customers]) == 0
+    assert main(["load", "--source", url, "--connections", "2", "--warehouse", str(tmp_path), *customers]) == 0
+    expected = run_sql(small_dir, "FROM customers WHERE gender = 'Female' ORDER BY created_at DESC LIMIT 7")
+    assert_same_rows(Warehouse(spark, str(tmp_path)).raw("customers").read(), expected)
+
+
+@pytest.mark.parametrize("mistaken", [{"users": {"limit": 1}}, {"customers": {"filter": "true"}}])
+def test_mistaken_selections_are_refused_rather_than_ignored(small_dir, tmp_path, mistaken):
+    settings = tmp_path / "selections.json"
+    settings.write_text(json.dumps(mistaken))
+    with pytest.raises(SystemExit):
+        main(["load", "--source", small_dir, "--selections", str(settings), "--warehouse", str(tmp_path)])
+
+
+def test_reconciling_finds_and_repairs_what_a_merge_cannot_see(spark, tmp_path, capsys):
+    def source(folder: str, **names: str) -> list[str]:
+        (tmp_path / folder).mkdir()
+        rows = [{"customer_id": int(key[1:]), "first_name": name} for key, name in names.items()]
+        return ["--source", write_tables(tmp_path / folder, customers=rows), "--warehouse", str(tmp_path)]
+
+    assert main(["load", *source("then", c1="kept", c2="deleted", c3="old"), "--tables", "customers"]) == 0
+    now = source("now", c1="kept", c3="edited", c4="added")
+    assert main(["reconcile", *now]) == 1
+    assert "customers: 1 different, 1 only_in_source, 1 only_in_warehouse" in capsys.readouterr().out
+    assert main(["reconcile", *now, "--repair"]) == 0
+    assert main(["reconcile", *now]) == 0
+    stored = Warehouse(spark, str(tmp_path)).raw("customers").read()
+    assert_same_rows(stored, run_sql(tmp_path / "now", "FROM customers"))
+
+
+def test_a_live_stream_takes_over_from_a_backfill_that_was_run_twice(spark, small_dir, tmp_path):
+    warehouse = str(tmp_path)
+    assert main(["load", "--source", small_dir, "--warehouse", warehouse, "--tables", "medical_checkups"]) == 0
+    for _ in range(2):
+        assert main(["run", "stream_critical_alerts", "--data-dir", small_dir, "--output", warehouse]) == 0
+    arrival = arrow_table("sodium_readings", [{"reading_id": -1, "sodium_level": 110}])
+    pq.write_table(arrival, tmp_path / "streams" / "critical_alerts_landing" / "sodium_readings" / "live.parquet")
+    assert main(["stream", "critical_alerts", "--warehouse", warehouse, "--max-files", "1"]) == 0
+
+    alerts = alert_table(Warehouse(spark, warehouse)).read()
+    assert alerts.where("reading_id = -1").count() == 1
+    assert_same_rows(alerts.where("reading_id != -1"), run_sql(small_dir, plain_sql("critical_alerts")))
+
+
 def test_every_job_says_what_it_is_for():
     assert all(job.__doc__ for job in ready_made_jobs().values())

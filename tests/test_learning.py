@@ -201,8 +201,8 @@ def test_nothing_from_the_cutoff_on_affects_a_prediction(spark, medium_dir):
         return {table: raw[table].join(later, "checkup_id", "left").withColumn(column, changed).drop("is_later")}
 
     def predictions(tables) -> list[float]:
-        visits = systolic.visit_means(tables)
-        onset = diabetes.score_onset(tables, cutoff, diabetes.fit_onset_model(tables, cutoff))
+        tests, visits = diabetes.glucose_visits(tables), systolic.visit_means(tables)
+        onset = diabetes.score_onset(tables, tests, cutoff, diabetes.fit_onset_model(tables, tests, cutoff))
         pressure = systolic.forecast(tables, visits, cutoff, systolic.fit_forecast(visits, cutoff))
         return [
             *(row.probability for row in sorted(onset.collect())),

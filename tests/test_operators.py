@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from vitalake.operators.components import connected_components
+from vitalake.operators.differences import differing_keys
 from vitalake.operators.frames import small_table
 from vitalake.operators.frequent import frequent_values
 from vitalake.operators.keyed import latest_per_key, upsert
@@ -83,7 +84,8 @@ def test_as_of_join_finds_the_neighbour_in_time(events, forward):
         eligible = [(c.time, c.id) for c in offered if c.key == row.key and (c.time > row.time) == forward]
         return (min if forward else max)(eligible)[1] if eligible else None
 
-    found = as_of_join(events, candidates, ["key"], "time", "id", forward).select("id", "match.id").collect()
+    matched = as_of_join(events, F.lit(True), F.isnotnull("value"), ["key"], "time", "id", forward)
+    found = matched.select("id", "match.id").collect()
     assert dict(found) == {row.id: neighbour(row) for row in events.collect()}
 
 
@@ -114,6 +116,19 @@ def test_upsert_replaces_whole_rows_and_widens(spark):
     assert set(merged.collect()) == {(1, None, 2), (2, "old", None), (3, "new", None), (None, "new", 1)}
 
 
+def test_differing_keys_are_found_even_where_edits_might_cancel_out(spark):
+    original = {key: (key, None) for key in (*range(-3000, 3000), -(2**63), 2**63 - 1)}
+    swapped_rows, swapped_columns = {5: original[6], 6: original[5]}, {-2000: (None, -2000)}
+    copy = original | swapped_rows | swapped_columns | {3001: (None, None)}
+    del copy[2999], copy[-(2**63)]
+    one, other = (
+        small_table(spark, [(key, *values) for key, values in rows.items()], "id bigint, a bigint, b bigint")
+        for rows in (original, copy)
+    )
+    expected = [(key, key in original, key in copy) for key in original | copy if original.get(key) != copy.get(key)]
+    assert sorted(differing_keys(one, other.withColumn("extra", F.lit(1)), "id").collect()) == sorted(expected)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     dice = random.Random(3)
     chain = dice.sample(range(1000, 1200), 200)

@@ -1,138 +1,7 @@
 """The command line: ``python -m vitalake --help``."""
 
-import argparse
-import inspect
-import json
 import sys
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from vitalake.cli import main
 
-from vitalake import refresh
-from vitalake.analytics import jobs as analytics_jobs
-from vitalake.learning import jobs as learning_jobs
-from vitalake.loading import jobs as loading_jobs
-from vitalake.loading.destinations import export_tables
-from vitalake.loading.extract import Mode, Source, load_tables
-from vitalake.loading.log import LOADED, TableLoad, record_load
-from vitalake.plans import jobs as model_jobs
-from vitalake.plans.build import build_models, describe_models, open_models
-from vitalake.quality import jobs as quality_jobs
-from vitalake.session import build_session
-from vitalake.sources.database import Database
-from vitalake.sources.exports import FORMATS, FileExport
-from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import Warehouse
-from vitalake.streaming import jobs as streaming_jobs
-
-_JOB_MODULES = (loading_jobs, model_jobs, refresh, quality_jobs, analytics_jobs, learning_jobs, streaming_jobs)
-
-
-def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and a folder of extracts, by name."""
-    return {
-        name: job
-        for module in _JOB_MODULES
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(job).parameters
-    }
-
-
-def load(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Load source tables into a warehouse's raw layer."""
-    warehouse = Warehouse(spark, options.warehouse)
-    outcomes = load_tables(_source(spark, options), warehouse, options.tables, options.mode)
-    record_load(warehouse, outcomes)
-    return _report(outcomes)
-
-
-def export(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Write source tables to files, as one numbered load."""
-    files = FileExport(spark, options.output, options.format)
-    return _report(export_tables(_source(spark, options), files, options.load_id, options.tables))
-
-
-def build(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rebuild a warehouse's marts from its raw layer."""
-    warehouse = Warehouse(spark, options.warehouse)
-    describe_models(warehouse.raw_tables(), build_models(warehouse, options.as_of)).show(truncate=False)
-    return True
-
-
-def check(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run all declared checks on a built warehouse, store the report and show the failures."""
-    warehouse = Warehouse(spark, options.warehouse)
-    failed = refresh.check_warehouse(warehouse, open_models(warehouse, options.as_of)).where("NOT passed").collect()
-    for table, column, check_name, failures, _ in sorted(failed):
-        print(f"{table}.{column}: {failures} fail {check_name}")
-    return not failed
-
-
-def run(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a ready-made job on a folder of extracts."""
-    job = ready_made_jobs()[options.job]
-    offered = {"as_of": options.as_of, "output": options.output}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, options.data_dir, **accepted)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
-    return True
-
-
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    if not options.source.startswith("jdbc:"):
-        return Extracts(spark, options.source)
-    jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else None
-    return Database(spark, options.source, jdbc_options, options.schema)
-
-
-def _report(outcomes: list[TableLoad]) -> bool:
-    for outcome in outcomes:
-        print(", ".join(f"{field}={value}" for field, value in outcome._asdict().items() if value is not None))
-    return all(outcome.status == LOADED for outcome in outcomes)
-
-
-def _parser() -> argparse.ArgumentParser:
-    source, warehouse, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    source.add_argument("--source", required=True, help="a folder of Parquet extracts, or a JDBC URL")
-    source.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
-    source.add_argument("--schema", help="the database schema that holds the tables")
-    source.add_argument("--tables", nargs="*", help="default: all six")
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
-    dated.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-
-    parser = argparse.ArgumentParser(prog="vitalake")
-    commands = parser.add_subparsers(required=True)
-
-    def add(command: Callable[..., bool], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        arguments = commands.add_parser(command.__name__, help=command.__doc__, parents=shared)
-        arguments.set_defaults(command=command)
-        return arguments
-
-    add(load, source, warehouse).add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.MERGE)
-    add(build, warehouse, dated)
-    add(check, warehouse, dated)
-    exporting = add(export, source)
-    exporting.add_argument("--output", required=True, help="the export folder")
-    exporting.add_argument("--load-id", required=True, type=int)
-    exporting.add_argument("--format", choices=list(FORMATS), default="parquet")
-    running = add(run, dated)
-    running.add_argument("job", choices=sorted(ready_made_jobs()), metavar="job", help="one of %(choices)s")
-    running.add_argument("--data-dir", required=True, help="a folder of Parquet extracts")
-    running.add_argument("--output", help="the warehouse or export folder of a job that stores tables")
-    running.add_argument("--save", help="write the job's result to this new Parquet folder instead of showing it")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a table was not loaded or a check failed."""
-    options = _parser().parse_args(arguments)
-    return 0 if options.command(build_session(), options) else 1
-
-
-if __name__ == "__main__":
-    sys.exit(main())
+sys.exit(main())

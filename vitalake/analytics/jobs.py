@@ -1,136 +1,145 @@
-"""Ready-made reports over a folder of extracts."""
+"""Ready-made reports over a warehouse's raw layer or a folder of extracts."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.analytics import attendance, clipping, labs, measures, pressure, risk, weight
+from vitalake.analytics import attendance, clipping, labs, measures, pressure, risk, screening, weight
 from vitalake.operators.sampling import stratified_sample
 from vitalake.plans.staging import stage_readings
-from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import Warehouse
+from vitalake.sources.warehouse import Warehouse, open_raw
 from vitalake.tables import PRESSURE, REPORTING_DATE
 
 
 def risk_by_demographics(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Compare clinical risk across age groups and genders."""
-    return risk.demographic_summary(Extracts(spark, data_dir), as_of)
+    return risk.demographic_summary(open_raw(spark, data_dir), as_of)
 
 
 def outreach_worklist(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Tell each care programme which hundred overdue customers to call first."""
-    return risk.overdue_by_programme(Extracts(spark, data_dir), as_of)
+    return risk.overdue_by_programme(open_raw(spark, data_dir), as_of)
 
 
 def risk_flag_cooccurrence(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Show which lifetime risk flags tend to come together."""
-    return risk.flag_pairs(Extracts(spark, data_dir), as_of)
+    return risk.flag_pairs(open_raw(spark, data_dir), as_of)
 
 
 def understated_risk_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """List the customers whom a known gap in the scoring rules makes look healthier than they may be."""
-    return risk.scoring_gaps(Extracts(spark, data_dir), as_of)
+    return risk.scoring_gaps(open_raw(spark, data_dir), as_of)
 
 
 def suspect_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers whose score rests on an implausible reading, with and without it."""
-    return risk.screening_effect(Extracts(spark, data_dir))
+    return risk.screening_effect(open_raw(spark, data_dir))
 
 
 def quarterly_risk_snapshots(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Store each customer's score as it stood at the end of every past quarter."""
-    snapshots = risk.quarter_end_scores(Extracts(spark, data_dir), as_of)
+    snapshots = risk.quarter_end_scores(open_raw(spark, data_dir), as_of)
     return Warehouse(spark, output).store("quarterly_risk_snapshots", snapshots)
 
 
+def care_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """List the tests that are overdue for customers with a history of high pressure, glucose or lipids."""
+    return screening.overdue_tests(open_raw(spark, data_dir), as_of)
+
+
+def metabolic_syndrome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every customer whether the metabolic syndrome is present, absent or needs more tests."""
+    return screening.metabolic_syndrome(open_raw(spark, data_dir))
+
+
 def monthly_measurement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the level and spread of every measure from month to month."""
-    return measures.monthly_trends(Extracts(spark, data_dir))
+    return measures.monthly_trends(open_raw(spark, data_dir))
 
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the yearly percentiles of every measure for population charts."""
-    return measures.yearly_percentiles(Extracts(spark, data_dir))
+    return measures.yearly_percentiles(open_raw(spark, data_dir))
 
 
 def peer_percentile_ranks(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Place each customer's latest BMI, systolic pressure, glucose and LDL among their peers'."""
-    return measures.peer_shares(Extracts(spark, data_dir), as_of)
+    return measures.peer_shares(open_raw(spark, data_dir), as_of)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how measures taken at the same checkup move together."""
-    return measures.correlations(Extracts(spark, data_dir))
+    return measures.correlations(open_raw(spark, data_dir))
 
 
 def clipped_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each measure's usual range from the data, unaffected by entry errors."""
-    return clipping.usual_ranges(Extracts(spark, data_dir))
+    return clipping.usual_ranges(open_raw(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each quarter's new customers to see how many return."""
-    return attendance.retention_by_cohort(Extracts(spark, data_dir))
+    return attendance.retention_by_cohort(open_raw(spark, data_dir))
 
 
 def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different customers were seen in each month and trailing year."""
-    return attendance.active_patients(Extracts(spark, data_dir))
+    return attendance.active_patients(open_raw(spark, data_dir))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle each customer's checkups into 30-day episodes of care."""
-    return attendance.episodes_of_care(Extracts(spark, data_dir))
+    return attendance.episodes_of_care(open_raw(spark, data_dir))
 
 
 def bp_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between pressure categories from one checkup to the next."""
-    return pressure.category_transitions(Extracts(spark, data_dir))
+    return pressure.category_transitions(open_raw(spark, data_dir))
 
 
 def hypertension_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sustained high pressure: three or more measured days in a row."""
-    return pressure.high_pressure_runs(Extracts(spark, data_dir))
+    return pressure.high_pressure_runs(open_raw(spark, data_dir))
 
 
 def rolling_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every pressure reading beside the customer's 90-day average."""
-    return pressure.rolling_means(Extracts(spark, data_dir))
+    return pressure.rolling_means(open_raw(spark, data_dir))
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw the same random readings from each pressure category on every run, for manual review."""
-    readings = stage_readings(PRESSURE, Extracts(spark, data_dir)[PRESSURE.name], "bp_category", "reading_id")
+    readings = stage_readings(PRESSURE, open_raw(spark, data_dir)[PRESSURE.name], "bp_category", "reading_id")
     return stratified_sample(readings, "bp_category", "reading_id", size, seed)
 
 
 def weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how many kilograms a year each customer gains or loses."""
-    return weight.weight_slopes(Extracts(spark, data_dir))
+    return weight.weight_slopes(open_raw(spark, data_dir))
 
 
 def personal_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find weights that do not fit the customer, such as pounds entered as kilograms."""
-    return weight.unusual_weights(Extracts(spark, data_dir))
+    return weight.unusual_weights(open_raw(spark, data_dir))
 
 
 def prediabetes_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long customers stay free of diabetes after a prediabetic reading."""
-    return labs.time_to_diabetes(Extracts(spark, data_dir))
+    return labs.time_to_diabetes(open_raw(spark, data_dir))
 
 
 def lipid_with_prior_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each lipid panel the fasting glucose that a clinician would have read it with."""
-    return labs.panels_with_fasting_glucose(Extracts(spark, data_dir))
+    return labs.panels_with_fasting_glucose(open_raw(spark, data_dir))
 
 
 def sodium_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether abnormal sodium levels were measured again as soon as advised."""
-    return labs.sodium_retests(Extracts(spark, data_dir))
+    return labs.sodium_retests(open_raw(spark, data_dir))
 
 
 def ldl_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how LDL changed in the year after a statin was first recommended."""
-    return labs.ldl_after_statin_advice(Extracts(spark, data_dir))
+    return labs.ldl_after_statin_advice(open_raw(spark, data_dir))

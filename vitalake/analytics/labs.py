@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.functions import glucose, lipids, sodium
+from vitalake.operators.frames import named, union_all
 from vitalake.operators.ordered import as_of_join
 from vitalake.plans.staging import stage_readings
 from vitalake.plans.visits import customer_checkups, dated_checkups, with_checkup
@@ -13,10 +14,8 @@ from vitalake.tables import GLUCOSE, LIPIDS, SODIUM, Tables
 FOLLOW_UP_DAYS = (90, 365, 730)
 
 
-def _with_customer(raw: Tables, readings: DataFrame, *values: str) -> DataFrame:
-    owners = customer_checkups(raw).select("checkup_id", "customer_id")
-    narrow = readings.select("checkup_id", "reading_id", "measurement_time", *values)
-    return with_checkup(narrow, owners).drop("checkup_id")
+def _with_customer(raw: Tables, readings: DataFrame) -> DataFrame:
+    return with_checkup(readings, customer_checkups(raw).select("checkup_id", "customer_id")).drop("checkup_id")
 
 
 def time_to_diabetes(raw: Tables) -> DataFrame:
@@ -48,11 +47,13 @@ def time_to_diabetes(raw: Tables) -> DataFrame:
 
 def panels_with_fasting_glucose(raw: Tables, max_days: int = 365) -> DataFrame:
     """Every lipid panel with the customer's latest fasting glucose of the ``max_days`` before it."""
+    place = ["checkup_id", "reading_id", "measurement_time"]
     fasting = raw[GLUCOSE.name].where(f"glucose_level IS NOT NULL AND measurement_type = '{glucose.FASTING}'")
-    panels, candidates = _with_customer(raw, raw[LIPIDS.name]), _with_customer(raw, fasting, "glucose_level")
+    timeline = _with_customer(raw, union_all([raw[LIPIDS.name].select(place), fasting.select(*place, "glucose_level")]))
+    is_glucose = F.isnotnull("glucose_level")
     is_recent = f"match.measurement_time >= measurement_time - INTERVAL {max_days} DAYS"
     return (
-        as_of_join(panels, candidates, ["customer_id"], "measurement_time", "reading_id")
+        as_of_join(timeline, ~is_glucose, is_glucose, ["customer_id"], "measurement_time", "reading_id")
         .withColumn("match", F.expr(f"if({is_recent}, match, NULL)"))
         .selectExpr(
             "reading_id",
@@ -68,18 +69,21 @@ def panels_with_fasting_glucose(raw: Tables, max_days: int = 365) -> DataFrame:
 def sodium_retests(raw: Tables) -> DataFrame:
     """Every sodium level that calls for a retest, with the next reading and whether it came in time."""
     measured = raw[SODIUM.name].where("sodium_level IS NOT NULL AND measurement_time IS NOT NULL")
-    readings = _with_customer(raw, measured, "sodium_level")
-    abnormal = readings.withColumn("due_hours", sodium.retest_hours(F.col("sodium_level"))).where("due_hours > 0")
+    readings = _with_customer(raw, measured.select("checkup_id", "reading_id", "measurement_time", "sodium_level"))
+    due_hours = sodium.retest_hours(F.col("sodium_level"))
     outcome = (
         F.when(F.isnull("match"), "none")
         .when(F.expr("match.measurement_time <= measurement_time + make_dt_interval(0, due_hours)"), "on_time")
         .otherwise("late")
     )
-    return as_of_join(abnormal, readings, ["customer_id"], "measurement_time", "reading_id", forward=True).select(
+    retests = as_of_join(
+        readings, due_hours.isNotNull(), F.lit(True), ["customer_id"], "measurement_time", "reading_id", forward=True
+    )
+    return retests.select(
         "reading_id",
         "customer_id",
         "sodium_level",
-        "due_hours",
+        due_hours.alias("due_hours"),
         F.expr("match.reading_id AS next_reading_id"),
         F.expr("match.sodium_level AS next_level"),
         outcome.alias("outcome"),
@@ -89,18 +93,31 @@ def sodium_retests(raw: Tables) -> DataFrame:
 def ldl_after_statin_advice(raw: Tables) -> DataFrame:
     """Each customer's first LDL that calls for a statin, and their LDL about a year later.
 
-    Panels are reduced to one row per customer and day first, so the calendar bounds a customer's window.
+    Panels are reduced to one row per checkup before the join, and to one per customer and day after it, so
+    the calendar bounds a customer's window.
     """
     earliest, ideal, latest = FOLLOW_UP_DAYS
-    needs_statin = f"ldl_cholesterol >= {lipids.STATIN_LDL}"
-    panels = stage_readings(LIPIDS, raw[LIPIDS.name], "checkup_id", "reading_id", "ldl_cholesterol")
+    panels = stage_readings(LIPIDS, raw[LIPIDS.name], "checkup_id", "reading_id", "ldl_cholesterol").selectExpr(
+        "checkup_id",
+        "reading_id",
+        "ldl_cholesterol AS ldl",
+        f"if(ldl_cholesterol >= {lipids.STATIN_LDL}, reading_id, NULL) AS high_id",
+        "ldl_cholesterol AS high_ldl",
+    )
+    last_panels = named(
+        {
+            "reading_id": F.max("reading_id"),
+            "ldl": F.max_by("ldl", "reading_id"),
+            "high_id": F.max("high_id"),
+            "high_ldl": F.max_by("high_ldl", "high_id"),
+        }
+    )
     days = (
-        with_checkup(panels, dated_checkups(raw))
-        .groupBy("customer_id", F.expr("date(checkup_date) AS day"))
-        .agg(
-            F.expr("max_by(ldl_cholesterol, reading_id) AS ldl"),
-            F.expr(f"max_by(ldl_cholesterol, if({needs_statin}, reading_id, NULL)) AS high_ldl"),
-        )
+        panels.groupBy("checkup_id")
+        .agg(*last_panels)
+        .join(dated_checkups(raw), "checkup_id")
+        .groupBy("customer_id", F.to_date("checkup_date").alias("day"))
+        .agg(*last_panels)
     )
     baseline_day = F.expr("min(if(high_ldl IS NULL, NULL, day))").over(Window.partitionBy("customer_id"))
     return (

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.functions.numeric import exact_mean
-from vitalake.operators.frames import materialize, named, small_table, union_all
+from vitalake.operators.frames import materialize, named, small_table
 from vitalake.operators.lookup import lookup
-from vitalake.plans.facts import measured_values, one_row_per_value
+from vitalake.plans.facts import measured_values, one_row_per_value, plausible_means
 from vitalake.plans.latest import latest_values
-from vitalake.plans.staging import stage_customers, stage_readings
-from vitalake.tables import CUSTOMERS, MEASURES, READING_TABLES, Tables
+from vitalake.plans.staging import stage_customers
+from vitalake.tables import CUSTOMERS, MEASURES, Tables
 
 CHART_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 RANKED_MEASURES = ("bmi", "systolic_pressure", "glucose_level", "ldl_cholesterol")
@@ -81,12 +81,7 @@ def peer_shares(raw: Tables, as_of: date) -> DataFrame:
 
 def correlations(raw: Tables) -> DataFrame:
     """Pearson's coefficient of every two measures, over the means of plausible readings per checkup."""
-    plausible = union_all(
-        stage_readings(table, raw[table.name], "checkup_id", *table.measures, "data_quality_flag")
-        for table in READING_TABLES
-    ).where("checkup_id IS NOT NULL AND NOT data_quality_flag")
-    means = plausible.groupBy("checkup_id").agg(*(exact_mean(F.col(name)).alias(name) for name in MEASURES))
-
+    means = plausible_means(raw)
     pairs = list(combinations(sorted(MEASURES), 2))
     stacked = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
     points = means.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)").dropna()

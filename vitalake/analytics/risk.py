@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import demographics, pressure, risk
 from vitalake.functions.rules import UNKNOWN
-from vitalake.operators.frames import materialize, union_all
+from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import top_per_key
 from vitalake.plans.customers import RISK_FLAGS, customer_dimension
 from vitalake.plans.latest import latest_entries
@@ -22,7 +22,7 @@ from vitalake.plans.risk_profile import (
     scored_checkups,
     scored_readings,
 )
-from vitalake.plans.staging import reading_columns
+from vitalake.plans.staging import staged_column
 from vitalake.tables import CUSTOMERS, READING_TABLES, Tables
 
 FIRST_SNAPSHOT = date(2018, 3, 31)
@@ -30,10 +30,9 @@ FIRST_SNAPSHOT = date(2018, 3, 31)
 
 def demographic_summary(raw: Tables, as_of: date) -> DataFrame:
     """Customers and their scores by age group and gender, with 'All' for the subtotals."""
-    gender = F.when(F.col("gender").isin(*demographics.GENDERS), F.col("gender")).otherwise(UNKNOWN)
     cells = (
         risk_profile(raw, as_of, "age_group")
-        .groupBy("age_group", gender.alias("gender"))
+        .groupBy("age_group", demographics.known_gender(F.col("gender")).alias("gender"))
         .agg(
             F.expr("count(*) AS customers"),
             F.expr("count(bmi) AS examined"),
@@ -60,13 +59,12 @@ def overdue_by_programme(raw: Tables, as_of: date, size: int = 100) -> DataFrame
     details = ["customer_id", "email", COMPOSITE, "care_priority", "latest_checkup_date"]
     overdue = (
         risk_profile(raw, as_of, "email")
-        .where(engagement.isin("Overdue", "Inactive"))
+        .where(engagement.isin("Overdue", "Inactive") & (F.col(programme) != risk.NO_RECOMMENDATION))
         .select(programme, *details)
     )
     urgency = [F.desc(COMPOSITE), "latest_checkup_date", "customer_id"]
-    # Stored first: pushing the last filter down through all the scoring rules would stall the optimizer.
-    lists = materialize(top_per_key(overdue, [programme], urgency, size, "list_position"))
-    return lists.where(F.col(programme) != risk.NO_RECOMMENDATION).select(programme, "list_position", *details)
+    lists = top_per_key(overdue, [programme], urgency, size, "list_position")
+    return lists.select(programme, "list_position", *details)
 
 
 def flag_pairs(raw: Tables, as_of: date) -> DataFrame:
@@ -106,7 +104,7 @@ def scoring_gaps(raw: Tables, as_of: date) -> DataFrame:
 def screening_effect(raw: Tables) -> DataFrame:
     """The customers whose score changes without suspect readings. One pass yields both scores."""
     entries = union_all(
-        scored_readings(table, raw[table.name], reading_columns(table)["data_quality_flag"]).selectExpr(
+        scored_readings(table, raw[table.name], staged_column(table, "data_quality_flag")).selectExpr(
             "checkup_id", score, f"if(data_quality_flag, NULL, {score}) AS screened_{score}"
         )
         for table, score in READING_SCORES.items()

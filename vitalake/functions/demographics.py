@@ -5,9 +5,15 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalake.functions.rules import Rule, Test, at_least, below, within
+from vitalake.functions.rules import UNKNOWN, Rule, Test, at_least, below, within
 
 GENDERS = ("Male", "Female", "Other", "Prefer not to say")
+PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+
+
+def known_gender(gender: Column) -> Column:
+    """The gender if it is spelt exactly as one of ``GENDERS``, and otherwise 'Unknown'."""
+    return F.when(gender.isin(*GENDERS), gender).otherwise(UNKNOWN)
 
 
 def age_years(date_of_birth: Column, as_of: date) -> Column:

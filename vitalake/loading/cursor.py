@@ -28,7 +28,8 @@ def judge_batches(table: SourceTable, start: DataFrame, batches: DataFrame) -> D
     """Each batch row once, with the ``mark`` before its batch and whether the row is ``taken``.
 
     Whichever rows of a batch are taken, the mark afterwards is the greater of the old mark and the batch's
-    greatest cursor. All marks thus follow from one maximum per batch, without loading anything.
+    greatest cursor. All marks thus follow from one maximum per batch, without loading anything, and those
+    few rows can be ordered in one task and broadcast.
     """
     peaks = union_all([start.select(table.cursor), batches.select(BATCH, table.cursor)])
     earlier = Window.orderBy(F.asc_nulls_first(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +39,7 @@ def judge_batches(table: SourceTable, start: DataFrame, batches: DataFrame) -> D
         .select(BATCH, F.max("peak").over(earlier).alias("mark"))
     )
     taken = F.expr(f"mark IS NULL OR coalesce({table.cursor} >= mark, false)")
-    return batches.distinct().join(marks, BATCH).withColumn("taken", taken)
+    return batches.distinct().join(F.broadcast(marks), BATCH).withColumn("taken", taken)
 
 
 def load_batches_by_cursor(table: SourceTable, stored: StoredTable, batches: DataFrame) -> DataFrame:

@@ -24,15 +24,21 @@ def row_versions(start: DataFrame, batches: DataFrame, key: str) -> DataFrame:
     return union_all([start.join(first_batches, key, "left"), batches.distinct().withColumn(REPLACED_IN, next_batch)])
 
 
-def state_after(versions: DataFrame, number: int) -> DataFrame:
-    """The table that ``row_versions`` describe, as it stood after one batch."""
-    begun = versions.where(f"{BATCH} IS NULL OR {BATCH} <= {number}")
-    return begun.where(f"{REPLACED_IN} IS NULL OR {REPLACED_IN} > {number}").drop(*VALIDITY)
+def states_after(versions: DataFrame, numbers: str) -> DataFrame:
+    """Each of the ``row_versions`` once for every batch, of those in its array ``numbers``, after which it held."""
+    return (
+        versions.withColumnRenamed(BATCH, "brought_in")
+        .withColumn(BATCH, F.explode(numbers))
+        .where(f"brought_in IS NULL OR brought_in <= {BATCH}")
+        .where(f"{REPLACED_IN} IS NULL OR {REPLACED_IN} > {BATCH}")
+        .drop("brought_in", REPLACED_IN, numbers)
+    )
 
 
 def change_points(versions: DataFrame, column: str) -> DataFrame:
     """The ``column`` of each of the ``row_versions``, once for every batch in which it begins or ends."""
-    return versions.select(column, F.explode(F.array(*VALIDITY)).alias(BATCH)).where(F.isnotnull(BATCH))
+    changed = versions.where(f"{BATCH} IS NOT NULL OR {REPLACED_IN} IS NOT NULL")
+    return changed.select(column, F.explode(F.array(*VALIDITY)).alias(BATCH)).where(F.isnotnull(BATCH))
 
 
 def _successive_states(start: DataFrame, batches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

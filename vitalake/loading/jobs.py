@@ -9,19 +9,22 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.loading.batches import latest_rows
 from vitalake.loading.cursor import load_batches_by_cursor, missed_changes
 from vitalake.loading.destinations import export_tables, load_into_database
 from vitalake.loading.extract import LatestBatchRows, Mode, load_and_record, require_loaded, start_raw_layer
 from vitalake.loading.history import change_audit, version_history
 from vitalake.loading.log import LOADED
+from vitalake.loading.reconcile import differences
 from vitalake.loading.selection import IN_ORDER, NEWEST_ROWS, RECENT_CHECKUPS, Selection, file_positions
 from vitalake.loading.summaries import load_summaries, preview, spot_check, table_summaries
 from vitalake.operators.frames import union_all
+from vitalake.operators.keyed import upsert
 from vitalake.session import concurrently, new_folder
 from vitalake.sources.database import Database, embedded_database
 from vitalake.sources.exports import LOAD_ID, FileExport
 from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import Warehouse
+from vitalake.sources.warehouse import Warehouse, open_raw
 from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, SODIUM, SOURCE_TABLES, SourceTable
 
 CUSTOMER_DETAILS = ("first_name", "last_name", "email", "date_of_birth", "gender")
@@ -104,8 +107,8 @@ def limited_extract(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def raw_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source tables found in the folder, each with its size and three example rows."""
-    return preview(Extracts(spark, data_dir))
+    """List the raw tables found in a warehouse or folder of extracts, each with its size and three example rows."""
+    return preview(open_raw(spark, data_dir))
 
 
 def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -175,3 +178,12 @@ def batch_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that a cursor-based load would lack or hold in an outdated state."""
     return _compare_with_batches(spark, data_dir, missed_changes)
+
+
+def snapshot_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys on which a raw layer with all batches merged disagrees with the source tables' snapshot."""
+
+    def compare(table: SourceTable, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
+        return differences(table, snapshot, upsert(snapshot, latest_rows(batches, table.key), [table.key]))
+
+    return _compare_with_batches(spark, data_dir, compare)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitalake.loading.batches import batch_label, batch_numbers, one_batch
 from vitalake.loading.log import LOADED, TableLoad
+from vitalake.operators.differences import row_hash
 from vitalake.sources.stored import StoredTable
 
 LARGE_MERGE = 0.25
@@ -61,13 +62,7 @@ def _compare(before: DataFrame, incoming: DataFrame, keys: tuple[str, ...]) -> t
 
     Only keys and row hashes are joined, so long notes never enter a shuffle.
     """
-
-    def row_hash(rows: DataFrame) -> Column:
-        present = {name: f"`{name}`" for name in rows.columns}
-        values = [f"CAST({present.get(name, 'NULL')} AS {kind})" for name, kind in before.dtypes]
-        return F.xxhash64(*(F.expr(f"struct(isnull({value}), {value})") for value in values))
-
-    old = before.select(*keys, row_hash(before).alias("old"))
-    new = incoming.select(*keys, row_hash(incoming).alias("new"))
+    old = before.select(*keys, row_hash(before, like=before).alias("old"))
+    new = incoming.select(*keys, row_hash(incoming, like=before).alias("new"))
     pairs = old.join(new, list(keys), "left")
     return tuple(pairs.selectExpr("count(*)", "count(new)", "count_if(old != new)").first())

@@ -52,6 +52,16 @@ NEWEST_ROWS = {
 }
 
 
+def selections_from(settings: Mapping[str, Mapping]) -> dict[str, Selection]:
+    """Selections from plain settings, such as ``{"customers": {"order": {"descending": True}, "limit": 10}}``."""
+    if unknown := settings.keys() - SOURCE_TABLES.keys():
+        raise ValueError(f"These are not source tables: {', '.join(sorted(unknown))}.")
+    return {
+        name: Selection(**{**fields, "order": Order(**fields["order"]) if "order" in fields else None})
+        for name, fields in settings.items()
+    }
+
+
 def select_rows(table: SourceTable, rows: DataFrame, selections: Mapping[str, Selection] | None) -> DataFrame:
     """Apply the table's entry in ``selections``, if it has one."""
     return (selections or {}).get(table.name, Selection()).apply(table, rows)
@@ -61,7 +71,8 @@ def file_positions(tables: Tables) -> DataFrame:
     """Key, cursor and position of every row when each table's Parquet files are read in sequence.
 
     A row's position is its index in its file plus the sizes of the files before it, so numbering a sorted
-    table takes no second sort. The tables must be plain scans of files written by one job.
+    table takes no second sort. Only one row per file is broadcast, which is less than the file listing that
+    Spark already holds. The tables must be plain scans of files written by one job.
     """
     rows = union_all(
         stored.selectExpr(
@@ -76,6 +87,6 @@ def file_positions(tables: Tables) -> DataFrame:
     sequence = Window.partitionBy("table_name").orderBy(F.length("file_name"), "file_name")
     files = rows.groupBy("table_name", "file_name").count()
     starts = files.withColumn("first_position", F.sum("count").over(sequence) - F.col("count") + 1)
-    return rows.join(starts, ["table_name", "file_name"]).selectExpr(
+    return rows.join(F.broadcast(starts), ["table_name", "file_name"]).selectExpr(
         "table_name", "row_id", "sort_time", "first_position + row_index AS row_position"
     )

@@ -9,18 +9,23 @@ PROBED_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join each of ``rows`` to the row of ``table`` that has its key, as an inner or a left join.
 
     A table under the session's broadcast threshold is simply joined. Otherwise the key columns of ``rows``
-    are scanned for hot keys, so ``rows`` should be cheap to read twice. The rows of a hot key get different
-    salts, and its one row in ``table`` is repeated for each salt. Null, which an outer join would also send
-    to a single task, counts as a key. Which keys are salted never changes the result.
+    are first scanned for hot keys; where that is costly, pass a cheaper ``probe`` with about the same keys.
+    The rows of a hot key get different salts, and its one row in ``table`` is repeated for each salt. Null,
+    which an outer join would also send to a single task, counts as a key.
+
+    Which keys are salted never changes the result. A salt is a hash of the whole row, so that a repeated task
+    sends each row the same way again; ``rows`` should therefore include a column that tells them apart.
     """
     keys = list(keys)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
-    hot = [] if _fits_broadcast(table) else _hot_values(rows, fingerprint, tasks)
+    hot = [] if _fits_broadcast(table) else _hot_values(rows if probe is None else probe, fingerprint, tasks)
     if not hot:
         return rows.join(table, keys, how)
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vitalake.operators.frames import materialize, named, union_all
+from vitalake.operators.frames import materialize, named
 from vitalake.operators.keyed import join_null_safe
 
 
@@ -42,17 +42,21 @@ def previous_value(
 
 
 def as_of_join(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, row_id: str, forward: bool = False
+    rows: DataFrame, asks: Column, offers: Column, keys: Sequence[str], time: str, row_id: str, forward: bool = False
 ) -> DataFrame:
-    """Add the struct ``match``: the candidate with the same key that is next to the row in time, or null.
+    """The rows that meet ``asks``, each with the struct ``match``: the next row in time that meets ``offers``.
 
-    Looking back, that is the latest candidate at or before the row's ``time``, and the highest ``row_id``
-    wins a tie. Looking ``forward`` it is the earliest one strictly after it, and the lowest wins. Both sides
-    need the key, time and id columns. Null times match nothing.
+    Only rows with the same key match. Looking back, the match is the latest row at or before the ``time``, and
+    the highest ``row_id`` wins a tie. Looking ``forward`` it is the earliest one strictly after it, and the
+    lowest wins. Null times match nothing. To join two tables, stack them first.
     """
-    details = F.struct(*(column for column in candidates.columns if column not in keys))
-    offers = candidates.where(F.isnotnull(time)).select(*keys, time, row_id, details.alias("_offer"))
-    timeline = union_all([rows, offers]).withColumn("_asks", F.isnull("_offer"))
+    roles = F.array(F.when(asks, True), F.when(offers & F.isnotnull(time), False))
+    details = F.struct(*(column for column in rows.columns if column not in keys))
+    timeline = (
+        rows.withColumn("_asks", F.explode(roles))
+        .where("_asks IS NOT NULL")
+        .withColumn("_offer", F.when(~F.col("_asks"), details))
+    )
     scanned = previous_value(timeline, keys, [time, "_asks", row_id], "_offer", "match", descending=forward)
     match = F.when(F.isnotnull(time), F.col("match"))
     return scanned.where("_asks").select(*rows.columns, match.alias("match"))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalake.operators.keyed import join_null_safe
+
 BIN_BITS = 16
 
 
@@ -39,7 +41,7 @@ def exact_percentiles(
         )
     )
     rank = F.col("_before") + F.sum("_count").over(in_bin)
-    ranked = histogram.join(bins, [*groups, "_bin"]).withColumn("_rank", rank)
+    ranked = join_null_safe(histogram, bins, [*groups, "_bin"], "inner").withColumn("_rank", rank)
     return ranked.groupBy(*groups).agg(
         *(F.expr(f"sum(if({condition}, _count, 0)) AS {name}") for name, condition in (counts or {}).items()),
         *(F.expr(f"min(if(_rank * 100 >= _total * {p}, {value}, NULL)) AS {name}") for name, p in percentiles.items()),

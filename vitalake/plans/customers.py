@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from vitalake.functions import body_mass, demographics, risk
 from vitalake.functions.numeric import exact_mean, round2
 from vitalake.operators.frames import named, union_all
-from vitalake.plans.staging import reading_columns, stage_checkups, stage_customers
+from vitalake.plans.staging import stage_checkups, stage_customers, staged_column
 from vitalake.plans.visits import customer_checkups
 from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, ReadingTable, Tables
 
 DIMENSION = "dim_customers"
 
 # The staged condition that raises each lifetime flag, by the table it is read from.
-_READING_FLAGS = {
+_FLAG_CONDITIONS = {
     PRESSURE: {
         "has_hypertension_risk": ("bp_risk_level", ["High", "Critical"]),
         "has_high_cardiovascular_risk": ("overall_cardiovascular_risk", ["High", "Critical"]),
@@ -30,9 +30,11 @@ _READING_FLAGS = {
     },
 }
 _CHECKUP_FLAG = "has_high_health_risk"
+_DEMOGRAPHICS = ("first_name", "last_name", "email", "date_of_birth", "gender", "age_years", "age_group")
 
-RISK_FLAGS = (_CHECKUP_FLAG, *(flag for flags in _READING_FLAGS.values() for flag in flags))
-FLAGGED_READING_TABLES = tuple(_READING_FLAGS)
+READING_FLAGS = tuple(flag for flags in _FLAG_CONDITIONS.values() for flag in flags)
+RISK_FLAGS = (_CHECKUP_FLAG, *READING_FLAGS)
+FLAGGED_READING_TABLES = tuple(_FLAG_CONDITIONS)
 DIMENSION_INPUTS = (CUSTOMERS, CHECKUPS, *FLAGGED_READING_TABLES)
 
 
@@ -62,43 +64,44 @@ def customer_dimension(raw: Tables, as_of: date) -> DataFrame:
     return dimension_from(raw[CUSTOMERS.name], raw[CHECKUPS.name], flags, as_of)
 
 
+def reading_flags(table: ReadingTable, readings: DataFrame, *keep: Column | str) -> DataFrame:
+    """The checkup, the lifetime flags and the ``keep`` columns of each staged reading."""
+    return readings.where(table.is_complete).select("checkup_id", *_flags(table), *keep)
+
+
 def raised_flags(table: ReadingTable, readings: DataFrame, *keep: str) -> DataFrame:
-    """The checkup, the lifetime flags and the ``keep`` columns of each staged reading that raises a flag."""
-    flagged = readings.where(table.is_complete).select("checkup_id", *_flags(table), *keep)
-    return flagged.where(" OR ".join(_READING_FLAGS[table]))
+    """The ``reading_flags`` of only the readings that raise one."""
+    return reading_flags(table, readings, *keep).where(" OR ".join(_FLAG_CONDITIONS[table]))
 
 
-def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame, as_of: date) -> DataFrame:
+def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame, as_of: date, *per: str) -> DataFrame:
     """The dimension rows of raw ``customers``, given their raw ``checkups`` and all ``raised_flags``.
 
     Readings are reduced to one row per flagged checkup before the only join on checkups, and checkups to one
     row per customer before the only join on customers. Readings thus never multiply checkups, and both
     reductions start in the scanning tasks, so no hot checkup or customer reaches a join.
+
+    Inputs that hold several states side by side name the columns that tell them apart in ``per``.
     """
-    ever = {flag: F.expr(f"bool_or({flag}) AS {flag}") for flag in RISK_FLAGS}
-    flagged_checkups = flags.groupBy("checkup_id").agg(*(ever[flag] for flag in RISK_FLAGS if flag != _CHECKUP_FLAG))
+    checkup, customer = ["checkup_id", *per], ["customer_id", *per]
+    ever = {flag: F.bool_or(flag).alias(flag) for flag in RISK_FLAGS}
+    flagged_checkups = flags.groupBy(checkup).agg(*(ever[flag] for flag in RISK_FLAGS if flag != _CHECKUP_FLAG))
     history = (
-        stage_checkups(checkups, "checkup_id", "customer_id", "checkup_date", "bmi", "health_risk_level")
-        .withColumn(_CHECKUP_FLAG, F.expr("health_risk_level = 'High'"))
-        .join(flagged_checkups, "checkup_id", "left")
-        .groupBy("customer_id")
+        stage_checkups(checkups, *checkup, "customer_id", "checkup_date", "bmi", "health_risk_level")
+        .withColumn(_CHECKUP_FLAG, F.col("health_risk_level") == "High")
+        .join(flagged_checkups, checkup, "left")
+        .groupBy(customer)
         .agg(*_checkup_totals(), *ever.values())
     )
     flag_count = F.expr(" + ".join(RISK_FLAGS))
     metrics = _metric_columns(as_of)
     return (
-        stage_customers(customers, as_of)
-        .join(history, "customer_id", "left")
+        stage_customers(customers, as_of, *customer, *_DEMOGRAPHICS, "created_at")
+        .join(history, customer, "left")
         .withColumns({flag: F.expr(f"if({flag}, 1, 0)") for flag in RISK_FLAGS})
         .select(
-            "customer_id",
-            "first_name",
-            "last_name",
-            "email",
-            "date_of_birth",
-            "gender",
-            "age_years",
-            "age_group",
+            *customer,
+            *_DEMOGRAPHICS,
             metrics["total_checkups"],
             "latest_checkup_date",
             "first_checkup_date",
@@ -116,8 +119,8 @@ def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame,
 
 @cache
 def _flags(table: ReadingTable) -> list[Column]:
-    staged = reading_columns(table)
-    return named({flag: staged[column].isin(values) for flag, (column, values) in _READING_FLAGS[table].items()})
+    conditions = _FLAG_CONDITIONS[table].items()
+    return named({flag: staged_column(table, column).isin(values) for flag, (column, values) in conditions})
 
 
 @cache

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.functions.numeric import exact_mean
 from vitalake.operators.frames import union_all
+from vitalake.plans.staging import stage_readings
 from vitalake.plans.visits import usable_checkups, with_checkup
 from vitalake.tables import GLUCOSE, LIPIDS, MEASURES, PRESSURE, READING_TABLES, SODIUM, Tables
 
@@ -29,6 +31,16 @@ def measured_values(raw: Tables, *keep: str) -> DataFrame:
     return union_all(one_row_per_value(raw[table.name], table.measures, keep) for table in READING_TABLES)
 
 
+def plausible_means(raw: Tables) -> DataFrame:
+    """One row per checkup id, with the mean of each measure over its staged readings that are not flagged."""
+    staged = union_all(
+        stage_readings(table, raw[table.name], "checkup_id", *table.measures, "data_quality_flag")
+        for table in READING_TABLES
+    )
+    plausible = staged.where("checkup_id IS NOT NULL AND NOT data_quality_flag")
+    return plausible.groupBy("checkup_id").agg(*(exact_mean(F.col(name)).alias(name) for name in MEASURES))
+
+
 def measurement_fact_table(raw: Tables) -> DataFrame:
     """Every value measured at a usable checkup, with that checkup's customer and date.
 

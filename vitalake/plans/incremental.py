@@ -1,64 +1,62 @@
 """Keeping the stored customer dimension current by rebuilding only the customers that a batch affects."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.loading.batches import batch_label, batch_numbers
-from vitalake.loading.history import VALIDITY, change_points, row_versions, state_after
+from vitalake.loading.history import VALIDITY, change_points, row_versions, states_after
 from vitalake.operators.frames import materialize, union_all
+from vitalake.operators.lookup import lookup
 from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, dimension_from, raised_flags
 from vitalake.plans.staging import with_run_timestamp
-from vitalake.session import concurrently
 from vitalake.sources.stored import StoredTable
-from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, SourceTable, Tables
+from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, Tables
+
+_CHECKUP_COLUMNS = ("checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg")
 
 
 def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> list[int]:
     """Apply to ``mart``, first built from ``start``, each batch that it does not hold; return their numbers.
 
-    The affected customers' rows are picked out of the large tables once, however many batches are pending.
-    Each batch is then worked out from that extract alone and upserted as a step of its own.
+    The new rows of all pending batches are worked out together, so a backlog costs no further passes over the
+    large tables. Each batch is then upserted as a step of its own.
     """
     numbers = batch_numbers(union_all(batches[table.name].select(BATCH) for table in DIMENSION_INPUTS))
     pending = [number for number in numbers if not mart.holds(batch_label(number))]
-    if not pending:
-        return []
-
-    customers, checkups, flags = _input_versions(start, batches)
-    affected = materialize(_affected_customers(customers, checkups, flags).where(F.col(BATCH).isin(pending)))
-    checkups = _of(affected, checkups)
-    extracts = [_of(affected, customers), checkups, flags.join(checkups, "checkup_id", "left_semi")]
-    customers, checkups, flags = concurrently(mart.spark, materialize, extracts)
-
-    for number in pending:
-        touched = affected.where(f"{BATCH} = {number}")
-        inputs = (_of(touched, customers), _of(touched, checkups), flags)
-        rebuilt = dimension_from(*(state_after(versions, number) for versions in inputs), as_of)
-        mart.upsert(with_run_timestamp(rebuilt), batch_label(number))
+    if pending:
+        rebuilt = materialize(rebuilt_rows(start, batches, pending, as_of), partition_by=[BATCH])
+        for number in pending:
+            mart.upsert(with_run_timestamp(rebuilt.where(F.col(BATCH) == number).drop(BATCH)), batch_label(number))
     return pending
 
 
-def _input_versions(start: Tables, batches: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ``row_versions`` of customers, of checkups, and of the flags that each checkup's readings raise."""
+def rebuilt_rows(start: Tables, batches: Tables, numbers: Sequence[int], as_of: date) -> DataFrame:
+    """For each of the batch ``numbers``, the dimension rows of the customers it affects, as they are after it."""
+    versions = {table: row_versions(start[table.name], batches[table.name], table.key) for table in DIMENSION_INPUTS}
+    customers, checkups = versions[CUSTOMERS], versions[CHECKUPS].select(*_CHECKUP_COLUMNS, *VALIDITY)
+    flags = union_all(raised_flags(table, versions[table], *VALIDITY) for table in FLAGGED_READING_TABLES)
+    flags = materialize(flags.distinct())
 
-    def versions(table: SourceTable) -> DataFrame:
-        return row_versions(start[table.name].drop("notes"), batches[table.name].drop("notes"), table.key)
+    affected = materialize(
+        _changes(customers, checkups, flags)
+        .where(F.col(BATCH).isin(*numbers))
+        .groupBy("customer_id")
+        .agg(F.collect_set(BATCH).alias("affected_in"))
+    )
+    their_checkups = materialize(lookup(checkups, affected, ["customer_id"], probe=start[CHECKUPS.name]))
+    their_flags = flags.join(their_checkups.select("checkup_id", "affected_in"), "checkup_id")
+    inputs = (customers.join(affected, "customer_id"), their_checkups, their_flags)
+    return dimension_from(*(states_after(rows, "affected_in") for rows in inputs), as_of, BATCH)
 
-    flags = union_all(raised_flags(table, versions(table), *VALIDITY) for table in FLAGGED_READING_TABLES)
-    return versions(CUSTOMERS), versions(CHECKUPS), flags.distinct()
 
-
-def _affected_customers(customers: DataFrame, checkups: DataFrame, flags: DataFrame) -> DataFrame:
+def _changes(customers: DataFrame, checkups: DataFrame, flags: DataFrame) -> DataFrame:
     """Each batch number with the customers for whom some version begins or ends in that batch.
 
     A moved reading or checkup ends under one customer and begins under another, so it affects both.
     """
     owners = checkups.select("checkup_id", "customer_id")
-    reflagged = change_points(flags, "checkup_id").distinct().join(owners, "checkup_id").drop("checkup_id")
-    return union_all([reflagged, *(change_points(rows, "customer_id") for rows in (customers, checkups))]).distinct()
-
-
-def _of(customers: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(customers, "customer_id", "left_semi")
+    reflagged = change_points(flags, "checkup_id").join(owners, "checkup_id").drop("checkup_id")
+    return union_all([reflagged, *(change_points(rows, "customer_id") for rows in (customers, checkups))])

@@ -1,8 +1,9 @@
-"""Ready-made jobs that build the models from a folder of extracts.
+"""Ready-made jobs that build the models from a warehouse's raw layer or a folder of extracts.
 
 Jobs that store a table take the warehouse folder as ``output``; without one they start a new warehouse.
 """
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,16 @@ from vitalake.plans.customers import DIMENSION, DIMENSION_INPUTS, checkup_metric
 from vitalake.plans.facts import measurement_fact_table, panel_summary
 from vitalake.plans.incremental import refresh_dimension
 from vitalake.plans.latest import latest_checkups, latest_readings, latest_values
+from vitalake.plans.research import research_table
 from vitalake.plans.risk_profile import RISK_PROFILE
 from vitalake.plans.staging import RUN_TIMESTAMP, stage_readings
-from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import Warehouse
+from vitalake.sources.warehouse import Warehouse, open_raw
 from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, REPORTING_DATE, SODIUM, SourceTable
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table: SourceTable, as_of: date = REPORTING_DATE) -> DataFrame:
-    return publish_staging_view(table, Extracts(spark, data_dir), as_of).drop(RUN_TIMESTAMP)
+    return publish_staging_view(table, open_raw(spark, data_dir), as_of).drop(RUN_TIMESTAMP)
 
 
 def stg_customers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -57,87 +58,99 @@ def stg_sodium_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def lipid_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band the four values of each complete lipid panel, and rate the fast before it."""
     bands = [f"{measure}_category" for measure in LIPIDS.measures]
-    return stage_readings(LIPIDS, Extracts(spark, data_dir)[LIPIDS.name], "reading_id", *bands, "fasting_status")
+    return stage_readings(LIPIDS, open_raw(spark, data_dir)[LIPIDS.name], "reading_id", *bands, "fasting_status")
 
 
 def lipid_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide total and LDL cholesterol by HDL for each complete panel, and band the first ratio."""
     ratios = ["total_hdl_ratio", "ldl_hdl_ratio", "ratio_risk_category"]
-    return stage_readings(LIPIDS, Extracts(spark, data_dir)[LIPIDS.name], "reading_id", *ratios)
+    return stage_readings(LIPIDS, open_raw(spark, data_dir)[LIPIDS.name], "reading_id", *ratios)
 
 
 def sodium_care_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each sodium level how urgent it is, what may cause it and how often to measure again."""
     guidance = ["treatment_urgency", "potential_causes", "monitoring_recommendation"]
-    return stage_readings(SODIUM, Extracts(spark, data_dir)[SODIUM.name], "reading_id", *guidance)
+    return stage_readings(SODIUM, open_raw(spark, data_dir)[SODIUM.name], "reading_id", *guidance)
 
 
 def customer_checkup_metrics(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Summarize each customer's checkups: how many, over what span, how recent, and the average BMI."""
-    return checkup_metrics(Extracts(spark, data_dir), as_of)
+    return checkup_metrics(open_raw(spark, data_dir), as_of)
 
 
 def latest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each customer's latest checkup and latest reading of every kind in one row."""
-    raw = Extracts(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return latest_values(raw, raw[CUSTOMERS.name].select("customer_id"))
 
 
 def latest_checkup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each examined customer's latest checkup in full."""
-    return latest_checkups(Extracts(spark, data_dir))
+    return latest_checkups(open_raw(spark, data_dir))
 
 
 def latest_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the pressure reading behind each customer's risk profile, with its id and all its labels."""
-    return latest_readings(Extracts(spark, data_dir), PRESSURE)
+    return latest_readings(open_raw(spark, data_dir), PRESSURE)
 
 
 def latest_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the glucose reading behind each customer's risk profile, with its id and all its labels."""
-    return latest_readings(Extracts(spark, data_dir), GLUCOSE)
+    return latest_readings(open_raw(spark, data_dir), GLUCOSE)
 
 
 def latest_cholesterol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lipid panel behind each customer's risk profile, with its id and all its labels."""
-    return latest_readings(Extracts(spark, data_dir), LIPIDS)
+    return latest_readings(open_raw(spark, data_dir), LIPIDS)
 
 
 def latest_sodium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sodium reading behind each customer's risk profile, with its id and all its labels."""
-    return latest_readings(Extracts(spark, data_dir), SODIUM)
+    return latest_readings(open_raw(spark, data_dir), SODIUM)
 
 
 def dim_customers(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Store the customer mart: demographics, engagement and lifetime risk flags."""
-    return store_mart(DIMENSION, Extracts(spark, data_dir), Warehouse(spark, output), as_of).drop(RUN_TIMESTAMP)
+    return store_mart(DIMENSION, open_raw(spark, data_dir), Warehouse(spark, output), as_of).drop(RUN_TIMESTAMP)
 
 
 def clinical_risk_profile(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Store the risk mart: latest measurements, their scores, a recommendation and a care priority."""
-    return store_mart(RISK_PROFILE, Extracts(spark, data_dir), Warehouse(spark, output), as_of).drop(RUN_TIMESTAMP)
+    return store_mart(RISK_PROFILE, open_raw(spark, data_dir), Warehouse(spark, output), as_of).drop(RUN_TIMESTAMP)
 
 
 def build_all_models(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Publish the six staging views and both marts, and report the size of each."""
-    raw = Extracts(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return describe_models(raw, build_models(Warehouse(spark, output), as_of, raw))
 
 
 def measurement_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one long table of all measured values, each with its checkup and customer."""
-    return Warehouse(spark, output).store("measurement_facts", measurement_fact_table(Extracts(spark, data_dir)))
+    return Warehouse(spark, output).store("measurement_facts", measurement_fact_table(open_raw(spark, data_dir)))
 
 
 def checkup_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which panels were taken at each checkup, and their main values."""
-    return panel_summary(Extracts(spark, data_dir))
+    return panel_summary(open_raw(spark, data_dir))
+
+
+def pseudonymized_checkups(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    secret: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the checkups for research, without ids or dates. Without a ``secret``, pseudonyms differ every run."""
+    checkups = research_table(open_raw(spark, data_dir), as_of, secret or secrets.token_hex())
+    return Warehouse(spark, output).store("pseudonymized_checkups", checkups)
 
 
 def incremental_mart_refresh(
@@ -148,8 +161,7 @@ def incremental_mart_refresh(
     mart = mart_table(warehouse, DIMENSION)
     if not mart.exists():
         store_mart(DIMENSION, extracts, warehouse, as_of)
-    names = [table.name for table in DIMENSION_INPUTS]
-    refresh_dimension(mart, extracts, dict(zip(names, concurrently(spark, extracts.batches, names))), as_of)
+    refresh_dimension(mart, extracts, extracts.declared_batches(DIMENSION_INPUTS), as_of)
     return mart.read().select(
         "customer_id",
         "email",

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import latest_per_key
-from vitalake.plans.staging import IS_USABLE_CHECKUP, checkup_columns, reading_columns, stage_checkups
+from vitalake.plans.staging import IS_USABLE_CHECKUP, stage_checkups, stage_readings, staged_field, staged_names
 from vitalake.plans.visits import customer_checkups
-from vitalake.tables import CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SODIUM, ReadingTable, Tables
+from vitalake.tables import CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SODIUM, ReadingTable, SourceTable, Tables
 
-CHECKUP = "checkup"
-
-# Each output column with the reading table (none for the checkup) and the staged column it is taken from.
+# Each output column with the table and the staged column that it is taken from.
 _SOURCES = {
-    "latest_checkup_date": (None, "checkup_date"),
-    "bmi": (None, "bmi"),
-    "bmi_category": (None, "bmi_category"),
+    "latest_checkup_date": (CHECKUPS, "checkup_date"),
+    "bmi": (CHECKUPS, "bmi"),
+    "bmi_category": (CHECKUPS, "bmi_category"),
     "systolic_pressure": (PRESSURE, "systolic_pressure"),
     "diastolic_pressure": (PRESSURE, "diastolic_pressure"),
     "heart_rate": (PRESSURE, "heart_rate"),
@@ -38,7 +36,7 @@ _SOURCES = {
     "total_hdl_ratio": (LIPIDS, "total_hdl_ratio"),
     "sodium_level": (SODIUM, "sodium_level"),
     "sodium_category": (SODIUM, "sodium_category"),
-    "bmi_health_risk": (None, "health_risk_level"),
+    "bmi_health_risk": (CHECKUPS, "health_risk_level"),
     "bp_risk_level": (PRESSURE, "bp_risk_level"),
     "glucose_risk_level": (GLUCOSE, "glucose_risk_level"),
     "cholesterol_cardiovascular_risk": (LIPIDS, "cardiovascular_risk_level"),
@@ -60,7 +58,7 @@ def latest_readings(raw: Tables, table: ReadingTable) -> DataFrame:
     per_checkup = latest_per_key(raw[table.name].where(table.is_complete), ["checkup_id"], "reading_id")
     dated = per_checkup.join(customer_checkups(raw), "checkup_id")
     latest = latest_per_key(dated, ["customer_id"], "checkup_date", "reading_id")
-    return latest.select("customer_id", "checkup_date", *reading_columns(table).values())
+    return stage_readings(table, latest, "customer_id", "checkup_date", *staged_names(table))
 
 
 def latest_entries(
@@ -76,46 +74,45 @@ def latest_entries(
     Both aggregations start in the tasks that produce their input, so a hot checkup or customer is reduced
     to one row per task before it is shuffled.
     """
-    kinds = [column for column in entries.columns if column != "checkup_id"]
-    own_kinds = [column for column in checkups.columns if column not in ("checkup_id", "checkup_date", *per)]
-    per_checkup = entries.groupBy("checkup_id").agg(*(F.expr(f"max({kind}) AS {kind}") for kind in kinds))
-    dated = [
-        F.expr(f"max(if({kind} IS NULL, NULL, struct(checkup_date, {kind} AS entry))) AS {kind}")
-        for kind in own_kinds + kinds
-    ]
-    return checkups.join(per_checkup, "checkup_id", how).groupBy(*per).agg(*dated)
+    dated = _dated_entries(checkups, entries, per, how)
+    return dated.groupBy(*per).agg(*(F.max(kind).alias(kind) for kind in dated.columns if kind not in per))
 
 
 def latest_values(raw: Tables, customers: DataFrame, *names: str) -> DataFrame:
     """``customers`` with their latest measurements; only those in ``names`` if given.
 
-    Only raw numbers travel through the shuffles. Labels are worked out afterwards, once per customer, and
-    tables that none of ``names`` comes from are not read.
+    This works like ``latest_entries``. Only raw numbers travel through the shuffles, labels are worked out
+    once per customer, and tables that none of ``names`` comes from are not read.
     """
     names = names or tuple(_SOURCES)
     tables = [table for table in READING_TABLES if any(_SOURCES[name][0] is table for name in names)]
-    checkups = customer_checkups(raw, "height_cm", "weight_kg").selectExpr(
-        "checkup_id", "customer_id", "checkup_date", f"struct(checkup_id, height_cm, weight_kg) AS {CHECKUP}"
+    checkups = customer_checkups(raw, "height_cm", "weight_kg").select(
+        "checkup_id", "customer_id", "checkup_date", _entry(CHECKUPS, "checkup_date", "height_cm", "weight_kg")
     )
     entries = union_all(
-        raw[table.name]
-        .where(table.is_complete)
-        .selectExpr("checkup_id", f"struct(reading_id, {', '.join(table.required)}) AS {table.panel}")
+        raw[table.name].where(table.is_complete).select("checkup_id", _entry(table, *table.required))
         for table in tables
     )
-    raw_values = [f"{CHECKUP}.checkup_date", f"{CHECKUP}.entry.height_cm", f"{CHECKUP}.entry.weight_kg"]
-    raw_values += [f"{table.panel}.entry.{column}" for table in tables for column in table.required]
-    return (
-        customers.join(latest_entries(checkups, entries).select("customer_id", *raw_values), "customer_id", "left")
-        .select(*customers.columns, *map(_staged_value, names))
-    )
+    latest = _dated_entries(checkups, entries, ["customer_id"], "left").groupBy("customer_id")
+    return customers.join(latest.agg(*map(_latest_value, names)), "customer_id", "left")
 
 
-@cache
-def _staged_value(name: str) -> Column:
-    table, column = _SOURCES[name]
-    return F.when(_is_present(table), (reading_columns(table) if table else checkup_columns())[column]).alias(name)
+def _entry(table: SourceTable, *columns: str) -> Column:
+    return F.struct(table.key, *columns).alias(table.name)
 
 
-def _is_present(table: ReadingTable | None) -> Column:
-    return F.isnotnull(table.required[0] if table else "height_cm")
+def _dated_entries(checkups: DataFrame, entries: DataFrame, per: Sequence[str], how: str) -> DataFrame:
+    """One row per checkup, with its last entry of each kind in a struct that sorts by the checkup's date."""
+    kinds = [column for column in entries.columns if column != "checkup_id"]
+    own_kinds = [column for column in checkups.columns if column not in ("checkup_id", "checkup_date", *per)]
+    per_checkup = entries.groupBy("checkup_id").agg(*(F.max(kind).alias(kind) for kind in kinds))
+    dated = [f"if({kind} IS NULL, NULL, struct(checkup_date, {kind} AS entry)) AS {kind}" for kind in own_kinds + kinds]
+    return checkups.join(per_checkup, "checkup_id", how).selectExpr(*per, *dated)
+
+
+@cache
+def _latest_value(name: str) -> Column:
+    # Labelled within the aggregation: in a later projection, all rules together would be fused into one
+    # generated method that is too large for the JVM to compile.
+    table, column = _SOURCES[name]
+    return staged_field(table, column, F.max(table.name)["entry"]).alias(name)

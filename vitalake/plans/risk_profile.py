@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import risk
 from vitalake.plans.latest import latest_values
-from vitalake.plans.staging import reading_columns, stage_customers
+from vitalake.plans.staging import stage_customers, staged_column
 from vitalake.plans.visits import customer_checkups
 from vitalake.tables import CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, SODIUM, ReadingTable, Tables
 
@@ -77,7 +77,7 @@ def scored_readings(table: ReadingTable, readings: DataFrame, *extra: Column) ->
 
 @cache
 def _scored_entry(table: ReadingTable) -> Column:
-    points = risk.risk_points(reading_columns(table)[_STAGED_LEVELS[table]]).alias("points")
+    points = risk.risk_points(staged_column(table, _STAGED_LEVELS[table])).alias("points")
     return F.struct("reading_id", points).alias(READING_SCORES[table])
 
 

@@ -1,13 +1,13 @@
 """Staging models: each raw table filtered, cleaned and classified in one pass without a shuffle.
 
-A model is a condition and a table of output columns over the *raw* columns. Rules therefore see values as
-they were entered, not as they are cleaned for output, and other models can borrow single columns. Suspect
-readings are flagged but stay.
+A model is a condition and a formula for each output column. Formulas read the *raw* columns, so rules see
+values as they were entered, not as they are cleaned for output, and other models can borrow single columns.
+Suspect readings are flagged but stay.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,164 +20,178 @@ from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, SODI
 RUN_TIMESTAMP = "processed_at"
 IS_USABLE_CHECKUP = "height_cm > 0 AND weight_kg > 0"
 
-Columns = Mapping[str, Column]
-"""Output columns by name, each already aliased to that name."""
+RawRow = Callable[[str], Column]
+"""Gives the raw column of a name: ``F.col``, or ``getField`` of a struct that holds raw values."""
 
+Formula = Callable[[RawRow], Column]
+
+_AS_IS = None
 _BODY_MEASURE = "decimal(5,2)"
 _LAB_VALUE = "decimal(6,2)"
-_AS_IS = None
 
 
-def _output(**columns: Column | None) -> Columns:
-    return {name: F.col(name) if column is _AS_IS else column.alias(name) for name, column in columns.items()}
+def _apply(function: Callable[..., Column], *inputs: str | Formula) -> Formula:
+    """``function`` of raw columns, given by name, or of other formulas."""
+    return lambda raw: function(*(raw(value) if isinstance(value, str) else value(raw) for value in inputs))
+
+
+def _cast(value: str | Formula, data_type: str) -> Formula:
+    return _apply(lambda column: column.cast(data_type), value)
+
+
+def _or_else(value: str | Formula, default: str) -> Formula:
+    return _apply(lambda column: F.coalesce(column, F.lit(default)), value)
+
+
+_NOTES = _apply(trim_spaces, "notes")
+_BMI = _apply(body_mass.body_mass_index, "weight_kg", "height_cm")
+_TOTAL_OVER_HDL = _apply(lipids.hdl_ratio, "total_cholesterol", "hdl_cholesterol")
+_PRESSURES = ("systolic_pressure", "diastolic_pressure")
+_GLUCOSE_TEST = ("glucose_level", "measurement_type")
+_LIPID_FRACTIONS = ("ldl_cholesterol", "hdl_cholesterol", "triglycerides")
+
+_MODELS: Mapping[SourceTable, Mapping[str, Formula | None]] = {
+    CHECKUPS: {
+        "checkup_id": _AS_IS,
+        "customer_id": _AS_IS,
+        "checkup_date": _AS_IS,
+        "checkup_type": _or_else("checkup_type", "General"),
+        "notes": _NOTES,
+        "height_cm": _cast("height_cm", _BODY_MEASURE),
+        "weight_kg": _cast("weight_kg", _BODY_MEASURE),
+        "bmi": _apply(round2_decimal, _BMI),
+        "bmi_category": _apply(body_mass.bmi_category, _BMI),
+        "health_risk_level": _apply(body_mass.health_risk_level, _BMI),
+        "created_at": _AS_IS,
+    },
+    PRESSURE: {
+        "reading_id": _AS_IS,
+        "checkup_id": _AS_IS,
+        **{measure: _cast(_apply(F.round, measure), "int") for measure in PRESSURE.measures},
+        "measurement_time": _AS_IS,
+        "notes": _NOTES,
+        "bp_category": _apply(pressure.bp_category, *_PRESSURES),
+        "bp_risk_level": _apply(pressure.bp_risk_level, *_PRESSURES),
+        "heart_rate_category": _apply(pressure.heart_rate_category, "heart_rate"),
+        "overall_cardiovascular_risk": _apply(pressure.cardiovascular_risk, *PRESSURE.measures),
+        "data_quality_flag": _apply(pressure.is_suspect, *PRESSURE.measures),
+        "created_at": _AS_IS,
+    },
+    GLUCOSE: {
+        "reading_id": _AS_IS,
+        "checkup_id": _AS_IS,
+        "glucose_level": _cast("glucose_level", _LAB_VALUE),
+        "measurement_type": _apply(normalize, "measurement_type"),
+        "measurement_time": _AS_IS,
+        "notes": _NOTES,
+        "glucose_category": _apply(glucose.glucose_category, *_GLUCOSE_TEST),
+        "glucose_risk_level": _apply(glucose.glucose_risk_level, *_GLUCOSE_TEST),
+        "is_normal_range": _apply(glucose.in_normal_range, *_GLUCOSE_TEST),
+        "indicates_diabetes": _apply(glucose.indicates_diabetes, *_GLUCOSE_TEST),
+        "indicates_prediabetes": _apply(glucose.indicates_prediabetes, *_GLUCOSE_TEST),
+        "data_quality_flag": _apply(glucose.is_suspect, *_GLUCOSE_TEST),
+        "created_at": _AS_IS,
+    },
+    LIPIDS: {
+        "reading_id": _AS_IS,
+        "checkup_id": _AS_IS,
+        **{measure: _cast(measure, _LAB_VALUE) for measure in LIPIDS.measures},
+        "fasting_hours": _AS_IS,
+        "measurement_time": _AS_IS,
+        "notes": _NOTES,
+        "total_cholesterol_category": _apply(lipids.total_category, "total_cholesterol"),
+        "ldl_cholesterol_category": _apply(lipids.ldl_category, "ldl_cholesterol"),
+        "hdl_cholesterol_category": _apply(lipids.hdl_category, "hdl_cholesterol"),
+        "triglycerides_category": _apply(lipids.triglycerides_category, "triglycerides"),
+        "cardiovascular_risk_level": _apply(lipids.cardiovascular_risk, *_LIPID_FRACTIONS),
+        "metabolic_syndrome_indicator": _apply(lipids.indicates_metabolic_syndrome, "hdl_cholesterol", "triglycerides"),
+        "total_hdl_ratio": _apply(round2_decimal, _TOTAL_OVER_HDL),
+        "ldl_hdl_ratio": _apply(round2_decimal, _apply(lipids.hdl_ratio, "ldl_cholesterol", "hdl_cholesterol")),
+        "ratio_risk_category": _apply(lipids.ratio_risk_category, _TOTAL_OVER_HDL),
+        "treatment_recommendation": _apply(lipids.treatment_recommendation, *_LIPID_FRACTIONS),
+        "data_quality_flag": _apply(lipids.is_suspect, *LIPIDS.measures),
+        "fasting_status": _apply(lipids.fasting_status, "fasting_hours"),
+        "created_at": _AS_IS,
+    },
+    SODIUM: {
+        "reading_id": _AS_IS,
+        "checkup_id": _AS_IS,
+        "sodium_level": _cast("sodium_level", _LAB_VALUE),
+        "test_type": _or_else(_apply(trim_spaces, "test_type"), sodium.DEFAULT_TEST_TYPE),
+        "measurement_time": _AS_IS,
+        "notes": _NOTES,
+        "sodium_category": _apply(sodium.sodium_category, "sodium_level"),
+        "severity_category": _apply(sodium.severity_category, "sodium_level"),
+        "clinical_risk_level": _apply(sodium.sodium_risk_level, "sodium_level"),
+        "is_normal_range": _apply(sodium.in_normal_range, "sodium_level"),
+        "deviation_from_normal": _cast(_apply(sodium.deviation_from_normal, "sodium_level"), "decimal(7,2)"),
+        "treatment_urgency": _apply(sodium.treatment_urgency, "sodium_level"),
+        "potential_causes": _apply(sodium.potential_causes, "sodium_level"),
+        "monitoring_recommendation": _apply(sodium.monitoring_recommendation, "sodium_level"),
+        "data_quality_flag": _apply(sodium.is_suspect, "sodium_level", "test_type"),
+        "distance_from_optimal": _cast(_apply(sodium.distance_from_optimal, "sodium_level"), "decimal(7,2)"),
+        "normal_range_percentile": _cast(_apply(sodium.normal_range_percentile, "sodium_level"), "decimal(5,2)"),
+        "created_at": _AS_IS,
+    },
+}
 
 
 @cache
-def customer_columns(as_of: date) -> Columns:
-    age = demographics.age_years(F.col("date_of_birth"), as_of)
-    return _output(
-        customer_id=_AS_IS,
-        first_name=trim_spaces(F.col("first_name")),
-        last_name=trim_spaces(F.col("last_name")),
-        email=normalize(F.col("email")),
-        date_of_birth=_AS_IS,
-        gender=_AS_IS,
-        age_years=age,
-        age_group=demographics.age_group(age),
-        created_at=_AS_IS,
-        updated_at=_AS_IS,
-    )
+def _customer_model(as_of: date) -> Mapping[str, Formula | None]:
+    age = _apply(partial(demographics.age_years, as_of=as_of), "date_of_birth")
+    return {
+        "customer_id": _AS_IS,
+        "first_name": _apply(trim_spaces, "first_name"),
+        "last_name": _apply(trim_spaces, "last_name"),
+        "email": _apply(normalize, "email"),
+        "date_of_birth": _AS_IS,
+        "gender": _AS_IS,
+        "age_years": age,
+        "age_group": _apply(demographics.age_group, age),
+        "created_at": _AS_IS,
+        "updated_at": _AS_IS,
+    }
 
 
 @cache
-def checkup_columns() -> Columns:
-    height, weight = F.col("height_cm"), F.col("weight_kg")
-    bmi = body_mass.body_mass_index(weight, height)
-    return _output(
-        checkup_id=_AS_IS,
-        customer_id=_AS_IS,
-        checkup_date=_AS_IS,
-        checkup_type=F.coalesce("checkup_type", F.lit("General")),
-        notes=trim_spaces(F.col("notes")),
-        height_cm=height.cast(_BODY_MEASURE),
-        weight_kg=weight.cast(_BODY_MEASURE),
-        bmi=round2_decimal(bmi),
-        bmi_category=body_mass.bmi_category(bmi),
-        health_risk_level=body_mass.health_risk_level(bmi),
-        created_at=_AS_IS,
-    )
-
-
-def _pressure_columns() -> Columns:
-    systolic, diastolic, pulse = map(F.col, PRESSURE.measures)
-    return _output(
-        systolic_pressure=F.round(systolic).cast("int"),
-        diastolic_pressure=F.round(diastolic).cast("int"),
-        heart_rate=F.round(pulse).cast("int"),
-        measurement_time=_AS_IS,
-        notes=trim_spaces(F.col("notes")),
-        bp_category=pressure.bp_category(systolic, diastolic),
-        bp_risk_level=pressure.bp_risk_level(systolic, diastolic),
-        heart_rate_category=pressure.heart_rate_category(pulse),
-        overall_cardiovascular_risk=pressure.cardiovascular_risk(systolic, diastolic, pulse),
-        data_quality_flag=pressure.is_suspect(systolic, diastolic, pulse),
-    )
-
-
-def _glucose_columns() -> Columns:
-    level, kind = F.col("glucose_level"), F.col("measurement_type")
-    return _output(
-        glucose_level=level.cast(_LAB_VALUE),
-        measurement_type=normalize(kind),
-        measurement_time=_AS_IS,
-        notes=trim_spaces(F.col("notes")),
-        glucose_category=glucose.glucose_category(level, kind),
-        glucose_risk_level=glucose.glucose_risk_level(level, kind),
-        is_normal_range=glucose.in_normal_range(level, kind),
-        indicates_diabetes=glucose.indicates_diabetes(level, kind),
-        indicates_prediabetes=glucose.indicates_prediabetes(level, kind),
-        data_quality_flag=glucose.is_suspect(level, kind),
-    )
-
-
-def _lipid_columns() -> Columns:
-    total, ldl, hdl, triglycerides = map(F.col, LIPIDS.measures)
-    total_ratio = lipids.hdl_ratio(total, hdl)
-    return _output(
-        total_cholesterol=total.cast(_LAB_VALUE),
-        ldl_cholesterol=ldl.cast(_LAB_VALUE),
-        hdl_cholesterol=hdl.cast(_LAB_VALUE),
-        triglycerides=triglycerides.cast(_LAB_VALUE),
-        fasting_hours=_AS_IS,
-        measurement_time=_AS_IS,
-        notes=trim_spaces(F.col("notes")),
-        total_cholesterol_category=lipids.total_category(total),
-        ldl_cholesterol_category=lipids.ldl_category(ldl),
-        hdl_cholesterol_category=lipids.hdl_category(hdl),
-        triglycerides_category=lipids.triglycerides_category(triglycerides),
-        cardiovascular_risk_level=lipids.cardiovascular_risk(ldl, hdl, triglycerides),
-        metabolic_syndrome_indicator=lipids.indicates_metabolic_syndrome(hdl, triglycerides),
-        total_hdl_ratio=round2_decimal(total_ratio),
-        ldl_hdl_ratio=round2_decimal(lipids.hdl_ratio(ldl, hdl)),
-        ratio_risk_category=lipids.ratio_risk_category(total_ratio),
-        treatment_recommendation=lipids.treatment_recommendation(ldl, hdl, triglycerides),
-        data_quality_flag=lipids.is_suspect(total, ldl, hdl, triglycerides),
-        fasting_status=lipids.fasting_status(F.col("fasting_hours")),
-    )
-
-
-def _sodium_columns() -> Columns:
-    level, test_type = F.col("sodium_level"), F.col("test_type")
-    return _output(
-        sodium_level=level.cast(_LAB_VALUE),
-        test_type=F.coalesce(trim_spaces(test_type), F.lit(sodium.DEFAULT_TEST_TYPE)),
-        measurement_time=_AS_IS,
-        notes=trim_spaces(F.col("notes")),
-        sodium_category=sodium.sodium_category(level),
-        severity_category=sodium.severity_category(level),
-        clinical_risk_level=sodium.sodium_risk_level(level),
-        is_normal_range=sodium.in_normal_range(level),
-        deviation_from_normal=sodium.deviation_from_normal(level).cast("decimal(7,2)"),
-        treatment_urgency=sodium.treatment_urgency(level),
-        potential_causes=sodium.potential_causes(level),
-        monitoring_recommendation=sodium.monitoring_recommendation(level),
-        data_quality_flag=sodium.is_suspect(level, test_type),
-        distance_from_optimal=sodium.distance_from_optimal(level).cast("decimal(7,2)"),
-        normal_range_percentile=sodium.normal_range_percentile(level).cast("decimal(5,2)"),
-    )
-
-
-_PANEL_COLUMNS = {
-    PRESSURE: _pressure_columns,
-    GLUCOSE: _glucose_columns,
-    LIPIDS: _lipid_columns,
-    SODIUM: _sodium_columns,
-}
+def _column(name: str, formula: Formula | None) -> Column:
+    return formula(F.col).alias(name) if formula else F.col(name)
 
 
-@cache
-def reading_columns(table: ReadingTable) -> Columns:
-    keys = _output(reading_id=_AS_IS, checkup_id=_AS_IS)
-    return {**keys, **_PANEL_COLUMNS[table](), **_output(created_at=_AS_IS)}
+def _select(rows: DataFrame, model: Mapping[str, Formula | None], names: tuple[str, ...]) -> DataFrame:
+    """The whole model, or only ``names``; one that the model lacks is passed through from ``rows``."""
+    return rows.select(*(_column(name, model.get(name)) for name in names or model))
+
+
+def staged_names(table: SourceTable) -> list[str]:
+    """The columns of the staged checkups or readings."""
+    return list(_MODELS[table])
+
+
+def staged_column(table: SourceTable, name: str) -> Column:
+    """One column of the staged checkups or readings, as an expression over the raw table."""
+    return _column(name, _MODELS[table][name])
 
 
-def _select(rows: DataFrame, columns: Columns, names: tuple[str, ...]) -> DataFrame:
-    return rows.select(*(columns[name] for name in names or columns))
+def staged_field(table: SourceTable, name: str, raw_values: Column) -> Column:
+    """Like ``staged_column``, but over a struct of the raw values that the column needs; null for no struct."""
+    formula = _MODELS[table][name]
+    return F.when(raw_values.isNotNull(), formula(raw_values.getField)) if formula else raw_values[name]
 
 
 def stage_customers(customers: DataFrame, as_of: date, *names: str) -> DataFrame:
     """Every customer with cleaned names and email and their age; only the columns in ``names`` if given."""
-    return _select(customers, customer_columns(as_of), names)
+    return _select(customers, _customer_model(as_of), names)
 
 
 def stage_checkups(checkups: DataFrame, *names: str) -> DataFrame:
     """The checkups with a positive height and weight, with BMI; only the columns in ``names`` if given."""
-    return _select(checkups.where(IS_USABLE_CHECKUP), checkup_columns(), names)
+    return _select(checkups.where(IS_USABLE_CHECKUP), _MODELS[CHECKUPS], names)
 
 
 def stage_readings(table: ReadingTable, readings: DataFrame, *names: str) -> DataFrame:
     """The complete readings of one kind, classified; only the columns in ``names`` if given."""
-    return _select(readings.where(table.is_complete), reading_columns(table), names)
+    return _select(readings.where(table.is_complete), _MODELS[table], names)
 
 
 def stage(table: SourceTable, rows: DataFrame, as_of: date) -> DataFrame:

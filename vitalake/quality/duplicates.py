@@ -1,13 +1,17 @@
 """People who registered more than once, and readings that were saved more than once."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.functions.demographics import GENDERS, PLACEHOLDER_BIRTH_DATE
 from vitalake.functions.text import normalize
 from vitalake.operators.components import connected_components
 from vitalake.operators.frames import union_all
 from vitalake.operators.lookup import lookup
 from vitalake.operators.spelling import close_pairs
+from vitalake.plans.staging import stage_customers
 from vitalake.tables import ReadingTable
 
 _NOT_COMPARED = ("reading_id", "notes", "created_at")
@@ -46,7 +50,43 @@ def similar_names(customers: DataFrame) -> DataFrame:
 
 
 def customer_clusters(customers: DataFrame) -> DataFrame:
-    """Group customers along chains of equal emails or equal names and birth dates.
+    """Group customers along chains of equal emails or equal names and birth dates."""
+    followers = _followers(customers)
+    clusters = followers.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
+    leaders = clusters.withColumn("customer_id", F.col("cluster_id"))
+    members = union_all([leaders, lookup(followers, clusters, ["cluster_id"])])
+    return customers.join(members, "customer_id", "left").selectExpr(
+        "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+    )
+
+
+def master_records(customers: DataFrame, as_of: date) -> DataFrame:
+    """One record for each of the ``customer_clusters``, put together from all its registrations.
+
+    Each detail comes from the most recently changed registration that has a usable one, and is null if none has.
+    """
+    is_usable = {
+        "first_name": F.col("first_name") != "",
+        "last_name": F.col("last_name") != "",
+        "email": F.col("email").like("_%@_%"),
+        "date_of_birth": (F.col("date_of_birth") > PLACEHOLDER_BIRTH_DATE) & (F.col("date_of_birth") <= as_of),
+        "gender": F.col("gender").isin(*GENDERS),
+    }
+    recency = F.struct(F.coalesce("updated_at", "created_at"), "customer_id")
+    return (
+        stage_customers(customers, as_of)
+        .join(_followers(customers), "customer_id", "left")
+        .groupBy(F.coalesce("cluster_id", "customer_id").alias("cluster_id"))
+        .agg(
+            F.count("*").alias("registrations"),
+            F.min("created_at").alias("first_registered_at"),
+            *(F.max_by(detail, F.when(usable, recency)).alias(detail) for detail, usable in is_usable.items()),
+        )
+    )
+
+
+def _followers(customers: DataFrame) -> DataFrame:
+    """The customers whose cluster has a lower id than their own, with that ``cluster_id``.
 
     Customers who share a value are linked to the first of them, not to each other, so links grow with the
     number of customers even if a third of them share one address.
@@ -58,13 +98,7 @@ def customer_clusters(customers: DataFrame) -> DataFrame:
         _later_copies(people.dropna(subset=identity), "customer_id", F.struct(*identity))
         for identity in (["email"], ["first_name", "last_name", "date_of_birth"])
     )
-    followers = connected_components(links.select("customer_id", "first_id")).toDF("customer_id", "cluster_id")
-    clusters = followers.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    leaders = clusters.withColumn("customer_id", F.col("cluster_id"))
-    members = union_all([leaders, lookup(followers, clusters, ["cluster_id"])])
-    return customers.join(members, "customer_id", "left").selectExpr(
-        "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
-    )
+    return connected_components(links.select("customer_id", "first_id")).toDF("customer_id", "cluster_id")
 
 
 def _cleaned(column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Ready-made jobs that check a folder of extracts, and the models built from it."""
+"""Ready-made jobs that check a warehouse's raw layer or a folder of extracts, and the models built from it."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,32 +10,40 @@ from vitalake.operators.frames import union_all
 from vitalake.plans.build import MARTS, staging_models, store_mart
 from vitalake.plans.customers import DIMENSION
 from vitalake.quality.checks import AcceptedValues, Check, run_checks
-from vitalake.quality.duplicates import customer_clusters, repeated_readings, shared_emails, similar_names
+from vitalake.quality.duplicates import (
+    customer_clusters,
+    master_records,
+    repeated_readings,
+    shared_emails,
+    similar_names,
+)
 from vitalake.quality.findings import missing_values, orphans, out_of_range_values, unaccepted_values
+from vitalake.quality.monitoring import batch_failures, daily_volumes, distribution_shifts
 from vitalake.quality.profile import column_profile, entry_delays, heavy_parents
 from vitalake.quality.quarantine import screen_readings
+from vitalake.quality.repairs import proposed_repairs
 from vitalake.quality.suites import DIMENSION_CHECKS, MART_CHECKS, RAW_CHECKS, RISK_PROFILE_CHECKS, STAGING_CHECKS
 from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import Warehouse
-from vitalake.tables import CUSTOMERS, READING_TABLES, REPORTING_DATE, SODIUM, ReadingTable
+from vitalake.sources.warehouse import Warehouse, open_raw
+from vitalake.tables import CUSTOMERS, READING_TABLES, REPORTING_DATE, SODIUM, SOURCE_TABLES, ReadingTable
 
 
 def raw_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared checks on the six source tables."""
-    return run_checks(Extracts(spark, data_dir), RAW_CHECKS)
+    return run_checks(open_raw(spark, data_dir), RAW_CHECKS)
 
 
 def staging_quality_suite(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Run the declared checks on the six staging models."""
-    return run_checks(staging_models(Extracts(spark, data_dir), as_of), STAGING_CHECKS)
+    return run_checks(staging_models(open_raw(spark, data_dir), as_of), STAGING_CHECKS)
 
 
 def _check_marts(
     spark: SparkSession, data_dir: str, as_of: date, marts: Sequence[str], checks: Sequence[Check]
 ) -> DataFrame:
     """Store the marts first, so that they are built once however many checks read them."""
-    raw, warehouse = Extracts(spark, data_dir), Warehouse(spark)
+    raw, warehouse = open_raw(spark, data_dir), Warehouse(spark)
     stored = concurrently(spark, lambda name: store_mart(name, raw, warehouse, as_of), marts)
     return run_checks(dict(zip(marts, stored)), checks)
 
@@ -57,28 +65,28 @@ def mart_quality_suite(spark: SparkSession, data_dir: str, as_of: date = REPORTI
 
 def missing_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every required value that a source row lacks."""
-    return missing_values(Extracts(spark, data_dir), RAW_CHECKS)
+    return missing_values(open_raw(spark, data_dir), RAW_CHECKS)
 
 
 def unaccepted_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source rows whose gender, glucose measurement type or sodium test type is not a known code."""
     checks = [*RAW_CHECKS, AcceptedValues(SODIUM.name, "test_type", TEST_TYPES)]
-    return unaccepted_values(Extracts(spark, data_dir), checks)
+    return unaccepted_values(open_raw(spark, data_dir), checks)
 
 
 def out_of_range_rows(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """List every staged value that lies outside its declared range."""
-    return out_of_range_values(staging_models(Extracts(spark, data_dir), as_of), STAGING_CHECKS)
+    return out_of_range_values(staging_models(open_raw(spark, data_dir), as_of), STAGING_CHECKS)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the checkups and readings that cannot reach the marts for want of a parent."""
-    return orphans(Extracts(spark, data_dir))
+    return orphans(open_raw(spark, data_dir))
 
 
 def quarantine_suspect_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all readings as accepted or quarantined, and list the quarantined ones with their reason."""
-    raw, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    raw, warehouse = open_raw(spark, data_dir), Warehouse(spark, output)
 
     def screen(table: ReadingTable) -> DataFrame:
         quarantined = screen_readings(raw, table, warehouse).quarantined
@@ -87,37 +95,64 @@ def quarantine_suspect_readings(spark: SparkSession, data_dir: str, output: str
     return union_all(concurrently(spark, screen, READING_TABLES))
 
 
+def unit_slip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a correction for each value that seems to be in mmol/L or to have its decimal point misplaced."""
+    return proposed_repairs(open_raw(spark, data_dir))
+
+
+def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each later extract on its own, before it is merged."""
+    extracts = Extracts(spark, data_dir)
+    return batch_failures(extracts, extracts.declared_batches(SOURCE_TABLES.values()), RAW_CHECKS)
+
+
+def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each later extract's values are distributed like those that came before."""
+    extracts = Extracts(spark, data_dir)
+    return distribution_shifts(extracts, extracts.declared_batches(READING_TABLES))
+
+
+def daily_row_volumes(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Compare each day's new rows with the same weekday before, to spot stalled feeds and bulk re-entries."""
+    return daily_volumes(open_raw(spark, data_dir), as_of)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column for nulls, distinct values, skew and text length."""
-    return union_all(column_profile(name, rows) for name, rows in Extracts(spark, data_dir).items())
+    return union_all(column_profile(name, rows) for name, rows in open_raw(spark, data_dir).items())
 
 
 def approx_heavy_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot catch-all customers and checkups: those with at least one percent of a table's rows."""
-    return heavy_parents(Extracts(spark, data_dir))
+    return heavy_parents(open_raw(spark, data_dir))
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late readings are entered, which says how far back a reload has to reach."""
-    return entry_delays(Extracts(spark, data_dir))
+    return entry_delays(open_raw(spark, data_dir))
 
 
 def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the emails that several customers share once case and padding are ignored."""
-    return shared_emails(Extracts(spark, data_dir)[CUSTOMERS.name])
+    return shared_emails(open_raw(spark, data_dir)[CUSTOMERS.name])
 
 
 def double_entered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that were saved again under another id, each with the one to keep."""
-    raw = Extracts(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return union_all(concurrently(spark, lambda table: repeated_readings(table, raw[table.name]), READING_TABLES))
 
 
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of customers who may be one person under a misspelt name."""
-    return similar_names(Extracts(spark, data_dir)[CUSTOMERS.name])
+    return similar_names(open_raw(spark, data_dir)[CUSTOMERS.name])
 
 
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer the cluster of registrations that belong to the same person."""
-    return customer_clusters(Extracts(spark, data_dir)[CUSTOMERS.name])
+    return customer_clusters(open_raw(spark, data_dir)[CUSTOMERS.name])
+
+
+def master_customer_records(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Merge the registrations of each person into one record with their best known details."""
+    return master_records(open_raw(spark, data_dir)[CUSTOMERS.name], as_of)

@@ -10,6 +10,9 @@ from vitalake.tables import CHILD_TABLES, READING_TABLES, Tables
 
 SECONDS_PER_DAY = 86_400
 
+# The cast alone would round a negative delay up.
+_SECONDS_ROUNDED_DOWN = "bigint(delay) - int(delay < CAST(bigint(delay) AS INTERVAL SECOND))"
+
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, the count of the commonest one and the longest text.
@@ -63,7 +66,7 @@ def entry_delays(raw: Tables) -> DataFrame:
             "created_at - measurement_time AS delay",
         )
         for table in READING_TABLES
-    ).selectExpr("table_name", "month_start", "bigint(floor(CAST(delay AS decimal(19,6)))) AS lag")
+    ).selectExpr("table_name", "month_start", f"{_SECONDS_ROUNDED_DOWN} AS lag")
     return exact_percentiles(
         lags,
         ["table_name", "month_start"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.operators.lookup import lookup
-from vitalake.plans.staging import reading_columns
+from vitalake.plans.staging import staged_column
 from vitalake.plans.visits import usable_checkups
 from vitalake.sources.warehouse import QUALITY, Warehouse
 from vitalake.tables import ReadingTable, Tables
@@ -26,7 +26,7 @@ def with_rejection_reason(raw: Tables, table: ReadingTable) -> DataFrame:
     reason = (
         F.when(~F.expr(table.is_complete), "incomplete")
         .when(F.isnull("has_checkup"), "no_checkup")
-        .when(reading_columns(table)["data_quality_flag"], "implausible")
+        .when(staged_column(table, "data_quality_flag"), "implausible")
     )
     return lookup(readings, checkups, ["checkup_id"], "left").select(*readings.columns, reason.alias("reason"))
 

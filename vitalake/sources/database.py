@@ -33,7 +33,7 @@ class Database:
         max_connections: int = 8,
     ):
         self.spark = spark
-        self._url = url
+        self.url = url
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}
         self._prefix = f"{schema}." if schema else ""
         self._max_connections = max_connections
@@ -58,13 +58,13 @@ class Database:
         table, key = self._prefix + name, self._quote(key or SOURCE_TABLES[name].key)
         cuts = self._even_cuts(table, key)
         if not cuts:
-            return self.spark.read.jdbc(self._url, table, properties=self._options)
+            return self.spark.read.jdbc(self.url, table, properties=self._options)
         ranges = [
             f"{key} < {cuts[0]} OR {key} IS NULL",
             *(f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])),
             f"{key} >= {cuts[-1]}",
         ]
-        return self.spark.read.jdbc(self._url, table, predicates=ranges, properties=self._options)
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
 
     def replace(self, name: str, rows: DataFrame, key: str) -> None:
         """Make ``rows``, which must hold each key once, the whole table, and index the key."""
@@ -81,7 +81,7 @@ class Database:
         side_name = f"merge_{uuid.uuid4().hex[:16]}"
         table, side_table = self._prefix + name, self._prefix + side_name
         columns, quoted_key = ", ".join(map(self._quote, rows.columns)), self._quote(key)
-        known = self.spark.read.jdbc(self._url, table, properties=self._options).columns
+        known = self.spark.read.jdbc(self.url, table, properties=self._options).columns
         self.replace(side_name, rows, key)
         try:
             with self._transaction() as statement:
@@ -104,7 +104,7 @@ class Database:
         options = {**self._options, "numPartitions": str(self._max_connections)}
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.jdbc(self._url, self._prefix + name, mode="overwrite", properties=options)
+            rows.write.jdbc(self.url, self._prefix + name, mode="overwrite", properties=options)
             if self.row_count(name) == expected:
                 return
         raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
@@ -133,11 +133,11 @@ class Database:
                 yield first_key, count
 
     def _whole_numbers(self, query: str) -> list[tuple[int, ...]]:
-        counts = self.spark.read.format("jdbc").options(url=self._url, query=query, **self._options).load()
+        counts = self.spark.read.format("jdbc").options(url=self.url, query=query, **self._options).load()
         return [tuple(int(value or 0) for value in row) for row in counts.collect()]
 
     def _spark_options(self, name: str):
-        options = {**self._options, "url": self._url, "dbtable": self._prefix + name}
+        options = {**self._options, "url": self.url, "dbtable": self._prefix + name}
         return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
 
     @contextmanager

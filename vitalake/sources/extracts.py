@@ -1,11 +1,11 @@
 """A folder of Parquet extracts: ``<table>.parquet`` and, for later deliveries, ``<table>_batches.parquet``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.sources.folders import Location
-from vitalake.tables import SOURCE_TABLES
+from vitalake.tables import SOURCE_TABLES, SourceTable, Tables
 
 
 class Extracts(Mapping[str, DataFrame]):
@@ -40,7 +40,14 @@ class Extracts(Mapping[str, DataFrame]):
 
     def batches(self, name: str) -> DataFrame:
         """A table's later extracts. Each row is the whole state of its key, and may be repeated."""
-        return self.spark.read.option("mergeSchema", True).parquet(self._path(f"{name}_batches"))
+        return self.spark.read.option("mergeSchema", True).parquet(self._path(SOURCE_TABLES[name].batches_name))
+
+    def declared_batches(self, tables: Iterable[SourceTable]) -> Tables:
+        """The later extracts of ``tables`` with the declared columns and the batch number, by table name."""
+        return {
+            table.name: self.spark.read.schema(table.batch_schema).parquet(self._path(table.batches_name))
+            for table in tables
+        }
 
     def _path(self, name: str) -> str:
         return self._locations.get(name) or (self._folder / f"{name}.parquet").path

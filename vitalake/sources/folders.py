@@ -17,9 +17,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -32,8 +35,13 @@ class Location:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._system.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # Fetched as one text, because a call into the JVM for each entry would be slow for large folders.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

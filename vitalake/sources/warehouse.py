@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.session import new_folder
+from vitalake.sources.extracts import Extracts
 from vitalake.sources.folders import Location
 from vitalake.sources.stored import StoredTable
-from vitalake.tables import SOURCE_TABLES
+from vitalake.tables import SOURCE_TABLES, Tables
 
 RAW = "raw"
 ANALYTICS = "analytics"
@@ -45,3 +46,9 @@ class Warehouse:
         table = self.table(layer, name)
         table.replace(rows)
         return table.publish(name)
+
+
+def open_raw(spark: SparkSession, folder: str) -> Tables:
+    """The raw tables in ``folder``, which is either a warehouse or a folder of extracts."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse.raw_tables() if (warehouse.folder / RAW).exists() else Extracts(spark, folder)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Readings can be entered months late, so no job has a watermark: results never depend on the order of arrival,
-on repeats or on where a stream was stopped. State that grows with the data is kept in warehouse tables, where
+Readings can be entered months late, so no job has a watermark: results never depend on the order of arrival
+or on where a stream was stopped. State that grows with the data is kept in warehouse tables, where
 it is reduced before each shuffle and a hot key cannot fill one state-store partition.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalake.loading.batches import latest_rows
+from vitalake.loading.batches import batch_numbers, latest_rows
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import LOGS, Warehouse
 from vitalake.streaming.runner import for_each_portion
@@ -35,13 +35,17 @@ def delivery_log(table: SourceTable, warehouse: Warehouse) -> StoredTable:
 
 
 def log_once_stream(table: SourceTable, batches: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each key's row of each batch to the ``delivery_log`` once, however far apart its repeats come."""
+    """Append each key's row of each batch to the ``delivery_log`` once, however far apart its repeats come.
+
+    A repeat carries the number of its batch, so the files that log other batches are skipped.
+    """
     log, identity = delivery_log(table, warehouse), [table.key, BATCH]
     log.create_if_absent(batches.schema)
 
     def append(portion: DataFrame, label: str) -> None:
         if not log.holds(label):
-            unseen = portion.distinct().join(log.read(), identity, "left_anti")
+            logged = log.read().where(F.col(BATCH).isin(batch_numbers(portion)))
+            unseen = portion.distinct().join(logged, identity, "left_anti")
             log.append(unseen.select(*portion.columns), label)
 
     return for_each_portion(batches, warehouse, f"{table.name}_log", append)

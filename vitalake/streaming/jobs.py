@@ -1,6 +1,7 @@
-"""Ready-made backfills: each replays extracts through a streaming job and returns the table that it keeps.
+"""Ready-made backfills: each runs a folder of extracts through a streaming job and returns the table it keeps.
 
-To run a job on live data, give its ``*_stream`` function your own streams and start the writer it returns.
+``output`` is the warehouse folder. A backfill that was stopped continues when it is run again with the same
+``output``. Afterwards, ``python -m vitalake stream`` takes the job on from there with live files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,69 +9,78 @@ from pyspark.sql import functions as F
 
 from vitalake.loading.extract import start_raw_layer
 from vitalake.sources.extracts import Extracts
+from vitalake.sources.landing import Landing
 from vitalake.sources.warehouse import Warehouse
-from vitalake.streaming.alerts import alert_stream, alert_table
-from vitalake.streaming.ingest import delivery_log, log_once_stream, upsert_stream
-from vitalake.streaming.matching import match_stream, match_table
-from vitalake.streaming.runner import replay
-from vitalake.streaming.scores import current_scores, score_stream
-from vitalake.streaming.sessions import session_means, session_stream
-from vitalake.streaming.windows import window_stream, window_table
+from vitalake.streaming.alerts import alert_table
+from vitalake.streaming.ingest import delivery_log
+from vitalake.streaming.live import LIVE_JOBS, landing_folder
+from vitalake.streaming.matching import match_table
+from vitalake.streaming.runner import backfill
+from vitalake.streaming.scores import current_scores
+from vitalake.streaming.sessions import session_means
+from vitalake.streaming.windows import window_table
 from vitalake.tables import BATCH, CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SourceTable, Tables
 
 
+def _backfill(job: str, history: Tables, raw: Tables, warehouse: Warehouse) -> None:
+    landing = Landing(warehouse.spark, landing_folder(warehouse, job))
+    backfill(LIVE_JOBS[job](landing, raw, warehouse), landing, history)
+
+
+def _batches(extracts: Extracts, table: SourceTable) -> Tables:
+    return {table.batches_name: extracts.declared_batches([table])[table.name]}
+
+
 def _without_notes(extracts: Extracts, *tables: SourceTable) -> Tables:
     return {table.name: extracts[table.name].drop("notes") for table in tables}
 
 
-def stream_checkup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_checkup_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the raw checkups current from extracts that repeat or overtake each other; batch 0 is the start."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark)
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
     start_raw_layer(extracts, warehouse, [CHECKUPS.name])
-    batches = {CHECKUPS.name: extracts.batches(CHECKUPS.name)}
-    replay(batches, lambda streams: upsert_stream(CHECKUPS, streams[CHECKUPS.name], warehouse))
+    _backfill("checkup_upsert", _batches(extracts, CHECKUPS), extracts, warehouse)
     checkups = warehouse.raw(CHECKUPS.name).read()
     return checkups.withColumn(BATCH, F.zeroifnull(BATCH) if BATCH in checkups.columns else F.lit(0))
 
 
-def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Log each glucose row of each extract once, however often it is delivered."""
-    batches, warehouse = {GLUCOSE.name: Extracts(spark, data_dir).batches(GLUCOSE.name)}, Warehouse(spark)
-    replay(batches, lambda streams: log_once_stream(GLUCOSE, streams[GLUCOSE.name], warehouse))
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    _backfill("glucose_log", _batches(extracts, GLUCOSE), extracts, warehouse)
     return delivery_log(GLUCOSE, warehouse).read()
 
 
-def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert that names the customer for every critical reading."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark)
-    readings = _without_notes(extracts, *READING_TABLES)
-    replay(readings, lambda streams: alert_stream(streams, extracts[CHECKUPS.name], warehouse))
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    _backfill("critical_alerts", _without_notes(extracts, *READING_TABLES), extracts, warehouse)
     return alert_table(warehouse).read()
 
 
-def stream_glucose_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_glucose_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep sliding seven-day glucose statistics for each measurement type."""
-    readings, warehouse = _without_notes(Extracts(spark, data_dir), GLUCOSE), Warehouse(spark)
-    replay(readings, lambda streams: window_stream(streams[GLUCOSE.name], warehouse))
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    _backfill("glucose_windows", _without_notes(extracts, GLUCOSE), extracts, warehouse)
     return window_table(warehouse).read()
 
 
-def stream_pressure_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pressure_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group pressure readings into sittings, and average each sitting."""
-    readings, warehouse = _without_notes(Extracts(spark, data_dir), PRESSURE), Warehouse(spark)
-    replay(readings, lambda streams: session_stream(streams[PRESSURE.name], warehouse))
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    _backfill("pressure_sessions", _without_notes(extracts, PRESSURE), extracts, warehouse)
     return session_means(warehouse)
 
 
-def stream_checkup_lipid_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_checkup_lipid_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair checkups with the lipid results entered within a day, and show those that got none."""
-    arrivals, warehouse = _without_notes(Extracts(spark, data_dir), CHECKUPS, LIPIDS), Warehouse(spark)
-    replay(arrivals, lambda streams: match_stream(streams[CHECKUPS.name], streams[LIPIDS.name], warehouse))
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    _backfill("lipid_matches", _without_notes(extracts, CHECKUPS, LIPIDS), extracts, warehouse)
     return match_table(warehouse).read()
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every customer's risk score and care priority current as readings arrive."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark)
-    replay(_without_notes(extracts, *READING_TABLES), lambda streams: score_stream(streams, extracts, warehouse))
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    _backfill("risk_scores", _without_notes(extracts, *READING_TABLES), extracts, warehouse)
     return current_scores(warehouse)

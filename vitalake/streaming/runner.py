@@ -1,13 +1,15 @@
 """Running a stream into warehouse tables, and feeding one from a stored table."""
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalake.session import concurrently, new_folder
-from vitalake.sources.folders import Location
+from vitalake.session import concurrently
+from vitalake.sources.folders import OwnFolder
+from vitalake.sources.landing import Landing
 from vitalake.sources.warehouse import STREAMS, Warehouse
 from vitalake.tables import Tables
 
@@ -27,28 +29,29 @@ def for_each_portion(
     return writer.foreachBatch(lambda portion, number: handle(portion, f"{name}-{number}"))
 
 
-def replay(
-    tables: Tables, writer_of: Callable[[Mapping[str, DataFrame]], DataStreamWriter], portions: int = PORTIONS
-) -> None:
-    """Backfill a streaming job from stored ``tables``.
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start a job, let it resume from its saved progress and work off what has arrived, and stop it again."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-    ``writer_of`` gets a stream for each table. The rows arrive in no particular order and in several portions.
-    As on a schedule, the job is started for each portion, resumes from its saved progress, and stops again.
+
+def backfill(writer: DataStreamWriter, landing: Landing, history: Tables, portions: int = PORTIONS) -> None:
+    """Feed the stored tables in ``history`` to a job that reads ``landing``, catching up after each portion.
+
+    A row's portion follows from its values, and a portion lands only once. A backfill that was stopped can
+    therefore be run again, with the same number of ``portions``, and live files can follow it.
     """
-    spark = next(iter(tables.values())).sparkSession
-    folder = Location(spark, new_folder(spark, "replay"))
-    waiting, landed = folder / "waiting", folder / "landed"
-
-    def prepare(name: str) -> DataFrame:
-        dealt = tables[name].withColumn("portion", F.floor(F.rand(seed=len(name)) * portions))
-        dealt.write.parquet((waiting / name).path, partitionBy="portion")
-        (landed / name / "_open").create()
-        return spark.readStream.schema(tables[name].schema).parquet((landed / name).path, recursiveFileLookup=True)
-
-    writer = writer_of(dict(zip(tables, concurrently(spark, prepare, tables)))).trigger(availableNow=True)
-    for portion in range(portions):
-        for name in tables:
-            files = waiting / name / f"portion={portion}"
-            if files.exists():
-                files.move_to(landed / name / str(portion))
-        writer.start().awaitTermination()
+    waiting = OwnFolder(landing.folder, f"_backfill-{uuid.uuid4().hex}")
+
+    def divide(name: str) -> None:
+        rows = history[name]
+        portion = F.pmod(F.hash(*rows.columns), F.lit(portions))
+        rows.withColumn("portion", portion).write.parquet((waiting / name).path, partitionBy="portion")
+
+    concurrently(landing.spark, divide, history)
+    for number in range(portions):
+        for name in history:
+            files, landed = waiting / name / f"portion={number}", landing.folder / name / f"backfill-{number}"
+            if files.exists() and not landed.exists():
+                files.move_to(landed)
+        catch_up(writer)
+    waiting.remove()

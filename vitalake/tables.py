@@ -36,10 +36,19 @@ class SourceTable:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def batches_name(self) -> str:
+        """The name under which the table's later extracts arrive."""
+        return f"{self.name}_batches"
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    @property
+    def batch_schema(self) -> str:
+        return f"{self.schema}, {BATCH} int"
+
 
 @dataclass(frozen=True, eq=False)
 class ReadingTable(SourceTable):
