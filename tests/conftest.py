@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import write_awkward_tables, write_tables
-from tests.sessions import large_table_settings
+from tests.sessions import AS_IF_LARGE, changed_settings
 from vitalake.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -21,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -29,7 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    with large_table_settings(spark):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 

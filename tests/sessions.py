@@ -1,6 +1,6 @@
 """Running jobs under the conditions of large tables, and several at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 # Makes small tables take the paths that large ones would, in a time zone with daylight saving.
-_AS_IF_LARGE = {
+AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
@@ -18,9 +18,9 @@ _AS_IF_LARGE = {
 
 
 @contextmanager
-def large_table_settings(spark: SparkSession) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in _AS_IF_LARGE}
-    for name, value in _AS_IF_LARGE.items():
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield

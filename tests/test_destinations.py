@@ -1,6 +1,7 @@
 """Round trips through export files and through an embedded database."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
@@ -78,3 +79,13 @@ def test_rows_that_arrive_twice_are_written_again(spark, database, monkeypatch):
     database.replace("retried", spark.range(3), "id")
     assert next(counts, None) is None
     assert database.read("retried", "id").count() == 3
+
+
+@pytest.mark.parametrize("write", ["replace", "upsert"])
+def test_a_failed_database_load_leaves_the_table_as_it_was(spark, database, write):
+    database.replace("guarded", spark.range(3), "id")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        getattr(database, write)("guarded", spark.range(4).selectExpr("id div 2 AS id"), "id")
+    assert_same_rows(database.read("guarded", "id"), spark.range(3))
+    tables = spark.read.jdbc(database.url, "sys.systables").select("TABLENAME").collect()
+    assert not [name for (name,) in tables if name.startswith("INCOMING")]

@@ -39,6 +39,7 @@ def test_loading_twice_stores_exact_copies_once(spark, awkward_dir, tmp_path):
     assert sorted(warehouse.raw_tables()) == sorted(SOURCE_TABLES)
     for name, stored in warehouse.raw_tables().items():
         assert_same_rows(stored, run_sql(awkward_dir, f"FROM {name}"))
+        assert spark.table(f"raw_{name}").inputFiles() == stored.inputFiles()
     assert load_log(warehouse).select("load_id").distinct().count() == 2
 
 

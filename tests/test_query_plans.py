@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.sessions import changed_settings
 from vitalake.analytics import jobs as analytics
 from vitalake.loading.cursor import past_mark
 from vitalake.loading.selection import RECENT_CHECKUPS, select_rows
@@ -45,6 +46,14 @@ def test_a_mart_reads_each_table_once_and_joins_twice(spark, small_dir, plan_of,
     assert "notes" not in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("mart", [customer_dimension, risk_profile])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys, mart):
+    # An adaptive plan has no generated code until it runs.
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        mart(Extracts(spark, small_dir), REPORTING_DATE).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_extract_conditions_reach_the_scan(spark, small_dir, plan_of):
     checkups = Extracts(spark, small_dir)[CHECKUPS.name]
     for rows in (select_rows(CHECKUPS, checkups, RECENT_CHECKUPS), past_mark(CHECKUPS, checkups, checkups)):

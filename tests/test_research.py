@@ -7,7 +7,8 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from vitalake.plain_sql import plain_sql
 from vitalake.plans.jobs import pseudonymized_checkups
-from vitalake.plans.research import WITHHELD
+from vitalake.plans.research import WITHHELD, secret_from
+from vitalake.sources.extracts import Extracts
 from vitalake.tables import READING_TABLES
 
 # Made up for these tests.
@@ -49,6 +50,14 @@ def test_demographics_are_true_and_shown_only_for_groups_of_eleven(spark, reques
 
 
 def test_two_tables_without_a_shared_secret_cannot_be_linked_by_pseudonym(spark, small_dir):
-    first, second = (set(pseudonymized_checkups(spark, small_dir).select("patient").collect()) for _ in range(2))
+    tables = (pseudonymized_checkups(spark, small_dir, secret=secret) for secret in (SECRET, None))
+    first, second = (set(table.select("patient").collect()) for table in tables)
     assert len(first) == len(second) > 0
     assert not first & second
+
+
+def test_the_derived_secret_depends_on_every_customer_but_not_on_their_order(spark, small_dir):
+    customers = Extracts(spark, small_dir)["customers"]
+    secret = secret_from(customers)
+    assert secret_from(customers.repartition(5)) == secret
+    assert secret_from(customers.orderBy("customer_id").offset(1)) != secret

@@ -56,33 +56,28 @@ def episodes_of_care(raw: Tables, length_days: int = 30) -> DataFrame:
     Where an episode opens depends on all earlier ones, so each customer's days are walked in order. Checkups
     are first reduced to one row per day, so the calendar, not the number of checkups, bounds that walk.
     """
-    days = (
-        dated_checkups(raw)
-        .groupBy("customer_id", F.expr("date(checkup_date) AS day"))
-        .agg(F.expr("count(*) AS checkups"), F.expr("min(struct(checkup_date, checkup_id)).checkup_id AS first_id"))
-    )
-    calendars = days.groupBy("customer_id").agg(
-        F.expr("sort_array(collect_list(struct(day, checkups, first_id))) AS days")
+    one_day_episode = F.struct(
+        F.min_by("checkup_id", F.struct("checkup_date", "checkup_id")).alias("opening_checkup_id"),
+        F.col("day").alias("first_day"),
+        F.col("day").alias("last_day"),
+        F.count("*").alias("checkup_count"),
     )
 
-    def open_if_due(openings: Column, visit: Column) -> Column:
-        is_due = F.datediff(visit["day"], F.element_at(openings, -1)["day"]) > length_days
-        return F.when(is_due, F.concat(openings, F.array(visit))).otherwise(openings)
+    def add_day(episodes: Column, day: Column) -> Column:
+        closed, current = F.slice(episodes, 1, F.size(episodes) - 1), F.element_at(episodes, -1)
+        checkups = current["checkup_count"] + day["checkup_count"]
+        extended = current.withField("last_day", day["last_day"]).withField("checkup_count", checkups)
+        is_within = F.datediff(day["first_day"], current["first_day"]) <= length_days
+        return F.when(is_within, F.array_append(closed, extended)).otherwise(F.array_append(episodes, day))
 
-    places = F.transform("days", lambda visit, index: F.struct(visit["day"].alias("day"), index.alias("place")))
-    openings = F.aggregate(places, F.slice(places, 1, 1), open_if_due)["place"]
-    episodes = F.expr(
-        "transform(starts, (start, no) -> slice(days, start + 1, coalesce(get(starts, no + 1), size(days)) - start))"
-    )
+    walk = F.aggregate(F.slice("days", 2, F.size("days")), F.slice("days", 1, 1), add_day)
     return (
-        calendars.withColumn("starts", openings)
-        .select("customer_id", F.posexplode(episodes).alias("no", "visits"))
-        .selectExpr(
-            "customer_id",
-            "no + 1 AS episode_no",
-            "visits[0].first_id AS opening_checkup_id",
-            "visits[0].day AS first_day",
-            "element_at(visits, -1).day AS last_day",
-            "aggregate(visits, 0L, (total, visit) -> total + visit.checkups) AS checkup_count",
-        )
+        dated_checkups(raw)
+        .withColumn("day", F.to_date("checkup_date"))
+        .groupBy("customer_id", "day")
+        .agg(one_day_episode.alias("episode"))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "episode")))["episode"].alias("days"))
+        .select("customer_id", F.posexplode(walk).alias("earlier", "episode"))
+        .select("customer_id", (F.col("earlier") + 1).alias("episode_no"), "episode.*")
     )

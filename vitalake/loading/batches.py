@@ -28,6 +28,11 @@ def latest_rows(batches: DataFrame, key: str) -> DataFrame:
     return latest_per_key(batches, [key], BATCH)
 
 
+def resent_rows(start: DataFrame, batches: DataFrame, key: str) -> DataFrame:
+    """The rows of ``start`` whose key some batch holds. Repeats are dropped first, so none crowds the join."""
+    return start.join(batches.select(key).distinct(), key, "left_semi")
+
+
 def as_struct(columns: Iterable[str], name: str) -> str:
     """SQL that packs columns into one value. Structs compare field by field, with null equal to null."""
     return f"struct({', '.join(f'`{column}`' for column in columns)}) AS {name}"

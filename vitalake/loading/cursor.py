@@ -8,7 +8,7 @@ therefore the default way to load.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.loading.batches import as_struct, batch_label, batch_numbers
+from vitalake.loading.batches import as_struct, batch_label, batch_numbers, resent_rows
 from vitalake.operators.frames import materialize, union_all
 from vitalake.sources.stored import StoredTable
 from vitalake.tables import BATCH, SourceTable
@@ -79,7 +79,7 @@ def missed_changes(table: SourceTable, start: DataFrame, batches: DataFrame) ->
         )
         .where("merged IS DISTINCT FROM last_taken")
     )
-    originals = start.join(batches, table.key, "left_semi").selectExpr(table.key, state)
+    originals = resent_rows(start, batches, table.key).selectExpr(table.key, state)
     return (
         outcomes.join(originals, table.key, "left")
         .withColumn("loaded", F.coalesce("last_taken", "state"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.loading.batches import as_struct
+from vitalake.loading.batches import as_struct, resent_rows
 from vitalake.operators.frames import union_all
 from vitalake.tables import BATCH, SourceTable
 
@@ -67,7 +67,7 @@ def version_history(start: DataFrame, batches: DataFrame, key: str, tracked: Seq
 
 def change_audit(table: SourceTable, start: DataFrame, batches: DataFrame) -> DataFrame:
     """Whether each batch row inserted its key, updated it (and in which columns) or left it unchanged."""
-    resent = start.join(batches.select(table.key).distinct(), table.key, "left_semi")
+    resent = resent_rows(start, batches, table.key)
     differing = ", ".join(f"if(state.{column} <=> previous.{column}, NULL, '{column}')" for column in table.columns)
     return (
         _successive_states(resent, batches, table.key, list(table.columns))

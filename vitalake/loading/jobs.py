@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.loading.batches import latest_rows
+from vitalake.loading.batches import latest_rows, resent_rows
 from vitalake.loading.cursor import load_batches_by_cursor, missed_changes
 from vitalake.loading.destinations import export_tables, load_into_database
 from vitalake.loading.extract import LatestBatchRows, Mode, load_and_record, require_loaded, start_raw_layer
@@ -19,7 +19,6 @@ from vitalake.loading.reconcile import differences
 from vitalake.loading.selection import IN_ORDER, NEWEST_ROWS, RECENT_CHECKUPS, Selection, file_positions
 from vitalake.loading.summaries import load_summaries, preview, spot_check, table_summaries
 from vitalake.operators.frames import union_all
-from vitalake.operators.keyed import upsert
 from vitalake.session import concurrently, new_folder
 from vitalake.sources.database import Database, embedded_database
 from vitalake.sources.exports import LOAD_ID, FileExport
@@ -32,10 +31,10 @@ FIRST_LOAD = 0
 
 
 def extract_all_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Copy all six source tables, unchanged, into the raw layer, and describe the stored copies."""
+    """Copy all six source tables, unchanged, into the raw layer, publish them as ``raw_<table>`` and describe them."""
     warehouse = Warehouse(spark, output)
     load_and_record(Extracts(spark, data_dir), warehouse)
-    stored = table_summaries(warehouse.raw_tables())
+    stored = table_summaries(warehouse.publish_raw_tables())
     return stored.select("table_name", F.lit(LOADED).alias("status"), *stored.columns[1:])
 
 
@@ -184,6 +183,7 @@ def snapshot_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys on which a raw layer with all batches merged disagrees with the source tables' snapshot."""
 
     def compare(table: SourceTable, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
-        return differences(table, snapshot, upsert(snapshot, latest_rows(batches, table.key), [table.key]))
+        # A key that no batch holds cannot differ.
+        return differences(table, resent_rows(snapshot, batches, table.key), latest_rows(batches, table.key))
 
     return _compare_with_batches(spark, data_dir, compare)

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.frames import materialize, union_all
-
-RANGE_BITS = 10
+from vitalake.operators.frames import union_all
 
 
 def row_hash(rows: DataFrame, like: DataFrame) -> Column:
@@ -16,20 +14,18 @@ def row_hash(rows: DataFrame, like: DataFrame) -> Column:
 
 
 def differing_keys(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
-    """The whole-number keys on which two tables disagree, each with ``in_original`` and ``in_copy``.
+    """The keys on which two tables disagree, each with ``in_original`` and ``in_copy``.
 
-    Both must hold each key once, and only the columns of ``original`` count. Ranges of 1,024 keys are compared
-    by checksum first, and only the unequal ones row by row, so tables that mostly agree shuffle very little.
+    Both must hold each key once, and only the columns of ``original`` count. Each table is read once, and only
+    keys and hashes are shuffled. Equal rows cancel each other out.
     """
-    hashes = union_all(
-        rows.select(key, row_hash(rows, like=original).alias("_hash"), F.lit(sign).alias("_sign"))
-        for rows, sign in ((original, 1), (copy, -1))
-    ).withColumn("_range", F.shiftright(key, RANGE_BITS))
-    suspects = hashes.join(materialize(_unequal(hashes, "_range")), "_range", "left_semi")
-    return _unequal(suspects, key).selectExpr(key, "_surplus >= 0 AS in_original", "_surplus <= 0 AS in_copy")
-
-
-def _unequal(hashes: DataFrame, group: str) -> DataFrame:
-    """The groups in which the rows of the two tables do not cancel out."""
-    balances = hashes.groupBy(group).agg(F.sum("_sign").alias("_surplus"), F.bit_xor("_hash").alias("_checksum"))
-    return balances.where("_surplus != 0 OR _checksum != 0").drop("_checksum")
+    return (
+        union_all(
+            rows.select(key, row_hash(rows, like=original).alias("_hash"), F.lit(sign).alias("_sign"))
+            for rows, sign in ((original, 1), (copy, -1))
+        )
+        .groupBy(key)
+        .agg(F.sum("_sign").alias("_surplus"), F.bit_xor("_hash").alias("_checksum"))
+        .where("_surplus != 0 OR _checksum != 0")
+        .selectExpr(key, "_surplus >= 0 AS in_original", "_surplus <= 0 AS in_copy")
+    )

@@ -32,15 +32,11 @@ def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
     return rows.join(others.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return join_null_safe(rows, others.select(*keys), keys, "left_anti")
-
-
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
     """``target`` with each row of ``changes`` replacing the whole row of its key, or added.
 
-    ``changes`` must hold one row per key; ``latest_per_key`` makes it so. Columns that only one side has
-    are kept, and are null in the other side's rows.
+    Of several changes to a key, the one with the greatest ``versions`` counts; without those, ``changes`` must
+    hold each key once. Columns that only one side has are kept, and are null in the other side's rows.
     """
-    return union_all([without_keys(target, changes, keys), changes])
+    kept = join_null_safe(target, changes.select(*keys), keys, "left_anti")
+    return union_all([kept, latest_per_key(changes, keys, *versions) if versions else changes])

@@ -3,7 +3,6 @@
 Jobs that store a table take the warehouse folder as ``output``; without one they start a new warehouse.
 """
 
-import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from vitalake.plans.customers import DIMENSION, DIMENSION_INPUTS, checkup_metric
 from vitalake.plans.facts import measurement_fact_table, panel_summary
 from vitalake.plans.incremental import refresh_dimension
 from vitalake.plans.latest import latest_checkups, latest_readings, latest_values
-from vitalake.plans.research import research_table
+from vitalake.plans.research import research_table, secret_from
 from vitalake.plans.risk_profile import RISK_PROFILE
 from vitalake.plans.staging import RUN_TIMESTAMP, stage_readings
 from vitalake.sources.extracts import Extracts
@@ -148,8 +147,9 @@ def pseudonymized_checkups(
     secret: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the checkups for research, without ids or dates. Without a ``secret``, pseudonyms differ every run."""
-    checkups = research_table(open_raw(spark, data_dir), as_of, secret or secrets.token_hex())
+    """Store the checkups for research, without ids or dates. Only a ``secret`` keeps pseudonyms across loads."""
+    raw = open_raw(spark, data_dir)
+    checkups = research_table(raw, as_of, secret or secret_from(raw[CUSTOMERS.name]))
     return Warehouse(spark, output).store("pseudonymized_checkups", checkups)
 
 

@@ -47,6 +47,13 @@ def research_table(raw: Tables, as_of: date, secret: str, min_group: int = 11) -
     )
 
 
+def secret_from(customers: DataFrame) -> str:
+    """A secret that only holders of the whole customer table can work out. It changes when any customer does."""
+    digest = F.sha2(F.to_json(F.struct("*")), 256)
+    parts = [F.bit_xor(F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint")) for start in (1, 16, 31)]
+    return "-".join(map(str, customers.agg(*parts).first()))
+
+
 def _shown_demographics(patients: DataFrame, min_group: int) -> DataFrame:
     """What is shown for each age group and gender: at most thirty rows."""
 

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from vitalake.session import new_folder
 from vitalake.sources.folders import Location
@@ -67,34 +68,48 @@ class Database:
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
 
     def replace(self, name: str, rows: DataFrame, key: str) -> None:
-        """Make ``rows``, which must hold each key once, the whole table, and index the key."""
-        self._write_exactly_once(name, rows)
-        with self._transaction() as statement:
-            statement.execute(f"CREATE UNIQUE INDEX {name}_key ON {self._prefix}{name} ({self._quote(key)})")
+        """Make ``rows``, which must hold each key once, the whole table, with an index on the key.
+
+        The old table stays until the new one is complete, so a failed load loses nothing.
+        """
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        is_known = self.exists(name)
+        with self._side_table(rows, key) as side_table, self._transaction() as statement:
+            if is_known:
+                statement.execute(f"DROP TABLE {self._prefix}{name}")
+            statement.execute(rename.format(side_table, name))
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Replace or add the row of each key in ``rows``, which must hold each key once.
+        """Replace or add, in one transaction, the row of each key in ``rows``, which must hold each key once.
 
-        Executors fill a side table in parallel, and the database swaps its rows in within one transaction.
         New columns widen the table.
         """
-        side_name = f"merge_{uuid.uuid4().hex[:16]}"
-        table, side_table = self._prefix + name, self._prefix + side_name
-        columns, quoted_key = ", ".join(map(self._quote, rows.columns)), self._quote(key)
+        table, columns, quoted_key = self._prefix + name, ", ".join(map(self._quote, rows.columns)), self._quote(key)
         known = self.spark.read.jdbc(self.url, table, properties=self._options).columns
-        self.replace(side_name, rows, key)
+        with self._side_table(rows, key) as side_table, self._transaction() as statement:
+            for field in rows.drop(*known).schema:
+                statement.execute(f"ALTER TABLE {table} ADD {self._quote(field.name)} {self._type_of(field)}")
+            statement.execute(f"DELETE FROM {table} WHERE {quoted_key} IN (SELECT {quoted_key} FROM {side_table})")
+            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side_table}")
+
+    @contextmanager
+    def _side_table(self, rows: DataFrame, key: str) -> Iterator[str]:
+        """A new, indexed table that the executors fill with ``rows``. It is dropped unless it was renamed."""
+        name = f"incoming_{uuid.uuid4().hex[:16]}"
         try:
+            self._write_exactly_once(name, rows)
             with self._transaction() as statement:
-                for field in rows._jdf.drop(self.spark._jvm.PythonUtils.toSeq(known)).schema().fields():
-                    kind = self._jdbc.JdbcUtils.getJdbcType(field.dataType(), self._dialect).databaseTypeDefinition()
-                    statement.execute(f"ALTER TABLE {table} ADD {self._quote(field.name())} {kind}")
-                statement.execute(
-                    f"DELETE FROM {table} WHERE {quoted_key} IN (SELECT {quoted_key} FROM {side_table})"
-                )
-                statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side_table}")
+                statement.execute(f"CREATE UNIQUE INDEX {name}_key ON {self._prefix}{name} ({self._quote(key)})")
+            yield self._prefix + name
         finally:
-            with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {side_table}")
+            if self.exists(name):
+                with self._transaction() as statement:
+                    statement.execute(f"DROP TABLE {self._prefix}{name}")
+
+    def _type_of(self, field: StructField) -> str:
+        """The database's name for the type of a column, as Spark would declare it."""
+        data_type = self.spark._jvm.org.apache.spark.sql.types.DataType.fromJson(field.dataType.json())
+        return self._jdbc.JdbcUtils.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
 
     def _write_exactly_once(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as a new table, starting over if some arrived twice.

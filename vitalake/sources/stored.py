@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalake.operators.frames import union_all
-from vitalake.operators.keyed import latest_per_key, without_keys
+from vitalake.operators.keyed import upsert
 from vitalake.sources.folders import Location, OwnFolder
 
 MAX_CHANGE_SETS = 16
@@ -75,10 +75,9 @@ class StoredTable:
         base, *change_sets = map(self._frame, writes)
         if not (self.keys and change_sets):
             return union_all([base, *change_sets])
-        changes = union_all(rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(change_sets))
-        latest = latest_per_key(changes, self.keys, "_age") if len(change_sets) > 1 else changes
-        kept = without_keys(base, changes, self.keys)
-        return union_all([kept, latest.where(f"NOT {_REMOVED}").drop("_age", _REMOVED)])
+        changes = union_all(rows.selectExpr("*", f"{index} AS _sequence") for index, rows in enumerate(change_sets))
+        order = ["_sequence"] if len(change_sets) > 1 else []
+        return upsert(base, changes, self.keys, *order).where(f"{_REMOVED} IS NOT true").drop("_sequence", _REMOVED)
 
     def last_changes(self) -> DataFrame:
         """The rows of the most recent upsert or append, read back from storage."""

@@ -38,8 +38,11 @@ class Warehouse:
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """Every table that the raw layer holds now."""
-        names = [name for name in (self.folder / RAW).names() if name in SOURCE_TABLES]
-        return {name: self.raw(name).read() for name in names if self.raw(name).exists()}
+        return {name: self.raw(name).read() for name in self._raw_names()}
+
+    def publish_raw_tables(self) -> dict[str, DataFrame]:
+        """Like ``raw_tables``, but also make each queryable as the session view ``raw_<name>``."""
+        return {name: self.raw(name).publish(f"{RAW}_{name}") for name in self._raw_names()}
 
     def store(self, name: str, rows: DataFrame, layer: str = ANALYTICS) -> DataFrame:
         """Replace a table, make it queryable under its name, and return the stored rows."""
@@ -47,6 +50,9 @@ class Warehouse:
         table.replace(rows)
         return table.publish(name)
 
+    def _raw_names(self) -> list[str]:
+        return [name for name in (self.folder / RAW).names() if name in SOURCE_TABLES and self.raw(name).exists()]
+
 
 def open_raw(spark: SparkSession, folder: str) -> Tables:
     """The raw tables in ``folder``, which is either a warehouse or a folder of extracts."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalake.operators.frames import union_all
+from vitalake.operators.frames import materialize, union_all
 from vitalake.plans.visits import with_checkup
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import ANALYTICS, STREAMS, Warehouse
@@ -50,24 +50,20 @@ def match_stream(checkups: DataFrame, results: DataFrame, warehouse: Warehouse)
 
 
 def _match_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The new matches, a row for each new unmatched checkup, and an undated row to take such a row back."""
+    """The matches in which either side is new, and the changes to the rows of unmatched checkups."""
     new_checkups, earlier_checkups = (rows.where("reading_id IS NULL").select(*_CHECKUP) for rows in (new, earlier))
     new_results, earlier_results = (rows.where("reading_id IS NOT NULL").select(*_RESULT) for rows in (new, earlier))
-    pairs = union_all(
-        [
-            with_checkup(new_results, union_all([new_checkups, earlier_checkups])),
-            with_checkup(earlier_results, new_checkups),
-        ]
-    ).where(f"result_created_at BETWEEN checkup_date AND checkup_date + INTERVAL {MAX_WAIT}")
-    placeholders = (
-        union_all([new_checkups, pairs.select("checkup_id", "reading_id")])
-        .groupBy("checkup_id")
-        .agg(
-            F.expr("max(customer_id) AS customer_id"),
-            F.expr("max(checkup_date) AS checkup_date"),
-            F.expr("count(reading_id) AS results"),
-        )
-        .where("results = 0 OR checkup_date IS NULL")
-        .drop("results")
-    )
-    return union_all([pairs, placeholders])
+    joined = [
+        with_checkup(new_results, union_all([new_checkups, earlier_checkups])),
+        with_checkup(earlier_results, new_checkups),
+    ]
+    in_time = f"result_created_at BETWEEN checkup_date AND checkup_date + INTERVAL {MAX_WAIT}"
+    pairs = materialize(union_all(joined).where(in_time))
+    return union_all([pairs, _unmatched_changes(new_checkups, pairs)])
+
+
+def _unmatched_changes(new_checkups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A row for each new checkup without a pair, and an undated one that takes back an earlier checkup's row."""
+    matched = pairs.select("checkup_id", F.lit(True).alias("is_matched")).distinct()
+    either = new_checkups.join(matched, "checkup_id", "full")
+    return either.where("is_matched IS NULL OR checkup_date IS NULL").drop("is_matched")

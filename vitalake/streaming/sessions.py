@@ -76,10 +76,14 @@ def _half_hours(readings: DataFrame) -> DataFrame:
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """The sittings that a new span is part of, and a row without totals for each stored one they swallow."""
     in_order = Window.partitionBy("checkup_id").orderBy("session_start", "is_new")
-    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     sitting = Window.partitionBy("checkup_id", "sitting")
+    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # The span that opens a sitting stands for all of it.
+    has_grown = F.col("opens") & F.bool_or("is_new").over(sitting)
+    is_swallowed = ~F.col("opens") & ~F.col("is_new")
     return (
-        spans.withColumn("reach", reach)
+        spans.fillna(False, ["is_new"])
+        .withColumn("reach", reach)
         .withColumn("opens", F.expr(f"reach IS NULL OR session_start > reach + INTERVAL {MAX_GAP}"))
         .withColumn("sitting", F.count_if("opens").over(in_order))
         .select(
@@ -87,7 +91,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
             "session_start",
             F.max("session_end").over(sitting).alias("session_end"),
             *(F.when(F.col("opens"), F.sum(total).over(sitting)).alias(total) for total in _TOTALS),
-            F.when(F.col("opens"), F.bool_or("is_new").over(sitting)).otherwise(F.isnull("is_new")).alias("changes"),
+            (has_grown | is_swallowed).alias("changes"),
         )
         .where("changes")
         .drop("changes")
