@@ -50,7 +50,7 @@ def test_lookup_equals_a_join_but_spreads_the_hot_key(spark, how, hot_key):
     table = spark.range(900).selectExpr("id AS key", "-id AS looked_up")
     joined = lookup(rows, table, ["key"], how)
     assert_same_rows(joined, rows.join(table, "key", how))
-    assert largest_partition_share(joined) < 0.6
+    assert largest_partition_share(joined) < 0.4
 
 
 def test_running_totals_equal_a_window_but_split_the_hot_key(events):
@@ -59,6 +59,7 @@ def test_running_totals_equal_a_window_but_split_the_hot_key(events):
     expected = F.sum("value").over(Window.partitionBy("key").orderBy("time", "id"))
     assert_same_rows(totals, filled.withColumn("total", expected))
     assert totals.withColumn("task", F.spark_partition_id()).toPandas().query("key == 0").task.nunique() > 1
+    assert largest_partition_share(totals) < 0.3
 
 
 @pytest.mark.parametrize("descending", [False, True])

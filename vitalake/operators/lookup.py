@@ -1,12 +1,20 @@
 """A many-to-one join that spreads the rows of hot keys over all tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.session import shuffle_tasks
+
 PROBED_SHARE = 0.01
+
 MAX_HOT_KEYS = 1000
+"""Any further key holds under a thousandth of the rows, and is left to Spark's adaptive skew handling."""
+
+SLICES_PER_TASK = 8
+"""A hot key is cut into slices this much smaller than an average task, since hashing spreads them unevenly."""
 
 
 def lookup(
@@ -23,26 +31,28 @@ def lookup(
     sends each row the same way again; ``rows`` should therefore include a column that tells them apart.
     """
     keys = list(keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*keys)
-    hot = [] if _fits_broadcast(table) else _hot_values(rows if probe is None else probe, fingerprint, tasks)
-    if not hot:
+    slices = {} if _fits_broadcast(table) else _slices_needed(rows if probe is None else probe, fingerprint)
+    if not slices:
         return rows.join(table, keys, how)
 
-    salts = F.when(fingerprint.isin(hot), tasks).otherwise(1)
+    slices_of = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in slices.items())})")
+    salts = F.when(fingerprint.isin(*slices), slices_of[fingerprint]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the table of its own accord; PySpark has no public way to ask."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that would each fill more than a quarter of an average task."""
+def _slices_needed(rows: DataFrame, value: Column) -> dict[int, int]:
+    """The values that would each fill more than one slice, commonest first, with their number of slices."""
     counts = rows.select(value.alias("value")).sample(PROBED_SHARE, seed=0).rollup("value").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     total = largest.pop(None, 0)
-    return [value for value, count in largest.items() if count > max(1, total / (4 * tasks))]
+    slice_size = max(1, total / (SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)))
+    return {value: math.ceil(count / slice_size) for value, count in largest.items() if count > slice_size}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.frames import materialize, named
 from vitalake.operators.keyed import join_null_safe
+from vitalake.session import shuffle_tasks
 
 
 def running_totals(
@@ -86,4 +87,6 @@ def _with_earlier_blocks(
         .select(*keys, "_block", *named(combined))
         .dropna(how="all", subset=list(combined))
     )
-    return join_null_safe(blocks, F.broadcast(starts), [*keys, "_block"], "left")
+    # A task for each block: left to hashing, several blocks would meet in one task while others stay idle.
+    placed = blocks.repartitionById(shuffle_tasks(blocks.sparkSession), "_block")
+    return join_null_safe(placed, F.broadcast(starts), [*keys, "_block"], "left")
