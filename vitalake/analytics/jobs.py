@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.analytics import attendance, clipping, labs, measures, pressure, risk, screening, weight
+from vitalake.analytics import attendance, clipping, flags, labs, measures, pressure, risk, screening, weight
 from vitalake.operators.sampling import stratified_sample
 from vitalake.plans.staging import stage_readings
 from vitalake.sources.warehouse import Warehouse, open_raw
@@ -23,7 +23,22 @@ def outreach_worklist(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
 
 def risk_flag_cooccurrence(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Show which lifetime risk flags tend to come together."""
-    return risk.flag_pairs(open_raw(spark, data_dir), as_of)
+    return flags.flag_pairs(open_raw(spark, data_dir), as_of)
+
+
+def risk_flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each of a customer's lifetime flags rests on one old finding or on many recent ones."""
+    return flags.flag_evidence(open_raw(spark, data_dir))
+
+
+def risk_flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how common each risk flag is per year, adjusted for the ageing of the customers."""
+    return flags.yearly_prevalence(open_raw(spark, data_dir))
+
+
+def care_priority_backtest(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:
+    """Test whether the customers with a higher care priority at ``cutoff`` went on to have graver readings."""
+    return risk.outcomes_by_priority(open_raw(spark, data_dir), cutoff)
 
 
 def understated_risk_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -1,7 +1,6 @@
 """Views of the risk scores: who to call, how groups compare, and where the scores mislead."""
 
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from vitalake.functions import demographics, pressure, risk
 from vitalake.functions.rules import UNKNOWN
 from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import top_per_key
-from vitalake.plans.customers import RISK_FLAGS, customer_dimension
 from vitalake.plans.latest import latest_entries
 from vitalake.plans.risk_profile import (
     BMI_SCORE,
@@ -23,7 +21,8 @@ from vitalake.plans.risk_profile import (
     scored_readings,
 )
 from vitalake.plans.staging import staged_column
-from vitalake.tables import CUSTOMERS, READING_TABLES, Tables
+from vitalake.plans.visits import dated_checkups, of_known_customers
+from vitalake.tables import CHECKUPS, READING_TABLES, Tables
 
 FIRST_SNAPSHOT = date(2018, 3, 31)
 
@@ -67,23 +66,6 @@ def overdue_by_programme(raw: Tables, as_of: date, size: int = 100) -> DataFrame
     return lists.select(programme, "list_position", *details)
 
 
-def flag_pairs(raw: Tables, as_of: date) -> DataFrame:
-    """For each two lifetime flags, how many examined customers have either and both, and the lift."""
-    pairs = ", ".join(
-        f"struct('{a}' AS flag_a, '{b}' AS flag_b, count_if({a} = 1) AS count_a, count_if({b} = 1) AS count_b, "
-        f"count_if({a} + {b} = 2) AS count_both)"
-        for a, b in combinations(sorted(RISK_FLAGS), 2)
-    )
-    return (
-        customer_dimension(raw, as_of)
-        .where("total_checkups > 0")
-        .selectExpr("count(*) AS customers", f"array({pairs}) AS pairs")
-        .selectExpr("customers", "inline(pairs)")
-        .withColumn("lift", F.expr("try_divide(double(count_both) * customers, double(count_a) * count_b)"))
-        .drop("customers")
-    )
-
-
 def scoring_gaps(raw: Tables, as_of: date) -> DataFrame:
     """One row per customer and known way in which the rules give too low a score."""
     is_crisis = pressure.is_crisis(F.col("systolic_pressure"), F.col("diastolic_pressure"))
@@ -112,7 +94,7 @@ def screening_effect(raw: Tables) -> DataFrame:
     reported = {score: points_of(score) for score in SCORES}
     screened = reported | {score: points_of(f"screened_{score}") for score in READING_SCORES.values()}
     return (
-        _of_known_customers(raw, latest_entries(scored_checkups(raw), entries))
+        of_known_customers(raw, latest_entries(scored_checkups(raw), entries))
         .select(
             "customer_id",
             risk.composite_score(reported).alias("reported_score"),
@@ -124,6 +106,36 @@ def screening_effect(raw: Tables) -> DataFrame:
     )
 
 
+def outcomes_by_priority(raw: Tables, cutoff: date) -> DataFrame:
+    """For each care priority as it stood at ``cutoff``, how many customers later had a reading with top points.
+
+    Only customers examined both before and from the cutoff count. ``lift`` is their share over that of everyone.
+    """
+    before = {**raw, CHECKUPS.name: raw[CHECKUPS.name].where(f"checkup_date < '{cutoff}'")}
+    gravest = union_all(
+        scored_readings(table, raw[table.name]).where(f"{score}.points = {risk.TOP_POINTS}").select("checkup_id")
+        for table, score in READING_SCORES.items()
+    )
+    outcomes = (
+        dated_checkups(raw)
+        .where(f"checkup_date >= '{cutoff}'")
+        .join(gravest.groupBy("checkup_id").count(), "checkup_id", "left")
+        .groupBy("customer_id")
+        .agg(F.bool_or(F.isnotnull("count")).alias("turned_critical"))
+    )
+    everyone = Window.partitionBy()
+    overall_share = F.sum("critical_count").over(everyone) / F.sum("customer_count").over(everyone)
+    return (
+        risk_profile(before, cutoff)
+        .where("latest_checkup_date IS NOT NULL")
+        .join(outcomes, "customer_id")
+        .groupBy("care_priority")
+        .agg(F.count("*").alias("customer_count"), F.count_if("turned_critical").alias("critical_count"))
+        .withColumn("critical_share", F.col("critical_count") / F.col("customer_count"))
+        .withColumn("lift", F.try_divide("critical_share", overall_share))
+    )
+
+
 def quarter_end_scores(raw: Tables, as_of: date, first: date = FIRST_SNAPSHOT) -> DataFrame:
     """Each customer's score at every quarter end from ``first`` up to ``as_of``, once they have a checkup.
 
@@ -138,7 +150,7 @@ def quarter_end_scores(raw: Tables, as_of: date, first: date = FIRST_SNAPSHOT) -
         .where(F.col("quarter") < open_quarter)
     )
     entries = union_all(scored_readings(table, raw[table.name]) for table in READING_TABLES)
-    news = _of_known_customers(raw, latest_entries(checkups, entries, per=["customer_id", "quarter"]))
+    news = of_known_customers(raw, latest_entries(checkups, entries, per=["customer_id", "quarter"]))
 
     so_far = Window.partitionBy("customer_id").orderBy("quarter")
     known = news.select(
@@ -164,7 +176,3 @@ def quarter_end_scores(raw: Tables, as_of: date, first: date = FIRST_SNAPSHOT) -
 
 def _quarter_number(day: Column) -> Column:
     return F.year(day) * 4 + F.quarter(day) - 1
-
-
-def _of_known_customers(raw: Tables, rows: DataFrame) -> DataFrame:
-    return rows.join(raw[CUSTOMERS.name], "customer_id", "left_semi")

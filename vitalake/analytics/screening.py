@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.rules import UNKNOWN
-from vitalake.operators.frames import union_all
-from vitalake.plans.customers import READING_FLAGS, reading_flags
+from vitalake.plans.customers import FLAGS_OF, checkups_with_flags
 from vitalake.plans.latest import latest_values
-from vitalake.plans.visits import customer_checkups
+from vitalake.plans.visits import of_known_customers
 from vitalake.tables import CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, ReadingTable, Tables
 
 # For each panel, the lifetime flags that call for it and the most months that may pass between two tests.
@@ -26,32 +25,25 @@ def overdue_tests(raw: Tables, as_of: date) -> DataFrame:
     """One row per customer and panel that their history calls for but that was not taken in time.
 
     ``last_tested`` is the latest checkup with a complete reading of the panel. It and ``days_overdue`` are null
-    if there is no dated one. Readings are reduced per checkup, and checkups per customer, before either join.
+    if there is no dated one.
     """
-    ever = [F.bool_or(flag).alias(flag) for flag in READING_FLAGS]
-    panels = [table.panel for table in RETEST_MONTHS]
-    histories = (
-        union_all(reading_flags(table, raw[table.name], F.lit(True).alias(table.panel)) for table in RETEST_MONTHS)
-        .groupBy("checkup_id")
-        .agg(*ever, *(F.bool_or(panel).alias(panel) for panel in panels))
-        .join(customer_checkups(raw), "checkup_id")
-        .groupBy("customer_id")
-        .agg(*ever, *(F.max(F.when(F.col(panel), F.to_date("checkup_date"))).alias(panel) for panel in panels))
-        .join(raw[CUSTOMERS.name], "customer_id", "left_semi")
-    )
+    schedules = F.array(*map(_schedule, RETEST_MONTHS)).alias("schedules")
     return (
-        histories.select("customer_id", F.inline(F.array(*map(_schedule, RETEST_MONTHS))))
+        of_known_customers(raw, checkups_with_flags(raw).groupBy("customer_id").agg(schedules))
+        .select("customer_id", F.inline("schedules"))
         .withColumn("days_overdue", F.datediff(F.lit(as_of), F.add_months("last_tested", "retest_months")))
         .where("retest_months IS NOT NULL AND (last_tested IS NULL OR days_overdue > 0)")
     )
 
 
 def _schedule(table: ReadingTable) -> Column:
-    intervals = F.array(*(F.when(F.col(flag), months) for flag, months in RETEST_MONTHS[table].items()))
+    """Aggregate: how often a customer needs one panel, and when they last had it."""
+    intervals = F.array(*(F.when(F.bool_or(flag), months) for flag, months in RETEST_MONTHS[table].items()))
+    was_taken = F.isnotnull(FLAGS_OF[table][0])
     return F.struct(
         F.lit(table.panel).alias("panel"),
         F.array_min(intervals).alias("retest_months"),
-        F.col(table.panel).alias("last_tested"),
+        F.max(F.when(was_taken, F.to_date("checkup_date"))).alias("last_tested"),
     )
 
 

@@ -22,6 +22,7 @@ WEIGHTS = {
     "sodium_risk_score": 10,
 }
 
+TOP_POINTS = 3
 HIGH_RISK_SCORE = 1.5
 NO_RECOMMENDATION = "Continue Routine Monitoring"
 
@@ -29,7 +30,7 @@ NO_RECOMMENDATION = "Continue Routine Monitoring"
 risk_points = Rule(
     (one_of("Moderate"), 1),
     (one_of("High"), 2),
-    (one_of("Very High", "Critical", "Critical High", "Critical Low"), 3),
+    (one_of("Very High", "Critical", "Critical High", "Critical Low"), TOP_POINTS),
     otherwise=0,
 )
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.pressure import PLAUSIBLE_SYSTOLIC
 from vitalake.operators.moments import LinearModel, Moments
-from vitalake.plans.visits import dated_checkups
-from vitalake.tables import CUSTOMERS, PRESSURE, Tables
+from vitalake.plans.visits import dated_checkups, of_known_customers
+from vitalake.tables import PRESSURE, Tables
 
 TRAINING_HORIZON = timedelta(days=365)
 
@@ -77,8 +77,7 @@ def fit_forecast(visits: DataFrame, cutoff: date) -> LinearModel:
 def forecast(raw: Tables, visits: DataFrame, cutoff: date, model: LinearModel) -> DataFrame:
     """Each known customer's predicted pressure at their first visit from ``cutoff``, beside the actual one."""
     return (
-        _cases(visits, cutoff)
-        .join(raw[CUSTOMERS.name], "customer_id", "left_semi")
+        of_known_customers(raw, _cases(visits, cutoff))
         .withColumn("predicted_systolic", F.col("usual") + model.value())
         .select("customer_id", "checkup_id", "previous_systolic", "actual_systolic", "predicted_systolic")
     )

@@ -82,6 +82,14 @@ def incremental_cursor_load(spark: SparkSession, data_dir: str, output: str | No
     return union_all(concurrently(spark, load, SOURCE_TABLES.values()))
 
 
+def incremental_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Catch up in one load on the rows at or past each table's high-water mark, and return its log entries."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    start_raw_layer(extracts, warehouse)
+    entries = load_and_record(LatestBatchRows(extracts), warehouse, mode=Mode.INCREMENTAL)
+    return entries.select("table_name", "status", "inserted", "updated", "row_count")
+
+
 def _extract_selected(
     spark: SparkSession, data_dir: str, output: str | None, selections: Mapping[str, Selection]
 ) -> dict[str, DataFrame]:

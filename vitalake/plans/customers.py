@@ -1,5 +1,6 @@
 """The customer dimension: demographics, engagement and risk flags over each customer's whole history."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cache
 
@@ -34,6 +35,7 @@ _DEMOGRAPHICS = ("first_name", "last_name", "email", "date_of_birth", "gender",
 
 READING_FLAGS = tuple(flag for flags in _FLAG_CONDITIONS.values() for flag in flags)
 RISK_FLAGS = (_CHECKUP_FLAG, *READING_FLAGS)
+FLAGS_OF = {table: tuple(flags) for table, flags in _FLAG_CONDITIONS.items()}
 FLAGGED_READING_TABLES = tuple(_FLAG_CONDITIONS)
 DIMENSION_INPUTS = (CUSTOMERS, CHECKUPS, *FLAGGED_READING_TABLES)
 
@@ -64,14 +66,20 @@ def customer_dimension(raw: Tables, as_of: date) -> DataFrame:
     return dimension_from(raw[CUSTOMERS.name], raw[CHECKUPS.name], flags, as_of)
 
 
-def reading_flags(table: ReadingTable, readings: DataFrame, *keep: Column | str) -> DataFrame:
+def reading_flags(table: ReadingTable, readings: DataFrame, *keep: str) -> DataFrame:
     """The checkup, the lifetime flags and the ``keep`` columns of each staged reading."""
     return readings.where(table.is_complete).select("checkup_id", *_flags(table), *keep)
 
 
 def raised_flags(table: ReadingTable, readings: DataFrame, *keep: str) -> DataFrame:
     """The ``reading_flags`` of only the readings that raise one."""
-    return reading_flags(table, readings, *keep).where(" OR ".join(_FLAG_CONDITIONS[table]))
+    return reading_flags(table, readings, *keep).where(" OR ".join(FLAGS_OF[table]))
+
+
+def checkups_with_flags(raw: Tables) -> DataFrame:
+    """Every usable checkup with the ``RISK_FLAGS`` that it raises; a flag is null if its panel was not taken."""
+    flags = union_all(reading_flags(table, raw[table.name]) for table in FLAGGED_READING_TABLES)
+    return _with_flags(raw[CHECKUPS.name], flags)
 
 
 def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame, as_of: date, *per: str) -> DataFrame:
@@ -83,16 +91,8 @@ def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame,
 
     Inputs that hold several states side by side name the columns that tell them apart in ``per``.
     """
-    checkup, customer = ["checkup_id", *per], ["customer_id", *per]
-    ever = {flag: F.bool_or(flag).alias(flag) for flag in RISK_FLAGS}
-    flagged_checkups = flags.groupBy(checkup).agg(*(ever[flag] for flag in RISK_FLAGS if flag != _CHECKUP_FLAG))
-    history = (
-        stage_checkups(checkups, *checkup, "customer_id", "checkup_date", "bmi", "health_risk_level")
-        .withColumn(_CHECKUP_FLAG, F.col("health_risk_level") == "High")
-        .join(flagged_checkups, checkup, "left")
-        .groupBy(customer)
-        .agg(*_checkup_totals(), *ever.values())
-    )
+    customer = ["customer_id", *per]
+    history = _with_flags(checkups, flags, *per).groupBy(customer).agg(*_checkup_totals(), *ever(RISK_FLAGS))
     flag_count = F.expr(" + ".join(RISK_FLAGS))
     metrics = _metric_columns(as_of)
     return (
@@ -117,6 +117,20 @@ def dimension_from(customers: DataFrame, checkups: DataFrame, flags: DataFrame,
     )
 
 
+def ever(flags: Iterable[str]) -> list[Column]:
+    """Aggregates that say, under each flag's name, whether any row raises it."""
+    return [F.bool_or(flag).alias(flag) for flag in flags]
+
+
+def _with_flags(checkups: DataFrame, flags: DataFrame, *per: str) -> DataFrame:
+    checkup = ["checkup_id", *per]
+    return (
+        stage_checkups(checkups, *checkup, "customer_id", "checkup_date", "bmi", "health_risk_level")
+        .withColumn(_CHECKUP_FLAG, F.col("health_risk_level") == "High")
+        .join(flags.groupBy(checkup).agg(*ever(READING_FLAGS)), checkup, "left")
+    )
+
+
 @cache
 def _flags(table: ReadingTable) -> list[Column]:
     conditions = _FLAG_CONDITIONS[table].items()

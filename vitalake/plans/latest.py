@@ -15,7 +15,17 @@ from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import latest_per_key
 from vitalake.plans.staging import IS_USABLE_CHECKUP, stage_checkups, stage_readings, staged_field, staged_names
 from vitalake.plans.visits import customer_checkups
-from vitalake.tables import CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SODIUM, ReadingTable, SourceTable, Tables
+from vitalake.tables import (
+    CHECKUPS,
+    GLUCOSE,
+    LIPIDS,
+    PRESSURE,
+    READING_TABLES,
+    SODIUM,
+    ReadingTable,
+    SourceTable,
+    Tables,
+)
 
 # Each output column with the table and the staged column that it is taken from.
 _SOURCES = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from vitalake.operators.lookup import lookup
 from vitalake.plans.staging import stage_checkups
-from vitalake.tables import CHECKUPS, Tables
+from vitalake.tables import CHECKUPS, CUSTOMERS, Tables
 
 
 def usable_checkups(raw: Tables, *columns: str) -> DataFrame:
@@ -29,3 +29,8 @@ def with_checkup(readings: DataFrame, checkups: DataFrame) -> DataFrame:
     that are already reduced to one row per checkup need only a plain join.
     """
     return lookup(readings, checkups, ["checkup_id"])
+
+
+def of_known_customers(raw: Tables, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose customer exists. They must already be reduced to a few rows per customer."""
+    return rows.join(raw[CUSTOMERS.name], "customer_id", "left_semi")

@@ -120,6 +120,7 @@ class StoredTable:
         """Fold pending changes into one complete copy, so that reading is a plain scan again."""
         if len(self._current_writes()) > 1:
             self._write(self.read(), _COMPACTED)
+            self._frames.clear()
 
     def publish(self, view: str, model: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """Register ``model`` of this table as a session view, and keep it in step with later writes."""

@@ -22,7 +22,8 @@ def for_each_portion(
     """A writer, not yet started, that passes each micro-batch and a label for it to ``handle``.
 
     Progress is saved in the warehouse under ``name``. After a failure Spark delivers the last micro-batch
-    again with the same label, so ``handle`` must skip the tables that already hold it.
+    again with the same label, so ``handle`` must skip the tables that already hold it. Progress and tables thus
+    belong together: to start a job afresh, use a new warehouse.
     """
     checkpoint = warehouse.folder / STREAMS / f"{name}_progress"
     writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
