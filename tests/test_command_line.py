@@ -26,6 +26,11 @@ def test_load_build_and_check(spark, small_dir, tmp_path, capsys):
     assert "clinical_risk_profile.indicates_diabetes" in printed
 
 
+def test_building_before_loading_names_the_missing_table(spark, tmp_path, capsys):
+    assert main(["build", "--warehouse", str(tmp_path)]) == 1
+    assert "raw/customers" in capsys.readouterr().err
+
+
 def test_export(spark, small_dir, tmp_path):
     assert main(["export", "--source", small_dir, "--output", str(tmp_path), "--load-id", "3", "--format", "csv"]) == 0
     assert len(list(tmp_path.glob("*/load_id=3/*.csv"))) == 6
@@ -76,9 +81,10 @@ def test_reconciling_finds_and_repairs_what_a_merge_cannot_see(spark, tmp_path,
     assert main(["load", *source("then", c1="kept", c2="deleted", c3="old"), "--tables", "customers"]) == 0
     now = source("now", c1="kept", c3="edited", c4="added")
     assert main(["reconcile", *now]) == 1
-    assert "customers: 1 different, 1 only_in_source, 1 only_in_warehouse" in capsys.readouterr().out
+    assert "status=out_of_step, inserted=1, updated=1, removed=1" in capsys.readouterr().out
     assert main(["reconcile", *now, "--repair"]) == 0
     assert main(["reconcile", *now]) == 0
+    assert main(["reconcile", *now, "--tables", "customers", "users"]) == 1
     stored = Warehouse(spark, str(tmp_path)).raw("customers").read()
     assert_same_rows(stored, run_sql(tmp_path / "now", "FROM customers"))
 

@@ -55,7 +55,7 @@ def test_slips_are_undone_by_the_customers_own_level(spark, tmp_path):
             if number == 3:
                 truth[reading_id], level = level, level / wrong_by
             readings.append({"reading_id": reading_id, "checkup_id": customer, "glucose_level": round(level, 2)})
-    readings.append({"reading_id": -1, "checkup_id": 0, "glucose_level": 0})
+    readings += [{"reading_id": -1 - blank, "checkup_id": 0, "glucose_level": blank} for blank in (0, 999)]
     checkups = [{"checkup_id": customer, "customer_id": customer} for customer in range(200)]
     folder = write_tables(tmp_path, medical_checkups=checkups, blood_sugar_readings=readings)
     found = jobs.unit_slip_repairs(spark, folder)

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -13,8 +14,8 @@ from vitalake.catalog import ready_made_jobs
 from vitalake.loading.destinations import export_tables, load_into_database
 from vitalake.loading.extract import Mode, Source, load_tables
 from vitalake.loading.log import LOADED, TableLoad, record_load
-from vitalake.loading.reconcile import differences, repair
-from vitalake.loading.selection import Selection, select_rows, selections_from
+from vitalake.loading.reconcile import IN_STEP, REPAIRED, reconcile_tables
+from vitalake.loading.selection import Selection, selections_from
 from vitalake.loading.summaries import preview
 from vitalake.plans.build import build_models, describe_models, open_models
 from vitalake.refresh import check_warehouse
@@ -23,10 +24,9 @@ from vitalake.sources.database import Database
 from vitalake.sources.exports import FORMATS, FileExport
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.landing import Landing
-from vitalake.sources.warehouse import QUALITY, Warehouse
+from vitalake.sources.warehouse import Warehouse
 from vitalake.streaming.live import LIVE_JOBS, landing_folder
 from vitalake.streaming.runner import catch_up
-from vitalake.tables import SOURCE_TABLES
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -63,18 +63,9 @@ def show(spark: SparkSession, options: argparse.Namespace) -> bool:
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Compare raw tables with their source, and store the keys on which they disagree."""
     source, warehouse = _source(spark, options), Warehouse(spark, options.warehouse)
-    in_step = True
-    for name in options.tables or warehouse.raw_tables():
-        table, stored = SOURCE_TABLES[name], warehouse.raw(name)
-        rows = select_rows(table, source.read(name), options.selections)
-        found = warehouse.store(f"{name}_differences", differences(table, rows, stored.read()), QUALITY)
-        counts = sorted(found.groupBy("difference").count().collect())
-        print(f"{name}: {', '.join(f'{count} {kind}' for kind, count in counts) or 'in step'}")
-        if counts and options.repair:
-            repair(table, stored, rows, found)
-        elif counts:
-            in_step = False
-    return in_step
+    outcomes = reconcile_tables(source, warehouse, options.tables, options.selections, options.repair)
+    record_load(warehouse, outcomes)
+    return _report(outcomes, good=(IN_STEP, REPAIRED))
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -124,10 +115,10 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     return Extracts(spark, options.source)
 
 
-def _report(outcomes: list[TableLoad]) -> bool:
+def _report(outcomes: list[TableLoad], good: Sequence[str] = (LOADED,)) -> bool:
     for outcome in outcomes:
         print(", ".join(f"{field}={value}" for field, value in outcome._asdict().items() if value is not None))
-    return all(outcome.status == LOADED for outcome in outcomes)
+    return all(outcome.status in good for outcome in outcomes)
 
 
 def _json_file(path: str) -> dict:
@@ -194,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a table was not loaded, is out of step, or failed a check."""
+    """Run a command. The exit status is 1 if a table is missing, not loaded or out of step, or fails a check."""
     options = _parser().parse_args(arguments)
-    return 0 if options.command(build_session(), options) else 1
+    try:
+        return 0 if options.command(build_session(), options) else 1
+    except FileNotFoundError as missing:
+        print(missing, file=sys.stderr)
+        return 1

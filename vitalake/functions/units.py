@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import glucose, lipids, pressure, sodium
 
+# What gets entered where nothing could be measured.
+PLACEHOLDERS = (999, 9999)
+
 
 class Scale(NamedTuple):
     """A measure's plausible range, a typical adult value and, for lab values, the mg/dL in one mmol/L."""

@@ -3,14 +3,47 @@
 A merge never sees deletions, and a cursor misses some edits. A full comparison now and then finds both.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.loading.extract import Source, for_each_table
+from vitalake.loading.log import TableLoad
+from vitalake.loading.selection import Selection, select_rows
 from vitalake.operators.differences import differing_keys
 from vitalake.sources.stored import StoredTable
+from vitalake.sources.warehouse import QUALITY, Warehouse
 from vitalake.tables import SourceTable
 
 ONLY_IN_SOURCE, ONLY_IN_WAREHOUSE, DIFFERENT = "only_in_source", "only_in_warehouse", "different"
+IN_STEP, OUT_OF_STEP, REPAIRED = "in_step", "out_of_step", "repaired"
+
+
+def reconcile_tables(
+    source: Source,
+    warehouse: Warehouse,
+    names: Sequence[str] | None = None,
+    selections: Mapping[str, Selection] | None = None,
+    repair: bool = False,
+) -> list[TableLoad]:
+    """Compare the named tables, or all loaded ones, and store the keys at fault as ``<table>_differences``.
+
+    An outcome counts the rows that have to be inserted, updated and removed; with ``repair`` they then are.
+    """
+
+    def reconcile(table: SourceTable) -> TableLoad:
+        stored, rows = warehouse.raw(table.name), select_rows(table, source.read(table.name), selections)
+        found = warehouse.store(f"{table.name}_differences", differences(table, rows, stored.read()), QUALITY)
+        kinds = {"inserted": ONLY_IN_SOURCE, "updated": DIFFERENT, "removed": ONLY_IN_WAREHOUSE}
+        counts = found.agg(*(F.count_if(F.col("difference") == kind) for kind in kinds.values())).first()
+        status = OUT_OF_STEP if any(counts) else IN_STEP
+        if repair and status == OUT_OF_STEP:
+            _take_over(table, stored, rows, found)
+            status = REPAIRED
+        return TableLoad(table.name, status, **dict(zip(kinds, counts)))
+
+    return for_each_table(warehouse.spark, names or list(warehouse.raw_tables()), reconcile)
 
 
 def differences(table: SourceTable, source: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -21,7 +54,7 @@ def differences(table: SourceTable, source: DataFrame, loaded: DataFrame) -> Dat
     )
 
 
-def repair(table: SourceTable, stored: StoredTable, source: DataFrame, found: DataFrame) -> None:
+def _take_over(table: SourceTable, stored: StoredTable, source: DataFrame, found: DataFrame) -> None:
     """Bring the keys in the ``found`` differences to their state at the source, dropping those that it lacks."""
     keys = found.select(F.col("row_id").alias(table.key))
     stored.upsert(source.join(keys, table.key, "left_semi"))

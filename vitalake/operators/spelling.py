@@ -15,30 +15,40 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.frames import materialize, union_all
 from vitalake.operators.lookup import lookup
+from vitalake.session import shuffle_tasks
 
 MAX_EDITS = 2
 PIECE_COUNTS = (3, 8, 24)
 
+# One of 64 bits for every two neighbouring letters of a text. An edit takes away at most two such pairs and adds
+# at most two, so comparing the bits rules out most candidates at little cost.
+_OUTLINE = "aggregate(sequence(1, length(text)), 0L, (bits, i) -> bits | shiftleft(1L, hash(substr(text, i, 2)) & 63))"
+_BITS_PER_EDIT = 4
+
 
 def close_pairs(rows: DataFrame, crowd: int = 256, tile: int = 1000) -> DataFrame:
     """Every pair of rows with equal ``block`` and close ``text``, as ``id_a`` < ``id_b`` and their ``distance``.
 
-    ``rows`` has a unique ``id``, a ``block`` and a ``text``. A signature held by more than ``crowd`` texts is
-    too common. Rows with the same block and text are compared once, and their pairs are then written out in
-    tiles of about ``tile`` rows so that many copies do not end up in one task. Neither setting affects the
-    result.
+    ``rows`` has a unique ``id``, a ``block`` and a ``text``, and is read more than once. A signature held by more
+    than ``crowd`` texts is too common. Rows with the same block and text are compared once, and their pairs are
+    then written out in tiles of about ``tile`` rows so that many copies do not end up in one task. Neither
+    setting affects the result.
     """
     distinct = rows.groupBy("block", "text").agg(F.min("id").alias("spelling"), F.count("*").alias("copies"))
-    spellings = materialize(distinct.withColumn("tiles", F.expr(f"int(ceil(copies / {tile}))")))
-    identical = spellings.where("copies > 1").selectExpr(
+    tiles = f"int(ceil(copies / {tile})) AS tiles"
+    spellings = materialize(distinct.selectExpr("*", tiles, f"{_OUTLINE} AS outline"))
+    repeated = spellings.where("copies > 1")
+    identical = repeated.selectExpr(
         "spelling AS spelling_a", "tiles AS tiles_a", "spelling AS spelling_b", "tiles AS tiles_b", "0 AS distance"
     )
     pairs = union_all([identical, _close_spellings(spellings, crowd)])
 
-    members = lookup(rows, spellings, ["block", "text"]).selectExpr("id", "spelling", "pmod(hash(id), tiles) AS tile")
+    # A spelling is named after its lowest id, so only repeated ones have further members to look up.
+    members = lookup(rows, repeated, ["block", "text"]).selectExpr("id", "spelling", "pmod(hash(id), tiles) AS tile")
     for side in "ab":
         pairs = pairs.withColumn(f"tile_{side}", F.expr(f"explode(sequence(0, tiles_{side} - 1))"))
-        pairs = pairs.join(_suffixed(members, side), [f"spelling_{side}", f"tile_{side}"])
+        pairs = pairs.join(_suffixed(members, side), [f"spelling_{side}", f"tile_{side}"], "left")
+        pairs = pairs.withColumn(f"id_{side}", F.coalesce(f"id_{side}", f"spelling_{side}"))
     return pairs.where("spelling_a != spelling_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance"
     )
@@ -54,7 +64,9 @@ def _close_spellings(spellings: DataFrame, crowd: int) -> DataFrame:
             break
         signed = lookup(signed, common, ["signature"], "left")
         found.append(_compare(signed.where("is_common IS NULL")))
-        spellings = materialize(signed.where("is_common").select(*spellings.columns).distinct())
+        crowded = materialize(signed.where("is_common").select(*spellings.columns).distinct())
+        # Few bytes but much work: each text is about to get over a hundred signatures.
+        spellings = crowded.repartition(shuffle_tasks(crowded.sparkSession), "spelling")
     else:
         signed = _signatures(spellings, PIECE_COUNTS[-1]).distinct()
     return union_all([*found, _compare(signed)]).distinct()
@@ -95,13 +107,17 @@ def _signatures(spellings: DataFrame, pieces: int) -> DataFrame:
 
 def _compare(signed: DataFrame) -> DataFrame:
     """Measure the texts that share a signature. Side ``a`` is the shorter one, or else has the lower id."""
-    texts = signed.select("signature", "block", "spelling", "tiles", "text")
-    own = signed.where("is_own").select(*texts.columns)
+    texts = signed.select("signature", "block", "spelling", "tiles", "outline", "text")
+    # Spark estimates the signatures at the size of the texts, and without the hint might broadcast them.
+    own = signed.where("is_own").select(*texts.columns).hint("merge")
+    may_be_close = F.expr(f"bit_count(outline_a ^ outline_b) <= {_BITS_PER_EDIT * MAX_EDITS}")
+    in_order = F.expr("(length(text_a), spelling_a) < (length(text_b), spelling_b)")
+    # As separate filters, Spark would be free to run the costly one first.
+    distance = F.when(may_be_close & in_order, F.levenshtein("text_a", "text_b", threshold=MAX_EDITS))
     return (
         _suffixed(own, "a")
         .join(_suffixed(texts, "b"), F.expr("signature_a = signature_b AND block_a = block_b"))
-        .where("(length(text_a), spelling_a) < (length(text_b), spelling_b)")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", threshold=MAX_EDITS))
+        .withColumn("distance", distance)
         .where("distance >= 0")
         .select("spelling_a", "tiles_a", "spelling_b", "tiles_b", "distance")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.demographics import GENDERS, PLACEHOLDER_BIRTH_DATE
 from vitalake.functions.text import normalize
 from vitalake.operators.components import connected_components
-from vitalake.operators.frames import union_all
+from vitalake.operators.frames import materialize, union_all
 from vitalake.operators.lookup import lookup
 from vitalake.operators.spelling import close_pairs
 from vitalake.plans.staging import stage_customers
@@ -45,8 +45,8 @@ def repeated_readings(table: ReadingTable, readings: DataFrame) -> DataFrame:
 def similar_names(customers: DataFrame) -> DataFrame:
     """The pairs of customers with one birth date whose full names are at most two edits apart."""
     full_name = F.concat(_cleaned("first_name"), F.lit(" "), _cleaned("last_name"))
-    people = customers.select("customer_id", "date_of_birth", full_name).toDF("id", "block", "text").dropna()
-    return close_pairs(people).toDF("customer_id_a", "customer_id_b", "edit_distance")
+    people = customers.select("customer_id", "date_of_birth", full_name).toDF("id", "block", "text")
+    return close_pairs(materialize(people).dropna()).toDF("customer_id_a", "customer_id_b", "edit_distance")
 
 
 def customer_clusters(customers: DataFrame) -> DataFrame:
@@ -91,9 +91,8 @@ def _followers(customers: DataFrame) -> DataFrame:
     Customers who share a value are linked to the first of them, not to each other, so links grow with the
     number of customers even if a third of them share one address.
     """
-    people = customers.select(
-        "customer_id", "date_of_birth", *(_cleaned(name).alias(name) for name in ("email", "first_name", "last_name"))
-    )
+    cleaned = [_cleaned(name).alias(name) for name in ("email", "first_name", "last_name")]
+    people = materialize(customers.select("customer_id", "date_of_birth", *cleaned))
     links = union_all(
         _later_copies(people.dropna(subset=identity), "customer_id", F.struct(*identity))
         for identity in (["email"], ["first_name", "last_name", "date_of_birth"])

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.numeric import hundredths
-from vitalake.functions.units import SCALES, is_plausible
+from vitalake.functions.units import PLACEHOLDERS, SCALES, is_plausible
 from vitalake.operators.frames import materialize, small_table, union_all
-from vitalake.operators.keyed import top_per_key
 from vitalake.operators.lookup import lookup
 from vitalake.plans.facts import one_row_per_value
 from vitalake.tables import CHECKUPS, MEASURES, READING_TABLES, ReadingTable, Tables
@@ -17,6 +16,7 @@ def proposed_repairs(raw: Tables) -> DataFrame:
 
     Several slips may fit: a glucose of 6 could be 60 mg/dL, or 6 mmol/L and so 108. The one that comes nearest
     to the ``usual_value`` wins, which is the mean of the customer's plausible values or else a typical one.
+    The runner-up, if any, is the ``alternative_value``. Placeholders such as 999 get no proposal.
     """
     owners = raw[CHECKUPS.name].select("checkup_id", "customer_id")
     implausible = materialize(union_all(_implausible_values(table, raw[table.name]) for table in READING_TABLES))
@@ -26,8 +26,15 @@ def proposed_repairs(raw: Tables) -> DataFrame:
         "usual_value", F.coalesce(F.col("levels")[F.col("measure")], "typical")
     )
     miss = F.abs(F.col("proposed_value").cast("double") - F.col("usual_value"))
-    return top_per_key(compared, ["measure", "reading_id"], [miss, "slip"], 1, "rank").select(
-        "measure", "reading_id", "customer_id", "measured_value", "slip", "proposed_value", "usual_value"
+    return (
+        compared.groupBy("measure", "reading_id", "customer_id", "measured_value", "usual_value")
+        .agg(F.sort_array(F.collect_list(F.struct(miss, "slip", "proposed_value"))).alias("best_first"))
+        .selectExpr(
+            "* EXCEPT (best_first)",
+            "best_first[0].slip AS slip",
+            "best_first[0].proposed_value AS proposed_value",
+            "get(best_first, 1).proposed_value AS alternative_value",
+        )
     )
 
 
@@ -49,7 +56,8 @@ def _candidates(values: DataFrame) -> DataFrame:
         "measure string, slip string, factor decimal(5,3), low int, high int, typical int",
     )
     return (
-        values.join(F.broadcast(slips), "measure")
+        values.where(~F.col("measured_value").isin(*PLACEHOLDERS))
+        .join(F.broadcast(slips), "measure")
         .where("measured_value * factor BETWEEN low AND high")
         .withColumn("proposed_value", F.expr("CAST(measured_value * factor AS decimal(12,2))"))
         .drop("factor", "low", "high")
