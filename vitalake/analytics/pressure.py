@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.operators.keyed import latest_per_key
-from vitalake.operators.ordered import previous_value, running_totals
+from vitalake.operators.ordered import previous_value, trailing_totals
 from vitalake.plans.staging import stage_readings
 from vitalake.plans.visits import customer_checkups, dated_checkups, with_checkup
 from vitalake.tables import PRESSURE, Tables
@@ -70,30 +70,13 @@ def high_pressure_runs(raw: Tables, min_days: int = 3) -> DataFrame:
 
 
 def rolling_means(raw: Tables, days: int = 90) -> DataFrame:
-    """For each reading, the customer's mean pressures over the ``days`` up to and including its time.
-
-    A reading is added to running totals at its own time and taken out again ``days`` later, and the totals
-    are read off after all changes of an instant. The work is thus the same however full a window is.
-    """
-    events = _timed_pressures(raw).selectExpr(
-        "customer_id",
-        "reading_id",
-        f"""stack(3,
-            measurement_time, 1L, bigint(systolic_pressure), bigint(diastolic_pressure),
-            measurement_time + INTERVAL {days} DAYS, -1L, -bigint(systolic_pressure), -bigint(diastolic_pressure),
-            measurement_time, 0L, 0L, 0L
-        ) AS (time, readings, systolic, diastolic)""",
-    )
-    totals = running_totals(
-        events.withColumn("is_readout", F.expr("readings = 0")),
-        ["customer_id"],
-        ["time", "is_readout", "reading_id"],
-        {"window_readings": "readings", "systolic_total": "systolic", "diastolic_total": "diastolic"},
-    )
-    return totals.where("is_readout").selectExpr(
+    """For each reading, the customer's mean pressures over the ``days`` up to and including its time."""
+    amounts = {"window_readings": "1", "systolic_total": "systolic_pressure", "diastolic_total": "diastolic_pressure"}
+    totals = trailing_totals(_timed_pressures(raw), ["customer_id"], "measurement_time", "reading_id", days, amounts)
+    return totals.selectExpr(
         "reading_id",
         "customer_id",
-        "time AS measurement_time",
+        "measurement_time",
         "window_readings",
         "systolic_total / window_readings AS mean_systolic",
         "diastolic_total / window_readings AS mean_diastolic",

@@ -1,20 +1,11 @@
 """A many-to-one join that spreads the rows of hot keys over all tasks."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.session import shuffle_tasks
-
-PROBED_SHARE = 0.01
-
-MAX_HOT_KEYS = 1000
-"""Any further key holds under a thousandth of the rows, and is left to Spark's adaptive skew handling."""
-
-SLICES_PER_TASK = 8
-"""A hot key is cut into slices this much smaller than an average task, since hashing spreads them unevenly."""
+from vitalake.operators.hot_keys import slices_needed
 
 
 def lookup(
@@ -25,14 +16,15 @@ def lookup(
     A table under the session's broadcast threshold is simply joined. Otherwise the key columns of ``rows``
     are first scanned for hot keys; where that is costly, pass a cheaper ``probe`` with about the same keys.
     The rows of a hot key get different salts, and its one row in ``table`` is repeated for each salt. Null,
-    which an outer join would also send to a single task, counts as a key.
+    which an outer join would also send to a single task, counts as a key. Should there be more hot keys than can
+    be listed, the smaller ones are left to Spark's adaptive skew handling.
 
     Which keys are salted never changes the result. A salt is a hash of the whole row, so that a repeated task
     sends each row the same way again; ``rows`` should therefore include a column that tells them apart.
     """
     keys = list(keys)
     fingerprint = F.xxhash64(*keys)
-    slices = {} if _fits_broadcast(table) else _slices_needed(rows if probe is None else probe, fingerprint)
+    slices = {} if _fits_broadcast(table) else slices_needed(rows if probe is None else probe, fingerprint)
     if not slices:
         return rows.join(table, keys, how)
 
@@ -47,12 +39,3 @@ def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table of its own accord; PySpark has no public way to ask."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _slices_needed(rows: DataFrame, value: Column) -> dict[int, int]:
-    """The values that would each fill more than one slice, commonest first, with their number of slices."""
-    counts = rows.select(value.alias("value")).sample(PROBED_SHARE, seed=0).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    total = largest.pop(None, 0)
-    slice_size = max(1, total / (SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)))
-    return {value: math.ceil(count / slice_size) for value, count in largest.items() if count > slice_size}

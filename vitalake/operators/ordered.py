@@ -1,4 +1,4 @@
-"""Running totals, carried values and as-of joins over groups of any size.
+"""Running and trailing totals, carried values and as-of joins over groups of any size.
 
 A window function sends a whole group to one task. These operators first cut the rows into blocks of about
 equal size by a range partitioning on key and order, so a large group spans many blocks. Each block is
@@ -13,7 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vitalake.operators.frames import materialize, named
+from vitalake.operators.frames import materialize, named, union_all
+from vitalake.operators.hot_keys import hot_key_condition
 from vitalake.operators.keyed import join_null_safe
 from vitalake.session import shuffle_tasks
 
@@ -29,6 +30,40 @@ def running_totals(
     return started.select(*rows.columns, *named(sums))
 
 
+def trailing_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, days: int, totals: Mapping[str, str]
+) -> DataFrame:
+    """Each row's keys, time and id, with ``totals`` over its key's rows of the last ``days``.
+
+    A total sums an SQL expression of non-null whole numbers. The period includes all rows at the row's own
+    ``time``, which must not be null, and none that are exactly ``days`` older. Only hot keys pay for being cut
+    into blocks, and either way the work is the same however full a period is.
+    """
+    amounts = [f"bigint({amount}) AS {name}" for name, amount in totals.items()]
+    timeline, period = materialize(rows.selectExpr(*keys, time, row_id, *amounts)), f"INTERVAL {days} DAYS"
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        up_to = f"PARTITION BY {', '.join(keys)} ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING AND"
+        now, expired = f"({up_to} CURRENT ROW)", f"({up_to} {period} PRECEDING)"
+        sums = [f"sum({name}) OVER {now} - coalesce(sum({name}) OVER {expired}, 0) AS {name}" for name in totals]
+        return part.selectExpr(*keys, time, row_id, *sums)
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        # A row is added at its own time and taken out a period later. Totals are read after an instant's changes.
+        enters = [time, "false", *totals]
+        leaves = [f"{time} + {period}", "false", *(f"-{name}" for name in totals)]
+        reads = [time, "true", *("0L" for _ in totals)]
+        events = f"stack(3, {', '.join(enters + leaves + reads)}) AS ({time}, _reads, {', '.join(totals)})"
+        sums = {f"_sum_{name}": name for name in totals}
+        summed = running_totals(part.selectExpr(*keys, row_id, events), keys, [time, "_reads", row_id], sums)
+        return summed.where("_reads").select(*keys, time, row_id, *sums).withColumnsRenamed(sums)
+
+    is_hot = hot_key_condition(timeline, keys)
+    if is_hot is None:
+        return in_one_task(timeline)
+    return union_all([in_one_task(timeline.where(~is_hot)), in_blocks(timeline.where(is_hot))])
+
+
 def previous_value(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, descending: bool = False
 ) -> DataFrame:
