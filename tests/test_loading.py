@@ -14,7 +14,7 @@ from vitalake.loading import jobs
 from vitalake.loading.cursor import past_mark
 from vitalake.loading.extract import LoadError, Mode, load_and_record, load_tables
 from vitalake.loading.log import load_log
-from vitalake.loading.merge import merge_batch_by_batch
+from vitalake.loading.merge import merge_batch_by_batch, merge_rows
 from vitalake.loading.selection import Order, Selection
 from vitalake.plain_sql import plain_sql
 from vitalake.sources.extracts import Extracts
@@ -61,6 +61,20 @@ def test_load_modes(spark, tmp_path, mode, origins):
     assert outcome.row_count == len(origins)
 
 
+def test_a_merge_writes_only_the_rows_that_change_the_table(spark):
+    stored = Warehouse(spark).raw("customers")
+    yesterday = spark.range(100).selectExpr("id AS customer_id", "'old' AS first_name")
+    today = spark.range(1, 101).selectExpr("id AS customer_id", "if(id = 7, NULL, 'old') AS first_name")
+    merge_rows("customers", stored, yesterday)
+    first_copy = set(stored.read().inputFiles())
+    for inserted, updated, written in ((1, 1, [(7, None), (100, "old")]), (0, 0, [])):
+        outcome = merge_rows("customers", stored, today)
+        assert (outcome.row_count, outcome.inserted, outcome.updated) == (101, inserted, updated)
+        assert sorted(stored.last_changes().collect()) == written
+    assert first_copy < set(stored.read().inputFiles())
+    assert_same_rows(stored.read(), today.union(yesterday.where("customer_id = 0")))
+
+
 def test_without_a_mark_every_row_is_taken(spark):
     rows = frame(spark, "customers", [{"customer_id": 1}, {"customer_id": 2, "updated_at": datetime(2024, 1, 1)}])
     assert past_mark(CUSTOMERS, rows.where("customer_id = 1"), rows).count() == 2

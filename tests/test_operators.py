@@ -10,13 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from vitalake.operators import hot_keys
 from vitalake.operators.components import connected_components
-from vitalake.operators.differences import differing_keys
+from vitalake.operators.differences import changed_rows, differing_keys
 from vitalake.operators.frames import small_table
 from vitalake.operators.frequent import frequent_values
 from vitalake.operators.keyed import latest_per_key, upsert
 from vitalake.operators.lookup import lookup
-from vitalake.operators.ordered import as_of_join, previous_value, running_totals
+from vitalake.operators.ordered import as_of_join, previous_value, running_totals, trailing_totals
 from vitalake.operators.quantiles import exact_percentiles
 from vitalake.operators.spelling import close_pairs
 
@@ -62,6 +63,27 @@ def test_running_totals_equal_a_window_but_split_the_hot_key(events):
     assert largest_partition_share(totals) < 0.3
 
 
+@pytest.mark.parametrize(
+    ("probed_share", "max_hot_keys"), [(0.0, 1000), (1.0, 1000), (1.0, 1)], ids=["none hot", "some hot", "all hot"]
+)
+def test_trailing_totals_do_not_depend_on_which_keys_are_hot(events, monkeypatch, probed_share, max_hot_keys):
+    monkeypatch.setattr(hot_keys, "PROBED_SHARE", probed_share)
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", max_hot_keys)
+    # These days include a change to daylight saving time in the session's zone.
+    moment = F.expr("TIMESTAMP_NTZ '2024-03-01 02:30' + make_dt_interval(time)")
+    timed = events.dropna(subset=["time", "value"]).withColumn("moment", moment)
+    rows = timed.collect()
+
+    def period_of(row):
+        values = [other.value for other in rows if other.key == row.key and row.time - 7 < other.time <= row.time]
+        return row.id, len(values), sum(values)
+
+    totals = trailing_totals(timed, ["key"], "moment", "id", 7, {"size": "1", "total": "value"})
+    found = totals.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.size, row.total) for row in found) == sorted(map(period_of, rows))
+    assert (len({row.task for row in found if row.key == 0}) > 1) == bool(probed_share)
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("value", ["value", "if(id % 300 = 1, id, NULL)"])
 def test_previous_value_carries_across_blocks(events, value, descending):
@@ -130,6 +152,14 @@ def test_differing_keys_are_found_even_where_edits_might_cancel_out(spark):
     assert sorted(differing_keys(one, other.withColumn("extra", F.lit(1)), "id").collect()) == sorted(expected)
 
 
+def test_changed_rows_notice_nulls_finer_values_and_new_columns(spark):
+    stored = small_table(spark, [(key, 1) for key in (None, 1, 2, 3, 4)], "k int, v int")
+    offered = [(None, 1.0, None), (1, 1.0, None), (2, None, None), (3, 1.25, None), (4, 1.0, "x"), (5, None, None)]
+    changes = changed_rows(stored, small_table(spark, offered, "k int, v double, added string"), ["k"])
+    marks = {row.k: (row._is_new, row._is_updated) for row in changes.collect()}
+    assert marks == {2: (False, True), 3: (False, True), 4: (False, False), 5: (True, False)}
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     dice = random.Random(3)
     chain = dice.sample(range(1000, 1200), 200)

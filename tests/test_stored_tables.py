@@ -1,5 +1,6 @@
 """Stored tables and the folders they live in."""
 
+from collections.abc import Callable
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +11,7 @@ from vitalake.operators.frames import materialize, small_table
 from vitalake.session import concurrently, shared_folder
 from vitalake.sources import stored
 from vitalake.sources.folders import Location, OwnFolder
-from vitalake.sources.stored import StoredTable
+from vitalake.sources.stored import StoredTable, WriteConflict
 
 
 @pytest.fixture
@@ -73,6 +74,55 @@ def test_labels_outlast_compaction_but_not_replacement(reopen, rows, monkeypatch
     assert not reopen().holds("step-1")
 
 
+def test_small_changes_are_bundled_without_rewriting_a_large_table(spark, reopen, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
+    filler = spark.range(20_000).selectExpr("md5(string(id)) AS k", "0 AS v")
+    reopen().replace(filler.union(rows(a=1, b=1, c=1)))
+    complete_copy = set(reopen().read().inputFiles())
+    for number, changes in enumerate([rows(a=2, b=-1), rows(a=3, c=-1), rows(c=4, d=4)]):
+        reopen().upsert(changes, f"step-{number}", remove_where=F.col("v") < 0)
+
+    table = reopen()
+    files = set(table.read().inputFiles())
+    assert complete_copy < files and len({Path(file).parent for file in files}) == 2
+    assert sorted(table.read().exceptAll(filler).collect()) == [("a", 3), ("c", 4), ("d", 4)]
+    assert sorted(table.last_changes().collect()) == [("c", 4), ("d", 4)]
+    assert table.holds("step-0")
+
+
+def test_bundled_appends_keep_their_repeated_rows(spark, reopen, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
+    log = reopen(keys=())
+    log.append(spark.range(20_000).selectExpr("md5(string(id)) AS k", "0 AS v"))
+    for _ in range(3):
+        log.append(rows(a=1))
+    assert tuple(log.read().selectExpr("count(*)", "sum(v)").first()) == (20_003, 3)
+    assert not any(".full." in name for name in log.superseded())
+
+
+def overtake(table: StoredTable, rival: Callable[[], None]) -> StoredTable:
+    """Let ``rival`` run just before the table's next write would take effect."""
+    commit = table.commit
+    table.commit = lambda subfolder: (rival(), commit(subfolder))
+    return table
+
+
+def test_a_compaction_never_hides_a_write_that_overtook_it(reopen, rows):
+    reopen().upsert(rows(a=1))
+    reopen().upsert(rows(b=1))
+    with pytest.raises(WriteConflict):
+        overtake(reopen(), lambda: reopen().upsert(rows(c=1))).compact()
+    with pytest.raises(WriteConflict):
+        overtake(reopen(), reopen().compact).upsert(rows(d=1))
+    assert contents(reopen()) == {"a": 1, "b": 1, "c": 1}
+
+
+def test_appends_may_overtake_each_other(reopen, rows):
+    reopen(keys=()).append(rows(a=1))
+    overtake(reopen(keys=()), lambda: reopen(keys=()).append(rows(b=1))).append(rows(c=1))
+    assert contents(reopen(keys=())) == {"a": 1, "b": 1, "c": 1}
+
+
 def test_only_folders_of_the_same_run_are_discarded(reopen, rows):
     reopen().replace(rows(a=1), "earlier-run")
     table = reopen()

@@ -1,42 +1,45 @@
 """The two ways rows get into a stored table: merged by key, or as a full replacement."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitalake.loading.batches import batch_label, batch_numbers, one_batch
 from vitalake.loading.log import LOADED, TableLoad
-from vitalake.operators.differences import row_hash
+from vitalake.operators.differences import changed_rows
 from vitalake.sources.stored import StoredTable
 
 LARGE_MERGE = 0.25
-"""A merge that brings more than this share of the table's rows is compacted at once."""
+"""A merge that changes more than this share of the table's rows is compacted at once."""
 
 
 def replace_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     """Make ``rows`` the whole table; keys that they lack are gone."""
     before = stored.read() if stored.exists() else None
-    count = _write_counting(stored.replace, rows)
+    written = Observation()
+    stored.replace(rows.observe(written, F.count("*").alias("rows")))
+    count = written.get["rows"]
     if before is None:
         return TableLoad(name, LOADED, count, inserted=count, updated=0, removed=0)
-    size, kept, _ = _compare(before.select(*stored.keys), stored.read(), stored.keys)
+    now = stored.read().select(*stored.keys, F.lit(True).alias("kept"))
+    size, kept = before.join(now, list(stored.keys), "left").agg(F.count("*"), F.count(now["kept"])).first()
     return TableLoad(name, LOADED, count, inserted=count - kept, removed=size - kept)
 
 
 def merge_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     """Upsert ``rows``, which must hold each key once. Nothing is deleted, and new columns widen the table.
 
+    A recurring load delivers mostly what the table already holds, so only the rows that alter it are written.
     A row counts as updated if it differs in a column that the table had before.
     """
     if not stored.exists():
         return replace_rows(name, stored, rows)
-    before = stored.read()
-    count = _write_counting(stored.upsert, rows)
-    size, known, updated = _compare(before, stored.last_changes(), stored.keys)
-    if count > LARGE_MERGE * size:
+    before, written = stored.read(), Observation()
+    tallies = [F.count_if("_is_new").alias("inserted"), F.count_if("_is_updated").alias("updated")]
+    stored.upsert(changed_rows(before, rows, stored.keys).observe(written, *tallies).drop("_is_new", "_is_updated"))
+    size, inserted, updated = before.count(), written.get["inserted"], written.get["updated"]
+    if inserted + updated > LARGE_MERGE * size:
         stored.compact()
-    return TableLoad(name, LOADED, size + count - known, inserted=count - known, updated=updated, removed=0)
+    return TableLoad(name, LOADED, size + inserted, inserted, updated, removed=0)
 
 
 def merge_batch_by_batch(stored: StoredTable, batches: DataFrame) -> list[int]:
@@ -49,20 +52,3 @@ def merge_batch_by_batch(stored: StoredTable, batches: DataFrame) -> list[int]:
     for number in pending:
         stored.upsert(one_batch(batches, number), batch_label(number))
     return pending
-
-
-def _write_counting(write: Callable[[DataFrame], None], rows: DataFrame) -> int:
-    written = Observation()
-    write(rows.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
-
-
-def _compare(before: DataFrame, incoming: DataFrame, keys: tuple[str, ...]) -> tuple[int, int, int]:
-    """How many rows ``before`` has, how many of them come in again, and how many of those differ.
-
-    Only keys and row hashes are joined, so long notes never enter a shuffle.
-    """
-    old = before.select(*keys, row_hash(before, like=before).alias("old"))
-    new = incoming.select(*keys, row_hash(incoming, like=before).alias("new"))
-    pairs = old.join(new, list(keys), "left")
-    return tuple(pairs.selectExpr("count(*)", "count(new)", "count_if(old != new)").first())

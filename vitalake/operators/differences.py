@@ -1,9 +1,15 @@
-"""Comparing two copies of a keyed table without moving their values."""
+"""Comparing two copies of a keyed table by hashes of their rows.
+
+A row is only ever held against the row with its key, so an edit goes unnoticed with a chance of one in 2^64.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.operators.frames import union_all
+from vitalake.operators.keyed import join_null_safe
 
 
 def row_hash(rows: DataFrame, like: DataFrame) -> Column:
@@ -13,6 +19,26 @@ def row_hash(rows: DataFrame, like: DataFrame) -> Column:
     return F.expr(f"xxhash64({', '.join(f'isnull({value}), {value}' for value in values)})")
 
 
+def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``incoming`` rows that would alter ``stored``, marked with ``_is_new`` and ``_is_updated``.
+
+    A row that is neither only fills a column that ``stored`` lacks. Both tables must hold each key once. Each is
+    read once, and of ``stored`` only keys and hashes are shuffled.
+    """
+    # In the wider of each column's two types, so that a finer value is not rounded to the stored one.
+    widened = union_all([stored, incoming]).select(*(f"`{name}`" for name in stored.columns))
+    held = stored.select(*keys, row_hash(stored, like=widened).alias("_held"))
+    marks = {"_is_new": F.isnull("_held"), "_is_updated": F.expr("coalesce(_held != _offered, false)")}
+    gains = [f"`{name}` IS NOT NULL" for name in incoming.columns if name not in stored.columns]
+    return (
+        incoming.withColumn("_offered", row_hash(incoming, like=widened))
+        .transform(join_null_safe, held, keys, "left")
+        .withColumns(marks)
+        .where(" OR ".join([*marks, *gains]))
+        .drop("_held", "_offered")
+    )
+
+
 def differing_keys(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """The keys on which two tables disagree, each with ``in_original`` and ``in_copy``.
 

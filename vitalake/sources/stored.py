@@ -10,14 +10,14 @@ goes to a new subfolder and counts only once an empty marker file names it::
         _committed/
 
 The table is its last complete copy with the later changes applied. A merge thus costs as much as its batch,
-not as much as the table. Each table must have one writer at a time.
+not as much as the table. Each table should have one writer at a time: a write that finds itself overtaken fails.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,17 +25,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalake.operators.frames import union_all
-from vitalake.operators.keyed import upsert
+from vitalake.operators.keyed import latest_per_key, upsert
 from vitalake.sources.folders import Location, OwnFolder
 
 MAX_CHANGE_SETS = 16
-"""Changes are folded into a new complete copy once this many have piled up."""
+"""Once this many sets of changes have piled up, they are bundled into one."""
 
-_FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
+MAX_CHANGED_SHARE = 0.1
+"""If by then they have more than this share of the complete copy's bytes, the table is compacted instead."""
+
+_FULL, _COMPACTED, _CHANGES, _BUNDLED = "full", "compacted", "changes", "bundled"
 _REMOVED = "_removed"
 _SCHEMA_FILE = "_schema.json"
 
 
+class WriteConflict(OSError):
+    """Another writer changed the table meanwhile. The write had no effect and can be repeated."""
+
+
 class _Write(NamedTuple):
     """The parts of a subfolder's name."""
 
@@ -75,13 +82,13 @@ class StoredTable:
         base, *change_sets = map(self._frame, writes)
         if not (self.keys and change_sets):
             return union_all([base, *change_sets])
-        changes = union_all(rows.selectExpr("*", f"{index} AS _sequence") for index, rows in enumerate(change_sets))
         order = ["_sequence"] if len(change_sets) > 1 else []
-        return upsert(base, changes, self.keys, *order).where(f"{_REMOVED} IS NOT true").drop("_sequence", _REMOVED)
+        merged = upsert(base, _in_sequence(change_sets), self.keys, *order)
+        return merged.where(f"{_REMOVED} IS NOT true").drop("_sequence", _REMOVED)
 
     def last_changes(self) -> DataFrame:
         """The rows of the most recent upsert or append, read back from storage."""
-        *_, last = (write for write in self._writes_since(_FULL) if write.kind != _COMPACTED)
+        *_, last = (write for write in self._writes_since(_FULL) if write.kind in (_FULL, _CHANGES))
         return self._frame(last).drop(_REMOVED)
 
     def create_if_absent(self, schema: StructType | str) -> None:
@@ -142,8 +149,16 @@ class StoredTable:
 
     def _add_changes(self, rows: DataFrame, label: str) -> None:
         self._write(rows, _CHANGES, label)
-        if len(self._current_writes()) > MAX_CHANGE_SETS:
+        base, *change_sets = self._current_writes()
+        if len(change_sets) < MAX_CHANGE_SETS:
+            return
+        if sum(map(self._size, change_sets)) > MAX_CHANGED_SHARE * self._size(base):
             self.compact()
+        else:
+            changes = _in_sequence(map(self._frame, change_sets))
+            net_changes = latest_per_key(changes, self.keys, "_sequence") if self.keys else changes
+            self._write(net_changes.drop("_sequence"), _BUNDLED)
+            self._frames.clear()
 
     def _write(self, rows: DataFrame, kind: str, label: str = "", partition_by: Sequence[str] = ()) -> None:
         subfolder = self._begin(kind, label)
@@ -163,15 +178,22 @@ class StoredTable:
 
     def commit(self, subfolder: str) -> None:
         """Make a fully written subfolder part of the table: the one step at which a write takes effect."""
+        write = _Write(*subfolder.split(".", 3))
+        kinds_meanwhile = {other.kind for other in self._writes_since() if other.number >= write.number}
+        only_appends = not self.keys and kinds_meanwhile | {write.kind} == {_CHANGES}
+        if kinds_meanwhile and not only_appends:
+            raise WriteConflict(f"Another job wrote to {self.folder.path} meanwhile.")
         (self._markers / subfolder).create()
 
     def _current_writes(self) -> list[_Write]:
-        return self._writes_since(_FULL, _COMPACTED)
+        writes = self._writes_since(_FULL, _COMPACTED)
+        return writes[:1] + _from_last(writes[1:], [_BUNDLED])
 
     def _writes_since(self, *kinds: str) -> list[_Write]:
-        writes = [_Write(*name.split(".", 3)) for name in self._markers.names()]
-        start = max((index for index, write in enumerate(writes) if write.kind in kinds), default=0)
-        return writes[start:]
+        return _from_last([_Write(*name.split(".", 3)) for name in self._markers.names()], kinds)
+
+    def _size(self, write: _Write) -> int:
+        return (self.folder / str(write)).size()
 
     def _frame(self, write: _Write) -> DataFrame:
         if write not in self._frames:
@@ -179,3 +201,13 @@ class StoredTable:
             schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
             self._frames[write] = self.spark.read.schema(schema).parquet(folder.path)
         return self._frames[write]
+
+
+def _from_last(writes: list[_Write], kinds: Sequence[str]) -> list[_Write]:
+    """The last write of one of these kinds and all after it; all writes if there is none."""
+    start = max((index for index, write in enumerate(writes) if write.kind in kinds), default=0)
+    return writes[start:]
+
+
+def _in_sequence(change_sets: Iterable[DataFrame]) -> DataFrame:
+    return union_all(rows.selectExpr("*", f"{index} AS _sequence") for index, rows in enumerate(change_sets))
