@@ -26,6 +26,35 @@ def test_load_build_and_check(spark, small_dir, tmp_path, capsys):
     assert "clinical_risk_profile.indicates_diabetes" in printed
 
 
+def test_known_failures_can_be_tolerated_until_they_grow(spark, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+
+    def load(reading: dict, *options: str) -> None:
+        assert main(["load", "--source", write_tables(tmp_path, sodium_readings=[reading]), *warehouse, *options]) == 0
+
+    load({"reading_id": 1})
+    assert main(["build", *warehouse]) == 0
+    assert [main(["check", "--only-worse", *warehouse]) for _ in range(2)] == [1, 0]
+    load({"reading_id": 2, "checkup_id": 9}, "--tables", "sodium_readings")
+    capsys.readouterr()
+    assert main(["check", "--only-worse", *warehouse]) == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "sodium_readings.checkup_id: 1 fail relationships",
+        "sodium_readings.measurement_time: 2 fail not_null",
+        "sodium_readings.sodium_level: 2 fail not_null",
+    ]
+
+
+def test_compacting_names_the_folders_it_leaves_behind(spark, small_dir, tmp_path, capsys):
+    merged = ready_made_jobs()["merge_with_new_column"](spark, small_dir, str(tmp_path))
+    assert main(["compact", "--warehouse", str(tmp_path)]) == 0
+    left_behind = capsys.readouterr().out.splitlines()
+    compacted = Warehouse(spark, str(tmp_path)).raw("sodium_readings").read()
+    assert len(left_behind) == 2
+    assert not any(folder in file for folder in left_behind for file in compacted.inputFiles())
+    assert_same_rows(compacted, merged)
+
+
 def test_building_before_loading_names_the_missing_table(spark, tmp_path, capsys):
     assert main(["build", "--warehouse", str(tmp_path)]) == 1
     assert "raw/customers" in capsys.readouterr().err

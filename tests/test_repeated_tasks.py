@@ -48,9 +48,23 @@ def test_a_load_stores_and_counts_each_row_once(spark, source, checkups):
     assert_same_rows(warehouse.raw(CHECKUPS.name).read(), checkups)
 
 
+def test_a_merge_counts_each_change_once_in_either_destination(spark, source, checkups):
+    warehouse, database = Warehouse(spark), embedded_database(spark)
+    outdated = checkups.where("checkup_id % 3 > 0").withColumn("notes", F.expr("if(checkup_id % 3 = 1, 'old', notes)"))
+    warehouse.raw(CHECKUPS.name).replace(outdated)
+    database.replace(CHECKUPS.name, outdated, CHECKUPS.key)
+    expected = [checkups.where(f"checkup_id % 3 = {rest}").count() for rest in (0, 1)]
+    for load, destination in ((load_tables, warehouse), (load_into_database, database)):
+        [outcome] = load(source, destination, [CHECKUPS.name])
+        assert [outcome.inserted, outcome.updated] == expected
+    assert_same_rows(warehouse.raw(CHECKUPS.name).read(), checkups)
+    assert_same_rows(database.read(CHECKUPS.name), checkups)
+
+
 def test_an_export_holds_each_row_once(spark, source, checkups, tmp_path):
     export = FileExport(spark, str(tmp_path), "csv")
-    require_loaded(export_tables(source, export, 1, [CHECKUPS.name]))
+    [outcome] = export_tables(source, export, 1, [CHECKUPS.name])
+    assert (outcome.status, outcome.row_count) == ("loaded", checkups.count())
     assert_same_rows(export.read(CHECKUPS.name, CHECKUPS.schema).drop(LOAD_ID), checkups)
 
 

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.analytics import attendance, clipping, flags, labs, measures, pressure, risk, screening, weight
+from vitalake.loading.batches import as_if_merged
 from vitalake.operators.sampling import stratified_sample
+from vitalake.plans.risk_profile import risk_profile
 from vitalake.plans.staging import stage_readings
+from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import Warehouse, open_raw
-from vitalake.tables import PRESSURE, REPORTING_DATE
+from vitalake.tables import PRESSURE, REPORTING_DATE, SOURCE_TABLES
 
 
 def risk_by_demographics(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -41,6 +44,13 @@ def care_priority_backtest(spark: SparkSession, data_dir: str, cutoff: date = da
     return risk.outcomes_by_priority(open_raw(spark, data_dir), cutoff)
 
 
+def risk_score_changes(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Tell the care team whose scores the later extracts move, and what that does to their care priority."""
+    extracts = Extracts(spark, data_dir)
+    merged = as_if_merged(extracts, extracts.declared_batches(SOURCE_TABLES.values()))
+    return risk.score_changes(risk_profile(extracts, as_of), risk_profile(merged, as_of))
+
+
 def understated_risk_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """List the customers whom a known gap in the scoring rules makes look healthier than they may be."""
     return risk.scoring_gaps(open_raw(spark, data_dir), as_of)

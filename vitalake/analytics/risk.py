@@ -106,6 +106,28 @@ def screening_effect(raw: Tables) -> DataFrame:
     )
 
 
+def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The customers whose points differ between two risk profiles, and which of their scores moved.
+
+    A customer whom ``before`` lacks had no points, and no previous score or priority.
+    """
+    columns = (*SCORES, COMPOSITE, "care_priority")
+    earlier = before.select("customer_id", F.struct(*columns).alias("earlier"))
+    moved = [f"if({score} != coalesce(earlier.{score}, 0), '{score}', NULL)" for score in SCORES]
+    return (
+        after.join(earlier, "customer_id", "left")
+        .selectExpr(
+            "customer_id",
+            f"earlier.{COMPOSITE} AS previous_score",
+            COMPOSITE,
+            "earlier.care_priority AS previous_priority",
+            "care_priority",
+            f"concat_ws(',', {', '.join(moved)}) AS changed_scores",
+        )
+        .where("changed_scores != ''")
+    )
+
+
 def outcomes_by_priority(raw: Tables, cutoff: date) -> DataFrame:
     """For each care priority as it stood at ``cutoff``, how many customers later had a reading with top points.
 

@@ -18,7 +18,7 @@ from vitalake.loading.reconcile import IN_STEP, REPAIRED, reconcile_tables
 from vitalake.loading.selection import Selection, selections_from
 from vitalake.loading.summaries import preview
 from vitalake.plans.build import build_models, describe_models, open_models
-from vitalake.refresh import check_warehouse
+from vitalake.refresh import check_warehouse, worsened_checks
 from vitalake.session import build_session
 from vitalake.sources.database import Database
 from vitalake.sources.exports import FORMATS, FileExport
@@ -68,6 +68,13 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report(outcomes, good=(IN_STEP, REPAIRED))
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Fold the raw tables' changes into complete copies, and print the folders that are no longer read."""
+    for folder in Warehouse(spark, options.warehouse).compact_raw_tables():
+        print(folder)
+    return True
+
+
 def build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild a warehouse's marts from its raw layer."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -78,8 +85,10 @@ def build(spark: SparkSession, options: argparse.Namespace) -> bool:
 def check(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run all declared checks on a built warehouse, store the report and show the failures."""
     warehouse = Warehouse(spark, options.warehouse)
-    failed = check_warehouse(warehouse, open_models(warehouse, options.as_of)).where("NOT passed").collect()
-    for table, column, check_name, failures, _ in sorted(failed):
+    models = open_models(warehouse, options.as_of)
+    report = worsened_checks(warehouse, models) if options.only_worse else check_warehouse(warehouse, models)
+    failed = report.where("failures > 0").select("table_name", "column_name", "check_name", "failures").collect()
+    for table, column, check_name, failures in sorted(failed):
         print(f"{table}.{column}: {failures} fail {check_name}")
     return not failed
 
@@ -167,8 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     add(show, warehouse)
     reconciling = add(reconcile, source, selected, warehouse)
     reconciling.add_argument("--repair", action="store_true", help="take over the source's state, deletions included")
+    add(compact, warehouse)
     add(build, warehouse, dated)
-    add(check, warehouse, dated)
+    checking = add(check, warehouse, dated)
+    checking.add_argument("--only-worse", action="store_true", help="fail only if a check fails more than last time")
 
     streaming = add(stream, warehouse)
     streaming.add_argument("job", choices=list(LIVE_JOBS))

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from vitalake.operators.keyed import latest_per_key
-from vitalake.tables import BATCH
+from vitalake.operators.keyed import latest_per_key, upsert
+from vitalake.tables import BATCH, SOURCE_TABLES, Tables
 
 
 def batch_numbers(batches: DataFrame) -> list[int]:
@@ -28,6 +28,12 @@ def latest_rows(batches: DataFrame, key: str) -> DataFrame:
     return latest_per_key(batches, [key], BATCH)
 
 
+def as_if_merged(start: Tables, batches: Tables) -> Tables:
+    """The tables as they would be with all their ``batches`` merged, without storing anything."""
+    keys = {name: SOURCE_TABLES[name].key for name in batches}
+    return {name: upsert(start[name], latest_rows(batches[name], key).drop(BATCH), [key]) for name, key in keys.items()}
+
+
 def resent_rows(start: DataFrame, batches: DataFrame, key: str) -> DataFrame:
     """The rows of ``start`` whose key some batch holds. Repeats are dropped first, so none crowds the join."""
     return start.join(batches.select(key).distinct(), key, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalake.loading.batches import batch_label, batch_numbers, one_batch
 from vitalake.loading.log import LOADED, TableLoad
-from vitalake.operators.differences import changed_rows
+from vitalake.operators.differences import IS_NEW, IS_UPDATED, changed_rows
 from vitalake.sources.stored import StoredTable
 
 LARGE_MERGE = 0.25
@@ -34,8 +34,8 @@ def merge_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     if not stored.exists():
         return replace_rows(name, stored, rows)
     before, written = stored.read(), Observation()
-    tallies = [F.count_if("_is_new").alias("inserted"), F.count_if("_is_updated").alias("updated")]
-    stored.upsert(changed_rows(before, rows, stored.keys).observe(written, *tallies).drop("_is_new", "_is_updated"))
+    tallies = [F.count_if(IS_NEW).alias("inserted"), F.count_if(IS_UPDATED).alias("updated")]
+    stored.upsert(changed_rows(before, rows, stored.keys).observe(written, *tallies).drop(IS_NEW, IS_UPDATED))
     size, inserted, updated = before.count(), written.get["inserted"], written.get["updated"]
     if inserted + updated > LARGE_MERGE * size:
         stored.compact()

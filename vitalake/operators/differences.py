@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import join_null_safe
 
+IS_NEW, IS_UPDATED = "_is_new", "_is_updated"
+
 
 def row_hash(rows: DataFrame, like: DataFrame) -> Column:
     """A 64-bit hash of each row, over the columns and types of ``like``; a column that it lacks counts as null."""
@@ -20,7 +22,7 @@ def row_hash(rows: DataFrame, like: DataFrame) -> Column:
 
 
 def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``incoming`` rows that would alter ``stored``, marked with ``_is_new`` and ``_is_updated``.
+    """The ``incoming`` rows that would alter ``stored``, marked with ``IS_NEW`` and ``IS_UPDATED``.
 
     A row that is neither only fills a column that ``stored`` lacks. Both tables must hold each key once. Each is
     read once, and of ``stored`` only keys and hashes are shuffled.
@@ -28,7 +30,7 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     # In the wider of each column's two types, so that a finer value is not rounded to the stored one.
     widened = union_all([stored, incoming]).select(*(f"`{name}`" for name in stored.columns))
     held = stored.select(*keys, row_hash(stored, like=widened).alias("_held"))
-    marks = {"_is_new": F.isnull("_held"), "_is_updated": F.expr("coalesce(_held != _offered, false)")}
+    marks = {IS_NEW: F.isnull("_held"), IS_UPDATED: F.expr("coalesce(_held != _offered, false)")}
     gains = [f"`{name}` IS NOT NULL" for name in incoming.columns if name not in stored.columns]
     return (
         incoming.withColumn("_offered", row_hash(incoming, like=widened))

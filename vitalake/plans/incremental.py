@@ -1,4 +1,4 @@
-"""Keeping the stored customer dimension current by rebuilding only the customers that a batch affects."""
+"""Keeping the stored marts current by rebuilding only the customers that a batch affects."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,16 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.loading.batches import batch_label, batch_numbers
+from vitalake.loading.batches import as_if_merged, batch_label, batch_numbers
 from vitalake.loading.history import VALIDITY, change_points, row_versions, states_after
 from vitalake.operators.frames import materialize, union_all
 from vitalake.operators.lookup import lookup
+from vitalake.plans.affected import MART_CHECKUP_COLUMNS, affected_customers, narrowed_to
 from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, dimension_from, raised_flags
+from vitalake.plans.risk_profile import risk_profile
 from vitalake.plans.staging import with_run_timestamp
 from vitalake.sources.stored import StoredTable
 from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, Tables
 
-_CHECKUP_COLUMNS = ("checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg")
+
+def refresh_risk_profile(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> None:
+    """Bring ``mart``, first built from ``start``, to its state after all ``batches`` in one repeatable upsert."""
+    affected = narrowed_to(as_if_merged(start, batches), affected_customers(start, batches))
+    mart.upsert(with_run_timestamp(risk_profile(affected, as_of)))
 
 
 def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> list[int]:
@@ -36,7 +42,7 @@ def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of:
 def rebuilt_rows(start: Tables, batches: Tables, numbers: Sequence[int], as_of: date) -> DataFrame:
     """For each of the batch ``numbers``, the dimension rows of the customers it affects, as they are after it."""
     versions = {table: row_versions(start[table.name], batches[table.name], table.key) for table in DIMENSION_INPUTS}
-    customers, checkups = versions[CUSTOMERS], versions[CHECKUPS].select(*_CHECKUP_COLUMNS, *VALIDITY)
+    customers, checkups = versions[CUSTOMERS], versions[CHECKUPS].select(*MART_CHECKUP_COLUMNS, *VALIDITY)
     flags = union_all(raised_flags(table, versions[table], *VALIDITY) for table in FLAGGED_READING_TABLES)
     flags = materialize(flags.distinct())
 

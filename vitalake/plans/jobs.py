@@ -10,14 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.plans.build import build_models, describe_models, mart_table, publish_staging_view, store_mart
 from vitalake.plans.customers import DIMENSION, DIMENSION_INPUTS, checkup_metrics
 from vitalake.plans.facts import measurement_fact_table, panel_summary
-from vitalake.plans.incremental import refresh_dimension
+from vitalake.plans.incremental import refresh_dimension, refresh_risk_profile
 from vitalake.plans.latest import latest_checkups, latest_readings, latest_values
 from vitalake.plans.research import research_table, secret_from
 from vitalake.plans.risk_profile import RISK_PROFILE
 from vitalake.plans.staging import RUN_TIMESTAMP, stage_readings
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import Warehouse, open_raw
-from vitalake.tables import CHECKUPS, CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, REPORTING_DATE, SODIUM, SourceTable
+from vitalake.tables import (
+    CHECKUPS,
+    CUSTOMERS,
+    GLUCOSE,
+    LIPIDS,
+    PRESSURE,
+    REPORTING_DATE,
+    SODIUM,
+    SOURCE_TABLES,
+    SourceTable,
+)
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table: SourceTable, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -172,3 +182,15 @@ def incremental_mart_refresh(
         "total_risk_flags",
         "overall_risk_category",
     )
+
+
+def incremental_risk_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
+) -> DataFrame:
+    """Build the risk mart once, then score again only the customers whom the later extracts affect."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    mart = mart_table(warehouse, RISK_PROFILE)
+    if not mart.exists():
+        store_mart(RISK_PROFILE, extracts, warehouse, as_of)
+    refresh_risk_profile(mart, extracts, extracts.declared_batches(SOURCE_TABLES.values()), as_of)
+    return mart.read().drop(RUN_TIMESTAMP)

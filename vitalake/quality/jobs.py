@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.sodium import TEST_TYPES
+from vitalake.loading.batches import as_if_merged
 from vitalake.operators.frames import union_all
 from vitalake.plans.build import MARTS, staging_models, store_mart
 from vitalake.plans.customers import DIMENSION
-from vitalake.quality.checks import AcceptedValues, Check, run_checks
+from vitalake.quality.checks import AcceptedValues, Check, compare_reports, run_checks
 from vitalake.quality.duplicates import (
     customer_clusters,
     master_records,
@@ -106,6 +107,13 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_failures(extracts, extracts.declared_batches(SOURCE_TABLES.values()), RAW_CHECKS)
 
 
+def check_failure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which raw checks would fail more often, and which less, once the later extracts are merged."""
+    extracts = Extracts(spark, data_dir)
+    merged = as_if_merged(extracts, extracts.declared_batches(SOURCE_TABLES.values()))
+    return compare_reports(run_checks(extracts, RAW_CHECKS), run_checks(merged, RAW_CHECKS))
+
+
 def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each later extract's values are distributed like those that came before."""
     extracts = Extracts(spark, data_dir)

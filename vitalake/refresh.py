@@ -8,12 +8,11 @@ from vitalake.loading.extract import LatestBatchRows, load_and_record, start_raw
 from vitalake.plans.build import build_models
 from vitalake.plans.customers import DIMENSION
 from vitalake.plans.risk_profile import RISK_PROFILE
-from vitalake.quality.checks import run_checks
+from vitalake.quality.checks import compare_reports, run_checks
 from vitalake.quality.suites import ALL_CHECKS
-from vitalake.session import concurrently
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import QUALITY, Warehouse
-from vitalake.tables import REPORTING_DATE, SOURCE_TABLES, Tables
+from vitalake.tables import REPORTING_DATE, Tables
 
 CHECK_REPORT = "check_report"
 
@@ -23,6 +22,14 @@ def check_warehouse(warehouse: Warehouse, models: Tables) -> DataFrame:
     return warehouse.store(CHECK_REPORT, run_checks({**warehouse.raw_tables(), **models}, ALL_CHECKS), QUALITY)
 
 
+def worsened_checks(warehouse: Warehouse, models: Tables) -> DataFrame:
+    """Run ``check_warehouse``, and return the checks with more failures than in the report that it replaces."""
+    stored = warehouse.table(QUALITY, CHECK_REPORT)
+    previous = stored.read() if stored.exists() else None
+    report = check_warehouse(warehouse, models)
+    return compare_reports(report.limit(0) if previous is None else previous, report).where("worsened")
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
@@ -35,7 +42,7 @@ def refresh_warehouse(
     start_raw_layer(extracts, warehouse)
     load_and_record(LatestBatchRows(extracts), warehouse)
     # Models and checks read each raw table several times, so the changes are folded in once beforehand.
-    concurrently(spark, lambda name: warehouse.raw(name).compact(), SOURCE_TABLES)
+    warehouse.compact_raw_tables()
 
     models = build_models(warehouse, as_of)
     check_warehouse(warehouse, models)

@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vitalake.sources.folders import Location, OwnFolder
 
@@ -62,11 +63,13 @@ class FileExport:
         self.folder = Location(spark, folder)
         self._format = FORMATS[file_format]
 
-    def write(self, table: str, rows: DataFrame, load_id: int) -> None:
-        """Export ``rows`` as one load of ``table``."""
-        target = self.folder / table / f"{LOAD_ID}={load_id}"
-        if not target.exists():
-            self._write_aside(table, rows).move_to(target)
+    def write(self, table: str, rows: DataFrame, load_id: int) -> int | None:
+        """Export ``rows`` as one load of ``table`` and return their number, unless that load is already there."""
+        target, written = self.folder / table / f"{LOAD_ID}={load_id}", Observation()
+        if target.exists():
+            return None
+        self._write_aside(table, rows.observe(written, F.count("*").alias("rows"))).move_to(target)
+        return written.get["rows"]
 
     def write_many(self, table: str, rows: DataFrame) -> None:
         """Export several loads in one pass; the column ``load_id`` says which one a row belongs to."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.session import new_folder
+from vitalake.session import concurrently, new_folder
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.folders import Location
 from vitalake.sources.stored import StoredTable
@@ -44,6 +44,12 @@ class Warehouse:
         """Like ``raw_tables``, but also make each queryable as the session view ``raw_<name>``."""
         return {name: self.raw(name).publish(f"{RAW}_{name}") for name in self._raw_names()}
 
+    def compact_raw_tables(self) -> list[str]:
+        """Fold each raw table's changes into one copy, and return the folders that are no longer read."""
+        tables = [self.raw(name) for name in self._raw_names()]
+        concurrently(self.spark, StoredTable.compact, tables)
+        return [(table.folder / name).path for table in tables for name in table.superseded()]
+
     def store(self, name: str, rows: DataFrame, layer: str = ANALYTICS) -> DataFrame:
         """Replace a table, make it queryable under its name, and return the stored rows."""
         table = self.table(layer, name)
