@@ -14,7 +14,7 @@ from vitalake.operators import hot_keys
 from vitalake.operators.components import connected_components
 from vitalake.operators.differences import changed_rows, differing_keys
 from vitalake.operators.frames import small_table
-from vitalake.operators.frequent import frequent_values
+from vitalake.operators.frequent import frequent_values, have_repeats
 from vitalake.operators.keyed import latest_per_key, upsert
 from vitalake.operators.lookup import lookup
 from vitalake.operators.ordered import as_of_join, previous_value, running_totals, trailing_totals
@@ -131,6 +131,13 @@ def test_frequent_values_include_those_exactly_at_the_threshold(spark):
     ]
 
 
+def test_repeats_are_found_at_every_place_of_a_bitmap(spark):
+    distinct = [*range(-130, 130), -(2**63), 2**63 - 1, None, None]
+    additions = [[], [0], [63], [64], [-1], [-64], [5, 5], [-(2**63)], [2**63 - 1]]
+    columns = [small_table(spark, [(n,) for n in distinct + added], "id bigint").repartition(2) for added in additions]
+    assert have_repeats([*columns, spark.range(0)]) == [*map(bool, additions), False]
+
+
 def test_upsert_replaces_whole_rows_and_widens(spark):
     target = small_table(spark, [(1, "old"), (2, "old"), (None, "old")], "k int, v string")
     delivered = [(1, "new", 1), (1, None, 2), (3, "new", None), (None, "new", 1)]

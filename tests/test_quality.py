@@ -83,3 +83,10 @@ def test_every_reading_is_either_accepted_or_quarantined_even_after_a_second_run
     for table in READING_TABLES:
         both = spark.table(f"accepted_{table.name}").union(spark.table(f"quarantined_{table.name}").drop("reason"))
         assert_same_rows(both, run_sql(awkward_dir, f"FROM {table.name}"))
+
+
+def test_repeated_ids_are_counted_once_each(spark):
+    ids = {"clean": [1, 2, 65, None, None], "repeating": [1, 1, 1, 2, 65, 65, None, None]}
+    tables = {name: small_table(spark, zip(values), "id int") for name, values in ids.items()}
+    report = run_checks(tables, [Unique(name, "id") for name in ids]).collect()
+    assert sorted(report) == [("clean", "id", "unique", 0, True), ("repeating", "id", "unique", 2, False)]

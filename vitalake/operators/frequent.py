@@ -1,8 +1,12 @@
-"""Finding frequent values without counting every value."""
+"""Finding frequent or repeated values without counting every value."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalake.operators.frames import union_all
+
 BUCKETS = 4096
 
 
@@ -25,3 +29,24 @@ def frequent_values(rows: DataFrame, group: str, value: str, percent: int) -> Da
     )
     candidates = bucketed.join(F.broadcast(full_buckets), [group, "bucket"])
     return candidates.groupBy(group, value, "total").count().where(is_frequent)
+
+
+def have_repeats(columns: Sequence[DataFrame]) -> list[bool]:
+    """For each one-column table of whole numbers, whether a non-null value occurs twice. The answer is exact.
+
+    Each 64 neighbouring numbers share one bitmap, which hides a repeat if it has more rows than bits. Ids from a
+    sequence lie close together in their files, so this shuffles up to 64 times fewer rows than counting each id.
+    """
+    if not columns:
+        return []
+    numbers = union_all(
+        column.toDF("number").selectExpr(f"{index} AS origin", "bigint(number) AS number")
+        for index, column in enumerate(columns)
+    )
+    bitmaps = (
+        numbers.dropna()
+        .groupBy("origin", F.shiftright("number", 6))
+        .agg(F.expr("count(*) > bit_count(bit_or(shiftleft(1L, int(number & 63)))) AS hides_repeat"))
+    )
+    origins = {origin for (origin,) in bitmaps.where("hides_repeat").select("origin").distinct().collect()}
+    return [index in origins for index in range(len(columns))]

@@ -23,8 +23,8 @@ def affected_customers(start: Tables, batches: Tables) -> DataFrame:
         return union_all(rows.select(table.parent.key) for rows in (replaced, batches[table.name]))
 
     remeasured = resent_rows(start[CHECKUPS.name], union_all(map(parents, READING_TABLES)), CHECKUPS.key)
-    mentions = union_all(rows.select("customer_id") for rows in (batches[CUSTOMERS.name], parents(CHECKUPS), remeasured))
-    return materialize(mentions.dropna().distinct())
+    mentions = (batches[CUSTOMERS.name], parents(CHECKUPS), remeasured)
+    return materialize(union_all(rows.select("customer_id") for rows in mentions).dropna().distinct())
 
 
 def narrowed_to(raw: Tables, customer_ids: DataFrame) -> Tables:
