@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitalake.loading.batches import batch_label, batch_numbers, one_batch
 from vitalake.loading.log import LOADED, TableLoad
 from vitalake.operators.differences import IS_NEW, IS_UPDATED, changed_rows
+from vitalake.operators.frames import named
 from vitalake.sources.stored import StoredTable
 
 LARGE_MERGE = 0.25
@@ -34,10 +35,11 @@ def merge_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     if not stored.exists():
         return replace_rows(name, stored, rows)
     before, written = stored.read(), Observation()
-    tallies = [F.count_if(IS_NEW).alias("inserted"), F.count_if(IS_UPDATED).alias("updated")]
-    stored.upsert(changed_rows(before, rows, stored.keys).observe(written, *tallies).drop(IS_NEW, IS_UPDATED))
-    size, inserted, updated = before.count(), written.get["inserted"], written.get["updated"]
-    if inserted + updated > LARGE_MERGE * size:
+    tallies = {"inserted": F.count_if(IS_NEW), "updated": F.count_if(IS_UPDATED), "changed": F.count("*")}
+    stored.upsert(changed_rows(before, rows, stored.keys).observe(written, *named(tallies)).drop(IS_NEW, IS_UPDATED))
+    inserted, updated, changed = (written.get[tally] for tally in tallies)
+    size = before.count()
+    if changed > LARGE_MERGE * size:
         stored.compact()
     return TableLoad(name, LOADED, size + inserted, inserted, updated, removed=0)
 
