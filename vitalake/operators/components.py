@@ -7,21 +7,30 @@ chain of n links needs about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.frames import materialize
+from vitalake.operators.frames import Steps
 from vitalake.operators.lookup import lookup
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, steps: Steps | None = None) -> DataFrame:
     """Map each linked ``node`` to its ``component``, the lowest id that it is connected to.
 
-    ``links`` has two columns of ids. The lowest id of a component is not listed itself.
+    ``links`` has two columns of ids. The lowest id of a component is not listed itself. With ``steps``, the result
+    lasts only as long as they do.
     """
+    if steps is not None:
+        return _stars(links, steps).toDF("node", "component")
+    with Steps() as steps:
+        return steps.keep(_stars(links, steps)).toDF("node", "component")
+
+
+def _stars(links: DataFrame, steps: Steps) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where("high != low").distinct())
+    edges = steps.save(edges.where("high != low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
+        earlier, edges = edges, steps.save(_small_star(_large_star(edges)))
+        steps.discard(earlier)
+    return edges
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:

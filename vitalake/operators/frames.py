@@ -1,5 +1,8 @@
-"""Small conveniences for building and combining DataFrames."""
+"""Small conveniences for building, combining and saving DataFrames."""
 
+from __future__ import annotations
+
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -7,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vitalake.session import new_folder
+from vitalake.session import freeing_shuffle_files, new_folder, shared_folder
+from vitalake.sources.folders import Location, OwnFolder
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -38,7 +42,53 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The copy outlives any executor. Unlike an RDD checkpoint it can be read column by column, and it tells
     the optimizer its true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "step"), partition_by)
+
+
+class Steps:
+    """Like ``materialize``, for results that are needed only inside a ``with`` block and are removed at its end.
+
+    Whatever leaves the block must no longer read them: collect it, store it, or ``keep`` it.
+    """
+
+    def __init__(self) -> None:
+        self._saved: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for _, folder in self._saved:
+            folder.remove()
+
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows``, free the shuffle files that it took to compute them, and continue from the copy."""
+        spark = rows.sparkSession
+        folder = OwnFolder(Location(spark, shared_folder(spark)), f"step-{uuid.uuid4().hex}")
+        try:
+            with freeing_shuffle_files(spark):
+                saved = _write_and_read(rows, folder.path, partition_by)
+        except BaseException:
+            folder.remove()
+            raise
+        self._saved.append((saved, folder))
+        return saved
+
+    def discard(self, *results: DataFrame) -> None:
+        """Remove results of ``save`` that later ones have superseded."""
+        for saved in results:
+            self._release(saved).remove()
+
+    def keep(self, saved: DataFrame) -> DataFrame:
+        """Let a result of ``save`` outlive the block."""
+        self._release(saved)
+        return saved
+
+    def _release(self, saved: DataFrame) -> OwnFolder:
+        index = next(index for index, (rows, _) in enumerate(self._saved) if rows is saved)
+        return self._saved.pop(index)[1]
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,9 +2,12 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +32,11 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings; ``settings`` take precedence."""
@@ -61,6 +69,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have queries free their shuffle files as they end; else these stay until the next full garbage collection.
+
+    Blocks on several threads may overlap. The last one to end restores the session's own setting.
+    """
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleanup_users[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` for each item on its own thread, so that one table's last tasks do not idle the cluster.
 
