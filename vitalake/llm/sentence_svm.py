@@ -3,12 +3,14 @@
 Labels are given for texts, which may be single sentences. All sentences of a clean text are clean, while a toxic text
 need only have one toxic sentence. Training therefore alternates between labelling each text's most suspicious sentence
 and fitting the machine to the sentences labelled so far, as in Andrews et al., "Support Vector Machines for
-Multiple-Instance Learning" (2002).
+Multiple-Instance Learning" (2002). Words that turn out to be toxic by themselves are also shown to the machine with a
+letter inserted or left out, which widens its margin around them wherever no clean word is in the way.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,12 @@ from vitalake.llm.words import positions_within, run_starts
 EVIDENCE_SENTENCES = 3
 """How many of a text's most suspicious sentences its score rests on."""
 
+_CERTAIN = 1.5
+"""A margin beyond this one is no further evidence."""
+
 _RELABELLINGS = 2
+_SHORTEST_GAPPED_WORD = 7
+_MISTAKABLE = 0.7
 
 
 @dataclass(frozen=True)
@@ -35,14 +42,15 @@ class SentenceMachine:
         return self.kernel.weighted_sums(words, self.weights)
 
     def evidence(self, sentences: Sentences, word_margins: np.ndarray, text_count: int) -> np.ndarray:
-        """For each text its highest margins, none below that of an empty sentence, and the log of its length."""
+        """For each text its highest margin, by how much the next ones exceed the bias, and the log of its length."""
         totals = sentences.totals(word_margins)
         counts = np.bincount(sentences.rows, minlength=text_count)
         places, ranked = positions_within(counts), totals[np.lexsort([-totals, sentences.rows])]
         top = places < EVIDENCE_SENTENCES
         highest = np.zeros((text_count, EVIDENCE_SENTENCES))
-        highest[sentences.rows[top], places[top]] = ranked[top].clip(min=0)
-        return np.column_stack([highest + self.bias, np.log1p(counts)])
+        highest[sentences.rows[top], places[top]] = ranked[top].clip(0, _CERTAIN - self.bias)
+        highest[:, 0] += self.bias
+        return np.column_stack([highest, np.log(counts.clip(min=1))])
 
 
 def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> SentenceMachine:
@@ -52,24 +60,41 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float)
     association = _association(in_toxic, in_clean, toxic.mean() if len(toxic) else 0.0)
     kernel = _choose_landmarks(sentences.vocabulary, association, in_clean, landmarks)
     whitening = kernel.whitening().astype(np.float32)
+    clean_words = compress(sentences.vocabulary, in_clean)
+    clean_landmarks = LandmarkKernel(sorted(set(kernel.landmarks).intersection(clean_words)), powers=(1,))
 
     strongest = np.full(len(sentences.rows), -np.inf)
     np.maximum.at(strongest, sentences.sentence_of, association[sentences.word_of])
     labelled = np.zeros(len(sentences.rows), bool)
 
-    def fit(suspicion: np.ndarray) -> SentenceMachine:
+    def fit(suspicion: np.ndarray, misspelt: list[str]) -> SentenceMachine:
         labelled[toxic[sentences.rows]] = False
         labelled[np.lexsort([-suspicion, sentences.rows])[run_starts(sentences.rows)]] = True
-        features = _sentence_similarities(sentences, labelled, kernel) @ whitening
-        weights, bias = _squared_hinge(features, toxic[sentences.rows[labelled]], cost)
+        similarities = np.vstack([_sentence_similarities(sentences, labelled, kernel), kernel.similarities(misspelt)])
+        labels = np.append(toxic[sentences.rows[labelled]], np.ones(len(misspelt), bool))
+        weights, bias = _squared_hinge(similarities @ whitening, labels, cost)
         return SentenceMachine(kernel, whitening @ weights, bias)
 
-    machine = fit(strongest)
+    machine = fit(strongest, [])
     for _ in range(_RELABELLINGS):
-        machine = fit(sentences.totals(machine.word_margins(sentences.vocabulary)))
+        margins = machine.word_margins(sentences.vocabulary)
+        insults = np.flatnonzero((margins + machine.bias > 0.5) & (in_toxic > 1) & (in_clean == 0))
+        misspelt = _misspellings([sentences.vocabulary[word] for word in insults], clean_landmarks)
+        machine = fit(sentences.totals(margins), sorted(misspelt.difference(sentences.vocabulary)))
     return machine
 
 
+def _misspellings(words: list[str], clean_landmarks: LandmarkKernel) -> set[str]:
+    """The words that resemble no clean one, with a foreign letter inserted or, if long enough, with one left out."""
+    misspelt = set()
+    for word, similarities in zip(words, clean_landmarks.similarities(words), strict=True):
+        if (similarities < _MISTAKABLE).all():
+            misspelt.update(f"{word[:place]}_{word[place:]}" for place in range(1, len(word)))
+            if len(word) >= _SHORTEST_GAPPED_WORD:
+                misspelt.update(word[:place] + word[place + 1 :] for place in range(1, len(word) - 1))
+    return misspelt
+
+
 def _text_counts(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In how many toxic and in how many clean texts each word occurs."""
     pairs = np.sort(sentences.rows[sentences.sentence_of] << 32 | sentences.word_of)

@@ -30,7 +30,7 @@ class Training:
     """How a model is trained. The sample takes up to half of both its bounds from each label."""
 
     max_texts: int = 4000
-    max_bytes: int = 8 << 20
+    max_bytes: int = 10 << 20
     landmarks: int = 384
     cost: float = 4.0
     calibration_folds: int = 2
@@ -38,10 +38,14 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the coefficients and intercept that turn its evidence into log odds."""
+    """A machine, the coefficients and intercept that turn its evidence into log odds, and how far these are known.
+
+    Evidence beyond the ``ceilings`` seen in calibration counts as those, because the curve is not extrapolated.
+    """
 
     machine: SentenceMachine
     calibration: np.ndarray
+    ceilings: np.ndarray
 
     def scores(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
         """The probability that each text is toxic. ``known`` remembers the margins of words between calls."""
@@ -49,7 +53,7 @@ class ToxicityModel:
         unknown = [word for word in sentences.vocabulary if word not in known]
         known.update(zip(unknown, self.machine.word_margins(unknown).tolist(), strict=True))
         margins = np.fromiter(map(known.__getitem__, sentences.vocabulary), float, len(sentences.vocabulary))
-        evidence = self.machine.evidence(sentences, margins, len(texts))
+        evidence = self.machine.evidence(sentences, margins, len(texts)).clip(max=self.ceilings)
         return _logistic(evidence @ self.calibration[:-1] + self.calibration[-1])
 
 
@@ -68,7 +72,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: Training) -> ToxicityModel:
     """Fit and calibrate on a sample, for a corpus in which ``toxic_share`` of the texts are toxic."""
     machine = fit_machine(texts, toxic, training.landmarks, training.cost)
-    folds = np.arange(len(texts)) % training.calibration_folds
+    folds = np.random.default_rng(0).permutation(len(texts)) % training.calibration_folds
     evidence, outcomes = [], []
     for fold in range(training.calibration_folds):
         unseen = folds == fold
@@ -76,7 +80,8 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, training:
         sentences = split_sentences(texts.filter(unseen))
         evidence.append(trial.evidence(sentences, trial.word_margins(sentences.vocabulary), unseen.sum()))
         outcomes.append(toxic[unseen])
-    return ToxicityModel(machine, _calibrate(np.concatenate(evidence), np.concatenate(outcomes), toxic_share))
+    seen = np.concatenate(evidence)
+    return ToxicityModel(machine, _calibrate(seen, np.concatenate(outcomes), toxic_share), seen.max(axis=0, initial=0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
