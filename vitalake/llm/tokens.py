@@ -5,8 +5,8 @@ Ids travel as ``binary``, four bytes each in little-endian order: Spark can cut
 """
 
 import os
-from collections.abc import Iterator
-from itertools import pairwise
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,16 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from vitalake.llm.words import Words, slices
+from vitalake.llm.words import Words, slices, string_hashes
 
 ID_BYTES = 4
 
-REMEMBERED_WORDS = 600_000
-"""How many words' ids a task remembers before it starts afresh."""
+REMEMBERED_WORDS = 1_500_000
+"""How many words' ids a worker remembers before it starts afresh."""
 
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 200
+
+# Latin letters, which no normalization turns into anything else, and perhaps ASCII punctuation after them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
+
+_PROBE = " It's\t1.\n\n(Two)\r\x0b\x0cWörds,  APART?! dogs' "
 
 
 def id_bytes(*ids: int) -> bytes:
@@ -42,44 +47,92 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts without special tokens.
 
-    A tokenizer that drops white space gives a text the ids of its words one after the other. Each distinct word is
-    then encoded only once, which is several times faster. Any other tokenizer gets whole texts.
+    Some tokenizers mark the ends of words, ignore case and white space, and keep punctuation apart from letters. A
+    text's ids are then those of its words one after the other, so each distinct word is encoded only once, which is
+    several times faster. A probe shows whether that holds; any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " It's\t1.\n\n(Two)\r\x0b\x0cwörds  apart "
-        self._by_word = self._ids(probe).tolist() == [token for word in probe.split() for token in self._ids(word)]
-        self._known: dict[str, bytes] = {}
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._memory = _Memory()
+        self._by_word = bool(suffix) and self._word_by_word(pa.array([_PROBE])) == self._whole([_PROBE])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array([self._ids(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
-        words = Words.of(texts)
-        coded = words.flat.dictionary_encode()
-        distinct = np.asarray(coded.dictionary).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in distinct if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), pa.scalar(b""))
+        return self._word_by_word(texts) if self._by_word else self._whole(texts.fill_null("").to_pylist())
+
+    def _whole(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts], pa.binary())
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call; the added line break token, which no word holds, tells them apart."""
-        ids = self._ids("\n".join(words))
-        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * ID_BYTES
-        data = ids.tobytes()
-        bounds = pairwise([-ID_BYTES, *breaks.tolist(), len(data)])
-        self._known.update(zip(words, (data[before + ID_BYTES : end] for before, end in bounds), strict=True))
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        coded = words.flat.dictionary_encode()
+        parts = _stems_and_endings(coded.dictionary).dictionary_encode()
+        if len(self._memory.words) > REMEMBERED_WORDS:
+            self._memory = _Memory()
+        ids = self._memory.look_up(parts.dictionary, self._encode_parts).take(parts.indices)
+        distinct = _concatenate(ids, np.arange(0, len(parts) + 1, 2))
+        return _concatenate(distinct.take(coded.indices), words.bounds)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        is_letters = np.asarray(pc.utf8_is_alpha(parts))
+        letters = np.asarray(parts.filter(is_letters)).tolist()
+        found = [self._whole(parts.filter(~is_letters).to_pylist())]
+        found += [self._together(letters[at : at + _WORDS_PER_CALL]) for at in range(0, len(letters), _WORDS_PER_CALL)]
+        return pa.concat_arrays(found).take(np.argsort(np.argsort(is_letters, kind="stable")))
+
+    def _together(self, words: list[str]) -> pa.Array:
+        """Encode words of letters in one call. Each gives at least one word end, so a count shows if any gave more."""
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return _cut(pa.py_buffer(ids), np.append(0, ends) * ID_BYTES) if len(ends) == len(words) else self._whole(words)
+
+
+class _Memory:
+    """Words and their ids. Kept in arrays, they take a fraction of the time and space that a dictionary would."""
+
+    def __init__(self) -> None:
+        self.words, self._ids = pa.array([""]), pa.array([b""])
+        self._sorted_hashes, self._rows = string_hashes(self.words), np.zeros(1, int)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words; ``encode`` is called for those that are new."""
+        hashes = string_hashes(words)
+        places = np.searchsorted(self._sorted_hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self.words.take(rows), words))
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self.words) + np.arange(len(new))
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        return self._ids.take(rows)
+
+
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two parts for each word: a ``_PLAIN_WORD`` in lower case and its punctuation, or any other word and nothing."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    stems = pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), words)).to_numpy()
+    lengths = np.column_stack([stems, pc.binary_length(words).to_numpy() - stems])
+    [letters] = _concatenate(words.cast(pa.binary()), np.array([0, len(words)]))
+    return _cut(letters.as_buffer(), np.append(0, np.cumsum(lengths))).cast(pa.string())
+
+
+def _cut(data: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), data])
+
+
+def _concatenate(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, values), pa.scalar(b""))
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, prompt: str | None = None) -> DataFrame:
@@ -88,12 +141,15 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, prompt: str | No
     For instruction data, ``prompt`` names a column whose ids come first and bear no loss. Null counts as an empty
     text, so every example has at least the end id. The tokenizer is read here and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(definition.value)
+        # A worker keeps its copy of a broadcast from one task to the next, and with it the words it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in slices(batches):
             ids = {part: encoder(batch[part]) for part in ("prompt", "text")}
             yield pa.record_batch({"doc_id": batch["doc_id"], **ids})

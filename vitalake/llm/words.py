@@ -59,6 +59,11 @@ def covered(size: int, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndar
     return np.cumsum(opened)[:size] > 0
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(strings.cast(pa.binary()))), np.uint64, len(strings))
+
+
 def combine_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One 64-bit hash per row of several columns of hashes; their order matters."""
     first, *others = columns
@@ -117,8 +122,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         coded = self.flat.dictionary_encode()
-        distinct = np.asarray(coded.dictionary.cast(pa.binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        return string_hashes(coded.dictionary)[coded.indices.to_numpy()]
 
     def windows(self, width: int, short_too: bool = False) -> Windows:
         """Every ``width`` consecutive words of a text. With ``short_too``, a text with fewer words is one window."""
