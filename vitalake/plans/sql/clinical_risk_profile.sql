@@ -12,16 +12,19 @@ WITH scale AS ${risk_points}, scored AS (
 SELECT *,
     (0.15 * bmi_risk_score + 0.25 * (bp_risk_score + glucose_risk_score + cholesterol_risk_score)
         + 0.10 * sodium_risk_score)::DECIMAL(3, 2) AS composite_risk_score,
-    ['Low Risk', 'Moderate Risk', 'High Risk', 'Critical Risk'][round(composite_risk_score)::INT + 1]
-        AS overall_risk_category,
-    [
-        'Diabetes Management Required', 'Prediabetes Monitoring Required', 'Hypertension Management Required',
-        'Cholesterol Management Required', 'Electrolyte Management Required', 'Weight Management Recommended',
-        'Continue Routine Monitoring'
-    ][list_position([
-        indicates_diabetes, indicates_prediabetes, bp_risk_score >= 2, cholesterol_risk_score >= 2,
-        sodium_risk_score >= 2, bmi_risk_score = 2, true
-    ], true)] AS primary_clinical_recommendation,
-    ['Routine Care', 'Standard Care', 'Priority Care', 'Immediate Care'][round(composite_risk_score)::INT + 1]
-        AS care_priority
+    CASE WHEN composite_risk_score < 0.5 THEN 'Low Risk'
+         WHEN composite_risk_score < 1.5 THEN 'Moderate Risk'
+         WHEN composite_risk_score < 2.5 THEN 'High Risk'
+         ELSE 'Critical Risk' END AS overall_risk_category,
+    CASE WHEN indicates_diabetes THEN 'Diabetes Management Required'
+         WHEN indicates_prediabetes THEN 'Prediabetes Monitoring Required'
+         WHEN bp_risk_score >= 2 THEN 'Hypertension Management Required'
+         WHEN cholesterol_risk_score >= 2 THEN 'Cholesterol Management Required'
+         WHEN sodium_risk_score >= 2 THEN 'Electrolyte Management Required'
+         WHEN bmi_risk_score = 2 THEN 'Weight Management Recommended'
+         ELSE 'Continue Routine Monitoring' END AS primary_clinical_recommendation,
+    CASE WHEN composite_risk_score < 0.5 THEN 'Routine Care'
+         WHEN composite_risk_score < 1.5 THEN 'Standard Care'
+         WHEN composite_risk_score < 2.5 THEN 'Priority Care'
+         ELSE 'Immediate Care' END AS care_priority
 FROM scored

@@ -16,7 +16,9 @@ SELECT
          WHEN latest_checkup_date >= '2023-08-31' THEN 'Overdue'
          ELSE 'Inactive' END AS engagement_status,
     ifnull(round(100 * m) / 100, 0) AS avg_bmi,
-    ['Underweight', 'Normal weight', 'Overweight', 'Obese', 'Unknown'][
-        list_position([m < 18.5, m <= 24.9, m BETWEEN 25 AND 29.9, m >= 30, true], true)
-    ] AS avg_bmi_category
+    CASE WHEN m < 18.5 THEN 'Underweight'
+         WHEN m <= 24.9 THEN 'Normal weight'
+         WHEN m BETWEEN 25 AND 29.9 THEN 'Overweight'
+         WHEN m >= 30 THEN 'Obese'
+         ELSE 'Unknown' END AS avg_bmi_category
 FROM history

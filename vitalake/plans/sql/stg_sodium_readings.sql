@@ -12,7 +12,10 @@ SELECT
     if(distance <= 5, 'Normal', if(n < 140, 'Hyponatremia', 'Hypernatremia')) AS sodium_category,
     CASE WHEN distance <= 5 THEN 'Normal'
          WHEN distance < 6 THEN 'Unknown'
-         ELSE if(n BETWEEN 125 AND 160, 'Mild-Moderate ', 'Severe ') || sodium_category END AS severity_category,
+         WHEN n < 125 THEN 'Severe Hyponatremia'
+         WHEN n < 140 THEN 'Mild-Moderate Hyponatremia'
+         WHEN n <= 160 THEN 'Mild-Moderate Hypernatremia'
+         ELSE 'Severe Hypernatremia' END AS severity_category,
     CASE WHEN n BETWEEN 130 AND 150 THEN 'Low'
          WHEN n BETWEEN 125 AND 160 THEN 'Moderate'
          WHEN n BETWEEN 120 AND 170 THEN 'High'
