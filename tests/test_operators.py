@@ -4,19 +4,22 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from vitalake.operators import hot_keys
+from vitalake.operators import hot_keys, spelling
 from vitalake.operators.components import connected_components
 from vitalake.operators.differences import changed_rows, differing_keys
-from vitalake.operators.frames import small_table
+from vitalake.operators.frames import Steps, small_table
 from vitalake.operators.frequent import frequent_values, have_repeats
 from vitalake.operators.keyed import latest_per_key, upsert
 from vitalake.operators.lookup import lookup
+from vitalake.operators.narrowing import narrow_to
 from vitalake.operators.ordered import as_of_join, previous_value, running_totals, trailing_totals
 from vitalake.operators.quantiles import exact_percentiles
 from vitalake.operators.spelling import close_pairs
@@ -54,6 +57,30 @@ def test_lookup_equals_a_join_but_spreads_the_hot_key(spark, how, hot_key):
     assert largest_partition_share(joined) < 0.4
 
 
+def test_any_number_of_hot_keys_is_found(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(hot_keys, "SLICES_PER_TASK", 1200)
+    assert hot_keys.slices_needed(spark.range(30_000), F.expr("id % 3000")) == dict.fromkeys(range(3000), 2)
+
+
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS k")
+    wanted = spark.range(0, 200_000, 10).selectExpr("int(nullif(id, 0)) AS k")
+    kept = [row.k for row in narrow_to(rows, wanted, ["k"]).collect()]
+    assert {None, *range(10, 200_000, 10)} <= set(kept)
+    assert 200_000 - narrow_to(rows, wanted, ["k"], others=True).count() == len(kept) < 20_100
+
+
+def test_steps_are_removed_unless_they_are_kept(spark):
+    with Steps() as steps:
+        discarded, kept, _ = saved = [steps.save(spark.range(3)) for _ in range(3)]
+        folders = [Path(urlparse(rows.inputFiles()[0]).path).parent for rows in saved]
+        steps.discard(discarded)
+        steps.keep(kept)
+        assert [folder.exists() for folder in folders] == [False, True, True]
+    assert [folder.exists() for folder in folders] == [False, True, False]
+
+
 def test_running_totals_equal_a_window_but_split_the_hot_key(events):
     filled = events.fillna(0, ["value"])
     totals = running_totals(filled, ["key"], ["time", "id"], {"total": "value"})
@@ -63,12 +90,10 @@ def test_running_totals_equal_a_window_but_split_the_hot_key(events):
     assert largest_partition_share(totals) < 0.3
 
 
-@pytest.mark.parametrize(
-    ("probed_share", "max_hot_keys"), [(0.0, 1000), (1.0, 1000), (1.0, 1)], ids=["none hot", "some hot", "all hot"]
-)
-def test_trailing_totals_do_not_depend_on_which_keys_are_hot(events, monkeypatch, probed_share, max_hot_keys):
+@pytest.mark.parametrize(("probed_share", "slices"), [(0.0, 8), (1.0, 8), (1.0, 200)], ids=["none", "some", "all hot"])
+def test_trailing_totals_do_not_depend_on_which_keys_are_hot(events, monkeypatch, probed_share, slices):
     monkeypatch.setattr(hot_keys, "PROBED_SHARE", probed_share)
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", max_hot_keys)
+    monkeypatch.setattr(hot_keys, "SLICES_PER_TASK", slices)
     # These days include a change to daylight saving time in the session's zone.
     moment = F.expr("TIMESTAMP_NTZ '2024-03-01 02:30' + make_dt_interval(time)")
     timed = events.dropna(subset=["time", "value"]).withColumn("moment", moment)
@@ -200,3 +225,11 @@ def test_close_pairs_are_exact_however_crowded_the_signatures(spark, crowd):
     measured = ((a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1])
     found = close_pairs(small_table(spark, rows, "id bigint, block int, text string"), crowd, tile=4)
     assert sorted(found.collect()) == [pair for pair in measured if pair[2] <= 2]
+
+
+def test_a_signature_that_stays_crowded_is_shared_among_tasks(spark):
+    signed = spark.range(2000).selectExpr("id AS spelling", "7L AS signature", "true AS is_own")
+    tiles = spelling._in_tiles(signed, crowd=100).groupBy("signature").agg(F.count_if("is_own"), F.count("*")).collect()
+    assert [lookers for _, _, lookers in tiles] == [2000] * 20
+    assert sum(owners for _, owners, _ in tiles) == 2000
+    assert max(owners for _, owners, _ in tiles) < 150

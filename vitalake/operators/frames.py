@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vitalake.session import freeing_shuffle_files, new_folder, shared_folder
+from vitalake.session import freeing_shuffle_files, shared_folder
 from vitalake.sources.folders import Location, OwnFolder
 
 
@@ -39,10 +39,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
-    The copy outlives any executor. Unlike an RDD checkpoint it can be read column by column, and it tells
-    the optimizer its true size.
+    The copy outlives any executor, and is removed when the application ends. Unlike an RDD checkpoint it can be
+    read column by column, and it tells the optimizer its true size.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "step"), partition_by)
+    folder = _step_folder(rows.sparkSession)
+    saved = _write_and_read(rows, folder, partition_by)
+    folder.remove_at_exit()
+    return saved
 
 
 class Steps:
@@ -63,14 +66,9 @@ class Steps:
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows``, free the shuffle files that it took to compute them, and continue from the copy."""
-        spark = rows.sparkSession
-        folder = OwnFolder(Location(spark, shared_folder(spark)), f"step-{uuid.uuid4().hex}")
-        try:
-            with freeing_shuffle_files(spark):
-                saved = _write_and_read(rows, folder.path, partition_by)
-        except BaseException:
-            folder.remove()
-            raise
+        folder = _step_folder(rows.sparkSession)
+        with freeing_shuffle_files(rows.sparkSession):
+            saved = _write_and_read(rows, folder, partition_by)
         self._saved.append((saved, folder))
         return saved
 
@@ -80,8 +78,8 @@ class Steps:
             self._release(saved).remove()
 
     def keep(self, saved: DataFrame) -> DataFrame:
-        """Let a result of ``save`` outlive the block."""
-        self._release(saved)
+        """Let a result of ``save`` last until the application ends."""
+        self._release(saved).remove_at_exit()
         return saved
 
     def _release(self, saved: DataFrame) -> OwnFolder:
@@ -89,6 +87,14 @@ class Steps:
         return self._saved.pop(index)[1]
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _step_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(Location(spark, shared_folder(spark)), f"step-{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
+    try:
+        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    except BaseException:
+        folder.remove()
+        raise
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -13,26 +13,23 @@ from vitalake.session import shuffle_tasks
 
 PROBED_SHARE = 0.01
 
-MAX_HOT_KEYS = 1000
-"""Any further key holds under a thousandth of the rows."""
-
 SLICES_PER_TASK = 8
 """A hot key is cut into slices this much smaller than an average task, since hashing spreads them unevenly."""
 
 
 def slices_needed(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
-    """The commonest values of ``fingerprint`` that would each fill more than one slice, with their number of slices."""
+    """The values of ``fingerprint`` that would each fill more than one slice, with their number of slices.
+
+    There are fewer of them than slices, so their number follows from that of the tasks, not from the data.
+    """
+    slice_count = SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
     counts = rows.select(fingerprint.alias("value")).sample(PROBED_SHARE, seed=0).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    total = largest.pop(None, 0)
-    slice_size = max(1, total / (SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)))
+    largest = dict(counts.orderBy(F.desc("count")).limit(slice_count + 1).collect())
+    slice_size = max(1, largest.pop(None, 0) / slice_count)
     return {value: math.ceil(count / slice_size) for value, count in largest.items() if count > slice_size}
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that the rows of all hot keys meet, if there are any. With too many to list, every row meets it."""
-    fingerprint = F.xxhash64(*keys)
-    hot = slices_needed(rows, fingerprint)
-    if not hot:
-        return None
-    return fingerprint.isin(*hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)
+    """A condition that the rows of all hot keys meet, if there are any."""
+    hot = slices_needed(rows, F.xxhash64(*keys))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})") if hot else None

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.operators.frames import small_table
 from vitalake.operators.hot_keys import slices_needed
 
 
@@ -16,8 +17,7 @@ def lookup(
     A table under the session's broadcast threshold is simply joined. Otherwise the key columns of ``rows``
     are first scanned for hot keys; where that is costly, pass a cheaper ``probe`` with about the same keys.
     The rows of a hot key get different salts, and its one row in ``table`` is repeated for each salt. Null,
-    which an outer join would also send to a single task, counts as a key. Should there be more hot keys than can
-    be listed, the smaller ones are left to Spark's adaptive skew handling.
+    which an outer join would also send to a single task, counts as a key.
 
     Which keys are salted never changes the result. A salt is a hash of the whole row, so that a repeated task
     sends each row the same way again; ``rows`` should therefore include a column that tells them apart.
@@ -28,11 +28,14 @@ def lookup(
     if not slices:
         return rows.join(table, keys, how)
 
-    slices_of = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in slices.items())})")
-    salts = F.when(fingerprint.isin(*slices), slices_of[fingerprint]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    hot = F.broadcast(small_table(rows.sparkSession, slices.items(), "_hot long, _slices int"))
+    salts = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, fingerprint == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_slices")
+
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.hash(*rows.columns), salts)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

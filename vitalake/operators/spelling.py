@@ -5,7 +5,7 @@ other text at known places. Every text therefore gets a signature for each way o
 only texts that share one are compared. This extends Li et al., "Pass-Join" (2011), to any number of pieces.
 
 Few pieces give few but unselective signatures. Texts whose signature is too common are not cut off; they are
-tried again with more pieces.
+tried again with more pieces, and a signature that stays common is compared in tiles.
 """
 
 from itertools import combinations
@@ -68,10 +68,21 @@ def _close_spellings(spellings: DataFrame, crowd: int) -> DataFrame:
         # Few bytes but much work: each text is about to get over a hundred signatures.
         spellings = crowded.repartition(shuffle_tasks(crowded.sparkSession), "spelling")
     else:
-        signed = _signatures(spellings, PIECE_COUNTS[-1]).distinct()
+        signed = _in_tiles(materialize(_signatures(spellings, PIECE_COUNTS[-1]).distinct()), crowd)
     return union_all([*found, _compare(signed)]).distinct()
 
 
+def _in_tiles(signed: DataFrame, crowd: int) -> DataFrame:
+    """Split each common signature into several with about ``crowd`` owners; every text looks under all of them."""
+    sizes = signed.where("is_own").groupBy("signature").agg(F.expr(f"ceil(count(*) / {crowd}) AS parts"))
+    return (
+        lookup(signed, sizes, ["signature"])
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .withColumn("is_own", F.expr("is_own AND part = pmod(hash(spelling), parts)"))
+        .withColumn("signature", F.xxhash64("signature", "part"))
+    )
+
+
 def _signatures(spellings: DataFrame, pieces: int) -> DataFrame:
     """Each text's own signatures, and those that a close text of the same or a smaller length would have.
 
