@@ -61,6 +61,15 @@ def test_neighbours_are_nearly_all_true_ones(spark, request, folder, recall):
     assert (found.distance <= fifth.repeat(5) + 1e-9).mean() >= recall
 
 
+def test_refinement_makes_up_for_a_poor_start_on_many_clustered_points(spark):
+    chance = np.random.default_rng(2)
+    clusters = chance.integers(30, size=30_000)
+    points = 2 * chance.normal(size=(30, 6))[clusters] + chance.normal(size=(30_000, 6)) * 0.8 ** clusters[:, None]
+    found = nearest_neighbours(as_points(spark, points), 6, 5, curves=2, stretch=32).where("id < 300").toPandas()
+    fifth = np.array([np.partition(distances(point[None], points)[0], 5)[5] for point in points[:300]])
+    assert (found.distance <= fifth[found.id] + 1e-9).mean() >= 0.97
+
+
 def test_copies_of_a_point_are_each_others_neighbours(spark, as_if_large):
     vectors = [*[(0, 0)] * 400, *np.random.default_rng(0).normal(size=(400, 2))]
     found = nearest_neighbours(as_points(spark, vectors), 2, 5, stretch=60).toPandas()
@@ -95,6 +104,14 @@ def test_phenotypes_are_about_as_tight_as_the_best_of_ten_runs(spark, medium_dir
     assert [row.phenotype for row in sorted(later.collect())] == nearest.tolist()
 
 
+def test_kmeans_finds_tiny_distant_groups(spark):
+    chance = np.random.default_rng(3)
+    groups = [chance.normal(size=(40_000, 3)), *(chance.normal(size=(4, 3)) + 150 * axis for axis in np.eye(3))]
+    best_cost, points = sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups), np.vstack(groups)
+    _, means = kmeans(as_points(spark, points), "id", "vector", 4, seed=0)
+    assert (distances(points, means).min(axis=1) ** 2).sum() <= 1.15 * best_cost
+
+
 def test_kmeans_depends_on_the_seed_alone(spark):
     points = as_points(spark, np.random.default_rng(1).normal(size=(3000, 3)))
     first, second = (kmeans(rows, "id", "vector", 4, seed=5)[1] for rows in (points, points.repartition(5)))

@@ -8,7 +8,7 @@ from vitalake.learning import registry
 from vitalake.operators.frames import materialize
 from vitalake.operators.kmeans import distance_to_centre, kmeans, nearest_centre
 from vitalake.operators.moments import Moments
-from vitalake.operators.neighbours import nearest_neighbours
+from vitalake.operators.neighbours import CURVES, STRETCH, nearest_neighbours
 from vitalake.plans.latest import latest_values
 from vitalake.quality.suites import RANGES
 from vitalake.sources.warehouse import Warehouse
@@ -28,10 +28,11 @@ def _as_points(traits: DataFrame, scaling: Moments) -> DataFrame:
     return traits.select("customer_id", F.array(*scaling.standardized())).toDF("id", "vector")
 
 
-def look_alikes(raw: Tables, count: int = 5, seed: int = 0) -> DataFrame:
+def look_alikes(raw: Tables, count: int = 5, seed: int = 0, curves: int = CURVES, stretch: int = STRETCH) -> DataFrame:
     """For each customer, the ``count`` others with the closest standardized traits."""
     traits = materialize(plausible_traits(raw))
-    neighbours = nearest_neighbours(_as_points(traits, Moments.of(traits, TRAITS)), len(TRAITS), count, seed)
+    points = _as_points(traits, Moments.of(traits, TRAITS))
+    neighbours = nearest_neighbours(points, len(TRAITS), count, seed, curves, stretch)
     return neighbours.toDF("customer_id", "neighbour_id", "neighbour_rank", "distance")
 
 

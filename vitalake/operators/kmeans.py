@@ -1,16 +1,24 @@
 """K-means whose groups depend on the seed alone, not on how the rows are partitioned.
 
 MLlib's ``KMeans`` draws its starting centres partition by partition, and every restart repeats all its passes.
-Here the restarts compete on a small, repeatable draw of points, and only the winner is refined on all rows.
+Here all restarts share their passes over all rows: each is seeded by k-means++ with draws made from a hash of the
+point's key, runs until it has converged, and the one with the lowest cost wins.
+
+The functions sent to executors are nested, so that they travel by value and need only NumPy and Arrow there.
 """
 
+import json
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEEDING_POINTS = 2000
-RESTARTS = 12
-MAX_PASSES = 50
+RESTARTS = 24
+
+_Centres = dict[int, np.ndarray]
+"""The centres of each restart."""
 
 
 def nearest_centre(vector: str, centres: np.ndarray) -> Column:
@@ -32,14 +40,18 @@ def kmeans(
     Passes end once no mean is further than ``tolerance`` from its centre. No group is empty, and there are
     fewer than ``groups`` only if there are fewer distinct points. ``points`` must not be empty.
     """
-    means = _best_start(_seeding_points(points, key, vector, groups, seed), groups, np.random.default_rng(seed))
-    for _ in range(MAX_PASSES):
-        centres, means = means, _group_means(points, vector, means)
-        if len(means) < len(centres):
-            means = np.vstack([means, _furthest_point(points, vector, means)])
-        elif np.linalg.norm(means - centres, axis=1).max() <= tolerance:
-            break
-    return centres, means
+    running, results = _seeds(points, key, vector, groups, seed), {}
+    while running:
+        for restart, (means, cost) in _lloyd_pass(points, vector, running).items():
+            centres = running.pop(restart)
+            # A restart that has lost a group ends with its previous result.
+            if len(means) == len(centres):
+                results[restart] = (cost, centres, means)
+                if np.linalg.norm(means - centres, axis=1).max() > tolerance:
+                    running[restart] = means
+    # Rounded, so that the order in which tasks added up their rows cannot decide between equal results.
+    best = min(results, key=lambda restart: (float(f"{results[restart][0]:.8g}"), restart))
+    return results[best][1:]
 
 
 def _squared_distance(vector: str, centre: np.ndarray) -> Column:
@@ -47,39 +59,43 @@ def _squared_distance(vector: str, centre: np.ndarray) -> Column:
     return F.expr(" + ".join(squares))
 
 
-def _group_means(points: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
-    means = [F.expr(f"avg({vector}[{axis}])") for axis in range(centres.shape[1])]
-    return np.array(sorted(points.groupBy(nearest_centre(vector, centres)).agg(*means).collect()))[:, 1:]
-
-
-def _furthest_point(points: DataFrame, vector: str, centres: np.ndarray) -> list[float]:
-    distance = F.array_min(F.array(*(_squared_distance(vector, centre) for centre in centres)))
-    return points.orderBy(distance.desc(), vector).first()[vector]
-
+def _seeds(points: DataFrame, key: str, vector: str, groups: int, seed: int) -> _Centres:
+    """Each pass adds one centre to every restart: a point drawn in proportion to its squared distance from the others.
 
-def _seeding_points(points: DataFrame, key: str, vector: str, groups: int, seed: int) -> np.ndarray:
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), key), key).limit(SEEDING_POINTS).select(vector)
-    seeds = [tuple(row[vector]) for row in drawn.collect()]
-    if len(set(seeds)) < groups:
-        # Copies of a few points have crowded out the others.
-        seeds += [tuple(row[vector]) for row in points.select(vector).distinct().orderBy(vector).take(groups)]
-    return np.array(seeds)
-
-
-def _best_start(seeds: np.ndarray, groups: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the seeding points."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((seeds[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = random.choice(seeds, 1)
-        while len(centres) < groups and (gaps := distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(seeds, p=gaps / gaps.sum())])
-        assigned = None
-        while not np.array_equal(assigned, assigned := distances(centres).argmin(axis=1)):
-            for group in np.unique(assigned):
-                centres[group] = seeds[assigned == group].mean(axis=0)
-        return centres
-
-    return min((run() for _ in range(RESTARTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    Every point waits an exponentially distributed time, divided by that distance, and the first one wins.
+    """
+    chosen: dict[int, list] = {restart: [] for restart in range(RESTARTS)}
+    gap = f"aggregate(zip_with({vector}, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
+    weight = F.expr(f"coalesce(array_min(transform(centres, centre -> {gap})), 1)")
+    for step in range(groups):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(step), "restart", key), 11) + 1) / 2.0**53
+        so_far = F.from_json(F.lit(json.dumps(list(chosen.values()))), "array<array<array<double>>>")
+        entrants = points.select(key, vector, F.posexplode(so_far).alias("restart", "centres"))
+        winners = entrants.groupBy("restart").agg(F.min_by(vector, F.try_divide(-F.log(uniform), weight)))
+        for restart, centre in winners.collect():
+            if centre is not None:
+                chosen[restart].append(centre)
+    return {restart: np.array(centres) for restart, centres in chosen.items()}
+
+
+def _lloyd_pass(points: DataFrame, vector: str, running: _Centres) -> dict[int, tuple[np.ndarray, float]]:
+    """For each restart, the means of the groups that its centres form and the sum of squared distances to those."""
+    axes = [f"axis_{number}" for number in range(next(iter(running.values())).shape[1])]
+    names = ["restart", "number", "size", "squares", *axes]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, totals = batch[0].flatten().to_numpy().reshape(-1, len(axes)), []
+            terms = np.column_stack([np.ones(len(vectors)), (vectors**2).sum(axis=1), vectors])
+            for restart, centres in running.items():
+                nearest = ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+                totals += [[restart, number, *terms[nearest == number].sum(axis=0)] for number in np.unique(nearest)]
+            yield pa.record_batch(list(np.array(totals).T), names)
+
+    partial = points.select(vector).mapInArrow(add_up, ", ".join(f"{name} double" for name in names))
+    summed = np.array(sorted(partial.groupBy("restart", "number").sum(*names[2:]).collect()))
+    outcomes = {}
+    for restart in running:
+        sizes, squares, sums = np.split(summed[summed[:, 0] == restart, 2:], [1, 2], axis=1)
+        outcomes[restart] = (sums / sizes, squares.sum() - (sums**2 / sizes).sum())
+    return outcomes

@@ -2,8 +2,9 @@
 
 The points are laid out along several randomly turned Z-order curves, on which close points tend to stay
 close. Each curve is cut into stretches with equally many points, and neighbours are sought within a stretch.
-A neighbour that one curve cuts off is almost always found on another. Work and shuffle grow linearly, and no
-stretch is larger than the others however the points cluster or repeat.
+A neighbour that one curve cuts off is mostly found on another. The lists are then improved by the neighbours'
+neighbours until they settle, as in Dong et al., "Efficient K-Nearest Neighbor Graph Construction" (2011). Work and
+shuffle grow linearly, and no stretch is larger than the others however the points cluster or repeat.
 
 The functions sent to executors are nested, so that they travel by value and need only NumPy and Arrow there.
 """
@@ -15,31 +16,69 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.operators.frames import Steps
+from vitalake.operators.lookup import lookup
 from vitalake.operators.ordered import running_totals
 
+CURVES, STRETCH = 6, 512
+
+SETTLED = 0.01
+"""The lists have settled once a pass replaces at most this share of the wanted neighbours."""
+
+_SPARE_NEIGHBOURS = 5
 _BITS_PER_AXIS = 20
 _GRID_RADIUS = 64
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, count: int, seed: int = 0, curves: int = 6, stretch: int = 512
+    points: DataFrame, dimensions: int, count: int, seed: int = 0, curves: int = CURVES, stretch: int = STRETCH
 ) -> DataFrame:
     """For each ``id``, ``count`` others as ``neighbour`` with their ``rank`` and true Euclidean ``distance``.
 
-    ``points`` has a unique whole-number ``id`` and a standardized ``vector``, and is read more than once. The
-    result is exact for up to ``stretch`` points; beyond, more ``curves`` find more of the true neighbours.
+    ``points`` has a unique whole-number ``id`` and a standardized ``vector``, and is read more than once. More
+    ``curves`` or a longer ``stretch`` give a better start, and so fewer passes.
     """
-    total = points.count()
-    stretches = math.ceil(total / stretch)
-    if stretches <= 1:
-        placed = points.selectExpr("id", "vector", "0 AS curve", "0L AS stretch")
-    else:
-        on_curves = points.withColumn("curve", F.explode(F.lit(list(range(curves)))))
-        on_curves = on_curves.withColumn("spot", _spot_on_curve(dimensions, curves, seed))
-        placed = running_totals(on_curves, ["curve"], ["spot", "id"], {"position": F.lit(1)}).selectExpr(
-            "id", "vector", "curve", f"floor((position - 1) * {stretches / total!r}D) AS stretch"
-        )
+    total, width = points.count(), count + _SPARE_NEIGHBOURS
+    on_curves = points.withColumn("curve", F.explode(F.lit(list(range(curves)))))
+    on_curves = on_curves.withColumn("spot", _spot_on_curve(dimensions, curves, seed))
+    placed = running_totals(on_curves, ["curve"], ["spot", "id"], {"position": F.lit(1)})
+    stretches_per_point = math.ceil(total / stretch) / max(total, 1)
+    placed = placed.withColumn("stretch", F.floor((F.col("position") - 1) * stretches_per_point))
+    with Steps() as steps:
+        lists, replaced = steps.save(_best_lists(_within_stretches(placed, dimensions, width), width)), math.inf
+        while replaced > SETTLED * count * total:
+            earlier, lists = lists, steps.save(_best_lists(_with_second_neighbours(lists, points), width))
+            steps.discard(earlier)
+            replaced = lists.select(F.inline(F.slice("nearest", 1, count))).where("is_new").count()
+        wanted = F.expr(f"sort_array(transform(slice(nearest, 1, {count}), one -> (one.distance, one.neighbour)))")
+        ranked = steps.keep(lists).select("id", F.posexplode(wanted).alias("place", "found"))
+    return ranked.selectExpr("id", "found.neighbour", "place + 1 AS rank", "found.distance")
+
+
+def _best_lists(candidates: DataFrame, width: int) -> DataFrame:
+    """For each ``id`` the ``nearest`` distinct candidates. A new one gets in only by being strictly nearer."""
+    # Ties go by a hash of the pair, or all copies of a point would list the same few.
+    ranked = "struct(distance, is_new, hash(id, neighbour) AS lot, neighbour)"
+    distinct = candidates.groupBy("id", "neighbour").agg(*(F.min(name).alias(name) for name in ("distance", "is_new")))
+    return distinct.groupBy("id").agg(F.expr(f"slice(sort_array(collect_list({ranked})), 1, {width}) AS nearest"))
+
 
+def _with_second_neighbours(lists: DataFrame, points: DataFrame) -> DataFrame:
+    """The listed pairs, and as new candidates the neighbours of all whom a point lists or is listed by."""
+    known = lists.select("id", F.inline("nearest")).select("id", "neighbour", "distance", F.lit(False).alias("is_new"))
+    contacts = known.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, contact)")
+    offers = lists.selectExpr("id AS contact", "array_append(nearest.neighbour, id) AS offered")
+    gathered = lookup(contacts, offers, ["contact"]).groupBy("id").agg(F.collect_list("offered").alias("offers"))
+    pairs = gathered.join(points, "id").selectExpr(
+        "id", "vector", "explode(array_remove(array_distinct(flatten(offers)), id)) AS neighbour"
+    )
+    others = points.selectExpr("id AS neighbour", "vector AS other")
+    distance = "sqrt(aggregate(zip_with(vector, other, (a, b) -> (a - b) * (a - b)), 0D, (s, term) -> s + term))"
+    measured = lookup(pairs, others, ["neighbour"], probe=known)
+    return known.union(measured.selectExpr("id", "neighbour", distance, "true"))
+
+
+def _within_stretches(placed: DataFrame, dimensions: int, count: int) -> DataFrame:
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         ids = members["id"].to_numpy()
@@ -53,12 +92,7 @@ def nearest_neighbours(
         return pa.table({"id": ids.repeat(wanted), "neighbour": ids[best].ravel(), "distance": distances.ravel()})
 
     candidates = placed.groupBy("curve", "stretch").applyInArrow(search, "id bigint, neighbour bigint, distance double")
-    return (
-        candidates.groupBy("id")
-        .agg(F.expr(f"slice(sort_array(collect_set(struct(distance, neighbour))), 1, {count}) AS nearest"))
-        .selectExpr("id", "posexplode(nearest) AS (place, found)")
-        .selectExpr("id", "found.neighbour", "place + 1 AS rank", "found.distance")
-    )
+    return candidates.withColumn("is_new", F.lit(True))
 
 
 def _spot_on_curve(dimensions: int, curves: int, seed: int) -> Column:
