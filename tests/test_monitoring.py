@@ -24,6 +24,16 @@ def test_only_the_recalibrated_batch_has_drifted(spark, tmp_path):
     assert too_small.value_count == 3
 
 
+def test_drift_is_the_exact_distance_even_among_implausible_values(spark, tmp_path, as_if_large):
+    dice = random.Random(7)
+    old, new = ([dice.randrange(low, 1500, 5) for _ in range(300)] for low in (1000, 1100))
+    rows = [{"reading_id": number, "sodium_level": level} for number, level in enumerate(old + new)]
+    batch = [row | {"batch_no": 1} for row in rows[300:]]
+    folder = write_tables(tmp_path, sodium_readings=rows[:300], sodium_readings_batches=batch)
+    distance = max(sum(value <= x for value in old) - sum(value <= x for value in new) for x in old + new) / 300
+    assert jobs.measurement_drift(spark, folder).first().shift == pytest.approx(distance)
+
+
 def test_an_outage_and_a_bulk_entry_stand_out_but_quiet_weekends_do_not(spark, tmp_path):
     days = [datetime(2024, 1, 1) + timedelta(number) for number in range(120)]
     outage, bulk_entry = days[100], days[108]
@@ -31,7 +41,9 @@ def test_an_outage_and_a_bulk_entry_stand_out_but_quiet_weekends_do_not(spark, t
     entered = [day for day, size in sizes.items() for _ in range(size)]
     rows = [{"customer_id": number, "created_at": day} for number, day in enumerate(entered)]
     volumes = jobs.daily_row_volumes(spark, write_tables(tmp_path, customers=rows), as_of=days[-1].date())
-    unusual = volumes.where("verdict != 'normal' AND day >= '2024-03-01'").drop("table_name")
+    first_weeks = volumes.where("verdict = 'no_history'").select("day", "expected_rows")
+    assert sorted(first_weeks.collect()) == [(day.date(), None) for day in days[:56]]
+    unusual = volumes.where("verdict IN ('low', 'high')").drop("table_name")
     assert sorted(unusual.collect()) == [(outage.date(), 0, 30, "low"), (bulk_entry.date(), 90, 30, "high")]
 
 
@@ -62,6 +74,13 @@ def test_slips_are_undone_by_the_customers_own_level(spark, tmp_path):
     assert {row.reading_id: float(row.proposed_value) for row in found.collect()} == pytest.approx(truth, abs=0.1)
 
 
+def test_a_low_value_near_the_customers_own_level_is_left_alone(spark, tmp_path):
+    readings = [{"reading_id": n, "checkup_id": 1, "ldl_cholesterol": ldl} for n, ldl in enumerate([46, 36.2, 4.6])]
+    checkups = [{"checkup_id": 1, "customer_id": 1}]
+    folder = write_tables(tmp_path, medical_checkups=checkups, cholesterol_readings=readings)
+    assert jobs.unit_slip_repairs(spark, folder).select("reading_id", "proposed_value").collect() == [(2, 46)]
+
+
 def test_a_master_record_takes_each_detail_from_the_latest_registration_that_has_it(spark, tmp_path):
     # Made-up registrations of one person, linked first by email and then by name and birth date.
     ana = {"first_name": "Ana", "last_name": "Lee", "date_of_birth": date(1980, 5, 1)}

@@ -42,10 +42,3 @@ SCALES = {
 def is_plausible(measure: str) -> Column:
     """Whether the column of that name lies in its plausible range, whatever the reading's other values are."""
     return F.col(measure).between(*SCALES[measure].plausible)
-
-
-def clamped(measure: str) -> Column:
-    """The column of that name, with an implausible value moved to the nearer end of its plausible range."""
-    low, high = SCALES[measure].plausible
-    value = F.col(measure)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)

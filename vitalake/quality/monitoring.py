@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.functions.units import clamped
-from vitalake.operators.frames import union_all
+from vitalake.operators.frames import materialize, union_all
+from vitalake.operators.ordered import running_totals
 from vitalake.plans.facts import one_row_per_value
 from vitalake.quality.checks import Check, Relationship, RowCheck, check_report
 from vitalake.tables import BATCH, READING_TABLES, SOURCE_TABLES, Tables
@@ -52,33 +52,29 @@ def distribution_shifts(start: Tables, batches: Tables, min_shift: float = 0.05)
     ``shift`` is the Kolmogorov-Smirnov distance, positive if the batch runs high. It ``has_drifted`` if chance
     does not explain that and it reaches ``min_shift``, since with enough rows any difference is significant.
 
-    Implausible values count as the ends of their range. The exact distance then follows from counts per
-    distinct value, of which two decimal places allow fewer than 200,000 per measure and batch.
+    The distance is exact. It follows from the counts of all distinct values, which are accumulated in blocks.
     """
     values = union_all(
-        one_row_per_value(rows.withColumns({name: clamped(name) for name in table.measures}), table.measures, keep)
+        one_row_per_value(rows, table.measures, keep)
         for table in READING_TABLES
         for rows, keep in (
             (start[table.name], []),
             (batches[table.name].select(table.key, BATCH, *table.measures).distinct(), [BATCH]),
         )
     )
-    measure, batch = Window.partitionBy("measure"), Window.partitionBy("measure", BATCH)
-    ascending = measure.orderBy("measured_value")
-    earlier = F.sum(F.when(F.isnull(BATCH), F.col("count")).otherwise(0))
-    counts = values.groupBy("measure", BATCH, "measured_value").count()
-    ranks = counts.withColumns(
-        {
-            "earlier_count": earlier.over(measure),
-            "earlier_up_to": earlier.over(ascending),
-            "earlier_equal": earlier.over(ascending.rangeBetween(Window.currentRow, Window.currentRow)),
-            "value_count": F.sum("count").over(batch),
-            "up_to": F.sum("count").over(batch.orderBy("measured_value")),
-        }
+    earlier = F.when(F.isnull(BATCH), F.col("count")).otherwise(0)
+    counts = materialize(
+        values.groupBy("measure", BATCH, "measured_value")
+        .count()
+        .withColumn("earlier_equal", F.sum(earlier).over(Window.partitionBy("measure", "measured_value")))
     )
+    ranks = running_totals(counts, ["measure"], ["measured_value", BATCH], {"earlier_up_to": earlier})
+    ranks = running_totals(ranks.where(F.isnotnull(BATCH)), ["measure", BATCH], ["measured_value"], {"up_to": "count"})
+    sizes = counts.groupBy("measure", BATCH).agg(F.sum("count").alias("count"))
+    sizes = sizes.withColumn("earlier_count", F.sum(earlier).over(Window.partitionBy("measure")))
     # The two cumulative curves are furthest apart just before or just after one of the batch's values.
     gaps = (
-        ranks.where(f"{BATCH} IS NOT NULL AND earlier_count > 0")
+        ranks.join(sizes.withColumnRenamed("count", "value_count").where("earlier_count > 0"), ["measure", BATCH])
         .groupBy("measure", BATCH, "value_count", "earlier_count")
         .agg(
             F.expr("max((earlier_up_to - earlier_equal) / earlier_count - (up_to - count) / value_count) AS higher"),
@@ -98,7 +94,8 @@ def daily_volumes(raw: Tables, as_of: date) -> DataFrame:
 
     The expected number is the median of that weekday over the ``WEEKS_REMEMBERED``, so a feed that has stopped
     shows as 'low' days without rows. A day is 'low' or 'high' if it is off by more than a factor of two and by
-    more than four standard deviations of a Poisson count, whose square root has a deviation of one half.
+    more than four standard deviations of a Poisson count, whose square root has a deviation of one half. Until
+    a table has been in use for that many weeks, nothing is expected and the verdict is 'no_history'.
     """
     entered = union_all(
         raw[name].select(F.lit(name).alias("table_name"), F.to_date("created_at").alias("day"))
@@ -108,8 +105,10 @@ def daily_volumes(raw: Tables, as_of: date) -> DataFrame:
     counts = [F.sum(F.when(week == ago, F.col("count")).otherwise(0)) for ago in range(WEEKS_REMEMBERED + 1)]
     remembered = F.sort_array(F.array(*counts[1:]))
     median = (remembered[(WEEKS_REMEMBERED - 1) // 2] + remembered[WEEKS_REMEMBERED // 2]) / 2
+    has_history = F.datediff("day", "first_day") >= 7 * WEEKS_REMEMBERED
     verdict = (
-        F.when(F.expr("abs(sqrt(row_count) - sqrt(expected_rows)) <= 2"), "normal")
+        F.when(F.isnull("expected_rows"), "no_history")
+        .when(F.expr("abs(sqrt(row_count) - sqrt(expected_rows)) <= 2"), "normal")
         .when(F.expr("row_count * 2 < expected_rows"), "low")
         .when(F.expr("row_count > expected_rows * 2"), "high")
         .otherwise("normal")
@@ -117,9 +116,11 @@ def daily_volumes(raw: Tables, as_of: date) -> DataFrame:
     return (
         entered.groupBy("table_name", "day")
         .count()
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("table_name")))
         .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_REMEMBERED))))
         .groupBy("table_name", F.date_add("day", week * 7).alias("day"))
-        .agg(counts[0].alias("row_count"), median.alias("expected_rows"))
-        .where(f"day <= DATE '{as_of}' AND row_count + expected_rows > 0")
+        .agg(counts[0].alias("row_count"), median.alias("median"), F.min("first_day").alias("first_day"))
+        .select("table_name", "day", "row_count", F.when(has_history, F.col("median")).alias("expected_rows"))
+        .where(f"day <= DATE '{as_of}' AND (row_count > 0 OR expected_rows > 0)")
         .withColumn("verdict", verdict)
     )

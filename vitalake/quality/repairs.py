@@ -16,7 +16,8 @@ def proposed_repairs(raw: Tables) -> DataFrame:
 
     Several slips may fit: a glucose of 6 could be 60 mg/dL, or 6 mmol/L and so 108. The one that comes nearest
     to the ``usual_value`` wins, which is the mean of the customer's plausible values or else a typical one.
-    The runner-up, if any, is the ``alternative_value``. Placeholders such as 999 get no proposal.
+    The runner-up, if any, is the ``alternative_value``. A value that is nearer to the usual one as it stands gets no
+    proposal, and neither do placeholders such as 999.
     """
     owners = raw[CHECKUPS.name].select("checkup_id", "customer_id")
     implausible = materialize(union_all(_implausible_values(table, raw[table.name]) for table in READING_TABLES))
@@ -27,7 +28,8 @@ def proposed_repairs(raw: Tables) -> DataFrame:
     )
     miss = F.abs(F.col("proposed_value").cast("double") - F.col("usual_value"))
     return (
-        compared.groupBy("measure", "reading_id", "customer_id", "measured_value", "usual_value")
+        compared.where(miss < F.abs(F.col("measured_value").cast("double") - F.col("usual_value")))
+        .groupBy("measure", "reading_id", "customer_id", "measured_value", "usual_value")
         .agg(F.sort_array(F.collect_list(F.struct(miss, "slip", "proposed_value"))).alias("best_first"))
         .selectExpr(
             "* EXCEPT (best_first)",

@@ -1,5 +1,5 @@
 WITH measured AS (
-    SELECT measure, batch_no, least(greatest((state ->> measure)::DECIMAL(12, 2), low), high) AS x, count(*) AS n
+    SELECT measure, batch_no, (state ->> measure)::DECIMAL(12, 2) AS x, count(*) AS n
     FROM (FROM ${source_rows} UNION BY NAME FROM ${batch_rows}), ${measure_scales}
     WHERE (state ->> measure) IS NOT NULL
     GROUP BY ALL

@@ -20,5 +20,6 @@ SELECT
     lead(proposed_value) OVER nearest_first AS alternative_value
 FROM corrected
 WHERE correction BETWEEN low AND high
+    AND abs(round(correction, 2)::DOUBLE - usual_value) < abs(measured_value::DOUBLE - usual_value)
 WINDOW nearest_first AS (PARTITION BY measure, reading_id ORDER BY abs(proposed_value::DOUBLE - usual_value), slip)
 QUALIFY row_number() OVER nearest_first = 1
