@@ -23,6 +23,8 @@ _ARROW_TYPES = {
     "decimal(6,2)": pa.decimal128(6, 2),
 }
 
+_LAB_TABLES = ("blood_sugar_readings", "cholesterol_readings", "sodium_readings")
+
 # Deliberately hostile text, made up to trip trimming, CSV and JSON.
 AWKWARD_TEXTS = (
     *("", " ", "NULL", "\\N", '"', '""', "a,b", 'say "ah"', "back\\slash\\", '\\"', "#note", "\0"),
@@ -32,9 +34,9 @@ AWKWARD_TEXTS = (
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """Rows of a source table or of its ``_batches`` table. Columns that a row leaves out are null."""
-    columns = dict(SOURCE_TABLES[name.removesuffix("_batches")].columns)
-    if name == "sodium_readings_batches":
+    """Rows of a source table or of its batches or snapshot. Columns that a row leaves out are null."""
+    columns = dict(SOURCE_TABLES[name.removesuffix("_batches").removesuffix("_snapshot")].columns)
+    if name.startswith("sodium_readings_"):
         columns["specimen"] = "string"
     if name.endswith("_batches"):
         columns["batch_no"] = "int"
@@ -52,10 +54,16 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all twelve tables; those not given are empty."""
+    """Write all tables; those not given are empty. ``<table>_snapshot`` gives the snapshot of any source table."""
+    labs = []
     for table in SOURCE_TABLES:
-        for name in (table, f"{table}_batches"):
-            pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        for name in (table, f"{table}_batches", f"{table}_snapshot"):
+            rows = arrow_table(name, tables.get(name, []))
+            if name.endswith("_snapshot") and table in _LAB_TABLES:
+                labs.append(rows.append_column("table_name", pa.array([table] * len(rows), pa.string())))
+            else:
+                pq.write_table(rows, folder / f"{name}.parquet")
+    pq.write_table(pa.concat_tables(labs * 2, promote_options="default"), folder / "lab_readings_snapshot.parquet")
     return str(folder)
 
 
@@ -138,4 +146,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
                 delivered += [rows[key] | gained | {"batch_no": batch}] * dice.choice([1, 1, 1, 3])
         dice.shuffle(delivered)
         tables[f"{name}_batches"] = delivered
+        later = [row | ({"created_at": None} if key % 17 == 1 else {}) for key, row in rows.items() if key % 11]
+        tables[f"{name}_snapshot"] = [*later, {table.key: 10**6}]
     return write_tables(folder, **tables)

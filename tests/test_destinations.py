@@ -1,19 +1,24 @@
 """Round trips through export files and through an embedded database."""
 
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.made_up import write_tables
+from vitalake.loading import jobs
 from vitalake.loading.destinations import export_tables, load_into_database
 from vitalake.loading.extract import LatestBatchRows, Mode, load_and_record, require_loaded
-from vitalake.operators.frames import small_table
+from vitalake.loading.selection import Order, Selection
+from vitalake.operators.frames import Steps, small_table
 from vitalake.plain_sql import plain_sql
 from vitalake.sources.database import embedded_database
 from vitalake.sources.exports import FORMATS, LOAD_ID, FileExport
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import Warehouse
-from vitalake.tables import SOURCE_TABLES
+from vitalake.tables import CUSTOMERS, SOURCE_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +29,7 @@ def database(spark):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_column_survives_an_export(spark, awkward_dir, tmp_path, as_if_large, file_format):
     export = FileExport(spark, str(tmp_path), file_format)
-    require_loaded(export_tables(Extracts(spark, awkward_dir), export, load_id=4))
+    require_loaded(export_tables(Extracts(spark, awkward_dir), export, load_id=4).outcomes)
     for name, table in SOURCE_TABLES.items():
         assert_same_rows(export.read(name, table.schema), run_sql(awkward_dir, f"SELECT *, 4 AS load_id FROM {name}"))
 
@@ -43,6 +48,37 @@ def test_exporting_again_doubles_nothing_and_leaves_other_loads_alone(spark, tmp
     assert_same_rows(export.read("numbers", "id bigint"), rows)
 
 
+def customers_in(folder, *ids: int) -> str:
+    folder.mkdir()
+    return write_tables(folder, customers=[{"customer_id": number} for number in ids])
+
+
+def test_a_changed_source_is_exported_in_full_into_a_used_folder(spark, tmp_path):
+    earlier, later = customers_in(tmp_path / "earlier", 1), customers_in(tmp_path / "later", 2, 3)
+    output = str(tmp_path / "export")
+    for source, ids in ((earlier, [1]), (later, [2, 3])):
+        assert sorted(row.row_id for row in jobs.export_csv(spark, source, output).collect()) == ids
+    [outcome] = export_tables(Extracts(spark, later), FileExport(spark, output, "csv"), 0, ["customers"]).outcomes
+    assert outcome.status == "skipped"
+    with pytest.raises(ValueError, match="holds csv"):
+        jobs.export_jsonl(spark, later, output)
+
+
+def test_other_rows_under_a_used_load_id_are_refused(spark, tmp_path):
+    export = FileExport(spark, str(tmp_path))
+    export.write_many("numbers", spark.range(3).withColumn(LOAD_ID, F.lit(0)))
+    with pytest.raises(FileExistsError, match="load_id=0"):
+        export.write_many("numbers", spark.range(1, 4).withColumn(LOAD_ID, F.lit(0)))
+
+
+def test_a_batch_numbered_zero_keeps_its_new_column_in_the_first_load(spark, tmp_path):
+    batch = {"reading_id": 2, "specimen": "serum", "batch_no": 0}
+    folder = write_tables(tmp_path, sodium_readings=[{"reading_id": 1}], sodium_readings_batches=[batch])
+    jobs.export_parquet(spark, folder, str(tmp_path / "export"))
+    first_load = spark.read.parquet(f"{tmp_path}/export/sodium_readings/load_id=0")
+    assert dict(first_load.select("reading_id", "specimen").collect()) == {1: None, 2: "serum"}
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="xlsx"):
         FileExport(spark, str(tmp_path), "xlsx")
@@ -89,3 +125,23 @@ def test_a_failed_database_load_leaves_the_table_as_it_was(spark, database, writ
     assert_same_rows(database.read("guarded", "id"), spark.range(3))
     tables = spark.read.jdbc(database.url, "sys.systables").select("TABLENAME").collect()
     assert not [name for (name,) in tables if name.startswith("INCOMING")]
+
+
+def test_a_date_that_the_database_cannot_keep_fails_its_table(spark, tmp_path):
+    folder = write_tables(tmp_path, customers=[{"customer_id": 1, "date_of_birth": date(1582, 10, 10)}])
+    database = embedded_database(spark)
+    [outcome] = load_into_database(Extracts(spark, folder), database, ["customers"])
+    assert (outcome.status, "October 1582" in outcome.error, database.exists("customers")) == ("failed", True, False)
+
+
+def test_only_the_wanted_rows_leave_the_database(spark, database):
+    rows = [(1, "b", 1), (2, None, 1), (3, "a", None), (4, "a", 5), (5, "a", 5), (6, "a", 9), (7, "a", 0)]
+    database.replace("customers", small_table(spark, rows, "customer_id long, name string, n int"), "customer_id")
+    selection, everyone = Selection(order=[Order("name"), Order("n", descending=True)]), database.read("customers")
+    first = database.first_rows("customers", everyone.where("customer_id < 7"), selection.descending(CUSTOMERS), 5)
+    assert [row.customer_id for row in first.collect()] == [6, 4, 5, 3, 1]
+    beyond_its_sql = Selection("hash(customer_id) = hash(4L)", Order("n"), limit=1)
+    assert [row.customer_id for row in beyond_its_sql.apply(CUSTOMERS, everyone, database).collect()] == [4]
+    with Steps() as steps:
+        held = database.rows_with_keys("customers", spark.range(6, 9).toDF("customer_id"), "customer_id", steps)
+        assert sorted(held.collect()) == rows[5:]

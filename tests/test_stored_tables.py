@@ -123,8 +123,10 @@ def test_appends_may_overtake_each_other(reopen, rows):
     assert contents(reopen(keys=())) == {"a": 1, "b": 1, "c": 1}
 
 
-def test_only_folders_of_the_same_run_are_discarded(reopen, rows):
+def test_only_folders_of_the_same_run_are_discarded(reopen, rows, monkeypatch):
     reopen().replace(rows(a=1), "earlier-run")
+    # A new application knows nothing of what earlier ones wrote.
+    monkeypatch.setattr(stored, "_own_folders", {})
     table = reopen()
     table.replace(rows(a=2))
     table.replace(rows(a=3))
@@ -166,3 +168,11 @@ def test_concurrent_jobs_inherit_the_callers_properties(spark):
     spark.sparkContext.setLocalProperty("owner", "caller")
     seen = concurrently(spark, lambda number: (number, spark.sparkContext.getLocalProperty("owner")), range(3))
     assert seen == [(0, "caller"), (1, "caller"), (2, "caller")]
+
+
+def test_plain_sql_reads_what_the_table_holds(spark, reopen, rows):
+    table = reopen()
+    table.replace(rows(a=1, b=1, c=1))
+    table.upsert(rows(a=2, d=2).withColumn("added", F.lit("x")))
+    table.remove(rows(b=None, d=None))
+    assert sorted(spark.sql(table.as_sql()).collect()) == [("a", 2, "x"), ("c", 1, None)]

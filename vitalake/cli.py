@@ -15,9 +15,10 @@ from vitalake.loading.destinations import export_tables, load_into_database
 from vitalake.loading.extract import Mode, Source, load_tables
 from vitalake.loading.log import LOADED, TableLoad, record_load
 from vitalake.loading.reconcile import IN_STEP, REPAIRED, reconcile_tables
+from vitalake.loading.removal import ErasureIncomplete, erase_customers
 from vitalake.loading.selection import Selection, selections_from
 from vitalake.loading.summaries import preview
-from vitalake.plans.build import build_models, describe_models, open_models
+from vitalake.plans.build import MARTS, build_models, describe_models, mart_table, open_models
 from vitalake.refresh import check_warehouse, worsened_checks
 from vitalake.session import build_session
 from vitalake.sources.database import Database
@@ -30,17 +31,20 @@ from vitalake.streaming.runner import catch_up
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Load source tables into a warehouse's raw layer."""
+    """Load source tables into a warehouse's raw layer, and publish them."""
     warehouse = Warehouse(spark, options.warehouse)
     outcomes = load_tables(_source(spark, options), warehouse, options.tables, options.mode, options.selections)
     record_load(warehouse, outcomes)
+    warehouse.publish_raw_tables()
     return _report(outcomes)
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write source tables to files, as one numbered load."""
     files = FileExport(spark, options.output, options.format)
-    return _report(export_tables(_source(spark, options), files, options.load_id, options.tables, options.selections))
+    exported = export_tables(_source(spark, options), files, options.load_id, options.tables, options.selections)
+    print(f"load_id={exported.load_id}")
+    return _report(exported.outcomes)
 
 
 def push(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -68,6 +72,14 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report(outcomes, good=(IN_STEP, REPAIRED))
 
 
+def erase(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Erase customers with their checkups and readings, and keep later loads from bringing them back."""
+    warehouse = Warehouse(spark, options.warehouse)
+    marts = [mart for name in MARTS if (mart := mart_table(warehouse, name)).exists()]
+    erase_customers(warehouse, spark.read.parquet(options.customers), marts).show()
+    return True
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Fold the raw tables' changes into complete copies, and print the folders that are no longer read."""
     for folder in Warehouse(spark, options.warehouse).compact_raw_tables():
@@ -165,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     exporting = add(export, source, selected)
     exporting.add_argument("--output", required=True, help="the export folder")
-    exporting.add_argument("--load-id", required=True, type=int)
+    exporting.add_argument("--load-id", type=int, help="default: one above the highest in the folder")
     exporting.add_argument("--format", choices=list(FORMATS), default="parquet")
 
     pushing = add(push, source, selected, merging)
@@ -176,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     add(show, warehouse)
     reconciling = add(reconcile, source, selected, warehouse)
     reconciling.add_argument("--repair", action="store_true", help="take over the source's state, deletions included")
+    add(erase, warehouse).add_argument("--customers", required=True, help="a Parquet table with their customer_id")
     add(compact, warehouse)
     add(build, warehouse, dated)
     checking = add(check, warehouse, dated)
@@ -184,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = add(stream, warehouse)
     streaming.add_argument("job", choices=list(LIVE_JOBS))
     streaming.add_argument("--landing", help="where files arrive; default: streams/<job>_landing in the warehouse")
-    streaming.add_argument("--max-files", type=int, help="files per table and micro-batch; default: all")
+    streaming.add_argument("--max-files", type=int, help="files per table and micro-batch; default: 8 GB of them")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: stop")
 
     running = add(run, dated)
@@ -200,6 +213,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return 0 if options.command(build_session(), options) else 1
-    except FileNotFoundError as missing:
-        print(missing, file=sys.stderr)
+    except (FileNotFoundError, ErasureIncomplete) as problem:
+        print(problem, file=sys.stderr)
         return 1

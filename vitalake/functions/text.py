@@ -1,4 +1,4 @@
-"""Cleaning of names, addresses and notes."""
+"""Cleaning of names, addresses and notes, and quoting."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,11 @@ def lower_letters(text: Column) -> Column:
 def normalize(text: Column) -> Column:
     """The form in which emails, names and coded values are compared."""
     return lower_letters(trim_spaces(text))
+
+
+def sql_literal(value: str | float) -> str:
+    """A value as it is written in Spark SQL."""
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    return repr(value)

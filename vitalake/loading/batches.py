@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from vitalake.operators.keyed import latest_per_key, upsert
+from vitalake.operators.narrowing import narrow_to
 from vitalake.tables import BATCH, SOURCE_TABLES, Tables
 
 
@@ -36,7 +37,7 @@ def as_if_merged(start: Tables, batches: Tables) -> Tables:
 
 def resent_rows(start: DataFrame, batches: DataFrame, key: str) -> DataFrame:
     """The rows of ``start`` whose key some batch holds. Repeats are dropped first, so none crowds the join."""
-    return start.join(batches.select(key).distinct(), key, "left_semi")
+    return narrow_to(start, batches, [key]).join(batches.select(key).distinct(), key, "left_semi")
 
 
 def as_struct(columns: Iterable[str], name: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitalake.loading.batches import as_struct, batch_label, batch_numbers, resent_rows
 from vitalake.operators.frames import materialize, union_all
 from vitalake.sources.stored import StoredTable
-from vitalake.tables import BATCH, SourceTable
+from vitalake.tables import BATCH, VERSION, SourceTable
 
 
 def past_mark(table: SourceTable, stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def judge_batches(table: SourceTable, start: DataFrame, batches: DataFrame) -> D
 
     Whichever rows of a batch are taken, the mark afterwards is the greater of the old mark and the batch's
     greatest cursor. All marks thus follow from one maximum per batch, without loading anything, and those
-    few rows can be ordered in one task and broadcast.
+    few rows can be ordered in one task.
     """
     peaks = union_all([start.select(table.cursor), batches.select(BATCH, table.cursor)])
     earlier = Window.orderBy(F.asc_nulls_first(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
@@ -39,15 +39,15 @@ def judge_batches(table: SourceTable, start: DataFrame, batches: DataFrame) -> D
         .select(BATCH, F.max("peak").over(earlier).alias("mark"))
     )
     taken = F.expr(f"mark IS NULL OR coalesce({table.cursor} >= mark, false)")
-    return batches.distinct().join(F.broadcast(marks), BATCH).withColumn("taken", taken)
+    return batches.distinct().join(marks, BATCH).withColumn("taken", taken)
 
 
 def load_batches_by_cursor(table: SourceTable, stored: StoredTable, batches: DataFrame) -> DataFrame:
     """Upsert the taken rows batch after batch, and return one report row per batch."""
     start = stored.read()
-    judged = materialize(judge_batches(table, start, batches))
+    judged = materialize(judge_batches(table, start, batches), partition_by=[BATCH])
     for number in batch_numbers(judged):
-        taken = judged.where(f"taken AND {BATCH} = {number}").drop(BATCH, "mark", "taken")
+        taken = judged.where(f"taken AND {BATCH} = {number}").drop("mark", "taken").withColumnRenamed(BATCH, VERSION)
         stored.upsert(taken, f"cursor-{batch_label(number)}")
 
     first_takes = judged.where("taken").groupBy(table.key).agg(F.min(BATCH).alias(BATCH))

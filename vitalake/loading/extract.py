@@ -14,9 +14,10 @@ from vitalake.loading.log import FAILED, LOADED, SKIPPED, TableLoad, record_load
 from vitalake.loading.merge import merge_rows, replace_rows
 from vitalake.loading.selection import Selection, select_rows
 from vitalake.session import concurrently
+from vitalake.sources.database import UnstorableValue
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import Warehouse
-from vitalake.tables import BATCH, SOURCE_TABLES, SourceTable
+from vitalake.tables import BATCH, SOURCE_TABLES, VERSION, SourceTable
 
 
 class Source(Protocol):
@@ -26,13 +27,16 @@ class Source(Protocol):
 
 
 class LatestBatchRows:
-    """A source whose tables are the net effect of the later extracts: each key's row from its last batch."""
+    """A source whose tables are the net effect of the later extracts: each key's row from its last batch.
+
+    That batch's number comes along as ``VERSION``.
+    """
 
     def __init__(self, extracts: Extracts):
         self._extracts = extracts
 
     def read(self, name: str) -> DataFrame:
-        return latest_rows(self._extracts.batches(name), SOURCE_TABLES[name].key).drop(BATCH)
+        return latest_rows(self._extracts.batches(name), SOURCE_TABLES[name].key).withColumnRenamed(BATCH, VERSION)
 
 
 class Mode(StrEnum):
@@ -63,8 +67,12 @@ def load_tables(
         stored, rows = warehouse.raw(table.name), source.read(table.name)
         if mode == Mode.INCREMENTAL and stored.exists():
             rows = past_mark(table, stored.read(), rows)
-        write = replace_rows if mode == Mode.REPLACE else merge_rows
-        return write(table.name, stored, select_rows(table, rows, selections))
+        rows = warehouse.without_erased(table.name, select_rows(table, rows, selections, source))
+        if mode != Mode.REPLACE:
+            return merge_rows(table.name, stored, rows)
+        outcome = replace_rows(table.name, stored, rows)
+        stored.discard_superseded()
+        return outcome
 
     return for_each_table(warehouse.spark, names, load)
 
@@ -86,7 +94,7 @@ def _attempt(load: Callable[[SourceTable], TableLoad], name: str) -> TableLoad:
         return load(SOURCE_TABLES[name])
     except Py4JJavaError as failure:
         return TableLoad(name, FAILED, error=failure.java_exception.toString().splitlines()[0])
-    except (PySparkException, OSError) as failure:
+    except (PySparkException, OSError, UnstorableValue) as failure:
         return TableLoad(name, FAILED, error=f"{type(failure).__name__}: {failure}".splitlines()[0])
 
 

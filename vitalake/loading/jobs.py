@@ -9,20 +9,20 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.loading.batches import latest_rows, resent_rows
 from vitalake.loading.cursor import load_batches_by_cursor, missed_changes
 from vitalake.loading.destinations import export_tables, load_into_database
 from vitalake.loading.extract import LatestBatchRows, Mode, load_and_record, require_loaded, start_raw_layer
 from vitalake.loading.history import change_audit, version_history
 from vitalake.loading.log import LOADED
 from vitalake.loading.reconcile import differences
+from vitalake.loading.removal import remove_deleted
 from vitalake.loading.selection import IN_ORDER, NEWEST_ROWS, RECENT_CHECKUPS, Selection, file_positions
 from vitalake.loading.summaries import load_summaries, preview, spot_check, table_summaries
 from vitalake.operators.frames import union_all
 from vitalake.session import concurrently, new_folder
 from vitalake.sources.database import Database, embedded_database
 from vitalake.sources.exports import LOAD_ID, FileExport
-from vitalake.sources.extracts import Extracts
+from vitalake.sources.extracts import Extracts, Snapshots
 from vitalake.sources.warehouse import Warehouse, open_raw
 from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, SODIUM, SOURCE_TABLES, SourceTable
 
@@ -56,12 +56,13 @@ def merge_with_new_column(spark: SparkSession, data_dir: str, output: str | None
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace every raw table by its latest extract, and count the keys that came and went."""
+    """Replace every raw table by its latest extract, and count the keys that came and went.
+
+    No table or name shows an earlier row afterwards. Files that an earlier application wrote stay on disk, unread.
+    """
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
     start_raw_layer(extracts, warehouse)
     report = load_and_record(LatestBatchRows(extracts), warehouse, mode=Mode.REPLACE)
-    for name in SOURCE_TABLES:
-        warehouse.raw(name).discard_superseded()
     return report.selectExpr(
         "table_name",
         "row_count - inserted + removed AS rows_before",
@@ -77,7 +78,8 @@ def incremental_cursor_load(spark: SparkSession, data_dir: str, output: str | No
     start_raw_layer(extracts, warehouse)
 
     def load(table: SourceTable) -> DataFrame:
-        return load_batches_by_cursor(table, warehouse.raw(table.name), extracts.batches(table.name))
+        batches = warehouse.without_erased(table.name, extracts.batches(table.name))
+        return load_batches_by_cursor(table, warehouse.raw(table.name), batches)
 
     return union_all(concurrently(spark, load, SOURCE_TABLES.values()))
 
@@ -124,9 +126,10 @@ def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None
 
     def round_trip(table: SourceTable) -> DataFrame:
         source, batches = extracts.read(table.name), extracts.batches(table.name)
-        numbered_like_first = batches.where(f"{BATCH} = {FIRST_LOAD}").select(*source.columns)
-        export.write(table.name, source.union(numbered_like_first), FIRST_LOAD)
-        export.write_many(table.name, batches.withColumn(LOAD_ID, F.col(BATCH)))
+        numbered_like_first = batches.where(f"{BATCH} = {FIRST_LOAD}")
+        first = source if numbered_like_first.isEmpty() else union_all([source, numbered_like_first])
+        export.write_many(table.name, first.withColumn(LOAD_ID, F.lit(FIRST_LOAD)))
+        export.write_many(table.name, batches.where(f"{BATCH} != {FIRST_LOAD}").withColumn(LOAD_ID, F.col(BATCH)))
         return export.read(table.name, table.schema)
 
     return load_summaries(dict(zip(SOURCE_TABLES, concurrently(spark, round_trip, SOURCE_TABLES.values()))))
@@ -134,20 +137,37 @@ def export_parquet(spark: SparkSession, data_dir: str, output: str | None = None
 
 def _export_as_text(spark: SparkSession, data_dir: str, output: str | None, file_format: str) -> DataFrame:
     export = FileExport(spark, output or new_folder(spark, "export"), file_format)
-    require_loaded(export_tables(Extracts(spark, data_dir), export, FIRST_LOAD))
-    return spot_check({name: export.read(name, table.schema) for name, table in SOURCE_TABLES.items()})
+    load_id, outcomes = export_tables(Extracts(spark, data_dir), export)
+    require_loaded(outcomes)
+    return spot_check({name: export.read(name, table.schema, load_id) for name, table in SOURCE_TABLES.items()})
 
 
 def export_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export all six tables as JSON Lines, and return a spot check of every row as read back."""
+    """Export all six tables as a new load of JSON Lines, and return a spot check of every row as read back."""
     return _export_as_text(spark, data_dir, output, "jsonl")
 
 
 def export_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export all six tables as CSV, and return a spot check of every row as read back."""
+    """Export all six tables as a new load of CSV files, and return a spot check of every row as read back."""
     return _export_as_text(spark, data_dir, output, "csv")
 
 
+def recurring_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "jsonl"
+) -> DataFrame:
+    """Export the source tables and then their later snapshots into one folder, and describe both loads' files."""
+    extracts, export = Extracts(spark, data_dir), FileExport(spark, output or new_folder(spark, "export"), file_format)
+    runs = [(source, export_tables(source, export)) for source in (extracts, Snapshots(extracts))]
+    summaries = []
+    for number, (source, (load_id, outcomes)) in enumerate(runs, 1):
+        require_loaded(outcomes)
+        schemas = {name: source.read(name).schema.toDDL() for name in SOURCE_TABLES}
+        files = {name: export.read(name, schema, load_id).drop(LOAD_ID) for name, schema in schemas.items()}
+        run = (f"{number} AS run_no", "table_name", f"bigint({load_id}) AS load_id")
+        summaries.append(table_summaries(files).selectExpr(*run, "row_count", "null_cells", "min_key", "max_key"))
+    return union_all(summaries)
+
+
 def database_merge_load(spark: SparkSession, data_dir: str, destination: Database | None = None) -> DataFrame:
     """Load customers into a database, merge their later extracts there, and return the database's table.
 
@@ -187,11 +207,29 @@ def cursor_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare_with_batches(spark, data_dir, missed_changes)
 
 
-def snapshot_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys on which a raw layer with all batches merged disagrees with the source tables' snapshot."""
+def merged_warehouse(extracts: Extracts, folder: str | None) -> Warehouse:
+    """The warehouse in ``folder``. Tables that it lacks are first loaded, with all their later extracts merged."""
+    warehouse = Warehouse(extracts.spark, folder)
+    if missing := [name for name in SOURCE_TABLES if not warehouse.raw(name).exists()]:
+        for source in (extracts, LatestBatchRows(extracts)):
+            load_and_record(source, warehouse, missing)
+    return warehouse
+
+
+def snapshot_differences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List the keys on which a warehouse disagrees with the source's later snapshot: deleted, edited and new rows."""
+    extracts = Extracts(spark, data_dir)
+    raw, snapshots = merged_warehouse(extracts, output).raw_tables(), Snapshots(extracts)
+    return union_all(differences(table, snapshots.read(name), raw[name]) for name, table in SOURCE_TABLES.items())
+
+
+def source_deletions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Remove from a warehouse's raw tables the keys that the source's later snapshot lacks, and list them."""
+    extracts = Extracts(spark, data_dir)
+    warehouse, snapshots = merged_warehouse(extracts, output), Snapshots(extracts)
+    warehouse.publish_raw_tables()
 
-    def compare(table: SourceTable, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
-        # A key that no batch holds cannot differ.
-        return differences(table, resent_rows(snapshot, batches, table.key), latest_rows(batches, table.key))
+    def remove(table: SourceTable) -> DataFrame:
+        return remove_deleted(table, warehouse.raw(table.name), snapshots.read(table.name))
 
-    return _compare_with_batches(spark, data_dir, compare)
+    return union_all(concurrently(spark, remove, SOURCE_TABLES.values()))

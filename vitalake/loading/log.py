@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.operators.frames import small_table
-from vitalake.sources.warehouse import LOGS, Warehouse
+from vitalake.sources.warehouse import LOAD_LOG, LOGS, Warehouse
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
@@ -35,10 +35,10 @@ def record_load(warehouse: Warehouse, outcomes: Iterable[TableLoad]) -> DataFram
     """Append the outcomes to the log under a new load id, and return them as logged."""
     load_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     entries = small_table(warehouse.spark, [(load_id, *outcome) for outcome in outcomes], _SCHEMA)
-    warehouse.table(LOGS, "loads").append(entries)
+    warehouse.table(LOGS, LOAD_LOG).append(entries)
     return load_log(warehouse).where(F.col("load_id") == load_id)
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
     """One row per load and table. Load ids start with the time of the load, in UTC."""
-    return warehouse.table(LOGS, "loads").read()
+    return warehouse.table(LOGS, LOAD_LOG).read()

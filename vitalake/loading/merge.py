@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from vitalake.loading.batches import batch_label, batch_numbers, one_batch
 from vitalake.loading.log import LOADED, TableLoad
 from vitalake.operators.differences import IS_NEW, IS_UPDATED, changed_rows
-from vitalake.operators.frames import named
+from vitalake.operators.frames import Steps, named
 from vitalake.sources.stored import StoredTable
+from vitalake.tables import BATCH, VERSION
 
 LARGE_MERGE = 0.25
 """A merge that changes more than this share of the table's rows is compacted at once."""
@@ -26,6 +27,12 @@ def replace_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     return TableLoad(name, LOADED, count, inserted=count - kept, removed=size - kept)
 
 
+def changes_to(stored: StoredTable, rows: DataFrame) -> DataFrame:
+    """The ``changed_rows`` of a stored table. Rows with a ``VERSION`` never replace those of a later batch."""
+    versioned = rows if VERSION in rows.columns else rows.withColumn(VERSION, F.lit(None).cast("int"))
+    return changed_rows(stored.read_versioned(), versioned, stored.keys, VERSION)
+
+
 def merge_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     """Upsert ``rows``, which must hold each key once. Nothing is deleted, and new columns widen the table.
 
@@ -36,7 +43,7 @@ def merge_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
         return replace_rows(name, stored, rows)
     before, written = stored.read(), Observation()
     tallies = {"inserted": F.count_if(IS_NEW), "updated": F.count_if(IS_UPDATED), "changed": F.count("*")}
-    stored.upsert(changed_rows(before, rows, stored.keys).observe(written, *named(tallies)).drop(IS_NEW, IS_UPDATED))
+    stored.upsert(changes_to(stored, rows).observe(written, *named(tallies)).drop(IS_NEW, IS_UPDATED))
     inserted, updated, changed = (written.get[tally] for tally in tallies)
     size = before.count()
     if changed > LARGE_MERGE * size:
@@ -51,6 +58,9 @@ def merge_batch_by_batch(stored: StoredTable, batches: DataFrame) -> list[int]:
     therefore continues with the first unfinished batch, and ends as an unbroken one would.
     """
     pending = [number for number in batch_numbers(batches) if not stored.holds(batch_label(number))]
-    for number in pending:
-        stored.upsert(one_batch(batches, number), batch_label(number))
+    if pending:
+        with Steps() as steps:
+            by_batch = steps.save(batches.where(F.col(BATCH) >= pending[0]), partition_by=[BATCH])
+            for number in pending:
+                stored.upsert(one_batch(by_batch, number).withColumn(VERSION, F.lit(number)), batch_label(number))
     return pending

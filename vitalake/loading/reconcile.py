@@ -30,16 +30,22 @@ def reconcile_tables(
     """Compare the named tables, or all loaded ones, and store the keys at fault as ``<table>_differences``.
 
     An outcome counts the rows that have to be inserted, updated and removed; with ``repair`` they then are.
+    ``selections`` say which rows should be there and up to date. Only a key that the whole source lacks is deleted.
     """
 
     def reconcile(table: SourceTable) -> TableLoad:
-        stored, rows = warehouse.raw(table.name), select_rows(table, source.read(table.name), selections)
-        found = warehouse.store(f"{table.name}_differences", differences(table, rows, stored.read()), QUALITY)
+        stored, whole = warehouse.raw(table.name), source.read(table.name)
+        rows = warehouse.without_erased(table.name, select_rows(table, whole, selections, source))
+        found = differences(table, rows, stored.read())
+        if table.name in (selections or {}):
+            unselected = whole.select(F.col(table.key).alias("row_id"), F.lit(ONLY_IN_WAREHOUSE).alias("difference"))
+            found = found.join(unselected, ["row_id", "difference"], "left_anti").select(*found.columns)
+        found = warehouse.store(f"{table.name}_differences", found, QUALITY)
         kinds = {"inserted": ONLY_IN_SOURCE, "updated": DIFFERENT, "removed": ONLY_IN_WAREHOUSE}
         counts = found.agg(*(F.count_if(F.col("difference") == kind) for kind in kinds.values())).first()
         status = OUT_OF_STEP if any(counts) else IN_STEP
         if repair and status == OUT_OF_STEP:
-            _take_over(table, stored, rows, found)
+            _take_over(table, stored, whole, found)
             status = REPAIRED
         return TableLoad(table.name, status, **dict(zip(kinds, counts)))
 
@@ -58,4 +64,4 @@ def _take_over(table: SourceTable, stored: StoredTable, source: DataFrame, found
     """Bring the keys in the ``found`` differences to their state at the source, dropping those that it lacks."""
     keys = found.select(F.col("row_id").alias(table.key))
     stored.upsert(source.join(keys, table.key, "left_semi"))
-    stored.upsert(keys.join(stored.last_changes(), table.key, "left_anti"), remove_where=F.lit(True))
+    stored.remove(keys.join(stored.last_changes(), table.key, "left_anti"))

@@ -1,12 +1,13 @@
 """Optional per-table settings that narrow or order an extract."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.operators.frames import union_all
+from vitalake.sources.database import Database
 from vitalake.tables import CHECKUPS, CUSTOMERS, READING_TABLES, SOURCE_TABLES, SourceTable, Tables
 
 
@@ -20,19 +21,28 @@ class Order:
 
 @dataclass(frozen=True)
 class Selection:
-    """Keep the rows that meet the SQL condition ``where``, sort them, and take the first ``limit``."""
+    """Keep the rows that meet the SQL condition ``where``, sort them by one order or several, and take ``limit``."""
 
     where: str | None = None
-    order: Order | None = None
+    order: Order | Sequence[Order] = ()
     limit: int | None = None
 
-    def apply(self, table: SourceTable, rows: DataFrame) -> DataFrame:
+    def descending(self, table: SourceTable) -> dict[str, bool]:
+        """The columns to sort by, the key last, each with whether it descends."""
+        orders = [self.order] if isinstance(self.order, Order) else self.order or [Order()]
+        columns = {order.column or table.cursor: order.descending for order in orders}
+        columns.setdefault(table.key, False)
+        return columns
+
+    def apply(self, table: SourceTable, rows: DataFrame, source: object = None) -> DataFrame:
+        """If the ``source`` of ``rows`` is a database, it is asked to hand over no more rows than the limit."""
         if self.where:
             rows = rows.where(self.where)
+        if self.limit and isinstance(source, Database):
+            rows = source.first_rows(table.name, rows, self.descending(table), self.limit)
         if self.order or self.limit is not None:
-            order = self.order or Order()
-            direction = F.desc_nulls_last if order.descending else F.asc_nulls_last
-            rows = rows.orderBy(direction(order.column or table.cursor), table.key)
+            directions = self.descending(table).items()
+            rows = rows.orderBy(*((F.desc_nulls_last if down else F.asc_nulls_last)(name) for name, down in directions))
         return rows if self.limit is None else rows.limit(self.limit)
 
 
@@ -56,23 +66,25 @@ def selections_from(settings: Mapping[str, Mapping]) -> dict[str, Selection]:
     """Selections from plain settings, such as ``{"customers": {"order": {"descending": True}, "limit": 10}}``."""
     if unknown := settings.keys() - SOURCE_TABLES.keys():
         raise ValueError(f"These are not source tables: {', '.join(sorted(unknown))}.")
-    return {
-        name: Selection(**{**fields, "order": Order(**fields["order"]) if "order" in fields else None})
-        for name, fields in settings.items()
-    }
+
+    def orders(given: Mapping | Sequence[Mapping]) -> list[Order]:
+        return [Order(**fields) for fields in ([given] if isinstance(given, Mapping) else given)]
+
+    return {name: Selection(**{**own, "order": orders(own.get("order", []))}) for name, own in settings.items()}
 
 
-def select_rows(table: SourceTable, rows: DataFrame, selections: Mapping[str, Selection] | None) -> DataFrame:
+def select_rows(
+    table: SourceTable, rows: DataFrame, selections: Mapping[str, Selection] | None, source: object = None
+) -> DataFrame:
     """Apply the table's entry in ``selections``, if it has one."""
-    return (selections or {}).get(table.name, Selection()).apply(table, rows)
+    return (selections or {}).get(table.name, Selection()).apply(table, rows, source)
 
 
 def file_positions(tables: Tables) -> DataFrame:
     """Key, cursor and position of every row when each table's Parquet files are read in sequence.
 
     A row's position is its index in its file plus the sizes of the files before it, so numbering a sorted
-    table takes no second sort. Only one row per file is broadcast, which is less than the file listing that
-    Spark already holds. The tables must be plain scans of files written by one job.
+    table takes no second sort. The tables must be plain scans of files written by one job.
     """
     rows = union_all(
         stored.selectExpr(
@@ -87,6 +99,6 @@ def file_positions(tables: Tables) -> DataFrame:
     sequence = Window.partitionBy("table_name").orderBy(F.length("file_name"), "file_name")
     files = rows.groupBy("table_name", "file_name").count()
     starts = files.withColumn("first_position", F.sum("count").over(sequence) - F.col("count") + 1)
-    return rows.join(F.broadcast(starts), ["table_name", "file_name"]).selectExpr(
+    return rows.join(starts, ["table_name", "file_name"]).selectExpr(
         "table_name", "row_id", "sort_time", "first_position + row_index AS row_position"
     )

@@ -1,7 +1,4 @@
-"""Comparing two copies of a keyed table by hashes of their rows.
-
-A row is only ever held against the row with its key, so an edit goes unnoticed with a chance of one in 2^64.
-"""
+"""Comparing two copies of a keyed table."""
 
 from collections.abc import Sequence
 
@@ -10,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import join_null_safe
+from vitalake.operators.narrowing import narrow_to
 
 IS_NEW, IS_UPDATED = "_is_new", "_is_updated"
 
@@ -21,31 +19,32 @@ def row_hash(rows: DataFrame, like: DataFrame) -> Column:
     return F.expr(f"xxhash64({', '.join(f'isnull({value}), {value}' for value in values)})")
 
 
-def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str | None = None) -> DataFrame:
     """The ``incoming`` rows that would alter ``stored``, marked with ``IS_NEW`` and ``IS_UPDATED``.
 
-    A row that is neither only fills a column that ``stored`` lacks. Both tables must hold each key once. Each is
-    read once, and of ``stored`` only keys and hashes are shuffled.
+    Values are compared exactly, and only the stored rows with an incoming key are shuffled. Both tables must hold
+    each key once. ``version`` names a column of both that is not compared: a row never replaces one with a higher
+    version, and without one of its own it keeps the stored one. A row with neither mark only raises its version or
+    fills a column that ``stored`` lacks.
     """
-    # In the wider of each column's two types, so that a finer value is not rounded to the stored one.
-    widened = union_all([stored, incoming]).select(*(f"`{name}`" for name in stored.columns))
-    held = stored.select(*keys, row_hash(stored, like=widened).alias("_held"))
-    marks = {IS_NEW: F.isnull("_held"), IS_UPDATED: F.expr("coalesce(_held != _offered, false)")}
-    gains = [f"`{name}` IS NOT NULL" for name in incoming.columns if name not in stored.columns]
-    return (
-        incoming.withColumn("_offered", row_hash(incoming, like=widened))
-        .transform(join_null_safe, held, keys, "left")
-        .withColumns(marks)
-        .where(" OR ".join([*marks, *gains]))
-        .drop("_held", "_offered")
-    )
+    held = narrow_to(stored, incoming, keys).select(*keys, F.struct("*").alias("_held"))
+    offered = {name: f"`{name}`" for name in incoming.columns}
+    same = " AND ".join(f"_held.`{name}` <=> {offered.get(name, 'NULL')}" for name in stored.columns if name != version)
+    marks = {IS_NEW: F.isnull("_held"), IS_UPDATED: F.expr(f"_held IS NOT NULL AND NOT ({same})")}
+    reasons = [*marks, *(f"`{name}` IS NOT NULL" for name in incoming.columns if name not in stored.columns)]
+    marked = join_null_safe(incoming, held, keys, "left").withColumns(marks)
+    if version:
+        marked = marked.where(f"({version} < _held.{version}) IS NOT true")
+        marked = marked.withColumn(version, F.coalesce(version, f"_held.{version}"))
+        reasons.append(f"{version} IS DISTINCT FROM _held.{version}")
+    return marked.where(" OR ".join(reasons)).drop("_held")
 
 
 def differing_keys(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """The keys on which two tables disagree, each with ``in_original`` and ``in_copy``.
 
     Both must hold each key once, and only the columns of ``original`` count. Each table is read once, and only
-    keys and hashes are shuffled. Equal rows cancel each other out.
+    keys and hashes are shuffled. Equal rows cancel each other out; an edit does so with a chance of one in 2^64.
     """
     return (
         union_all(

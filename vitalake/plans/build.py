@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vitalake.operators.frames import small_table, union_all
 from vitalake.plans.customers import DIMENSION, customer_dimension
 from vitalake.plans.risk_profile import RISK_PROFILE, risk_profile
-from vitalake.plans.staging import stage, view_name, with_run_timestamp
+from vitalake.plans.staging import stage, staging_sql, view_name, with_run_timestamp
 from vitalake.sources.stored import StoredTable
-from vitalake.sources.warehouse import ANALYTICS, Warehouse
+from vitalake.sources.warehouse import ANALYTICS, RAW, STAGING, Warehouse
 from vitalake.tables import CUSTOMERS, SOURCE_TABLES, SourceTable, Tables
 
 MARTS = {DIMENSION: customer_dimension, RISK_PROFILE: risk_profile}
@@ -22,50 +22,51 @@ def staging_models(raw: Tables, as_of: date) -> dict[str, DataFrame]:
 
 
 def publish_staging_view(table: SourceTable, raw: Tables | Warehouse, as_of: date) -> DataFrame:
-    """Register a table's staging model as a session view, computed anew on every read.
+    """Register a table's staging model as a view, computed anew on every read, and return its present rows.
 
-    A view over a warehouse follows that warehouse's later loads. A view over a folder of extracts sees
-    added files after ``REFRESH TABLE``.
+    A view over a warehouse follows its later loads, whichever job makes them. A view over a folder of extracts is
+    known to this session only, and sees added files after ``REFRESH TABLE``.
     """
-
-    def model(rows: DataFrame) -> DataFrame:
-        return with_run_timestamp(stage(table, rows, as_of))
-
-    if isinstance(raw, Warehouse):
-        return raw.raw(table.name).publish(view_name(table), model)
-    view = model(raw[table.name])
-    view.createOrReplaceTempView(view_name(table))
-    return view
+    is_stored = isinstance(raw, Warehouse)
+    rows = raw.publish_raw(table.name) if is_stored else raw[table.name]
+    model = with_run_timestamp(stage(table, rows, as_of))
+    if is_stored:
+        query = staging_sql(table, rows, raw.published_name(RAW, table.name), as_of)
+        raw.publish_query(STAGING, view_name(table), query, model.columns)
+    else:
+        model.createOrReplaceTempView(view_name(table))
+    return model
 
 
 def mart_table(warehouse: Warehouse, name: str) -> StoredTable:
     return warehouse.table(ANALYTICS, name, [CUSTOMERS.key])
 
 
+def publish_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.publish(ANALYTICS, name, [CUSTOMERS.key])
+
+
 def store_mart(name: str, raw: Tables, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Build one of ``MARTS`` in full, replacing any earlier build, and return the stored rows."""
-    mart = mart_table(warehouse, name)
-    mart.replace(with_run_timestamp(MARTS[name](raw, as_of)))
-    return mart.publish(name)
+    mart_table(warehouse, name).replace(with_run_timestamp(MARTS[name](raw, as_of)))
+    return publish_mart(warehouse, name)
 
 
-def build_models(warehouse: Warehouse, as_of: date, raw: Tables | None = None) -> dict[str, DataFrame]:
-    """Publish all eight models under their names, from the warehouse's raw layer unless ``raw`` is given.
+def build_models(warehouse: Warehouse, as_of: date, raw: Tables | Warehouse | None = None) -> dict[str, DataFrame]:
+    """Publish all eight models under their names, from the warehouse's own raw layer unless ``raw`` is given.
 
     The dimension is stored before the risk profile, so a reader never meets a profile of an unknown customer.
     """
-    models = {
-        view_name(table): publish_staging_view(table, warehouse if raw is None else raw, as_of)
-        for table in SOURCE_TABLES.values()
-    }
-    raw = warehouse.raw_tables() if raw is None else raw
-    return models | {name: store_mart(name, raw, warehouse, as_of) for name in MARTS}
+    raw = warehouse if raw is None else raw
+    models = {view_name(table): publish_staging_view(table, raw, as_of) for table in SOURCE_TABLES.values()}
+    tables = raw.raw_tables() if isinstance(raw, Warehouse) else raw
+    return models | {name: store_mart(name, tables, warehouse, as_of) for name in MARTS}
 
 
 def open_models(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
     """Make the models of a warehouse that another session built queryable by name, without rebuilding them."""
     views = {view_name(table): publish_staging_view(table, warehouse, as_of) for table in SOURCE_TABLES.values()}
-    return views | {name: mart_table(warehouse, name).publish(name) for name in MARTS}
+    return views | {name: publish_mart(warehouse, name) for name in MARTS}
 
 
 def describe_models(raw: Tables, models: Tables) -> DataFrame:

@@ -31,7 +31,9 @@ from vitalake.tables import (
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table: SourceTable, as_of: date = REPORTING_DATE) -> DataFrame:
-    return publish_staging_view(table, open_raw(spark, data_dir), as_of).drop(RUN_TIMESTAMP)
+    warehouse = Warehouse(spark, data_dir)
+    raw = warehouse if warehouse.has_raw_layer() else Extracts(spark, data_dir)
+    return publish_staging_view(table, raw, as_of).drop(RUN_TIMESTAMP)
 
 
 def stg_customers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -135,9 +137,13 @@ def clinical_risk_profile(
 def build_all_models(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
-    """Publish the six staging views and both marts, and report the size of each."""
-    raw = open_raw(spark, data_dir)
-    return describe_models(raw, build_models(Warehouse(spark, output), as_of, raw))
+    """Publish the six staging views and both marts, and report the size of each. A warehouse is built in place."""
+    source = Warehouse(spark, data_dir)
+    if source.has_raw_layer():
+        models = build_models(Warehouse(spark, output or data_dir), as_of, source)
+    else:
+        models = build_models(Warehouse(spark, output), as_of, Extracts(spark, data_dir))
+    return describe_models(open_raw(spark, data_dir), models)
 
 
 def measurement_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

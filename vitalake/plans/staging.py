@@ -203,6 +203,15 @@ def stage(table: SourceTable, rows: DataFrame, as_of: date) -> DataFrame:
     return stage_readings(table, rows)
 
 
+def staging_sql(table: SourceTable, rows: DataFrame, raw_name: str, as_of: date) -> str:
+    """The published model as a query over the relation ``raw_name``, which has the columns of ``rows``."""
+    # PySpark has no public way to turn a Column into SQL.
+    columns = stage(table, rows, as_of)._jdf.queryExecution().analyzed().projectList()
+    values = ", ".join(columns.apply(index).sql() for index in range(columns.size()))
+    condition = {CUSTOMERS: "true", CHECKUPS: IS_USABLE_CHECKUP}.get(table) or table.is_complete
+    return f"SELECT {values}, current_timestamp() AS {RUN_TIMESTAMP} FROM {raw_name} WHERE {condition}"
+
+
 def view_name(table: SourceTable) -> str:
     return f"stg_{table.name}"
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.sodium import TEST_TYPES
 from vitalake.loading.batches import as_if_merged
-from vitalake.operators.frames import union_all
-from vitalake.plans.build import MARTS, staging_models, store_mart
+from vitalake.operators.frames import Steps, materialize, union_all
+from vitalake.plans.build import MARTS, mart_table, staging_models, store_mart
 from vitalake.plans.customers import DIMENSION
 from vitalake.quality.checks import AcceptedValues, Check, compare_reports, run_checks
 from vitalake.quality.duplicates import (
@@ -43,10 +43,14 @@ def staging_quality_suite(spark: SparkSession, data_dir: str, as_of: date = REPO
 def _check_marts(
     spark: SparkSession, data_dir: str, as_of: date, marts: Sequence[str], checks: Sequence[Check]
 ) -> DataFrame:
-    """Store the marts first, so that they are built once however many checks read them."""
-    raw, warehouse = open_raw(spark, data_dir), Warehouse(spark)
-    stored = concurrently(spark, lambda name: store_mart(name, raw, warehouse, as_of), marts)
-    return run_checks(dict(zip(marts, stored)), checks)
+    """Check the marts that a warehouse holds. Others are stored first, to be built once for all checks."""
+    raw, given, scratch = open_raw(spark, data_dir), Warehouse(spark, data_dir), Warehouse(spark)
+
+    def rows_of(name: str) -> DataFrame:
+        built = mart_table(given, name)
+        return built.read() if built.exists() else store_mart(name, raw, scratch, as_of)
+
+    return run_checks(dict(zip(marts, concurrently(spark, rows_of, marts))), checks)
 
 
 def dimension_quality_suite(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -111,7 +115,13 @@ def check_failure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which raw checks would fail more often, and which less, once the later extracts are merged."""
     extracts = Extracts(spark, data_dir)
     merged = as_if_merged(extracts, extracts.declared_batches(SOURCE_TABLES.values()))
-    return compare_reports(run_checks(extracts, RAW_CHECKS), run_checks(merged, RAW_CHECKS))
+    with Steps() as steps:
+
+        def checked_columns(name: str) -> DataFrame:
+            return steps.save(merged[name].select(*{check.column for check in RAW_CHECKS if check.table == name}))
+
+        saved = dict(zip(merged, concurrently(spark, checked_columns, merged)))
+        return materialize(compare_reports(run_checks(extracts, RAW_CHECKS), run_checks(saved, RAW_CHECKS)))
 
 
 def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:

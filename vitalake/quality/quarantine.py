@@ -39,13 +39,9 @@ def screen_readings(raw: Tables, table: ReadingTable, warehouse: Warehouse) -> S
     verdict = F.expr("if(reason IS NULL, 'accepted', 'quarantined')")
     stored = warehouse.table(QUALITY, f"screened_{table.name}")
     stored.replace(with_rejection_reason(raw, table).withColumn("verdict", verdict), partition_by=["verdict"])
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        return rows.where("verdict = 'accepted'").drop("verdict", "reason")
-
-    def quarantined(rows: DataFrame) -> DataFrame:
-        return rows.where("verdict = 'quarantined'").drop("verdict")
-
-    return Screened(
-        stored.publish(f"accepted_{table.name}", accepted), stored.publish(f"quarantined_{table.name}", quarantined)
-    )
+    rows = stored.read()
+    accepted = rows.where("verdict = 'accepted'").drop("verdict", "reason")
+    quarantined = rows.where("verdict = 'quarantined'").drop("verdict")
+    accepted.createOrReplaceTempView(f"accepted_{table.name}")
+    quarantined.createOrReplaceTempView(f"quarantined_{table.name}")
+    return Screened(accepted, quarantined)

@@ -1,20 +1,23 @@
-"""The whole run, from new extracts to checked marts."""
+"""Jobs that span all layers of a warehouse, from new extracts to checked and published marts."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.loading.extract import LatestBatchRows, load_and_record, start_raw_layer
-from vitalake.plans.build import build_models
+from vitalake.loading.extract import LatestBatchRows, Mode, Source, load_and_record, start_raw_layer
+from vitalake.loading.jobs import merged_warehouse
+from vitalake.loading.removal import erase_customers
+from vitalake.operators.frames import small_table
+from vitalake.plans.build import MARTS, build_models, mart_table
 from vitalake.plans.customers import DIMENSION
+from vitalake.plans.dictionary import published_columns, published_sizes
 from vitalake.plans.risk_profile import RISK_PROFILE
 from vitalake.quality.checks import compare_reports, run_checks
 from vitalake.quality.suites import ALL_CHECKS
-from vitalake.sources.extracts import Extracts
-from vitalake.sources.warehouse import QUALITY, Warehouse
-from vitalake.tables import REPORTING_DATE, Tables
-
-CHECK_REPORT = "check_report"
+from vitalake.session import new_folder
+from vitalake.sources.extracts import Extracts, Snapshots
+from vitalake.sources.warehouse import CHECK_REPORT, QUALITY, Warehouse
+from vitalake.tables import CUSTOMERS, REPORTING_DATE, Tables
 
 
 def check_warehouse(warehouse: Warehouse, models: Tables) -> DataFrame:
@@ -58,3 +61,58 @@ def refresh_warehouse(
         "care_priority",
     )
     return history.join(outlook, "customer_id")
+
+
+def data_dictionary(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
+) -> DataFrame:
+    """Publish all three layers with their descriptions, and list each column with its type and declared checks."""
+    warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
+    start_raw_layer(Extracts(spark, data_dir), warehouse)
+    build_models(warehouse, as_of)
+    return published_columns(spark)
+
+
+def published_layers(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, output: str | None = None
+) -> DataFrame:
+    """Move a warehouse on to the source's later snapshot, and show what other sessions read by name at each step.
+
+    The four runs are a first load with a build, a merge of the snapshot, a full refresh from it, and a new build.
+    Each knows nothing of the others but the warehouse folder.
+    """
+    extracts, folder = Extracts(spark, data_dir), output or new_folder(spark, "warehouse")
+    seen = []
+
+    def run(number: int, source: Source | None, mode: Mode = Mode.MERGE, builds: bool = False) -> None:
+        warehouse = Warehouse(spark, folder)
+        if source is not None:
+            load_and_record(source, warehouse, mode=mode)
+        if builds:
+            build_models(warehouse, as_of)
+        seen.extend((number, *row) for row in published_sizes(spark.newSession()).collect())
+
+    run(1, extracts, builds=True)
+    run(2, Snapshots(extracts))
+    run(3, Snapshots(extracts), Mode.REPLACE)
+    run(4, None, builds=True)
+    return small_table(spark, seen, "run_no int, layer string, relation_name string, row_count long, null_cells long")
+
+
+def customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    output: str | None = None,
+    customer_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Erase customers from every layer for good; by default those whose account the source's snapshot no longer has."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = merged_warehouse(extracts, output)
+    marts = [mart_table(warehouse, name) for name in MARTS]
+    if not all(mart.exists() for mart in marts):
+        build_models(warehouse, as_of)
+    if customer_ids is None:
+        remaining = Snapshots(extracts).read(CUSTOMERS.name)
+        customer_ids = warehouse.raw(CUSTOMERS.name).read().join(remaining, CUSTOMERS.key, "left_anti")
+    return erase_customers(warehouse, customer_ids, marts)

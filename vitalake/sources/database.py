@@ -10,8 +10,10 @@ from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from vitalake.operators.frames import Steps, materialize
 from vitalake.session import new_folder
 from vitalake.sources.folders import Location
 from vitalake.tables import SOURCE_TABLES
@@ -21,6 +23,13 @@ _KEY_SPAN = "MIN(k) AS first_key, MAX(k) AS last_key, COUNT(k) AS n"
 _HISTOGRAM_BUCKETS = 1024
 _WRITE_ATTEMPTS = 3
 
+# JDBC counts days by a calendar that lacks ten days of October 1582 and has no years before 1.
+_UNSTORABLE_DAY = "(date({0}) BETWEEN '1582-10-05' AND '1582-10-14' OR year({0}) < 1)"
+
+
+class UnstorableValue(ValueError):
+    """A value would not come back from the database as it was sent, so nothing was written."""
+
 
 class Database:
     """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
@@ -56,16 +65,32 @@ class Database:
         The ranges hold about equally many rows however the keys are spread, and together cover every
         possible key, null included. Filters on the result are pushed down to the database.
         """
-        table, key = self._prefix + name, self._quote(key or SOURCE_TABLES[name].key)
-        cuts = self._even_cuts(table, key)
-        if not cuts:
-            return self.spark.read.jdbc(self.url, table, properties=self._options)
-        ranges = [
-            f"{key} < {cuts[0]} OR {key} IS NULL",
-            *(f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])),
-            f"{key} >= {cuts[-1]}",
-        ]
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
+        return self._read_in_ranges(self._prefix + name, self._quote(key or SOURCE_TABLES[name].key))
+
+    def first_rows(self, name: str, rows: DataFrame, descending: Mapping[str, bool], limit: int) -> DataFrame:
+        """Let the database pick the first of ``rows``, a filtered ``read``, by these columns with nulls last.
+
+        Texts are ordered as the database orders them. If its SQL cannot state the filter, all ``rows`` are returned.
+        """
+        condition = self._condition_of(rows)
+        if condition is None:
+            return rows
+
+        def sort_key(column: str) -> str:
+            is_large_object = self._type_of(rows.schema[column]) == "CLOB"
+            value = f"CAST({self._quote(column)} AS VARCHAR(32672))" if is_large_object else self._quote(column)
+            return f"{value} {'DESC' if descending[column] else 'ASC'} NULLS LAST"
+
+        order = ", ".join(map(sort_key, descending))
+        query = f"SELECT * FROM {self._prefix}{name} WHERE {condition} ORDER BY {order} FETCH FIRST {limit} ROWS ONLY"
+        return materialize(self.spark.read.jdbc(self.url, f"({query}) first_rows", properties=self._options))
+
+    def rows_with_keys(self, name: str, keys: DataFrame, key: str, steps: Steps) -> DataFrame:
+        """A copy of only those rows of a table whose key is in ``keys``, which must hold each once."""
+        quoted = self._quote(key)
+        with self._side_table(keys.select(key), key) as wanted:
+            query = f"SELECT t.* FROM {wanted} k JOIN {self._prefix}{name} t ON t.{quoted} = k.{quoted}"
+            return steps.save(self._read_in_ranges(f"({query}) matching", quoted, wanted))
 
     def replace(self, name: str, rows: DataFrame, key: str) -> None:
         """Make ``rows``, which must hold each key once, the whole table, with an index on the key.
@@ -92,6 +117,17 @@ class Database:
             statement.execute(f"DELETE FROM {table} WHERE {quoted_key} IN (SELECT {quoted_key} FROM {side_table})")
             statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side_table}")
 
+    def _read_in_ranges(self, table: str, key: str, keys_from: str | None = None) -> DataFrame:
+        cuts = self._even_cuts(keys_from or table, key)
+        if not cuts:
+            return self.spark.read.jdbc(self.url, table, properties=self._options)
+        ranges = [
+            f"{key} < {cuts[0]} OR {key} IS NULL",
+            *(f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])),
+            f"{key} >= {cuts[-1]}",
+        ]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
+
     @contextmanager
     def _side_table(self, rows: DataFrame, key: str) -> Iterator[str]:
         """A new, indexed table that the executors fill with ``rows``. It is dropped unless it was renamed."""
@@ -106,6 +142,15 @@ class Database:
                 with self._transaction() as statement:
                     statement.execute(f"DROP TABLE {self._prefix}{name}")
 
+    def _condition_of(self, rows: DataFrame) -> str | None:
+        """The filter of a scan in the database's SQL, as Spark would push it down; ``None`` if it cannot."""
+        plan = rows._jdf.queryExecution().optimizedPlan()
+        if plan.nodeName() != "Filter":
+            return "1 = 1" if plan.nodeName() == "LogicalRelation" else None
+        general = self.spark._jvm.org.apache.spark.sql.catalyst.util.V2ExpressionBuilder(plan.condition(), True).build()
+        compiled = self._dialect.compileExpression(general.get()) if general.isDefined() else general
+        return compiled.get() if compiled.isDefined() else None
+
     def _type_of(self, field: StructField) -> str:
         """The database's name for the type of a column, as Spark would declare it."""
         data_type = self.spark._jvm.org.apache.spark.sql.types.DataType.fromJson(field.dataType.json())
@@ -117,7 +162,11 @@ class Database:
         That happens when an executor is lost after the database committed its task but before Spark heard.
         """
         options = {**self._options, "numPartitions": str(self._max_connections)}
-        expected = rows.count()
+        days = [f"`{column}`" for column, kind in rows.dtypes if kind.startswith(("date", "timestamp"))]
+        is_unstorable = F.expr(" OR ".join(["false", *map(_UNSTORABLE_DAY.format, days)]))
+        expected, unstorable = rows.agg(F.count("*"), F.count_if(is_unstorable)).first()
+        if unstorable:
+            raise UnstorableValue(f"{unstorable} rows have a date before the year 1 or from 5 to 14 October 1582.")
         for _ in range(_WRITE_ATTEMPTS):
             rows.write.jdbc(self.url, self._prefix + name, mode="overwrite", properties=options)
             if self.row_count(name) == expected:

@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vitalake.operators.differences import row_hash
 from vitalake.sources.folders import Location, OwnFolder
 
 LOAD_ID = "load_id"
@@ -17,6 +19,9 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By default Spark turns a damaged line into a row of nulls.
+_STRICT = {"mode": "FAILFAST"}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -29,7 +34,7 @@ class FileFormat:
 
 FORMATS = {
     "parquet": FileFormat("parquet"),
-    "jsonl": FileFormat("json", {**_MICROSECONDS, "ignoreNullFields": "false"}),
+    "jsonl": FileFormat("json", {**_MICROSECONDS, "ignoreNullFields": "false"}, _STRICT),
     "csv": FileFormat(
         "csv",
         {
@@ -44,7 +49,7 @@ FORMATS = {
         },
         # Null is written as nothing and empty text as "". The reader keeps the two apart only if its marker
         # for null is some text that never occurs.
-        {"multiLine": "true", "nullValue": uuid.uuid4().hex},
+        {**_STRICT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
     ),
 }
 
@@ -52,8 +57,8 @@ FORMATS = {
 class FileExport:
     """An export folder in one of ``FORMATS``.
 
-    A load appears under its name only once it is complete, and never changes afterwards: exporting the same
-    load id again leaves the first copy in place.
+    A load appears under its name only once it is complete, and never changes afterwards. A folder keeps the
+    format of its first export.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
@@ -62,6 +67,17 @@ class FileExport:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._format = FORMATS[file_format]
+        note = self.folder / "_format"
+        if not note.exists():
+            note.create(file_format)
+        elif note.read_text() != file_format:
+            raise ValueError(f"{folder} holds {note.read_text()} exports; {file_format} needs a folder of its own.")
+
+    def next_load_id(self) -> int:
+        """An id above all that any table of the folder has."""
+        tables = (self.folder / name for name in self.folder.names() if not name.startswith(("_", ".")))
+        loads = (name.partition("=") for table in tables for name in table.names())
+        return max((int(number) for column, _, number in loads if column == LOAD_ID), default=-1) + 1
 
     def write(self, table: str, rows: DataFrame, load_id: int) -> int | None:
         """Export ``rows`` as one load of ``table`` and return their number, unless that load is already there."""
@@ -72,18 +88,34 @@ class FileExport:
         return written.get["rows"]
 
     def write_many(self, table: str, rows: DataFrame) -> None:
-        """Export several loads in one pass; the column ``load_id`` says which one a row belongs to."""
-        pending = self._write_aside(table, rows, LOAD_ID)
-        exported = (self.folder / table).names()
-        for name in pending.names():
-            if name.startswith(f"{LOAD_ID}=") and name not in exported:
-                (pending / name).move_to(self.folder / table / name)
-        pending.remove()
-
-    def read(self, table: str, schema: str) -> DataFrame:
-        """All loads of ``table``, with the columns of ``schema`` and ``load_id``."""
-        reader = self.spark.read.format(self._format.source).schema(f"{schema}, {LOAD_ID} int")
-        return reader.load((self.folder / table).path, **self._format.options, **self._format.read_options)
+        """Export several loads in one pass; the column ``load_id`` says which one a row belongs to.
+
+        Loads that are there already stay. If their rows differ from the given ones, nothing is exported.
+        """
+        pending, exported = self._write_aside(table, rows, LOAD_ID), self.folder / table
+        try:
+            loads = {name for name in pending.names() if name.startswith(f"{LOAD_ID}=")}
+            known = loads.intersection(exported.names())
+            schema = rows.drop(LOAD_ID).schema
+            if known and self._checksum(pending, known, schema) != self._checksum(exported, known, schema):
+                raise FileExistsError(f"{exported.path} holds other rows under one of {', '.join(sorted(known))}.")
+            for name in loads - known:
+                (pending / name).move_to(exported / name)
+        finally:
+            pending.remove()
+
+    def read(self, table: str, schema: str, load_id: int | None = None) -> DataFrame:
+        """One load of ``table`` or all, with the columns of ``schema`` and ``load_id``."""
+        loads = self._load([(self.folder / table).path], f"{schema}, {LOAD_ID} int")
+        return loads if load_id is None else loads.where(F.col(LOAD_ID) == load_id)
+
+    def _load(self, paths: list[str], schema: StructType | str) -> DataFrame:
+        options = {**self._format.options, **self._format.read_options}
+        return self.spark.read.load(paths, self._format.source, schema, **options)
+
+    def _checksum(self, folder: Location, loads: set[str], schema: StructType) -> tuple:
+        rows = self._load([(folder / name).path for name in loads], schema)
+        return tuple(rows.agg(F.count("*"), F.sum(row_hash(rows, like=rows).cast("decimal(38,0)"))).first())
 
     def _write_aside(self, table: str, rows: DataFrame, *partition_by: str) -> OwnFolder:
         pending = OwnFolder(self.folder / table, f"_pending-{uuid.uuid4().hex}")

@@ -5,7 +5,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.sources.folders import Location
-from vitalake.tables import SOURCE_TABLES, SourceTable, Tables
+from vitalake.tables import GLUCOSE, LIPIDS, SODIUM, SOURCE_TABLES, SourceTable, Tables
+
+# The tables that the laboratory's snapshot holds together, each with its own columns there.
+_LAB_COLUMNS = {GLUCOSE.name: GLUCOSE.columns, LIPIDS.name: LIPIDS.columns, SODIUM.name: [*SODIUM.columns, "specimen"]}
 
 
 class Extracts(Mapping[str, DataFrame]):
@@ -51,3 +54,16 @@ class Extracts(Mapping[str, DataFrame]):
 
     def _path(self, name: str) -> str:
         return self._locations.get(name) or (self._folder / f"{name}.parquet").path
+
+
+class Snapshots:
+    """A source whose tables are a later full copy: ``<table>_snapshot``, or a part of ``lab_readings_snapshot``."""
+
+    def __init__(self, extracts: Extracts):
+        self._extracts = extracts
+
+    def read(self, name: str) -> DataFrame:
+        if name not in _LAB_COLUMNS:
+            return self._extracts.read(f"{name}_snapshot")
+        labs = self._extracts.read("lab_readings_snapshot").where(f"table_name = '{name}'")
+        return labs.select(*(column for column in _LAB_COLUMNS[name] if column in labs.columns)).distinct()

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from vitalake.operators.frames import union_all
 from vitalake.operators.keyed import latest_per_key, upsert
 from vitalake.sources.folders import Location, OwnFolder
+from vitalake.tables import VERSION
 
 MAX_CHANGE_SETS = 16
 """Once this many sets of changes have piled up, they are bundled into one."""
@@ -38,6 +39,9 @@ _FULL, _COMPACTED, _CHANGES, _BUNDLED = "full", "compacted", "changes", "bundled
 _REMOVED = "_removed"
 _SCHEMA_FILE = "_schema.json"
 
+# The subfolders that this application has written, by their unique names. No others are ever removed.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 class WriteConflict(OSError):
     """Another writer changed the table meanwhile. The write had no effect and can be repeated."""
@@ -58,14 +62,13 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table in a folder. With ``keys`` it can be merged into; without, it can be appended to."""
 
-    def __init__(self, folder: Location, keys: Sequence[str] = ()):
+    def __init__(self, folder: Location, keys: Sequence[str] = (), on_commit: Callable[[], None] = lambda: None):
         self.spark = folder.spark
         self.folder = folder
         self.keys = tuple(keys)
         self._markers = folder / "_committed"
         self._frames: dict[_Write, DataFrame] = {}
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._views: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._on_commit = on_commit
 
     def exists(self) -> bool:
         return bool(self._markers.names())
@@ -76,20 +79,40 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the result."""
-        writes = self._current_writes()
-        if not writes:
-            raise FileNotFoundError(f"No table is stored in {self.folder.path}.")
-        base, *change_sets = map(self._frame, writes)
+        return self._rows().drop(VERSION)
+
+    def read_versioned(self) -> DataFrame:
+        """Like ``read``, with each row's ``VERSION``: null unless a numbered batch has delivered the row."""
+        rows = self._rows()
+        return rows if VERSION in rows.columns else rows.withColumn(VERSION, F.lit(None).cast("int"))
+
+    def as_sql(self) -> str:
+        """What ``read`` returns, as a query that needs nothing but the files."""
+        types, writes, keys = self.read().dtypes, self._current_writes(), ", ".join(self.keys)
+        names = ", ".join(f"`{name}`" for name, _ in types)
+
+        def select(write: _Write) -> str:
+            held = {name: f"`{name}`" for name in self._frame(write).columns}
+            wanted = [*types, (_REMOVED, "boolean")]
+            values = ", ".join(f"CAST({held.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in wanted)
+            return f"SELECT {values}, {write.number} _sequence FROM parquet.`{(self.folder / str(write)).uri()}`"
+
+        base, *change_sets = map(select, writes)
         if not (self.keys and change_sets):
-            return union_all([base, *change_sets])
-        order = ["_sequence"] if len(change_sets) > 1 else []
-        merged = upsert(base, _in_sequence(change_sets), self.keys, *order)
-        return merged.where(f"{_REMOVED} IS NOT true").drop("_sequence", _REMOVED)
+            return f"SELECT {names} FROM ({' UNION ALL '.join([base, *change_sets])})"
+        same_key = " AND ".join(f"base.{key} <=> changes.{key}" for key in self.keys)
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(change_sets)})
+            SELECT {names} FROM ({base}) base ANTI JOIN changes ON {same_key}
+            UNION ALL
+            SELECT {names}
+            FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _sequence DESC) _age FROM changes)
+            WHERE _age = 1 AND {_REMOVED} IS NOT true"""
 
     def last_changes(self) -> DataFrame:
         """The rows of the most recent upsert or append, read back from storage."""
         *_, last = (write for write in self._writes_since(_FULL) if write.kind in (_FULL, _CHANGES))
-        return self._frame(last).drop(_REMOVED)
+        return self._frame(last).drop(_REMOVED, VERSION)
 
     def create_if_absent(self, schema: StructType | str) -> None:
         """Start the table without rows, so that it can be read before anything arrives."""
@@ -114,6 +137,10 @@ class StoredTable:
         else:
             self.replace(marked.where(f"NOT {_REMOVED}").drop(_REMOVED), label)
 
+    def remove(self, keys: DataFrame) -> None:
+        """Delete the rows that have these keys, each of which must be given once."""
+        self.upsert(keys.select(*self.keys), remove_where=F.lit(True))
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without a key."""
         if self.keys:
@@ -126,26 +153,30 @@ class StoredTable:
     def compact(self) -> None:
         """Fold pending changes into one complete copy, so that reading is a plain scan again."""
         if len(self._current_writes()) > 1:
-            self._write(self.read(), _COMPACTED)
+            self._write(self._rows(), _COMPACTED)
             self._frames.clear()
 
-    def publish(self, view: str, model: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Register ``model`` of this table as a session view, and keep it in step with later writes."""
-        self._views[view] = model
-        rows = model(self.read())
-        rows.createOrReplaceTempView(view)
-        return rows
-
     def superseded(self) -> list[str]:
         """The subfolders that the table no longer reads: older copies and the remains of stopped writes."""
         current = {str(write) for write in self._current_writes()}
         return [name for name in self.folder.names() if name[0].isdigit() and name not in current]
 
     def discard_superseded(self) -> None:
-        """Remove the superseded subfolders that this object wrote. DataFrames read from them stop working."""
+        """Remove the superseded subfolders that this application wrote. DataFrames read from them stop working."""
         for name in self.superseded():
-            if name in self._own_folders:
-                self._own_folders.pop(name).remove()
+            if name in _own_folders and _own_folders[name].uri() == (self.folder / name).uri():
+                _own_folders.pop(name).remove()
+
+    def _rows(self) -> DataFrame:
+        writes = self._current_writes()
+        if not writes:
+            raise FileNotFoundError(f"No table is stored in {self.folder.path}.")
+        base, *change_sets = map(self._frame, writes)
+        if not (self.keys and change_sets):
+            return union_all([base, *change_sets])
+        order = ["_sequence"] if len(change_sets) > 1 else []
+        merged = upsert(base, _in_sequence(change_sets), self.keys, *order)
+        return merged.where(f"{_REMOVED} IS NOT true").drop("_sequence", _REMOVED)
 
     def _add_changes(self, rows: DataFrame, label: str) -> None:
         self._write(rows, _CHANGES, label)
@@ -167,14 +198,13 @@ class StoredTable:
 
     def _begin(self, kind: str, label: str = "") -> str:
         subfolder = str(_Write(f"{len(self._markers.names()) + 1:08d}", kind, uuid.uuid4().hex[:8], label))
-        self._own_folders[subfolder] = OwnFolder(self.folder, subfolder)
+        _own_folders[subfolder] = OwnFolder(self.folder, subfolder)
         return subfolder
 
     def _finish(self, subfolder: str, schema: StructType) -> None:
         (self.folder / subfolder / _SCHEMA_FILE).create(schema.json())
         self.commit(subfolder)
-        for view, model in self._views.items():
-            model(self.read()).createOrReplaceTempView(view)
+        self._on_commit()
 
     def commit(self, subfolder: str) -> None:
         """Make a fully written subfolder part of the table: the one step at which a write takes effect."""

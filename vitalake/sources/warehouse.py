@@ -1,36 +1,50 @@
 """The layout of a warehouse folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.session import concurrently, new_folder
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.folders import Location
+from vitalake.sources.names import define_view, is_defined_by
 from vitalake.sources.stored import StoredTable
 from vitalake.tables import SOURCE_TABLES, Tables
 
 RAW = "raw"
+STAGING = "staging"
 ANALYTICS = "analytics"
 QUALITY = "quality"
 MODELS = "models"
 STREAMS = "streams"
 LOGS = "logs"
+ERASED = "erased"
+
+LOAD_LOG = "loads"
+CHECK_REPORT = "check_report"
 
 
 class Warehouse:
     """Stored tables under ``<folder>/<layer>/<table>``.
 
-    Without a folder, a new, empty warehouse is started in the session's shared folder.
+    A published table is a view in the catalog, such as ``raw.customers``, which every later write repoints. The
+    publishing session also gets a short name, such as ``raw_customers`` or ``dim_customers``.
+
+    Without a folder, a scratch warehouse is started in the session's shared folder. It publishes only short names,
+    so that a trial run never takes over those of a real warehouse.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = Location(spark, folder or new_folder(spark, "warehouse"))
+        self._is_scratch = not folder
         self._tables: dict[tuple[str, str], StoredTable] = {}
+        self._published: set[tuple[str, str]] = set()
 
     def table(self, layer: str, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return self._tables.setdefault((layer, name), StoredTable(self.folder / layer / name, keys))
+        table = StoredTable(self.folder / layer / name, keys, on_commit=partial(self._repoint, layer, name, keys))
+        return self._tables.setdefault((layer, name), table)
 
     def raw(self, name: str) -> StoredTable:
         """The stored copy of a source table."""
@@ -40,9 +54,51 @@ class Warehouse:
         """Every table that the raw layer holds now."""
         return {name: self.raw(name).read() for name in self._raw_names()}
 
+    def has_raw_layer(self) -> bool:
+        return (self.folder / RAW).exists()
+
+    def erased_keys(self, name: str) -> StoredTable:
+        """The keys of a source table that were erased and must not come back."""
+        return self.table(ERASED, name, [SOURCE_TABLES[name].key])
+
+    def without_erased(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of a source table's ``rows`` that may be loaded."""
+        erased = self.erased_keys(name)
+        return rows.join(erased.read(), list(erased.keys), "left_anti") if erased.exists() else rows
+
+    def derived_folders(self) -> list[str]:
+        """The folders outside the raw layer that may hold rows about customers."""
+        layers = [self.folder / layer for layer in (ANALYTICS, QUALITY, STREAMS, LOGS)]
+        impersonal = (LOAD_LOG, CHECK_REPORT)
+        return [(layer / name).path for layer in layers for name in layer.names() if name not in impersonal]
+
+    def publish(self, layer: str, name: str, keys: Sequence[str]) -> DataFrame:
+        """Make a raw table or a mart queryable by name, and return its rows."""
+        table = self.table(layer, name, keys)
+        rows = table.read()
+        self._published.add((layer, name))
+        if self._is_scratch:
+            rows.createOrReplaceTempView(_short_name(layer, name))
+        else:
+            self.publish_query(layer, name, table.as_sql(), rows.columns)
+        return rows
+
+    def publish_query(self, layer: str, name: str, query: str, columns: list[str]) -> None:
+        """Make a view of ``query``, which may refer to other relations by their ``published_name``."""
+        if not self._is_scratch:
+            define_view(self.folder, layer, name, query, columns)
+            query = f"SELECT * FROM {layer}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_short_name(layer, name)} AS {query}")
+
+    def published_name(self, layer: str, name: str) -> str:
+        return _short_name(layer, name) if self._is_scratch else f"{layer}.{name}"
+
+    def publish_raw(self, name: str) -> DataFrame:
+        return self.publish(RAW, name, [SOURCE_TABLES[name].key])
+
     def publish_raw_tables(self) -> dict[str, DataFrame]:
-        """Like ``raw_tables``, but also make each queryable as the session view ``raw_<name>``."""
-        return {name: self.raw(name).publish(f"{RAW}_{name}") for name in self._raw_names()}
+        """Like ``raw_tables``, but also publish each."""
+        return {name: self.publish_raw(name) for name in self._raw_names()}
 
     def compact_raw_tables(self) -> list[str]:
         """Fold each raw table's changes into one copy, and return the folders that are no longer read."""
@@ -51,10 +107,17 @@ class Warehouse:
         return [(table.folder / name).path for table in tables for name in table.superseded()]
 
     def store(self, name: str, rows: DataFrame, layer: str = ANALYTICS) -> DataFrame:
-        """Replace a table, make it queryable under its name, and return the stored rows."""
+        """Replace a table, register the stored rows as a session view under its name, and return them."""
         table = self.table(layer, name)
         table.replace(rows)
-        return table.publish(name)
+        stored = table.read()
+        stored.createOrReplaceTempView(name)
+        return stored
+
+    def _repoint(self, layer: str, name: str, keys: Sequence[str]) -> None:
+        is_shown = (layer, name) in self._published if self._is_scratch else is_defined_by(self.folder, layer, name)
+        if is_shown:
+            self.publish(layer, name, keys)
 
     def _raw_names(self) -> list[str]:
         return [name for name in (self.folder / RAW).names() if name in SOURCE_TABLES and self.raw(name).exists()]
@@ -63,4 +126,8 @@ class Warehouse:
 def open_raw(spark: SparkSession, folder: str) -> Tables:
     """The raw tables in ``folder``, which is either a warehouse or a folder of extracts."""
     warehouse = Warehouse(spark, folder)
-    return warehouse.raw_tables() if (warehouse.folder / RAW).exists() else Extracts(spark, folder)
+    return warehouse.raw_tables() if warehouse.has_raw_layer() else Extracts(spark, folder)
+
+
+def _short_name(layer: str, name: str) -> str:
+    return f"{RAW}_{name}" if layer == RAW else name

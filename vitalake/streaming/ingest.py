@@ -5,27 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalake.loading.batches import batch_numbers, latest_rows
+from vitalake.loading.merge import changes_to
+from vitalake.operators.differences import IS_NEW, IS_UPDATED
+from vitalake.operators.frames import small_table
+from vitalake.operators.narrowing import narrow_to
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import LOGS, Warehouse
 from vitalake.streaming.runner import for_each_portion
-from vitalake.tables import BATCH, SourceTable
+from vitalake.tables import BATCH, VERSION, SourceTable
 
 
 def upsert_stream(table: SourceTable, batches: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge a stream of batch rows into the raw table.
 
-    Merged rows keep their ``batch_no``, so that an older batch which arrives late never replaces a newer one.
+    Merged rows remember their batch, so that an older batch which arrives late never replaces a newer one.
     """
     stored = warehouse.raw(table.name)
+    if not stored.exists():
+        stored.replace(small_table(warehouse.spark, [], table.schema))
 
     def merge(portion: DataFrame, label: str) -> None:
-        if stored.holds(label):
-            return
-        newer = latest_rows(portion, table.key)
-        if stored.exists() and BATCH in (current := stored.read()).columns:
-            held = current.where(F.isnotnull(BATCH)).selectExpr(f"{table.key} AS held_key", f"{BATCH} AS held_batch")
-            newer = newer.join(held, F.expr(f"{table.key} = held_key AND {BATCH} <= held_batch"), "left_anti")
-        stored.upsert(newer, label)
+        if not stored.holds(label):
+            rows = warehouse.without_erased(table.name, latest_rows(portion, table.key))
+            stored.upsert(changes_to(stored, rows.withColumnRenamed(BATCH, VERSION)).drop(IS_NEW, IS_UPDATED), label)
 
     return for_each_portion(batches, warehouse, f"{table.name}_upsert", merge)
 
@@ -44,7 +46,7 @@ def log_once_stream(table: SourceTable, batches: DataFrame, warehouse: Warehouse
 
     def append(portion: DataFrame, label: str) -> None:
         if not log.holds(label):
-            logged = log.read().where(F.col(BATCH).isin(batch_numbers(portion)))
+            logged = narrow_to(log.read().where(F.col(BATCH).isin(batch_numbers(portion))), portion, identity)
             unseen = portion.distinct().join(logged, identity, "left_anti")
             log.append(unseen.select(*portion.columns), label)
 

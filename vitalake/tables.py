@@ -19,6 +19,9 @@ Tables = Mapping[str, DataFrame]
 BATCH = "batch_no"
 """The column that numbers the extract a row came in; higher is later."""
 
+VERSION = "_batch_no"
+"""The hidden column in which a stored row remembers the last batch that delivered it."""
+
 REPORTING_DATE = date(2024, 8, 31)
 """The day on which ready-made jobs work out ages and engagement unless they are given another."""
 
