@@ -124,7 +124,9 @@ def test_a_live_stream_takes_over_from_a_backfill_that_was_run_twice(spark, smal
     for _ in range(2):
         assert main(["run", "stream_critical_alerts", "--data-dir", small_dir, "--output", warehouse]) == 0
     arrival = arrow_table("sodium_readings", [{"reading_id": -1, "sodium_level": 110}])
-    pq.write_table(arrival, tmp_path / "streams" / "critical_alerts_landing" / "sodium_readings" / "live.parquet")
+    landing = tmp_path / "streams" / "critical_alerts_landing" / "sodium_readings"
+    landing.mkdir(parents=True)
+    pq.write_table(arrival, landing / "live.parquet")
     assert main(["stream", "critical_alerts", "--warehouse", warehouse, "--max-files", "1"]) == 0
 
     alerts = alert_table(Warehouse(spark, warehouse)).read()

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import arrow_table, frame
+from tests.made_up import arrow_table, frame, write_tables
+from vitalake.loading.extract import LatestBatchRows, load_tables
 from vitalake.plain_sql import plain_sql
 from vitalake.sources.extracts import Extracts
+from vitalake.sources.landing import StreamedExtracts
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import Warehouse
-from vitalake.streaming import alerts, ingest, matching, scores, sessions, windows
-from vitalake.tables import CHECKUPS, GLUCOSE, LIPIDS, PRESSURE
+from vitalake.streaming import alerts, ingest, jobs, matching, scores, sessions, windows
+from vitalake.tables import CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, VERSION
 
 NOON = datetime(2024, 3, 10, 12)
 
@@ -48,7 +50,37 @@ def test_an_older_batch_that_arrives_late_changes_nothing(spark, landing):
     for batch in (2, 3, 1, 3):
         landing.deliver(name, {"checkup_id": 1, "notes": f"from {batch}", "batch_no": batch})
         catch_up(ingest.upsert_stream(CHECKUPS, landing[name], warehouse))
-    assert warehouse.raw(CHECKUPS.name).read().select("notes", "batch_no").collect() == [("from 3", 3)]
+    assert warehouse.raw(CHECKUPS.name).read_versioned().select("notes", VERSION).collect() == [("from 3", 3)]
+
+
+def test_streams_and_merges_respect_each_others_batches(spark, landing, tmp_path):
+    warehouse, name = Warehouse(spark), "medical_checkups_batches"
+
+    def state(checkup: int, batch: int) -> dict:
+        return {"checkup_id": checkup, "notes": f"from {batch}", "batch_no": batch}
+
+    def stream(*rows: dict) -> None:
+        landing.deliver(name, *rows)
+        catch_up(ingest.upsert_stream(CHECKUPS, landing[name], warehouse))
+
+    stream(state(1, 3), state(2, 3))
+    folder = write_tables(tmp_path, medical_checkups_batches=[state(1, 3), state(2, 2), state(3, 3)])
+    [merged] = load_tables(LatestBatchRows(Extracts(spark, folder)), warehouse, [CHECKUPS.name])
+    assert (merged.inserted, merged.updated) == (1, 0)
+    stream(state(1, 1), state(3, 1))
+    stored = warehouse.raw(CHECKUPS.name).read()
+    assert stored.columns == list(CHECKUPS.columns)
+    assert [row.notes for row in stored.collect()] == ["from 3"] * 3
+
+
+def test_a_backfill_reads_files_in_place_in_bounded_micro_batches(spark, tmp_path):
+    for number in range(3):
+        rows = arrow_table(GLUCOSE.batches_name, [{"reading_id": key, "batch_no": 1} for key in (number, 9)])
+        pq.write_to_dataset(rows, tmp_path / f"{GLUCOSE.batches_name}.parquet")
+    output, streams = tmp_path / "warehouse", StreamedExtracts(spark, str(tmp_path), max_bytes=1)
+    assert jobs.stream_deduplicate_readings(spark, str(tmp_path), str(output), streams).count() == 4
+    assert len(list(output.glob("streams/*/commits/[0-9]*"))) == 3
+    assert not list(output.glob("streams/**/*.parquet"))
 
 
 def test_a_late_reading_joins_two_sittings(spark, landing):

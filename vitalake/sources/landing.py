@@ -1,4 +1,4 @@
-"""A folder in which Parquet files keep arriving, read as streams."""
+"""Parquet files read as streams: those that keep landing in a folder, and those of stored extracts."""
 
 from collections.abc import Iterator, Mapping
 
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.sources.folders import Location
 from vitalake.tables import SOURCE_TABLES
 
+MAX_BYTES = 8 << 30
+"""A micro-batch takes at most this much of each table's files, but at least one file."""
+
 _SCHEMAS = {
     **{table.name: table.schema for table in SOURCE_TABLES.values()},
     **{table.batches_name: table.batch_schema for table in SOURCE_TABLES.values()},
@@ -19,21 +22,34 @@ _OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 class Landing(Mapping[str, DataFrame]):
     """A stream, with its declared schema, for each subfolder ``<table>`` and ``<table>_batches``.
 
-    Files must appear whole, as they do when moved into place. ``max_files`` limits the size of a micro-batch.
+    Files must appear whole, as they do when moved into place. A micro-batch is limited to ``max_files`` if that
+    is given, and else to ``max_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_files: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int = MAX_BYTES):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self._options = _OPTIONS | ({"maxFilesPerTrigger": str(max_files)} if max_files else {})
+        limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(max_bytes)}
+        self._options = _OPTIONS | limit
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader, subfolder = self.spark.readStream.schema(_SCHEMAS[name]), self.folder / name
-        subfolder.make_folder()
-        return reader.options(**self._options).parquet(subfolder.path)
+        return self.spark.readStream.schema(_SCHEMAS[name]).options(**self._options).parquet(self._path(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(_SCHEMAS)
 
     def __len__(self) -> int:
         return len(_SCHEMAS)
+
+    def _path(self, name: str) -> str:
+        subfolder = self.folder / name
+        subfolder.make_folder()
+        return subfolder.path
+
+
+class StreamedExtracts(Landing):
+    """The tables of a folder of extracts, streamed from where they lie."""
+
+    def _path(self, name: str) -> str:
+        # A stream takes a single file only if it is named by a pattern.
+        return (self.folder / f"{name}[.]parquet").path

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitalake.operators.frames import union_all
 from vitalake.operators.lookup import lookup
+from vitalake.operators.narrowing import narrow_to
 from vitalake.plans.staging import stage_readings
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import ANALYTICS, Warehouse
@@ -44,6 +45,6 @@ def alert_stream(readings: Tables, checkups: DataFrame, warehouse: Warehouse) ->
 
     def raise_alerts(portion: DataFrame, label: str) -> None:
         if not alerts.holds(label):
-            alerts.append(lookup(portion, owners, ["checkup_id"], "left"), label)
+            alerts.append(lookup(portion, narrow_to(owners, portion, ["checkup_id"]), ["checkup_id"], "left"), label)
 
     return for_each_portion(critical_readings(readings), warehouse, "critical_alerts", raise_alerts)

@@ -1,6 +1,7 @@
 """Ready-made backfills: each runs a folder of extracts through a streaming job and returns the table it keeps.
 
-``output`` is the warehouse folder. A backfill that was stopped continues when it is run again with the same
+The files are read where they lie, in micro-batches of bounded size; pass ``streams`` for another bound or another
+folder. ``output`` is the warehouse folder. A backfill that was stopped continues when it is run again with the same
 ``output``. Afterwards, ``python -m vitalake stream`` takes the job on from there with live files.
 """
 
@@ -9,78 +10,83 @@ from pyspark.sql import functions as F
 
 from vitalake.loading.extract import start_raw_layer
 from vitalake.sources.extracts import Extracts
-from vitalake.sources.landing import Landing
+from vitalake.sources.landing import StreamedExtracts
 from vitalake.sources.warehouse import Warehouse
 from vitalake.streaming.alerts import alert_table
 from vitalake.streaming.ingest import delivery_log
-from vitalake.streaming.live import LIVE_JOBS, landing_folder
+from vitalake.streaming.live import LIVE_JOBS
 from vitalake.streaming.matching import match_table
-from vitalake.streaming.runner import backfill
+from vitalake.streaming.runner import catch_up
 from vitalake.streaming.scores import current_scores
 from vitalake.streaming.sessions import session_means
 from vitalake.streaming.windows import window_table
-from vitalake.tables import BATCH, CHECKUPS, GLUCOSE, LIPIDS, PRESSURE, READING_TABLES, SourceTable, Tables
+from vitalake.tables import BATCH, CHECKUPS, GLUCOSE, VERSION, Tables
 
 
-def _backfill(job: str, history: Tables, raw: Tables, warehouse: Warehouse) -> None:
-    landing = Landing(warehouse.spark, landing_folder(warehouse, job))
-    backfill(LIVE_JOBS[job](landing, raw, warehouse), landing, history)
+def _backfill(job: str, data_dir: str, warehouse: Warehouse, streams: Tables | None) -> None:
+    streams = StreamedExtracts(warehouse.spark, data_dir) if streams is None else streams
+    catch_up(LIVE_JOBS[job](streams, Extracts(warehouse.spark, data_dir), warehouse))
 
 
-def _batches(extracts: Extracts, table: SourceTable) -> Tables:
-    return {table.batches_name: extracts.declared_batches([table])[table.name]}
-
-
-def _without_notes(extracts: Extracts, *tables: SourceTable) -> Tables:
-    return {table.name: extracts[table.name].drop("notes") for table in tables}
-
-
-def stream_checkup_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_checkup_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Keep the raw checkups current from extracts that repeat or overtake each other; batch 0 is the start."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    start_raw_layer(extracts, warehouse, [CHECKUPS.name])
-    _backfill("checkup_upsert", _batches(extracts, CHECKUPS), extracts, warehouse)
-    checkups = warehouse.raw(CHECKUPS.name).read()
-    return checkups.withColumn(BATCH, F.zeroifnull(BATCH) if BATCH in checkups.columns else F.lit(0))
+    warehouse = Warehouse(spark, output)
+    start_raw_layer(Extracts(spark, data_dir), warehouse, [CHECKUPS.name])
+    _backfill("checkup_upsert", data_dir, warehouse, streams)
+    return warehouse.raw(CHECKUPS.name).read_versioned().withColumn(BATCH, F.zeroifnull(VERSION)).drop(VERSION)
 
 
-def stream_deduplicate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_deduplicate_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Log each glucose row of each extract once, however often it is delivered."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    _backfill("glucose_log", _batches(extracts, GLUCOSE), extracts, warehouse)
+    warehouse = Warehouse(spark, output)
+    _backfill("glucose_log", data_dir, warehouse, streams)
     return delivery_log(GLUCOSE, warehouse).read()
 
 
-def stream_critical_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_critical_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Raise an alert that names the customer for every critical reading."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    _backfill("critical_alerts", _without_notes(extracts, *READING_TABLES), extracts, warehouse)
+    warehouse = Warehouse(spark, output)
+    _backfill("critical_alerts", data_dir, warehouse, streams)
     return alert_table(warehouse).read()
 
 
-def stream_glucose_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_glucose_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Keep sliding seven-day glucose statistics for each measurement type."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    _backfill("glucose_windows", _without_notes(extracts, GLUCOSE), extracts, warehouse)
+    warehouse = Warehouse(spark, output)
+    _backfill("glucose_windows", data_dir, warehouse, streams)
     return window_table(warehouse).read()
 
 
-def stream_pressure_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_pressure_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Group pressure readings into sittings, and average each sitting."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    _backfill("pressure_sessions", _without_notes(extracts, PRESSURE), extracts, warehouse)
+    warehouse = Warehouse(spark, output)
+    _backfill("pressure_sessions", data_dir, warehouse, streams)
     return session_means(warehouse)
 
 
-def stream_checkup_lipid_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_checkup_lipid_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Pair checkups with the lipid results entered within a day, and show those that got none."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    _backfill("lipid_matches", _without_notes(extracts, CHECKUPS, LIPIDS), extracts, warehouse)
+    warehouse = Warehouse(spark, output)
+    _backfill("lipid_matches", data_dir, warehouse, streams)
     return match_table(warehouse).read()
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, streams: Tables | None = None
+) -> DataFrame:
     """Keep every customer's risk score and care priority current as readings arrive."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    _backfill("risk_scores", _without_notes(extracts, *READING_TABLES), extracts, warehouse)
+    warehouse = Warehouse(spark, output)
+    _backfill("risk_scores", data_dir, warehouse, streams)
     return current_scores(warehouse)

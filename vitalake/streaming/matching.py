@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalake.operators.frames import materialize, union_all
+from vitalake.operators.frames import Steps, union_all
+from vitalake.operators.narrowing import narrow_to
 from vitalake.plans.visits import with_checkup
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import ANALYTICS, STREAMS, Warehouse
@@ -41,15 +42,16 @@ def match_stream(checkups: DataFrame, results: DataFrame, warehouse: Warehouse)
     def update(portion: DataFrame, label: str) -> None:
         # In this order, ``seen`` never holds a portion whose matches are still to be worked out.
         if not matches.holds(label):
-            changes = _match_changes(portion, seen.read())
-            matches.upsert(changes, label, remove_where=F.isnull("checkup_date"))
+            with Steps() as steps:
+                changes = _match_changes(portion, steps.save(narrow_to(seen.read(), portion, ["checkup_id"])), steps)
+                matches.upsert(changes, label, remove_where=F.isnull("checkup_date"))
         if not seen.holds(label):
             seen.append(portion, label)
 
     return for_each_portion(arrivals, warehouse, "checkup_lipid_matches", update)
 
 
-def _match_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
+def _match_changes(new: DataFrame, earlier: DataFrame, steps: Steps) -> DataFrame:
     """The matches in which either side is new, and the changes to the rows of unmatched checkups."""
     new_checkups, earlier_checkups = (rows.where("reading_id IS NULL").select(*_CHECKUP) for rows in (new, earlier))
     new_results, earlier_results = (rows.where("reading_id IS NOT NULL").select(*_RESULT) for rows in (new, earlier))
@@ -58,7 +60,7 @@ def _match_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
         with_checkup(earlier_results, new_checkups),
     ]
     in_time = f"result_created_at BETWEEN checkup_date AND checkup_date + INTERVAL {MAX_WAIT}"
-    pairs = materialize(union_all(joined).where(in_time))
+    pairs = steps.save(union_all(joined).where(in_time))
     return union_all([pairs, _unmatched_changes(new_checkups, pairs)])
 
 

@@ -1,19 +1,11 @@
-"""Running a stream into warehouse tables, and feeding one from a stored table."""
+"""Running a stream into warehouse tables."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalake.session import concurrently
-from vitalake.sources.folders import OwnFolder
-from vitalake.sources.landing import Landing
 from vitalake.sources.warehouse import STREAMS, Warehouse
-from vitalake.tables import Tables
-
-PORTIONS = 3
 
 
 def for_each_portion(
@@ -33,26 +25,3 @@ def for_each_portion(
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a job, let it resume from its saved progress and work off what has arrived, and stop it again."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def backfill(writer: DataStreamWriter, landing: Landing, history: Tables, portions: int = PORTIONS) -> None:
-    """Feed the stored tables in ``history`` to a job that reads ``landing``, catching up after each portion.
-
-    A row's portion follows from its values, and a portion lands only once. A backfill that was stopped can
-    therefore be run again, with the same number of ``portions``, and live files can follow it.
-    """
-    waiting = OwnFolder(landing.folder, f"_backfill-{uuid.uuid4().hex}")
-
-    def divide(name: str) -> None:
-        rows = history[name]
-        portion = F.pmod(F.hash(*rows.columns), F.lit(portions))
-        rows.withColumn("portion", portion).write.parquet((waiting / name).path, partitionBy="portion")
-
-    concurrently(landing.spark, divide, history)
-    for number in range(portions):
-        for name in history:
-            files, landed = waiting / name / f"portion={number}", landing.folder / name / f"backfill-{number}"
-            if files.exists() and not landed.exists():
-                files.move_to(landed)
-        catch_up(writer)
-    waiting.remove()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalake.functions import risk
-from vitalake.operators.frames import union_all
+from vitalake.operators.frames import Steps, union_all
+from vitalake.operators.narrowing import narrow_to
 from vitalake.plans.latest import latest_entries
 from vitalake.plans.risk_profile import (
     BMI_SCORE,
@@ -45,16 +46,18 @@ def score_stream(readings: Tables, raw: Tables, warehouse: Warehouse) -> DataStr
     def update(portion: DataFrame, label: str) -> None:
         if scores.holds(label):
             return
-        newcomers = latest_entries(customer_checkups(raw), portion, how="inner")
         winners = [f"greatest({score}, {basis})" for score, basis in _BASIS.items()]
-        changed = (
-            scores.read()
-            .select("customer_id", BMI_SCORE, *_BASIS.values())
-            .join(newcomers, "customer_id")
-            .where(" OR ".join(f"{winner} IS DISTINCT FROM {basis}" for winner, basis in zip(winners, _BASIS.values())))
-            .selectExpr("customer_id", BMI_SCORE, *winners)
-        )
-        scores.upsert(_scored(changed.toDF("customer_id", BMI_SCORE, *_BASIS.values())), label)
+        beaten = [f"{winner} IS DISTINCT FROM {basis}" for winner, basis in zip(winners, _BASIS.values())]
+        with Steps() as steps:
+            checkups = narrow_to(customer_checkups(raw), portion, ["checkup_id"])
+            newcomers = steps.save(latest_entries(checkups, portion, how="inner"))
+            changed = (
+                narrow_to(scores.read().select("customer_id", BMI_SCORE, *_BASIS.values()), newcomers, ["customer_id"])
+                .join(newcomers, "customer_id")
+                .where(" OR ".join(beaten))
+                .selectExpr("customer_id", BMI_SCORE, *winners)
+            )
+            scores.upsert(_scored(changed.toDF("customer_id", BMI_SCORE, *_BASIS.values())), label)
 
     entries = union_all(scored_readings(table, readings[table.name]) for table in READING_TABLES)
     return for_each_portion(entries, warehouse, "live_risk_scores", update)

@@ -2,7 +2,8 @@
 
 Spark's ``session_window`` emits a session only once a watermark has closed it, and sorts all of a key's
 readings in one task. Here a late reading may still join two sittings, and each task first reduces its
-readings to one row per checkup and half hour, so the calendar bounds what is sorted for a checkup.
+readings to one row per checkup and half hour, so a checkup sorts no more than a micro-batch's half hours and
+the stored sittings next to them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalake.operators.frames import union_all
+from vitalake.operators.narrowing import narrow_to
 from vitalake.sources.stored import StoredTable
 from vitalake.sources.warehouse import ANALYTICS, Warehouse
 from vitalake.streaming.runner import for_each_portion
 
-MAX_GAP = "30 minutes"
+GAP_MINUTES = 30
+MAX_GAP = f"{GAP_MINUTES} minutes"
 
 _TOTALS = ("reading_count", "systolic_total", "diastolic_total")
 _SCHEMA = "checkup_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, " + ", ".join(
@@ -50,7 +53,7 @@ def session_stream(readings: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     def update(portion: DataFrame, label: str) -> None:
         if not sessions.holds(label):
             spans = _half_hours(portion)
-            merged = _merge_spans(union_all([spans, sessions.read().join(spans, "checkup_id", "left_semi")]))
+            merged = _merge_spans(union_all([spans, _within_reach(sessions.read(), spans)]))
             sessions.upsert(merged, label, remove_where=F.isnull("reading_count"))
 
     usable = readings.select("checkup_id", "measurement_time", "systolic_pressure", "diastolic_pressure").dropna()
@@ -73,6 +76,21 @@ def _half_hours(readings: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored sittings that touch the half hour of a new span, or one next to it."""
+
+    def slots(rows: DataFrame, margin: int) -> DataFrame:
+        first, last = (
+            f"floor((unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})) / {GAP_MINUTES})"
+            for time in ("session_start", "session_end")
+        )
+        return rows.withColumn("slot", F.expr(f"explode(sequence({first} - {margin}, {last} + {margin}))"))
+
+    place = ["checkup_id", "slot"]
+    reached = slots(spans, margin=1).select(*place)
+    return narrow_to(slots(stored, margin=0), reached, place).join(reached, place, "left_semi").drop("slot").distinct()
+
+
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """The sittings that a new span is part of, and a row without totals for each stored one they swallow."""
     in_order = Window.partitionBy("checkup_id").orderBy("session_start", "is_new")
