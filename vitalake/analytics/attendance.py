@@ -1,6 +1,9 @@
 """How often customers come, and whether they come back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.plans.visits import dated_checkups
@@ -54,30 +57,33 @@ def episodes_of_care(raw: Tables, length_days: int = 30) -> DataFrame:
     """Checkups grouped into episodes that last ``length_days`` from the checkup that opens them.
 
     Where an episode opens depends on all earlier ones, so each customer's days are walked in order. Checkups
-    are first reduced to one row per day, so the calendar, not the number of checkups, bounds that walk.
+    are first reduced to one row per day, and the walk streams over those rows remembering only the open episode.
     """
-    one_day_episode = F.struct(
-        F.min_by("checkup_id", F.struct("checkup_date", "checkup_id")).alias("opening_checkup_id"),
-        F.col("day").alias("first_day"),
-        F.col("day").alias("last_day"),
-        F.count("*").alias("checkup_count"),
-    )
 
-    def add_day(episodes: Column, day: Column) -> Column:
-        closed, current = F.slice(episodes, 1, F.size(episodes) - 1), F.element_at(episodes, -1)
-        checkups = current["checkup_count"] + day["checkup_count"]
-        extended = current.withField("last_day", day["last_day"]).withField("checkup_count", checkups)
-        is_within = F.datediff(day["first_day"], current["first_day"]) <= length_days
-        return F.when(is_within, F.array_append(closed, extended)).otherwise(F.array_append(episodes, day))
+    def number_episodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walked, last_day, number = None, 0, 0
+        for batch in batches:
+            numbers = []
+            for customer, day in zip(batch["customer_id"].to_pylist(), batch["day"].cast(pa.int32()).to_pylist()):
+                if customer != walked or day > last_day:
+                    walked, last_day, number = customer, day + length_days, number + 1 if customer == walked else 1
+                numbers.append(number)
+            yield batch.append_column("episode_no", pa.array(numbers, pa.int32()))
 
-    walk = F.aggregate(F.slice("days", 2, F.size("days")), F.slice("days", 1, 1), add_day)
-    return (
+    days = (
         dated_checkups(raw)
-        .withColumn("day", F.to_date("checkup_date"))
-        .groupBy("customer_id", "day")
-        .agg(one_day_episode.alias("episode"))
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "episode")))["episode"].alias("days"))
-        .select("customer_id", F.posexplode(walk).alias("earlier", "episode"))
-        .select("customer_id", (F.col("earlier") + 1).alias("episode_no"), "episode.*")
+        .groupBy("customer_id", F.to_date("checkup_date").alias("day"))
+        .agg(F.expr("min_by(checkup_id, (checkup_date, checkup_id)) AS first_id"), F.count("*").alias("size"))
+    )
+    return (
+        days.repartition("customer_id")
+        .sortWithinPartitions("customer_id", "day")
+        .mapInArrow(number_episodes, f"{days.schema.toDDL()}, episode_no int")
+        .groupBy("customer_id", "episode_no")
+        .agg(
+            F.min_by("first_id", "day").alias("opening_checkup_id"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.sum("size").alias("checkup_count"),
+        )
     )

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.analytics import attendance, clipping, flags, labs, measures, pressure, risk, screening, weight
-from vitalake.loading.batches import as_if_merged
 from vitalake.operators.sampling import stratified_sample
+from vitalake.plans.affected import affected_rows
 from vitalake.plans.risk_profile import risk_profile
 from vitalake.plans.staging import stage_readings
 from vitalake.sources.extracts import Extracts
@@ -47,8 +47,8 @@ def care_priority_backtest(spark: SparkSession, data_dir: str, cutoff: date = da
 def risk_score_changes(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Tell the care team whose scores the later extracts move, and what that does to their care priority."""
     extracts = Extracts(spark, data_dir)
-    merged = as_if_merged(extracts, extracts.declared_batches(SOURCE_TABLES.values()))
-    return risk.score_changes(risk_profile(extracts, as_of), risk_profile(merged, as_of))
+    before, after = affected_rows(extracts, extracts.declared_batches(SOURCE_TABLES.values()))
+    return risk.score_changes(risk_profile(before, as_of), risk_profile(after, as_of))
 
 
 def understated_risk_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

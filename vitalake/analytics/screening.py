@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.functions.rules import UNKNOWN
+from vitalake.functions.glucose import FASTING, NON_FASTING
 from vitalake.plans.customers import FLAGS_OF, checkups_with_flags
 from vitalake.plans.latest import latest_values
 from vitalake.plans.visits import of_known_customers
+from vitalake.quality.suites import RANGES
 from vitalake.tables import CUSTOMERS, GLUCOSE, LIPIDS, PRESSURE, ReadingTable, Tables
 
 # For each panel, the lifetime flags that call for it and the most months that may pass between two tests.
@@ -51,23 +52,28 @@ def metabolic_syndrome(raw: Tables) -> DataFrame:
     """Each customer's latest measurements against the five harmonized criteria (Alberti et al., 2009).
 
     A BMI of 30 stands in for the waist, which is not measured. Unlike the risk score, this does not take a
-    missing value for a healthy one: its criterion is null, and the verdict is 'undetermined' if it would decide.
+    missing or impossible value for a healthy one: its criterion is null, and the verdict is 'undetermined' if it
+    would decide. The same goes for a value between two limits, where an unknown gender or type of test would decide.
     """
+    test = "glucose_measurement_type"
+    is_fasting = f"CASE WHEN {test} = '{FASTING}' THEN true WHEN {test} IN {NON_FASTING} THEN false END"
+    is_female = "CASE gender WHEN 'Female' THEN true WHEN 'Male' THEN false END"
     criteria = {
         "is_obese": "bmi >= 30",
         "has_raised_triglycerides": "triglycerides >= 150",
-        "has_low_hdl": "hdl_cholesterol < if(gender = 'Female', 50, 40)",
+        "has_low_hdl": f"hdl_cholesterol < 40 OR hdl_cholesterol < 50 AND {is_female}",
         "has_raised_pressure": "systolic_pressure >= 130 OR diastolic_pressure >= 85",
-        "has_raised_glucose": f"nullif(glucose_category, '{UNKNOWN}') NOT IN ('Hypoglycemia', 'Normal')",
+        "has_raised_glucose": f"glucose_level >= 140 OR glucose_level >= 100 AND {is_fasting}",
     }
-    measures = ["bmi", "triglycerides", "hdl_cholesterol", "systolic_pressure", "diastolic_pressure"]
+    measures = ["bmi", "triglycerides", "hdl_cholesterol", "systolic_pressure", "diastolic_pressure", "glucose_level"]
     verdict = (
         F.when(F.col("criteria_met") >= CRITERIA_NEEDED, "present")
         .when(F.col("criteria_met") + F.col("criteria_unknown") < CRITERIA_NEEDED, "absent")
         .otherwise("undetermined")
     )
     return (
-        latest_values(raw, raw[CUSTOMERS.name].select("customer_id", "gender"), *measures, "glucose_category")
+        latest_values(raw, raw[CUSTOMERS.name].select("customer_id", "gender"), *measures, "glucose_measurement_type")
+        .withColumns({name: F.when(F.col(name).between(*RANGES[name]), F.col(name)) for name in measures})
         .selectExpr("customer_id", *(f"{criterion} AS {name}" for name, criterion in criteria.items()))
         .withColumn("criteria_met", F.expr(" + ".join(f"int({name} IS true)" for name in criteria)))
         .withColumn("criteria_unknown", F.expr(" + ".join(f"int({name} IS NULL)" for name in criteria)))

@@ -1,40 +1,52 @@
 """Narrowing the raw tables to the customers whom later extracts affect.
 
 A customer's mart rows depend on no other customer, so a mart built from the narrowed tables has exactly the rows
-that a full build would give them. The large tables are still scanned, but only the affected part is aggregated.
+that a full build would give them. The large tables are still scanned, but only the affected part is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vitalake.loading.batches import resent_rows
+from vitalake.loading.batches import as_if_merged
 from vitalake.operators.frames import materialize, union_all
-from vitalake.operators.lookup import lookup
-from vitalake.plans.visits import with_checkup
-from vitalake.tables import CHECKUPS, CUSTOMERS, READING_TABLES, SourceTable, Tables
+from vitalake.operators.narrowing import narrow_to
+from vitalake.session import concurrently
+from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, READING_TABLES, Tables
 
 MART_CHECKUP_COLUMNS = ("checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg")
 
 
-def affected_customers(start: Tables, batches: Tables) -> DataFrame:
-    """The ``customer_id`` of everyone whose rows the batches touch. A moved row affects its old and its new owner."""
-
-    def parents(table: SourceTable) -> DataFrame:
-        replaced = resent_rows(start[table.name], batches[table.name], table.key)
-        return union_all(rows.select(table.parent.key) for rows in (replaced, batches[table.name]))
-
-    remeasured = resent_rows(start[CHECKUPS.name], union_all(map(parents, READING_TABLES)), CHECKUPS.key)
-    mentions = (batches[CUSTOMERS.name], parents(CHECKUPS), remeasured)
-    return materialize(union_all(rows.select("customer_id") for rows in mentions).dropna().distinct())
+def affected_part(start: Tables, batches: Tables, numbers: Sequence[int] | None = None) -> tuple[Tables, Tables]:
+    """``start`` and ``batches`` for only the customers whom the batches with these ``numbers``, or any, may affect.
+
+    A moved row affects its old and its new owner. The tables of customers hold just these; the others hold every row
+    that ever was theirs and some more, in the columns that the marts read.
+    """
+    by_customer, by_checkup = [CUSTOMERS.key], [CHECKUPS.key]
+    readings = [table for table in READING_TABLES if table.name in batches]
+    pending = {name: rows.where(F.col(BATCH).isin(*numbers)) if numbers else rows for name, rows in batches.items()}
+    replaced = [narrow_to(start[table.name], pending[table.name], [table.key]) for table in readings]
+    delivered = [pending[table.name] for table in (CHECKUPS, *readings)]
+    touched = union_all(rows.select("checkup_id") for rows in replaced + delivered)
+    owners = union_all(tables[CHECKUPS.name].select("checkup_id", "customer_id") for tables in (start, batches))
+    mentions = (pending[CUSTOMERS.name], narrow_to(owners, touched, by_checkup))
+    ids = materialize(union_all(rows.select("customer_id") for rows in mentions).dropna().distinct())
+
+    checkups = materialize(narrow_to(start[CHECKUPS.name].select(*MART_CHECKUP_COLUMNS), ids, by_customer))
+    visits = union_all([checkups, narrow_to(batches[CHECKUPS.name], ids, by_customer)])
+    theirs = {
+        table.name: narrow_to(start[table.name], visits, by_checkup).select(table.key, "checkup_id", *table.required)
+        for table in readings
+    }
+    theirs[CUSTOMERS.name] = narrow_to(start[CUSTOMERS.name], ids, by_customer).join(ids, by_customer, "left_semi")
+    saved = dict(zip(theirs, concurrently(ids.sparkSession, materialize, theirs.values())))
+    new_customers = batches[CUSTOMERS.name].join(ids, by_customer, "left_semi")
+    return saved | {CHECKUPS.name: checkups}, {**batches, CUSTOMERS.name: new_customers}
 
 
-def narrowed_to(raw: Tables, customer_ids: DataFrame) -> Tables:
-    """The rows of these customers, with the raw columns that the marts read."""
-    checkups = materialize(lookup(raw[CHECKUPS.name].select(*MART_CHECKUP_COLUMNS), customer_ids, ["customer_id"]))
-    readings = {
-        table.name: with_checkup(
-            raw[table.name].select("reading_id", "checkup_id", *table.required), checkups.select("checkup_id")
-        )
-        for table in READING_TABLES
-    }
-    customers = raw[CUSTOMERS.name].join(customer_ids, "customer_id", "left_semi")
-    return {CUSTOMERS.name: customers, CHECKUPS.name: checkups, **readings}
+def affected_rows(start: Tables, batches: Tables, numbers: Sequence[int] | None = None) -> tuple[Tables, Tables]:
+    """The tables of the ``affected_part`` before any batch, and after all."""
+    before, later = affected_part(start, batches, numbers)
+    return before, as_if_merged(before, later)

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.loading.batches import as_if_merged, batch_label, batch_numbers
+from vitalake.loading.batches import batch_label, batch_numbers
 from vitalake.loading.history import VALIDITY, change_points, row_versions, states_after
 from vitalake.operators.frames import materialize, union_all
 from vitalake.operators.lookup import lookup
-from vitalake.plans.affected import MART_CHECKUP_COLUMNS, affected_customers, narrowed_to
+from vitalake.plans.affected import MART_CHECKUP_COLUMNS, affected_part, affected_rows
 from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, dimension_from, raised_flags
 from vitalake.plans.risk_profile import risk_profile
 from vitalake.plans.staging import with_run_timestamp
@@ -18,10 +18,15 @@ from vitalake.sources.stored import StoredTable
 from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, Tables
 
 
-def refresh_risk_profile(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> None:
-    """Bring ``mart``, first built from ``start``, to its state after all ``batches`` in one repeatable upsert."""
-    affected = narrowed_to(as_if_merged(start, batches), affected_customers(start, batches))
-    mart.upsert(with_run_timestamp(risk_profile(affected, as_of)))
+def refresh_risk_profile(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> list[int]:
+    """Apply to ``mart``, first built from ``start``, all batches that it lacks in one step; return their numbers."""
+    if pending := _pending_batches(mart, batches):
+        _, merged = affected_rows(start, batches, pending)
+        rows = with_run_timestamp(risk_profile(merged, as_of))
+        # The first write has all rows, and the others only record their batch.
+        for number in pending:
+            mart.upsert(rows if number == pending[0] else mart.last_changes().limit(0), batch_label(number))
+    return pending
 
 
 def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> list[int]:
@@ -30,10 +35,8 @@ def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of:
     The new rows of all pending batches are worked out together, so a backlog costs no further passes over the
     large tables. Each batch is then upserted as a step of its own.
     """
-    numbers = batch_numbers(union_all(batches[table.name].select(BATCH) for table in DIMENSION_INPUTS))
-    pending = [number for number in numbers if not mart.holds(batch_label(number))]
-    if pending:
-        rebuilt = materialize(rebuilt_rows(start, batches, pending, as_of), partition_by=[BATCH])
+    if pending := _pending_batches(mart, batches):
+        rebuilt = materialize(rebuilt_rows(*affected_part(start, batches, pending), pending, as_of), [BATCH])
         for number in pending:
             mart.upsert(with_run_timestamp(rebuilt.where(F.col(BATCH) == number).drop(BATCH)), batch_label(number))
     return pending
@@ -58,6 +61,11 @@ def rebuilt_rows(start: Tables, batches: Tables, numbers: Sequence[int], as_of:
     return dimension_from(*(states_after(rows, "affected_in") for rows in inputs), as_of, BATCH)
 
 
+def _pending_batches(mart: StoredTable, batches: Tables) -> list[int]:
+    numbers = batch_numbers(union_all(rows.select(BATCH) for rows in batches.values()))
+    return [number for number in numbers if not mart.holds(batch_label(number))]
+
+
 def _changes(customers: DataFrame, checkups: DataFrame, flags: DataFrame) -> DataFrame:
     """Each batch number with the customers for whom some version begins or ends in that batch.
 
