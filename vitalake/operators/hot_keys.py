@@ -23,10 +23,10 @@ def slices_needed(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
     There are fewer of them than slices, so their number follows from that of the tasks, not from the data.
     """
     slice_count = SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    counts = rows.select(fingerprint.alias("value")).sample(PROBED_SHARE, seed=0).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(slice_count + 1).collect())
-    slice_size = max(1, largest.pop(None, 0) / slice_count)
-    return {value: math.ceil(count / slice_size) for value, count in largest.items() if count > slice_size}
+    counts = rows.select(fingerprint.alias("value")).sample(PROBED_SHARE, seed=0).groupBy("value").count()
+    slice_size = counts.agg(F.greatest(F.sum("count") / slice_count, F.lit(1))).scalar()
+    needed = counts.select("value", F.ceil(F.col("count") / slice_size).alias("slices"))
+    return dict(needed.where("slices > 1").collect())
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -21,3 +21,12 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
         "stratum_size",
         F.expr(f"stratum_size / least(stratum_size, {size}) AS sample_weight"),
     )
+
+
+def repeatable_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """At most ``size`` of about ``total`` rows, drawn and ordered by a hash of their unique ``key``.
+
+    All but about twice as many are dropped before the sort, which would otherwise take ``size`` from every task.
+    """
+    lot = F.xxhash64(key)
+    return rows.where(F.pmod(lot, F.lit(max(total, 1))) < 2 * size).orderBy(lot, key).limit(size)
