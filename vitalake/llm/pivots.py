@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm.words import positions_within
+from vitalake.operators.sampling import repeatable_sample
 
 _COSINES_AT_ONCE = 2_000_000
 
@@ -61,7 +62,7 @@ def choose_pivots(points: DataFrame, threshold: float, settings: IndexSettings)
     """
     count, dimensions = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     size = min(math.ceil(settings.pivots_per_root * math.sqrt(count)), settings.max_pivot_values // (dimensions or 1))
-    sample = points.select("embedding").orderBy(F.xxhash64("embedding")).limit(size).toArrow()["embedding"]
+    sample = repeatable_sample(points.select("embedding"), "embedding", size, count).toArrow()["embedding"]
     too_close = math.cos(min(settings.spacing * math.acos(threshold), math.pi))
     return {length: _spread_out(unit_rows(sample.take(rows)), too_close) for length, rows in _by_length(sample).items()}
 

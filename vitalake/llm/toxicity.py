@@ -9,6 +9,7 @@ texts score alike. Rows without a label teach nothing; a model that has seen onl
 label's smoothed share. Other columns are not read, and an empty table gives an empty result.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from vitalake.llm.sentence_svm import SentenceMachine, fit_machine
 from vitalake.llm.sentences import split_sentences
 from vitalake.llm.words import slices
+from vitalake.operators.sampling import repeatable_sample
 
 REMEMBERED_WORDS = 500_000
 """How many words' margins a task remembers before it starts afresh."""
@@ -63,9 +65,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     An id that has both labels counts as toxic, and one that has several texts lends the greatest.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    counts = dict(labels.groupBy("toxic").count().collect())
-    toxic_share = (counts.get(True, 0) + 0.1) / (sum(counts.values()) + 1)
-    sample = _sample(docs, labels, training).toArrow().sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
+    counts = Counter(dict(labels.groupBy("toxic").count().collect()))
+    toxic_share = (counts[True] + 0.1) / (counts.total() + 1)
+    sample = _sample(docs, labels, counts, training).toArrow().sort_by("doc_id")
     return fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, training)
 
 
@@ -97,16 +99,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, counts: Counter[bool], training: Training) -> DataFrame:
     """Whole labelled texts within the bounds of ``training``. They are chosen by id and size, before any text moves."""
     sizes = docs.groupBy("doc_id").agg(F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("bytes"))
     eligible = labels.join(sizes, "doc_id").where(F.col("bytes") <= training.max_bytes // 2)
-    by_chance = [F.xxhash64("doc_id"), "doc_id"]
     clean, toxic = (
-        eligible.where(F.col("toxic") == label).orderBy(*by_chance).limit(training.max_texts // 2)
+        repeatable_sample(eligible.where(F.col("toxic") == label), "doc_id", training.max_texts // 2, counts[label])
         for label in (False, True)
     )
-    drawn = clean.union(toxic).withColumn("total", F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*by_chance)))
+    by_chance = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = clean.union(toxic).withColumn("total", F.sum("bytes").over(by_chance))
     chosen = F.broadcast(drawn.where(F.col("total") <= training.max_bytes // 2).select("doc_id", "toxic"))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     return texts.groupBy("toxic", "doc_id").agg(F.max("text").alias("text"))
