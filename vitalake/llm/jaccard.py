@@ -63,7 +63,7 @@ def similar_sets(
     with Steps() as steps:
         index = _Index(docs, Fraction(str(threshold)), width, shard_load, steps)
         links = index.search(index.rare_shingles.withColumn("rank", _rank(F.lit(1), F.col("set_id"))))
-        return SimilarSets(steps.keep(index.members), steps.keep(links))
+        return SimilarSets(materialize(index.members), steps.keep(links))
 
 
 def duplicate_classes(
@@ -127,8 +127,7 @@ class _Index:
             .agg(F.min("row_id").alias("set_id"), F.first("shingles").alias("shingles"))
         )
         members = lookup(rows.drop("shingles"), self.sets.select("digest", "set_id"), ["digest"], "left")
-        self.members = steps.save(members.selectExpr("doc_id", "n_shingles", "coalesce(set_id, row_id) AS set_id"))
-        steps.discard(rows)
+        self.members = members.selectExpr("doc_id", "n_shingles", "coalesce(set_id, row_id) AS set_id")
         self.rare_shingles = steps.save(self._rare_shingles())
         self.leaders = steps.save(self._leaders())
         self.shards = steps.save(self._shards())
