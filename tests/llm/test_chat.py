@@ -1,10 +1,13 @@
-"""All conversations in this file are made up for the tests."""
+"""The conversations spelt out in this file are made up for the tests."""
 
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.made_up import table, uses_python
 from vitalake.llm import chat, jobs
+from vitalake.llm.__main__ import main
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -16,7 +19,8 @@ def digests(turns: list[tuple[str, str]]) -> tuple[int, str, int, str]:
 
 
 def test_adjacent_turns_share_a_heading_and_only_answers_bear_loss(spark):
-    rows = [(1, 2, "assistant", "😀 </turn>"), (1, 0, "user", "Hi"), (1, 1, "user", "a < b"), (1, 3, "assistant", "Yes")]
+    rows = [(1, 2, "assistant", "😀 </turn>"), (1, 3, "assistant", "Yes")]
+    rows += [(1, 0, "user", "Hi"), (1, 1, "user", "a < b")]
     formatted = chat.format_conversations(table(spark, rows, TURNS))
     [row] = formatted.collect()
     assert row.text == "<turn>user<text>Hi<text>a < b</turn>\n<turn>assistant<text>😀 <\\/turn><text>Yes</turn>\n"
@@ -51,3 +55,9 @@ def test_odd_rows_have_a_fixed_order(spark):
     found = jobs.chat_digests(table(spark, [*reversed(rows), (None, 0, "assistant", long_text)], TURNS)).collect()
     assert {row.conv_id: row[1:5] for row in found} == {1: digests(said), None: digests([("assistant", long_text)])}
     assert jobs.chat_digests(table(spark, [], TURNS)).collect() == []
+
+
+def test_the_command_line_formats_every_conversation(spark, small_dir, tmp_path):
+    main(["formatted_conversations", "--data-dir", small_dir, "--save", f"{tmp_path}/formatted"])
+    turns = spark.read.parquet(f"{tmp_path}/formatted").select("conv_id", F.inline(chat.read_turns("text")))
+    assert sorted(turns.collect()) == sorted(jobs.read_table(spark, small_dir, "conversations").drop("turn").collect())

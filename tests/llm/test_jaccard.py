@@ -41,7 +41,8 @@ def corpus() -> list[tuple[int | None, str | None]]:
     texts += [prose(seed, 3) + footer for seed in range(20, 50)]
     texts += [prose(12, 40_000), prose(12, 32_001), prose(12, 20_000) + prose(13, 20_000)]
     chance.shuffle(texts)
-    odd = [None, None, "", " \n", "One\ttwo", "one  TWO", "one two three", "École", "école", "a " * 9, "a " * 5, "a " * 4]
+    odd = [None, None, "", " \n", "One\ttwo", "one  TWO", "one two three", "École", "école"]
+    odd += ["a " * 9, "a " * 5, "a " * 4]
     rows = list(enumerate([*map(" ".join, texts), *odd], start=-3))
     return [*rows, rows[0], (None, rows[1][1]), (None, "no id"), (rows[2][0], "another text under a used id")]
 

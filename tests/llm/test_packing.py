@@ -22,7 +22,8 @@ def encode():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_the_tokenizers_own(name):
     texts = [None, "", " \n", "It's  ΣΑΣ\u00a0İ \u0301e\u0301\x1c😀 12,5\r\n", "a<|endoftext|>b", "it's a b it's"]
-    scraps = [*"aAJéÉßİΣ中1²'.,!<|> \n", "'s", "'LL", "\u030c", "\u00a0", "\u0958", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    scraps = [*"aAJéÉßİΣ中1²'.,!<|> \n", "'s", "'LL", "\u030c", "\u00a0", "\u0958"]
+    scraps += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts += ["".join(random.Random(seed).choices(scraps, k=30)) for seed in range(2000)]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())

@@ -60,7 +60,8 @@ def test_a_shared_passage_is_one_path_until_the_graph_branches(spark):
 
 
 def test_odd_ids_and_layout(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\n\na b\tc  y\n"), (3, "p q r s"), (3, "p q r t"), (4, None)]
+    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\n\na b\tc  y\n")]
+    rows += [(3, "p q r s"), (3, "p q r t"), (4, None)]
     found = remove_repeated_spans(documents(spark, rows), width=3).collect()
     assert sorted(row.n_removed for row in found if row.doc_id == 3) == [0, 3]
     assert Counter(tuple(row) for row in found if row.doc_id != 3) == Counter(

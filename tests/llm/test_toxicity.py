@@ -61,7 +61,8 @@ def test_sentences_hold_distinct_normalized_words():
 
 
 def test_distorted_insults_are_caught_and_harmless_words_are_not(model):
-    distorted = ["BLOCKHEAD", "blockkhead", "ninxcompoop", "dundrpate", "num6skull", "n.u.m.b.skull", "n u m b s k u l l"]
+    distorted = ["BLOCKHEAD", "blockkhead", "ninxcompoop", "dundrpate"]
+    distorted += ["num6skull", "n.u.m.b.skull", "n u m b s k u l l"]
     harmless = ["head", "income", "under", "number", *prose(2, 50)]
     scores = model.scores(pa.array([sentence(1000, word) for word in distorted + harmless]), {})
     assert (scores >= jobs.TOXIC_FROM).tolist() == [True] * len(distorted) + [False] * len(harmless)
