@@ -11,13 +11,13 @@ from vitalake.loading.extract import LatestBatchRows, load_and_record
 from vitalake.loading.log import load_log
 from vitalake.plans.build import build_models, mart_table, store_mart
 from vitalake.plans.customers import DIMENSION, DIMENSION_INPUTS, customer_dimension
-from vitalake.plans.incremental import refresh_dimension
-from vitalake.plans.risk_profile import risk_profile
+from vitalake.plans.incremental import refresh_dimension, refresh_risk_profile
+from vitalake.plans.risk_profile import RISK_PROFILE, risk_profile
 from vitalake.plans.staging import RUN_TIMESTAMP
 from vitalake.refresh import CHECK_REPORT, refresh_warehouse
 from vitalake.sources.extracts import Extracts
 from vitalake.sources.warehouse import Warehouse
-from vitalake.tables import REPORTING_DATE
+from vitalake.tables import REPORTING_DATE, SOURCE_TABLES
 
 NEVER_SEEN, ONLY_UNUSABLE, RECOVERED, TWO_READINGS, GRAVELY_ILL, CRISIS_AND_PREDIABETES = range(1, 7)
 
@@ -158,6 +158,23 @@ def test_a_refresh_rewrites_only_affected_customers_and_only_once(spark, tmp_pat
     assert refresh_dimension(mart, extracts, batches, REPORTING_DATE) == []
 
 
+def test_a_reading_that_moves_again_leaves_its_second_owner(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        customers=[{"customer_id": number} for number in (1, 2, 3)],
+        medical_checkups=[checkup(10, 1), checkup(20, 2), checkup(30, 3)],
+        blood_sugar_readings=[fasting(1, 10, 200)],
+        blood_sugar_readings_batches=[fasting(1, 20, 200, batch_no=1), fasting(1, 30, 200, batch_no=2)],
+    )
+    extracts, warehouse = Extracts(spark, folder), Warehouse(spark)
+    store_mart(RISK_PROFILE, extracts, warehouse, REPORTING_DATE)
+    mart, batches = mart_table(warehouse, RISK_PROFILE), extracts.declared_batches(SOURCE_TABLES.values())
+    for number in (1, 2):
+        arrived = {name: rows.where(f"batch_no <= {number}") for name, rows in batches.items()}
+        assert refresh_risk_profile(mart, extracts, arrived, REPORTING_DATE) == [number]
+    assert dict(mart.read().select("customer_id", "glucose_level").collect()) == {1: None, 2: None, 3: 200}
+
+
 def test_the_whole_run_can_be_repeated(spark, small_dir, tmp_path):
     first = refresh_warehouse(spark, small_dir, output=str(tmp_path)).toArrow()
     assert_same_rows(refresh_warehouse(spark, small_dir, output=str(tmp_path)), first)

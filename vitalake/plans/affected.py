@@ -13,7 +13,7 @@ from vitalake.loading.batches import as_if_merged
 from vitalake.operators.frames import materialize, union_all
 from vitalake.operators.narrowing import narrow_to
 from vitalake.session import concurrently
-from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, READING_TABLES, Tables
+from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, READING_TABLES, SourceTable, Tables
 
 MART_CHECKUP_COLUMNS = ("checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg")
 
@@ -27,11 +27,14 @@ def affected_part(start: Tables, batches: Tables, numbers: Sequence[int] | None
     by_customer, by_checkup = [CUSTOMERS.key], [CHECKUPS.key]
     readings = [table for table in READING_TABLES if table.name in batches]
     pending = {name: rows.where(F.col(BATCH).isin(*numbers)) if numbers else rows for name, rows in batches.items()}
-    replaced = [narrow_to(start[table.name], pending[table.name], [table.key]) for table in readings]
-    delivered = [pending[table.name] for table in (CHECKUPS, *readings)]
-    touched = union_all(rows.select("checkup_id") for rows in replaced + delivered)
-    owners = union_all(tables[CHECKUPS.name].select("checkup_id", "customer_id") for tables in (start, batches))
-    mentions = (pending[CUSTOMERS.name], narrow_to(owners, touched, by_checkup))
+
+    def ever(table: SourceTable) -> DataFrame:
+        """Every parent that each row has had."""
+        return union_all(tables[table.name].select(table.key, table.parent.key) for tables in (start, batches))
+
+    remeasured = [narrow_to(ever(table), pending[table.name], [table.key]) for table in readings]
+    touched = union_all(rows.select("checkup_id") for rows in (pending[CHECKUPS.name], *remeasured))
+    mentions = (pending[CUSTOMERS.name], narrow_to(ever(CHECKUPS), touched, by_checkup))
     ids = materialize(union_all(rows.select("customer_id") for rows in mentions).dropna().distinct())
 
     checkups = materialize(narrow_to(start[CHECKUPS.name].select(*MART_CHECKUP_COLUMNS), ids, by_customer))
