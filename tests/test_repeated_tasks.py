@@ -63,7 +63,7 @@ def test_a_merge_counts_each_change_once_in_either_destination(spark, source, ch
 
 def test_an_export_holds_each_row_once(spark, source, checkups, tmp_path):
     export = FileExport(spark, str(tmp_path), "csv")
-    [outcome] = export_tables(source, export, 1, [CHECKUPS.name])
+    [outcome] = export_tables(source, export, 1, [CHECKUPS.name]).outcomes
     assert (outcome.status, outcome.row_count) == ("loaded", checkups.count())
     assert_same_rows(export.read(CHECKUPS.name, CHECKUPS.schema).drop(LOAD_ID), checkups)
 
