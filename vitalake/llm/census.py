@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.words import Windows, repeats, slices
+from vitalake.llm.words import Windows, repeats, slices, use_small_batches
 from vitalake.session import shuffle_tasks
 
 GROUP_BYTES = 8 << 20
@@ -40,6 +40,7 @@ def repeated_windows(
     None is missed. About one unique window in 1,500 is listed too, so callers verify what they get. ``docs`` must
     have a long ``doc_id`` that is never null, and ``text``.
     """
+    use_small_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = max(math.ceil(size / GROUP_BYTES), shuffle_tasks(docs.sparkSession), 2)
     hops = math.ceil(math.log(wanted, max_fan_out))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.words import WORD, Words, combine_hashes, covered, repeats, slice_ranges, slices
+from vitalake.llm.words import WORD, Words, combine_hashes, covered, repeats, slice_ranges, slices, use_small_batches
 
 SAMPLE_ROWS = 2000
 """About how many texts the rules are tried on in order to rank them."""
@@ -134,6 +134,7 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample
             broken = pa.array([np.flatnonzero(verdicts) for verdicts in np.transpose(rejected)], pa.list_(pa.int64()))
             yield pa.record_batch({"broken": broken, "seconds": [seconds] * len(batch)})
 
+    use_small_batches(docs.sparkSession)
     if len(rules) < 2:
         return list(rules)
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)

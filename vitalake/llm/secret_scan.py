@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.decoding import ANY_ENCODING, Layer, inner_layers
+from vitalake.llm.words import use_small_batches
 
 
 class Detector(NamedTuple):
@@ -114,6 +115,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
         redacted = {row: redact(text, placeholder) for row, text in _suspects(texts)}
         return pa.array([redacted.get(row) for row in range(len(texts))], pa.string())
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(redacted_suspects("text"), "text"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitalake.llm.words import Words, slices, string_hashes
+from vitalake.llm.words import Words, slices, string_hashes, use_small_batches
 
 ID_BYTES = 4
 
@@ -141,6 +141,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, prompt: str | No
     For instruction data, ``prompt`` names a column whose ids come first and bear no loss. Null counts as an empty
     text, so every example has at least the end id. The tokenizer is read here and sent to the executors.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.sentence_svm import SentenceMachine, fit_machine
 from vitalake.llm.sentences import split_sentences
-from vitalake.llm.words import slices
+from vitalake.llm.words import slices, use_small_batches
 from vitalake.operators.sampling import repeatable_sample
 
 REMEMBERED_WORDS = 500_000
@@ -96,6 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 known.clear()
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"], known)})
 
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 

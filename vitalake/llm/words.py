@@ -10,26 +10,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 4 << 20
-"""How much text a task works on at once. A longer text is a slice of its own and is never cut."""
+"""How much text a task works on at once. A text is never cut, so a long one makes its slice longer."""
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python one slice at a time, unless it has a batch size of its own.
+
+    Spark's default of 64 MB is held several times over for each task, all of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def slice_ranges(texts: pa.Array) -> list[slice]:
     """Consecutive ranges of rows with about ``SLICE_BYTES`` of text each."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
-    starts = np.flatnonzero(run_starts(ends // SLICE_BYTES)).tolist()
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
+    starts = np.flatnonzero(run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)).tolist()
     return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of their column ``text``."""
-    return (batch[rows] for batch in batches for rows in slice_ranges(batch["text"]))
+    for batch in batches:
+        yield from (batch[rows] for rows in slice_ranges(batch["text"]))
+    # The worker lives on, and its next task may need the memory for something other than Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
