@@ -25,6 +25,10 @@ EVIDENCE_SENTENCES = 3
 _CERTAIN = 1.5
 """A margin beyond this one is no further evidence."""
 
+_RELATED = 0.5
+"""A word that adds this much to a margin, and recurs in toxic texts only, is taught as a toxic sentence of its own.
+Rare forms of an insult would otherwise stay hidden behind the commoner ones in the same texts."""
+
 _RELABELLINGS = 2
 _SHORTEST_GAPPED_WORD = 7
 _MISTAKABLE = 0.7
@@ -67,20 +71,22 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float)
     np.maximum.at(strongest, sentences.sentence_of, association[sentences.word_of])
     labelled = np.zeros(len(sentences.rows), bool)
 
-    def fit(suspicion: np.ndarray, misspelt: list[str]) -> SentenceMachine:
+    def fit(suspicion: np.ndarray, lone_words: list[str]) -> SentenceMachine:
         labelled[toxic[sentences.rows]] = False
         labelled[np.lexsort([-suspicion, sentences.rows])[run_starts(sentences.rows)]] = True
-        similarities = np.vstack([_sentence_similarities(sentences, labelled, kernel), kernel.similarities(misspelt)])
-        labels = np.append(toxic[sentences.rows[labelled]], np.ones(len(misspelt), bool))
+        similarities = np.vstack([_sentence_similarities(sentences, labelled, kernel), kernel.similarities(lone_words)])
+        labels = np.append(toxic[sentences.rows[labelled]], np.ones(len(lone_words), bool))
         weights, bias = _squared_hinge(similarities @ whitening, labels, cost)
         return SentenceMachine(kernel, whitening @ weights, bias)
 
     machine = fit(strongest, [])
     for _ in range(_RELABELLINGS):
         margins = machine.word_margins(sentences.vocabulary)
-        insults = np.flatnonzero((margins + machine.bias > 0.5) & (in_toxic > 1) & (in_clean == 0))
-        misspelt = _misspellings([sentences.vocabulary[word] for word in insults], clean_landmarks)
-        machine = fit(sentences.totals(margins), sorted(misspelt.difference(sentences.vocabulary)))
+        only_in_toxic = (in_toxic > 1) & (in_clean == 0)
+        insults = list(compress(sentences.vocabulary, only_in_toxic & (margins + machine.bias > 0.5)))
+        relatives = compress(sentences.vocabulary, only_in_toxic & (margins > _RELATED))
+        misspelt = _misspellings(insults, clean_landmarks).difference(sentences.vocabulary)
+        machine = fit(sentences.totals(margins), sorted(misspelt.union(relatives)))
     return machine
 
 
