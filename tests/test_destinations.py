@@ -145,3 +145,10 @@ def test_only_the_wanted_rows_leave_the_database(spark, database):
     with Steps() as steps:
         held = database.rows_with_keys("customers", spark.range(6, 9).toDF("customer_id"), "customer_id", steps)
         assert sorted(held.collect()) == rows[5:]
+
+
+def test_a_filter_on_time_reaches_the_database_with_the_limit(spark, database):
+    days = spark.range(9).selectExpr("id", "TIMESTAMP_NTZ '2019-12-29' + make_dt_interval(id) AS day")
+    database.replace("days", days, "id")
+    recent = database.read("days", "id").where("day >= '2020-01-01'")
+    assert [row.id for row in database.first_rows("days", recent, {"day": False}, limit=2).collect()] == [3, 4]
