@@ -4,6 +4,7 @@ Equal vectors are first reduced to one point. Each point is listed under its nea
 are candidates if their signatures share enough pivots. Candidates are verified in double precision, so a link can be
 missed but is never wrong; ``link_recall`` measures how many are. Long lists are cut into blocks, and a task returns
 only counts and a spanning forest, so a crowd of near copies is neither held by one task nor written out as pairs.
+The lists are searched in waves, so the shuffle files never hold more than a part of the index.
 
 Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, and neither do vectors
 of different lengths. A cosine equal to the threshold links. Ids are only labels: every row counts as a vector, even if
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.linkage import link_classes, star_links
 from vitalake.llm.pivots import IndexSettings, PivotLists, choose_pivots, signature, unit_rows
-from vitalake.operators.frames import Steps, materialize
+from vitalake.operators.frames import Steps, materialize, union_all
 from vitalake.operators.lookup import lookup
 
 THRESHOLD = 0.9
@@ -35,12 +36,12 @@ def link_embeddings(
     """For each row its ``vec_id``, ``n_links`` to other rows, and as ``component_id`` the smallest id they lead to."""
     rows = vectors.select("vec_id", "embedding", F.when(_is_usable(), _digest()).alias("digest"))
     with Steps() as steps:
-        points = steps.save(_distinct_points(rows))
-        pivots = choose_pivots(points, threshold, settings)
+        distinct = steps.save(_distinct_points(rows))
+        pivots = choose_pivots(distinct, threshold, settings)
         nearest = signature(rows.sparkSession, "embedding", pivots, settings.signature_length)
-        signed = steps.save(points.select("point", "copies", "embedding", nearest.alias("signature")))
-        tiles = _tiles(signed, settings, steps).groupBy("dimensions", "pivot", "low", "high")
-        found = steps.save(tiles.applyInArrow(_tile_linker(threshold, settings), "point long, n_links long, root long"))
+        points = steps.save(distinct.withColumn("signature", nearest))
+        steps.discard(distinct)
+        found = _search_lists(points.select("point", "copies", "embedding", "signature"), threshold, settings, steps)
 
         classes = link_classes(found.where("root != point").select("point", "root"), steps).toDF("point", "component")
         linked = steps.save(
@@ -101,6 +102,17 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return points.withColumn("point", F.monotonically_increasing_id())
 
 
+def _search_lists(signed: DataFrame, threshold: float, settings: IndexSettings, steps: Steps) -> DataFrame:
+    """The results of all tiles. Each wave of them is saved, which frees its shuffle files before the next begins."""
+    tiles, keys = _tiles(signed, settings, steps), ("dimensions", "pivot", "low", "high")
+    wave = F.pmod(F.xxhash64(*keys), F.lit(settings.waves))
+    link_tile, schema = _tile_linker(threshold, settings), "point long, n_links long, root long"
+    return union_all(
+        steps.save(tiles.where(wave == number).groupBy(*keys).applyInArrow(link_tile, schema))
+        for number in range(settings.waves)
+    )
+
+
 def _tiles(signed: DataFrame, settings: IndexSettings, steps: Steps) -> DataFrame:
     """Every entry of the inverted lists, once for each pair of blocks (``low``, ``high``) that has its ``block``."""
     listed_under = F.explode(F.slice("signature", 1, settings.lists_per_vector))

@@ -46,6 +46,9 @@ class IndexSettings:
     block_rows: int = 2048
     """Longer lists are cut into blocks of about this many vectors; a task compares two blocks at a time."""
 
+    waves: int = 4
+    """In how many parts the lists are shuffled, one after the other. More need less disk, and find the same links."""
+
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, finite vectors that are not zero, as rows of doubles with length 1."""
