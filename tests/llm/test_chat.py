@@ -48,6 +48,23 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert jobs.chat_digests(turns).first()[1:5] == digests(said)
 
 
+def test_parts_stay_small_when_turn_numbers_and_whole_rows_repeat(spark, as_if_large):
+    said = [("assistant", "same")] * 47 + [("user", f"question {number:03}") for number in range(96)]
+    turns = table(spark, [(conv_id, 0, *turn) for conv_id in (None, 1) for turn in reversed(said)], TURNS)
+    formatted = chat.format_conversations(turns, turns_per_part=10)
+    found = formatted.select("conv_id", "part", "is_whole", chat.read_turns("text").alias("turns")).collect()
+    assert {row[:3]: row.turns for row in found} == {
+        (conv_id, part, False): said[10 * part : 10 * part + 10] for conv_id in (None, 1) for part in range(15)
+    }
+    assert not uses_python(formatted)
+
+
+def test_gaps_between_turn_numbers_do_not_divide_a_conversation(spark):
+    rows = [(1, -(2**63), "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")]
+    [row] = chat.format_conversations(table(spark, rows, TURNS)).collect()
+    assert (row.part, row.is_whole, row.text) == (0, True, "<turn>user<text>a<text>b<text>c</turn>\n")
+
+
 def test_odd_rows_have_a_fixed_order(spark):
     long_text = "word " * 500_000
     said = [("assistant", ""), ("", "who"), ("assistant", "a"), ("assistant", "a"), ("user", "a"), ("user", "last")]

@@ -15,13 +15,16 @@ columns are not read, and an empty table gives an empty result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalake.operators.frames import materialize
+from vitalake.operators.lookup import lookup
+
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
 TURNS_PER_PART = 512
-"""Conversations are formatted in parts of this many turn numbers, so that an endless one is shared among tasks."""
+"""Conversations are formatted in parts of this many turns, so that an endless one is shared among tasks."""
 
 _MARKER_TAIL = r"(\\*(?:turn|text|/turn)>)"
 
@@ -41,19 +44,18 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
-    The spans cover exactly the texts of ``loss_roles``, in code points with the end exclusive. Part 0 has the turn
-    numbers below ``turns_per_part``, which for most conversations is all; turns without a number have a null part.
+    The spans cover exactly the texts of ``loss_roles``, in code points with the end exclusive. A conversation of up to
+    ``turns_per_part`` rows ``is_whole`` in part 0, however they are numbered. A longer one fills parts 0, 1 and so on.
     """
-    said = F.struct("turn", *(escape(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")))
-    part = F.expr(f"turn DIV {turns_per_part}").alias("part")
-    collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(said)).alias("turns"))
-    segments = F.flatten(F.transform(_merge_roles(F.col("turns")), lambda block: _segments(block, loss_roles)))
-    return collected.withColumn("segments", segments).select(
-        "conv_id",
-        "part",
-        F.array_join("segments.text", "").alias("text"),
-        _loss_spans(F.col("segments")).alias("loss_spans"),
-    )
+    escaped = (escape(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    # Inside a struct, a null id equals a null id.
+    key = F.struct("conv_id").alias("key")
+    rows = turns.select(key, F.struct(F.isnull("turn").alias("unnumbered"), "turn", *escaped).alias("said"))
+    long_ones = materialize(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
+    sized = lookup(rows, long_ones, ["key"], "left")
+    whole = _format_parts(sized.where("count IS NULL").withColumn("part", F.lit(0)), loss_roles)
+    cut = _format_parts(_cut_into_parts(sized.where("count IS NOT NULL"), turns_per_part), loss_roles)
+    return whole.withColumn("is_whole", F.lit(True)).union(cut.withColumn("is_whole", F.lit(False)))
 
 
 def read_turns(text: Column | str) -> Column:
@@ -76,6 +78,38 @@ def text_under_loss(text: Column | str, loss_spans: Column | str) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
+def _cut_into_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Give each turn its ``part``, by its position in the conversation. No task sees a whole conversation.
+
+    Equal rows are counted instead of sorted. The others are divided into ranges, and positions run on from the total
+    of the ranges before.
+    """
+    distinct = rows.groupBy("key", "said").agg(F.count("*").alias("copies"))
+    ranges = materialize(distinct.repartitionByRange("key", "said").withColumn("range", F.spark_partition_id()))
+    totals = ranges.groupBy("key", "range").agg(F.sum("copies").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("key").orderBy("range")) - F.col("total")
+    within = F.sum("copies").over(Window.partitionBy("key", "range").orderBy("said"))
+    return (
+        ranges.join(totals.withColumn("before", before), ["key", "range"])
+        .withColumn("stop", F.col("before") + within)
+        .withColumn("part", F.expr(f"explode(sequence((stop - copies) DIV {size}, (stop - 1) DIV {size}))"))
+        .withColumn("copies", F.expr(f"least(stop, (part + 1) * {size}) - greatest(stop - copies, part * {size})"))
+        .repartition("key", "part")
+        .selectExpr("key", "part", "explode(array_repeat(said, int(copies))) AS said")
+    )
+
+
+def _format_parts(rows: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    collected = rows.groupBy("key", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    segments = F.flatten(F.transform(_merge_roles(F.col("turns")), lambda block: _segments(block, loss_roles)))
+    return collected.withColumn("segments", segments).select(
+        "key.conv_id",
+        "part",
+        F.array_join("segments.text", "").alias("text"),
+        _loss_spans(F.col("segments")).alias("loss_spans"),
+    )
+
+
 def _merge_roles(turns: Column) -> Column:
     """Fold ordered turns into blocks of a ``role`` and its consecutive ``texts``."""
 
