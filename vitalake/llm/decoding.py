@@ -41,6 +41,12 @@ _DECOMPRESSORS = {
 
 _FEED_BYTES = 256
 
+# The lines of wrapped base64 count as one word.
+_WORD = r"(?:\S{60,}+\r?\n)++\S*|\S+"
+
+_CONTEXT_WORDS = 2
+"""How far a secret can reach from a word that belongs to it: its name, the sign and its value may stand apart."""
+
 
 class Layer(NamedTuple):
     """A text, the encoding that was undone to get it, and how its spans map to those of the layer around it."""
@@ -62,10 +68,12 @@ class Layer(NamedTuple):
 
 def inner_layers(layer: Layer, max_length: int) -> Iterator[Layer]:
     """Everything that one step of decoding makes of ``layer``. Decompression stops just beyond ``max_length``."""
-    for encoding, escape in (("url", URL_ESCAPE), ("unicode", UNICODE_ESCAPE)):
-        if re.search(escape, layer.text):
-            text, outer_span = _substitute(layer.text, escape, _unescape)
-            yield Layer(text, encoding, layer, outer_span)
+    for start, end in _escaped_stretches(layer.text):
+        stretch = layer.text[start:end]
+        for encoding, escape in (("url", URL_ESCAPE), ("unicode", UNICODE_ESCAPE)):
+            if re.search(escape, stretch):
+                text, outer_span = _substitute(stretch, escape, _unescape, start)
+                yield Layer(text, encoding, layer, outer_span)
     for run in re.finditer(BASE64_RUN, layer.text):
         yield from _base64_layers(layer, run)
     data = layer.text.encode("latin-1", "replace")
@@ -76,6 +84,21 @@ def inner_layers(layer: Layer, max_length: int) -> Iterator[Layer]:
             yield Layer(content.decode("latin-1"), signature.lastgroup, layer, lambda *_, span=whole_stream: span)
 
 
+def _escaped_stretches(text: str) -> list[Span]:
+    """The words that hold escapes, with their context. Decoding only these keeps deep nesting in a long text cheap."""
+    escapes = [escape.start() for escape in re.finditer(f"{URL_ESCAPE}|{UNICODE_ESCAPE}", text)]
+    words = [word.span() for word in re.finditer(_WORD, text, re.ASCII)] if escapes else []
+    stretches: list[Span] = []
+    for position in escapes:
+        number = bisect_right(words, (position, len(text))) - 1
+        context = words[max(number - _CONTEXT_WORDS, 0) : number + _CONTEXT_WORDS + 1]
+        start, end = context[0][0], context[-1][1]
+        if stretches and start < stretches[-1][1]:
+            start, _ = stretches.pop()
+        stretches.append((start, end))
+    return stretches
+
+
 def _unescape(escape: str) -> str:
     if len(escape) == 1:
         return chr(ord(escape) - 0xFEE0) if "\uff01" <= escape <= "\uff5e" else ""
@@ -83,8 +106,10 @@ def _unescape(escape: str) -> str:
     return chr(int(escape.strip("%\\&#uxX;"), 10 if is_decimal else 16))
 
 
-def _substitute(text: str, pattern: str, replace: Callable[[str], str]) -> tuple[str, Callable[[int, int], Span]]:
-    """Replace each match by at most one character; also return how spans of the result map back to ``text``."""
+def _substitute(
+    text: str, pattern: str, replace: Callable[[str], str], offset: int
+) -> tuple[str, Callable[[int, int], Span]]:
+    """Replace each match by at most one character; also map spans back to the layer with ``text`` at ``offset``."""
     starts, ends, lost = [], [], [0]
 
     def record(match: re.Match) -> str:
@@ -95,21 +120,20 @@ def _substitute(text: str, pattern: str, replace: Callable[[str], str]) -> tuple
         return replacement
 
     def outer_span(start: int, end: int) -> Span:
-        return start + lost[bisect_right(ends, start)], end + lost[bisect_left(starts, end)]
+        return offset + start + lost[bisect_right(ends, start)], offset + end + lost[bisect_left(starts, end)]
 
     return re.sub(pattern, record, text), outer_span
 
 
 def _base64_layers(layer: Layer, run: re.Match) -> Iterator[Layer]:
     """A run may begin with characters that are no part of the encoded value, so all four alignments are tried."""
-    digits, wrapped_span = _substitute(run[0], r"\r?\n", lambda _: "")
+    digits, wrapped_span = _substitute(run[0], r"\r?\n", lambda _: "", run.start())
     for skipped in range(4):
         aligned = digits[skipped:]
         content = base64.urlsafe_b64decode(aligned + "A" * (-len(aligned) % 4))[: len(aligned) * 3 // 4]
 
         def outer_span(start: int, end: int, skipped: int = skipped) -> Span:
-            first, last = wrapped_span(skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
-            return run.start() + first, run.start() + last
+            return wrapped_span(skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
 
         yield Layer(content.decode("latin-1"), "base64", layer, outer_span)
 
