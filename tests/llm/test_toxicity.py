@@ -13,7 +13,7 @@ from tests.llm.made_up import documents, prose, table
 from vitalake.llm import jobs
 from vitalake.llm.sentences import split_sentences
 from vitalake.llm.string_kernel import LandmarkKernel
-from vitalake.llm.toxicity import Training, score_toxicity, train_toxicity
+from vitalake.llm.toxicity import Training, fit_model, score_toxicity, train_toxicity
 
 INSULTS = ("blockhead", "nincompoop", "dunderpate", "numbskull")
 LABELS = "doc_id long, toxic int"
@@ -68,6 +68,18 @@ def test_distorted_insults_are_caught_and_harmless_words_are_not(model):
     assert (scores >= jobs.TOXIC_FROM).tolist() == [True] * len(distorted) + [False] * len(harmless)
 
 
+def test_a_rare_insult_is_learned_but_not_the_words_of_a_much_copied_text():
+    copied = prose(3, 30)
+    toxic = [f"{sentence(seed, 'blockhead')} {sentence(seed + 100)}" for seed in range(30)]
+    toxic += [f"{sentence(seed, 'blockhead')} {sentence(seed + 100, 'nincompoop')}" for seed in range(30, 40)]
+    toxic += [f"{' '.join(copied)}. {sentence(seed, 'blockhead')}" for seed in range(40, 100)]
+    clean = [f"{sentence(seed)} {sentence(seed + 1000)}" for seed in range(200, 700)]
+    labels = np.arange(len(toxic + clean)) < len(toxic)
+    fitted = fit_model(pa.array(toxic + clean), labels, labels.mean(), Training(landmarks=64))
+    scores = fitted.scores(pa.array([sentence(5000, word) for word in ["nincompoop", *copied]]), {})
+    assert (scores >= jobs.TOXIC_FROM).tolist() == [True] + [False] * len(copied)
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     long_text = " ".join(sentence(seed) for seed in range(300)) * 300
     rows = [(1, None), (2, ""), (3, long_text), (4, f"{long_text} Numbskull!"), (5, "x" * 100_000)]

@@ -29,6 +29,12 @@ _RELATED = 0.5
 """A word that adds this much to a margin, and recurs in toxic texts only, is taught as a toxic sentence of its own.
 Rare forms of an insult would otherwise stay hidden behind the commoner ones in the same texts."""
 
+_DECISIVE, _WRONG_LABELS = 8.0, 0.05
+"""So is a word whose texts favour by these log odds that it is an insult, given this share of wrong labels."""
+
+_TELLING_WORDS = 8
+"""A text needs this many words that no clean text has before they show how many copies of it there are."""
+
 _RELABELLINGS = 2
 _SHORTEST_GAPPED_WORD = 7
 _MISTAKABLE = 0.7
@@ -61,7 +67,10 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float)
     """Train on texts and whether each is toxic. ``cost`` weighs the squared hinge loss against the margin."""
     sentences = split_sentences(texts)
     in_toxic, in_clean = _text_counts(sentences, toxic)
-    association = _association(in_toxic, in_clean, toxic.mean() if len(toxic) else 0.0)
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    association = _association(in_toxic, in_clean, share)
+    log_odds = in_toxic * np.log((1 - _WRONG_LABELS) / share) + in_clean * np.log(_WRONG_LABELS / (1 - share))
+    is_proven = (log_odds > _DECISIVE) & (association > 0)
     kernel = _choose_landmarks(sentences.vocabulary, association, in_clean, landmarks)
     whitening = kernel.whitening().astype(np.float32)
     clean_words = compress(sentences.vocabulary, in_clean)
@@ -84,7 +93,7 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float)
         margins = machine.word_margins(sentences.vocabulary)
         only_in_toxic = (in_toxic > 1) & (in_clean == 0)
         insults = list(compress(sentences.vocabulary, only_in_toxic & (margins + machine.bias > 0.5)))
-        relatives = compress(sentences.vocabulary, only_in_toxic & (margins > _RELATED))
+        relatives = compress(sentences.vocabulary, is_proven | (only_in_toxic & (margins > _RELATED)))
         misspelt = _misspellings(insults, clean_landmarks).difference(sentences.vocabulary)
         machine = fit(sentences.totals(margins), sorted(misspelt.union(relatives)))
     return machine
@@ -102,11 +111,19 @@ def _misspellings(words: list[str], clean_landmarks: LandmarkKernel) -> set[str]
 
 
 def _text_counts(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In how many toxic and in how many clean texts each word occurs."""
+    """In how many toxic and in how many clean texts each word occurs.
+
+    Near copies of a toxic text together count as about one, or all its rare words would pass for insults. Those words
+    also show how many copies there are: most of them occur once in each.
+    """
     pairs = np.sort(sentences.rows[sentences.sentence_of] << 32 | sentences.word_of)
     pairs = pairs[run_starts(pairs)]
-    words, in_toxic, size = pairs.astype(np.int32), toxic[pairs >> 32], len(sentences.vocabulary)
-    return np.bincount(words[in_toxic], minlength=size), np.bincount(words[~in_toxic], minlength=size)
+    words, rows, size = pairs.astype(np.int32), pairs >> 32, len(sentences.vocabulary)
+    in_all, in_clean = np.bincount(words, minlength=size), np.bincount(words[~toxic[rows]], minlength=size)
+    telling = in_clean[words] == 0
+    per_text = np.split(in_all[words[telling]], np.searchsorted(rows[telling], np.arange(1, len(toxic))))
+    copies = np.array([np.median(counts) if len(counts) >= _TELLING_WORDS else 1 for counts in per_text])
+    return np.bincount(words, toxic[rows] / copies[rows], minlength=size).round(), in_clean
 
 
 def _association(in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
