@@ -6,7 +6,8 @@ among a million or so. A window that repeats within a slice of texts is sent to
 boilerplate and copies from crowding one group.
 
 With millions of groups a slice would have a single window for each. Parcels therefore travel in hops of limited
-fan-out, as in a radix sort: one hop up to 8 GB of text, two up to 8 TB, and three up to 8 PB.
+fan-out, as in a radix sort: one hop up to 8 GB of text, two up to 8 TB, and three up to 8 PB. Each hop again
+passes on a repeating window only once, so even one that every slice holds reaches its group a bounded number of times.
 """
 
 import math
@@ -59,7 +60,8 @@ def repeated_windows(
             yield from _hop(entries, task, fan_out, groups).to_batches()
 
     def forward(group: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        return _hop(_unpack(parcels), group[0].as_py(), fan_out, groups)
+        # Parcels arrive in any order, but a repeated task must choose the same entries.
+        return _hop(_spread_repeats(_unpack(parcels.sort_by("parcel"))), group[0].as_py(), fan_out, groups)
 
     # In a fixed order, so that a repeated task cuts the same slices and sends the same parcels.
     parcels = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(send, _PARCELS)
@@ -68,6 +70,14 @@ def repeated_windows(
     return parcels.groupBy("group").applyInArrow(_find_repeats, "doc_id long, position int")
 
 
+def _spread_repeats(entries: np.ndarray) -> np.ndarray:
+    """Mark the entries that would meet in their last group. One of each kind stays on its route; the others scatter."""
+    repeated, chosen = repeats(entries["route"].astype(np.uint64) << 32 | entries["key"] >> 1)
+    entries["key"] = entries["key"] * chosen | repeated
+    entries["route"] = np.where(chosen, entries["route"], np.arange(len(entries)))
+    return entries
+
+
 def _hop(entries: np.ndarray, sender: int, fan_out: int, groups: int) -> pa.Table:
     """Shift one digit of each route into the group's number. After the last hop nothing of the sender's is left."""
     digits = (entries["route"] % fan_out).astype(np.uint16)
