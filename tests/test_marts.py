@@ -15,7 +15,9 @@ from vitalake.plans.incremental import refresh_dimension, refresh_risk_profile
 from vitalake.plans.risk_profile import RISK_PROFILE, risk_profile
 from vitalake.plans.staging import RUN_TIMESTAMP
 from vitalake.refresh import CHECK_REPORT, refresh_warehouse
+from vitalake.session import shared_folder
 from vitalake.sources.extracts import Extracts
+from vitalake.sources.folders import Location
 from vitalake.sources.warehouse import Warehouse
 from vitalake.tables import REPORTING_DATE, SOURCE_TABLES
 
@@ -150,8 +152,11 @@ def test_a_refresh_rewrites_only_affected_customers_and_only_once(spark, tmp_pat
     batches = {table.name: extracts.batches(table.name) for table in DIMENSION_INPUTS}
     built = store_mart(DIMENSION, extracts, warehouse, REPORTING_DATE)
     mart = mart_table(warehouse, DIMENSION)
+    shared = Location(spark, shared_folder(spark))
+    shared_before = shared.names()
 
     assert refresh_dimension(mart, extracts, batches, REPORTING_DATE) == [1]
+    assert shared.names() == shared_before
     assert sorted(row.customer_id for row in mart.last_changes().collect()) == [1, 2]
     assert dict(mart.read().select("customer_id", "has_diabetes_indicators").collect()) == {1: 0, 2: 1, 3: 0}
     assert mart.read().columns == built.columns

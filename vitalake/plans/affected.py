@@ -4,7 +4,7 @@ A customer's mart rows depend on no other customer, so a mart built from the nar
 that a full build would give them. The large tables are still scanned, but only the affected part is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,16 @@ from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, READING_TABLES, SourceTa
 
 MART_CHECKUP_COLUMNS = ("checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg")
 
+Save = Callable[[DataFrame], DataFrame]
 
-def affected_part(start: Tables, batches: Tables, numbers: Sequence[int] | None = None) -> tuple[Tables, Tables]:
+
+def affected_part(
+    start: Tables, batches: Tables, numbers: Sequence[int] | None = None, save: Save = materialize
+) -> tuple[Tables, Tables]:
     """``start`` and ``batches`` for only the customers whom the batches with these ``numbers``, or any, may affect.
 
     A moved row affects its old and its new owner. The tables of customers hold just these; the others hold every row
-    that ever was theirs and some more, in the columns that the marts read.
+    that ever was theirs and some more, in the columns that the marts read. ``save`` stores each of them.
     """
     by_customer, by_checkup = [CUSTOMERS.key], [CHECKUPS.key]
     readings = [table for table in READING_TABLES if table.name in batches]
@@ -35,21 +39,23 @@ def affected_part(start: Tables, batches: Tables, numbers: Sequence[int] | None
     remeasured = [narrow_to(ever(table), pending[table.name], [table.key]) for table in readings]
     touched = union_all(rows.select("checkup_id") for rows in (pending[CHECKUPS.name], *remeasured))
     mentions = (pending[CUSTOMERS.name], narrow_to(ever(CHECKUPS), touched, by_checkup))
-    ids = materialize(union_all(rows.select("customer_id") for rows in mentions).dropna().distinct())
+    ids = save(union_all(rows.select("customer_id") for rows in mentions).dropna().distinct())
 
-    checkups = materialize(narrow_to(start[CHECKUPS.name].select(*MART_CHECKUP_COLUMNS), ids, by_customer))
+    checkups = save(narrow_to(start[CHECKUPS.name].select(*MART_CHECKUP_COLUMNS), ids, by_customer))
     visits = union_all([checkups, narrow_to(batches[CHECKUPS.name], ids, by_customer)])
     theirs = {
         table.name: narrow_to(start[table.name], visits, by_checkup).select(table.key, "checkup_id", *table.required)
         for table in readings
     }
     theirs[CUSTOMERS.name] = narrow_to(start[CUSTOMERS.name], ids, by_customer).join(ids, by_customer, "left_semi")
-    saved = dict(zip(theirs, concurrently(ids.sparkSession, materialize, theirs.values())))
+    saved = dict(zip(theirs, concurrently(ids.sparkSession, save, theirs.values())))
     new_customers = batches[CUSTOMERS.name].join(ids, by_customer, "left_semi")
     return saved | {CHECKUPS.name: checkups}, {**batches, CUSTOMERS.name: new_customers}
 
 
-def affected_rows(start: Tables, batches: Tables, numbers: Sequence[int] | None = None) -> tuple[Tables, Tables]:
+def affected_rows(
+    start: Tables, batches: Tables, numbers: Sequence[int] | None = None, save: Save = materialize
+) -> tuple[Tables, Tables]:
     """The tables of the ``affected_part`` before any batch, and after all."""
-    before, later = affected_part(start, batches, numbers)
+    before, later = affected_part(start, batches, numbers, save)
     return before, as_if_merged(before, later)

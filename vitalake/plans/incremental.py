@@ -1,4 +1,7 @@
-"""Keeping the stored marts current by rebuilding only the customers that a batch affects."""
+"""Keeping the stored marts current by rebuilding only the customers that a batch affects.
+
+The intermediate copies hold names and measurements, so each refresh removes them as it ends.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalake.loading.batches import batch_label, batch_numbers
 from vitalake.loading.history import VALIDITY, change_points, row_versions, states_after
-from vitalake.operators.frames import materialize, union_all
+from vitalake.operators.frames import Steps, union_all
 from vitalake.operators.lookup import lookup
 from vitalake.plans.affected import MART_CHECKUP_COLUMNS, affected_part, affected_rows
 from vitalake.plans.customers import DIMENSION_INPUTS, FLAGGED_READING_TABLES, dimension_from, raised_flags
@@ -21,11 +24,12 @@ from vitalake.tables import BATCH, CHECKUPS, CUSTOMERS, Tables
 def refresh_risk_profile(mart: StoredTable, start: Tables, batches: Tables, as_of: date) -> list[int]:
     """Apply to ``mart``, first built from ``start``, all batches that it lacks in one step; return their numbers."""
     if pending := _pending_batches(mart, batches):
-        _, merged = affected_rows(start, batches, pending)
-        rows = with_run_timestamp(risk_profile(merged, as_of))
+        with Steps() as steps:
+            _, merged = affected_rows(start, batches, pending, steps.save)
+            mart.upsert(with_run_timestamp(risk_profile(merged, as_of)), batch_label(pending[0]))
         # The first write has all rows, and the others only record their batch.
-        for number in pending:
-            mart.upsert(rows if number == pending[0] else mart.last_changes().limit(0), batch_label(number))
+        for number in pending[1:]:
+            mart.upsert(mart.last_changes().limit(0), batch_label(number))
     return pending
 
 
@@ -36,26 +40,28 @@ def refresh_dimension(mart: StoredTable, start: Tables, batches: Tables, as_of:
     large tables. Each batch is then upserted as a step of its own.
     """
     if pending := _pending_batches(mart, batches):
-        rebuilt = materialize(rebuilt_rows(*affected_part(start, batches, pending), pending, as_of), [BATCH])
-        for number in pending:
-            mart.upsert(with_run_timestamp(rebuilt.where(F.col(BATCH) == number).drop(BATCH)), batch_label(number))
+        with Steps() as steps:
+            before, later = affected_part(start, batches, pending, steps.save)
+            rebuilt = steps.save(rebuilt_rows(before, later, pending, as_of, steps), [BATCH])
+            for number in pending:
+                mart.upsert(with_run_timestamp(rebuilt.where(F.col(BATCH) == number).drop(BATCH)), batch_label(number))
     return pending
 
 
-def rebuilt_rows(start: Tables, batches: Tables, numbers: Sequence[int], as_of: date) -> DataFrame:
+def rebuilt_rows(start: Tables, batches: Tables, numbers: Sequence[int], as_of: date, steps: Steps) -> DataFrame:
     """For each of the batch ``numbers``, the dimension rows of the customers it affects, as they are after it."""
     versions = {table: row_versions(start[table.name], batches[table.name], table.key) for table in DIMENSION_INPUTS}
     customers, checkups = versions[CUSTOMERS], versions[CHECKUPS].select(*MART_CHECKUP_COLUMNS, *VALIDITY)
     flags = union_all(raised_flags(table, versions[table], *VALIDITY) for table in FLAGGED_READING_TABLES)
-    flags = materialize(flags.distinct())
+    flags = steps.save(flags.distinct())
 
-    affected = materialize(
+    affected = steps.save(
         _changes(customers, checkups, flags)
         .where(F.col(BATCH).isin(*numbers))
         .groupBy("customer_id")
         .agg(F.collect_set(BATCH).alias("affected_in"))
     )
-    their_checkups = materialize(lookup(checkups, affected, ["customer_id"], probe=start[CHECKUPS.name]))
+    their_checkups = steps.save(lookup(checkups, affected, ["customer_id"], probe=start[CHECKUPS.name]))
     their_flags = flags.join(their_checkups.select("checkup_id", "affected_in"), "checkup_id")
     inputs = (customers.join(affected, "customer_id"), their_checkups, their_flags)
     return dimension_from(*(states_after(rows, "affected_in") for rows in inputs), as_of, BATCH)
