@@ -18,6 +18,7 @@ from vitalake.loading.merge import merge_batch_by_batch, merge_rows
 from vitalake.loading.selection import Order, Selection
 from vitalake.plain_sql import plain_sql
 from vitalake.sources.extracts import Extracts
+from vitalake.sources.stored import MAX_CHANGE_SETS
 from vitalake.sources.warehouse import Warehouse
 from vitalake.tables import CUSTOMERS, PRESSURE, SOURCE_TABLES
 
@@ -114,6 +115,24 @@ def test_a_stopped_merge_resumes_at_the_unfinished_batch(spark, awkward_dir, tmp
     assert_same_rows(resumed.read(), run_sql(awkward_dir, plain_sql("merged_pressure_readings")))
 
 
+def test_a_long_backlog_is_merged_in_order_and_read_only_twice(spark):
+    stored, count = Warehouse(spark).raw(CUSTOMERS.name), MAX_CHANGE_SETS + 4
+    stored.replace(spark.range(5).selectExpr("id AS customer_id", "'start' AS first_name"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            rows_read.add(len(chunk))
+            yield chunk
+
+    batches = spark.range(count).selectExpr("id % 3 AS customer_id", "string(id) AS first_name", "int(id) AS batch_no")
+    assert merge_batch_by_batch(stored, batches.mapInArrow(counted, batches.schema)) == list(range(count))
+    assert rows_read.value == 2 * count
+    last_names = {number % 3: str(number) for number in range(count)}
+    assert dict(stored.read().collect()) == {**last_names, 3: "start", 4: "start"}
+    assert merge_batch_by_batch(stored, batches) == []
+
+
 def test_a_cursor_load_stores_what_it_reports_and_a_new_run_finds_its_marks(spark, tmp_path):
     def changed(customer, day, **more):
         return {"customer_id": customer, "updated_at": datetime(2024, 8, day), **more}
