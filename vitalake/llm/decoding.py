@@ -19,8 +19,10 @@ Span = tuple[int, int]
 URL_ESCAPE = r"%[0-9A-Fa-f]{2}"
 
 # Backslash escapes, numeric character references, full-width forms of ASCII, and characters that show as nothing.
+# Inside a decoded layer the last two kinds are still UTF-8 bytes.
 UNICODE_ESCAPE = (
     r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[xX][0-9A-Fa-f]{1,5};|&#[0-9]{1,6};"
+    r"|\xc2\xad|[\xe2\xef][\x80-\xbf]{2}"
     "|[\uff01-\uff5e\\x00\u00ad\u200b-\u200d\u2060\ufeff]"
 )
 
@@ -86,7 +88,7 @@ def inner_layers(layer: Layer, max_length: int) -> Iterator[Layer]:
 
 def _escaped_stretches(text: str) -> list[Span]:
     """The words that hold escapes, with their context. Decoding only these keeps deep nesting in a long text cheap."""
-    escapes = [escape.start() for escape in re.finditer(f"{URL_ESCAPE}|{UNICODE_ESCAPE}", text)]
+    escapes = [escape.start() for escape in re.finditer(rf"(?:{URL_ESCAPE}|{UNICODE_ESCAPE})\S*", text, re.ASCII)]
     words = [word.span() for word in re.finditer(_WORD, text, re.ASCII)] if escapes else []
     stretches: list[Span] = []
     for position in escapes:
@@ -102,6 +104,8 @@ def _escaped_stretches(text: str) -> list[Span]:
 def _unescape(escape: str) -> str:
     if len(escape) == 1:
         return chr(ord(escape) - 0xFEE0) if "\uff01" <= escape <= "\uff5e" else ""
+    if not escape.isascii():
+        return escape.encode("latin-1").decode()
     is_decimal = escape.startswith("&#") and escape[2].isdigit()
     return chr(int(escape.strip("%\\&#uxX;"), 10 if is_decimal else 16))
 
