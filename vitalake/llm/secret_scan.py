@@ -59,8 +59,11 @@ class Secret(NamedTuple):
     encodings: list[str]
 
 
-def scan(text: str) -> list[Secret]:
-    """The secrets in one text, by start and then in the order of ``KINDS``."""
+def scan(text: str, whole_matches: bool = False) -> list[Secret]:
+    """The secrets in one text, by start and then in the order of ``KINDS``.
+
+    The span of an assignment covers its value; with ``whole_matches`` it starts at the name that is assigned to.
+    """
     allowance = EXPANSION_ALLOWANCE + EXPANSION_FACTOR * len(text)
     found: dict[tuple[str, int, int], list[str]] = {}
     worklist, seen = deque([Layer(text)]), set()
@@ -69,7 +72,7 @@ def scan(text: str) -> list[Secret]:
         for kind, pattern, min_length in DETECTORS:
             for match in re.finditer(pattern, layer.text, re.ASCII):
                 if len(match[1]) >= min_length:
-                    span, encodings = layer.trace(*match.span(1))
+                    span, encodings = layer.trace(*match.span(0 if whole_matches else 1))
                     found.setdefault((kind, *span), encodings)
         for inner in inner_layers(layer, allowance):
             span, encodings = inner.trace(0, len(inner.text))
@@ -95,13 +98,13 @@ def redact(text: str, placeholder: str = PLACEHOLDER) -> str:
     return "".join([*parts, text[done:]])
 
 
-def secrets_in(text: Column | str) -> Column:
+def secrets_in(text: Column | str, whole_matches: bool = False) -> Column:
     """The result of ``scan`` as an array of structs."""
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, encodings: array<string>>>")
     def secrets(texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.string())}
-        found = {row: scan(text) for row, text in _suspects(texts)}
+        found = {row: scan(text, whole_matches) for row, text in _suspects(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(pa.struct(fields)))
 
     return secrets(text)
