@@ -1,12 +1,14 @@
 """Running jobs under the conditions of large tables, and several at a time."""
 
+import io
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Makes small tables take the paths that large ones would, in a time zone with daylight saving.
 AS_IF_LARGE = {
@@ -29,6 +31,14 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Compute ``rows``, and add up from the final plan, to three digits each, the rows of all its shuffles."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def results_of_jobs(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
 ) -> dict[Callable, Future[pa.Table]]:

@@ -1,5 +1,7 @@
 """Round trips through export files and through an embedded database."""
 
+import gzip
+import json
 from datetime import date
 
 import pytest
@@ -34,6 +36,22 @@ def test_every_column_survives_an_export(spark, awkward_dir, tmp_path, as_if_lar
         assert_same_rows(export.read(name, table.schema), run_sql(awkward_dir, f"SELECT *, 4 AS load_id FROM {name}"))
 
 
+def test_json_lines_are_gzipped_into_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(500_001, numPartitions=1).selectExpr("id AS reading_id", "string(NULL) AS notes")
+    assert FileExport(spark, str(tmp_path), "jsonl").write("readings", rows, 0) == 500_001
+    packed = [path.read_bytes() for path in sorted(tmp_path.glob("readings/load_id=0/part-*"))]
+    first, second = map(gzip.decompress, packed)
+    assert (first.count(b"\n"), json.loads(second)) == (500_000, {"reading_id": 500_000, "notes": None})
+    assert len(packed[0]) < len(first) / 5
+
+
+def test_uncompressed_json_lines_stay_readable_beside_new_loads(spark, tmp_path):
+    export = FileExport(spark, str(tmp_path), "jsonl")
+    spark.range(2).write.json(f"{tmp_path}/numbers/load_id=0")
+    export.write("numbers", spark.range(2, 3), export.next_load_id())
+    assert sorted(export.read("numbers", "id bigint").collect()) == [(0, 0), (1, 0), (2, 1)]
+
+
 def test_exporting_again_doubles_nothing_and_leaves_other_loads_alone(spark, tmp_path):
     def files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}

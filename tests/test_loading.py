@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import frame, write_tables
+from tests.sessions import shuffled_rows
 from vitalake.loading import jobs
 from vitalake.loading.cursor import past_mark
 from vitalake.loading.extract import LoadError, Mode, load_and_record, load_tables
@@ -17,7 +18,7 @@ from vitalake.loading.log import load_log
 from vitalake.loading.merge import merge_batch_by_batch, merge_rows
 from vitalake.loading.selection import Order, Selection
 from vitalake.plain_sql import plain_sql
-from vitalake.sources.extracts import Extracts
+from vitalake.sources.extracts import Extracts, Snapshots
 from vitalake.sources.stored import MAX_CHANGE_SETS
 from vitalake.sources.warehouse import Warehouse
 from vitalake.tables import CUSTOMERS, PRESSURE, SOURCE_TABLES
@@ -76,6 +77,19 @@ def test_a_merge_writes_only_the_rows_that_change_the_table(spark):
     assert_same_rows(stored.read(), today.union(yesterday.where("customer_id = 0")))
 
 
+def test_a_lab_snapshot_loses_its_copies_without_being_shuffled_whole(spark, tmp_path):
+    def readings(ids, key="id", notes="first"):
+        return ids.selectExpr("'sodium_readings' AS table_name", f"bigint({key}) AS reading_id", f"'{notes}' AS notes")
+
+    few = spark.range(-2, 2)
+    labs = readings(spark.range(-10, 40_000)).union(readings(few)).union(readings(few, notes="other"))
+    labs = labs.union(readings(few, key="NULL"))
+    labs.write.parquet(f"{tmp_path}/lab_readings_snapshot.parquet")
+    snapshot = Snapshots(Extracts(spark, str(tmp_path))).read("sodium_readings")
+    assert 0 < shuffled_rows(snapshot) < 4000
+    assert_same_rows(snapshot, labs.drop("table_name").distinct())
+
+
 def test_without_a_mark_every_row_is_taken(spark):
     rows = frame(spark, "customers", [{"customer_id": 1}, {"customer_id": 2, "updated_at": datetime(2024, 1, 1)}])
     assert past_mark(CUSTOMERS, rows.where("customer_id = 1"), rows).count() == 2

@@ -22,6 +22,9 @@ _MICROSECONDS = {
 # By default Spark turns a damaged line into a row of nulls.
 _STRICT = {"mode": "FAILFAST"}
 
+# Every line of JSON repeats all column names. A gzip file cannot be split for reading, so none may grow large.
+_GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -34,7 +37,7 @@ class FileFormat:
 
 FORMATS = {
     "parquet": FileFormat("parquet"),
-    "jsonl": FileFormat("json", {**_MICROSECONDS, "ignoreNullFields": "false"}, _STRICT),
+    "jsonl": FileFormat("json", {**_MICROSECONDS, **_GZIPPED, "ignoreNullFields": "false"}, _STRICT),
     "csv": FileFormat(
         "csv",
         {
