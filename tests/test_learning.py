@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
 from tests.made_up import write_tables
+from tests.sessions import shuffled_rows
 from vitalake.learning import diabetes, jobs, patients, registry, systolic
+from vitalake.operators import neighbours
+from vitalake.operators.frames import Steps
 from vitalake.operators.kmeans import kmeans
 from vitalake.operators.neighbours import nearest_neighbours
 from vitalake.plain_sql import plain_sql
@@ -70,6 +73,21 @@ def test_refinement_makes_up_for_a_poor_start_on_many_clustered_points(spark):
     assert (found.distance <= fifth[found.id] + 1e-9).mean() >= 0.97
 
 
+def test_neighbours_do_not_depend_on_regions_and_no_step_shuffles_every_candidate(spark, monkeypatch):
+    points = as_points(spark, np.random.default_rng(4).normal(size=(1000, 6)))
+    in_one_region = sorted(nearest_neighbours(points, 6, 5, stretch=128).collect())
+    shuffled, save = [], Steps.save
+
+    def measured_save(steps, rows):
+        shuffled.append(shuffled_rows(rows))
+        return save(steps, rows)
+
+    monkeypatch.setattr(Steps, "save", measured_save)
+    monkeypatch.setattr(neighbours, "REGION", 50)
+    assert sorted(nearest_neighbours(points, 6, 5, stretch=128).collect()) == in_one_region
+    assert 0 < max(shuffled) < 40 * 1000
+
+
 def test_copies_of_a_point_are_each_others_neighbours(spark, as_if_large):
     vectors = [*[(0, 0)] * 400, *np.random.default_rng(0).normal(size=(400, 2))]
     found = nearest_neighbours(as_points(spark, vectors), 2, 5, stretch=60).toPandas()

@@ -6,6 +6,8 @@ A neighbour that one curve cuts off is mostly found on another. The lists are th
 neighbours until they settle, as in Dong et al., "Efficient K-Nearest Neighbor Graph Construction" (2011). Work and
 shuffle grow linearly, and no stretch is larger than the others however the points cluster or repeat.
 
+Pairs are formed, measured and mostly rejected inside tasks; the shuffles carry a point's list as one row.
+
 The functions sent to executors are nested, so that they travel by value and need only NumPy and Arrow there.
 """
 
@@ -25,6 +27,9 @@ CURVES, STRETCH = 6, 512
 SETTLED = 0.01
 """The lists have settled once a pass replaces at most this share of the wanted neighbours."""
 
+REGION = 4096
+"""This many points in a row on the first curve pass on their lists in one task. It never affects the result."""
+
 _SPARE_NEIGHBOURS = 5
 _BITS_PER_AXIS = 20
 _GRID_RADIUS = 64
@@ -44,10 +49,14 @@ def nearest_neighbours(
     placed = running_totals(on_curves, ["curve"], ["spot", "id"], {"position": F.lit(1)})
     stretches_per_point = math.ceil(total / stretch) / max(total, 1)
     placed = placed.withColumn("stretch", F.floor((F.col("position") - 1) * stretches_per_point))
+    on_first_curve = placed.where("curve = 0").groupBy("id", "vector")
     with Steps() as steps:
+        homes = steps.save(on_first_curve.agg(F.expr(f"min(position) div {REGION} AS home")))
         lists, replaced = steps.save(_best_lists(_within_stretches(placed, dimensions, width), width)), math.inf
         while replaced > SETTLED * count * total:
-            earlier, lists = lists, steps.save(_best_lists(_with_second_neighbours(lists, points), width))
+            known = lists.selectExpr("id", "nearest.neighbour", "nearest.distance", "false AS is_new")
+            nearer = _nearer_second_neighbours(_in_regions(lists, homes, width), dimensions, width)
+            earlier, lists = lists, steps.save(_best_lists(known.union(nearer), width))
             steps.discard(earlier)
             replaced = lists.select(F.inline(F.slice("nearest", 1, count))).where("is_new").count()
         wanted = F.expr(f"sort_array(transform(slice(nearest, 1, {count}), one -> (one.distance, one.neighbour)))")
@@ -56,26 +65,62 @@ def nearest_neighbours(
 
 
 def _best_lists(candidates: DataFrame, width: int) -> DataFrame:
-    """For each ``id`` the ``nearest`` distinct candidates. A new one gets in only by being strictly nearer."""
+    """For each ``id`` the ``nearest`` distinct candidates. A new one gets in only by being strictly nearer.
+
+    Each row of ``candidates`` holds several, as the arrays ``neighbour`` and ``distance``, and is shuffled as it is.
+    """
+    pairs = candidates.repartition("id").select("id", "is_new", F.inline(F.arrays_zip("neighbour", "distance")))
     # Ties go by a hash of the pair, or all copies of a point would list the same few.
     ranked = "struct(distance, is_new, hash(id, neighbour) AS lot, neighbour)"
-    distinct = candidates.groupBy("id", "neighbour").agg(*(F.min(name).alias(name) for name in ("distance", "is_new")))
+    distinct = pairs.groupBy("id", "neighbour").agg(*(F.min(name).alias(name) for name in ("distance", "is_new")))
     return distinct.groupBy("id").agg(F.expr(f"slice(sort_array(collect_list({ranked})), 1, {width}) AS nearest"))
 
 
-def _with_second_neighbours(lists: DataFrame, points: DataFrame) -> DataFrame:
-    """The listed pairs, and as new candidates the neighbours of all whom a point lists or is listed by."""
-    known = lists.select("id", F.inline("nearest")).select("id", "neighbour", "distance", F.lit(False).alias("is_new"))
-    contacts = known.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, contact)")
-    offers = lists.selectExpr("id AS contact", "array_append(nearest.neighbour, id) AS offered")
-    gathered = lookup(contacts, offers, ["contact"]).groupBy("id").agg(F.collect_list("offered").alias("offers"))
-    pairs = gathered.join(points, "id").selectExpr(
-        "id", "vector", "explode(array_remove(array_distinct(flatten(offers)), id)) AS neighbour"
-    )
-    others = points.selectExpr("id AS neighbour", "vector AS other")
-    distance = "sqrt(aggregate(zip_with(vector, other, (a, b) -> (a - b) * (a - b)), 0D, (s, term) -> s + term))"
-    measured = lookup(pairs, others, ["neighbour"], probe=known)
-    return known.union(measured.selectExpr("id", "neighbour", distance, "true"))
+def _in_regions(lists: DataFrame, homes: DataFrame, width: int) -> DataFrame:
+    """Each point with its list, once for its home ``region`` and once for every other in which it has a contact.
+
+    Its contacts are all whom it lists or is listed by, and its ``reach`` is the distance that a candidate must beat.
+    """
+    links = lists.join(homes, "id").selectExpr("id", "home", "explode(nearest.neighbour) AS neighbour")
+    others = homes.selectExpr("id AS neighbour", "home AS other_home")
+    links = lookup(links, others, ["neighbour"], probe=lists.select(F.inline("nearest"))).where("home != other_home")
+    visits = links.selectExpr("stack(2, id, other_home, neighbour, home) AS (id, region)")
+    abroad = visits.groupBy("id").agg(F.collect_set("region").alias("regions"))
+    reach = f"coalesce(get(nearest.distance, {width - 1}), double('Infinity')) AS reach"
+    members = lists.selectExpr("id", "nearest.neighbour AS listed", reach).join(homes, "id").join(abroad, "id", "left")
+    region = "explode(array_append(coalesce(regions, array()), home)) AS region"
+    return members.selectExpr("id", "vector", "listed", "reach", "home", region)
+
+
+def _nearer_second_neighbours(in_regions: DataFrame, dimensions: int, width: int) -> DataFrame:
+    """As new candidates, those neighbours of a point's contacts that are within its reach and not yet on its list."""
+
+    def search(members: pa.Table) -> pa.Table:
+        members, size = members.sort_by("id"), len(members)
+        ids, reach, home, region = (members[name].to_numpy() for name in ("id", "reach", "home", "region"))
+        vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(size, dimensions)
+        lists, own, is_home = members["listed"].combine_chunks(), np.arange(size), home == region
+
+        # Lists as row numbers. A point's own number pads its list, and stands in for neighbours that are not here.
+        named = ids[:, None].repeat(width + 1, axis=1)
+        named[np.arange(width + 1) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+        found = ids.searchsorted(named).clip(max=size - 1)
+        listed = np.where(ids[found] == named, found, own[:, None])
+
+        # A pair of rows is one number. Each contact offers its list only at home, where all on it are present.
+        one, other = own.repeat(width + 1), listed.ravel()
+        known, reverse = one * size + other, other * size + one
+        asker, contact = np.divmod(np.union1d(known[is_home[other]], reverse[is_home[one]]), size)
+        offered, origins = listed[contact], vectors[asker]
+        distances = np.column_stack([np.linalg.norm(origins - vectors[rows], axis=1) for rows in offered.T])
+        is_nearer = distances < reach[asker, None]
+        pairs, first = np.unique((asker[:, None] * size + offered)[is_nearer], return_index=True)
+        is_new = ~np.isin(pairs, known)
+        point, neighbour = np.divmod(pairs[is_new], size)
+        return pa.table({"id": ids[point], "other": ids[neighbour], "distance": distances[is_nearer][first[is_new]]})
+
+    nearer = in_regions.groupBy("region").applyInArrow(search, "id bigint, other bigint, distance double")
+    return nearer.selectExpr("id", "array(other) AS neighbour", "array(distance) AS distance", "true AS is_new")
 
 
 def _within_stretches(placed: DataFrame, dimensions: int, count: int) -> DataFrame:
@@ -89,10 +134,12 @@ def _within_stretches(placed: DataFrame, dimensions: int, count: int) -> DataFra
         wanted = min(count, len(ids) - 1)
         best = np.argpartition(remoteness, wanted, axis=1)[:, :wanted]
         distances = np.linalg.norm(vectors[:, None] - vectors[best], axis=2)
-        return pa.table({"id": ids.repeat(wanted), "neighbour": ids[best].ravel(), "distance": distances.ravel()})
+        starts = pa.array(np.arange(len(ids) + 1) * wanted, pa.int32())
+        lists = (pa.ListArray.from_arrays(starts, values.ravel()) for values in (ids[best], distances))
+        return pa.table([ids, *lists], ["id", "neighbour", "distance"])
 
-    candidates = placed.groupBy("curve", "stretch").applyInArrow(search, "id bigint, neighbour bigint, distance double")
-    return candidates.withColumn("is_new", F.lit(True))
+    schema = "id bigint, neighbour array<bigint>, distance array<double>"
+    return placed.groupBy("curve", "stretch").applyInArrow(search, schema).withColumn("is_new", F.lit(True))
 
 
 def _spot_on_curve(dimensions: int, curves: int, seed: int) -> Column:
