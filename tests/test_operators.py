@@ -16,7 +16,7 @@ from vitalake.operators import hot_keys, spelling
 from vitalake.operators.components import connected_components
 from vitalake.operators.differences import changed_rows, differing_keys
 from vitalake.operators.frames import Steps, small_table
-from vitalake.operators.frequent import frequent_values, have_repeats
+from vitalake.operators.frequent import count_matches, frequent_values, have_repeats
 from vitalake.operators.keyed import latest_per_key, upsert
 from vitalake.operators.lookup import lookup
 from vitalake.operators.narrowing import narrow_to
@@ -163,6 +163,21 @@ def test_repeats_are_found_at_every_place_of_a_bitmap(spark):
     assert have_repeats([*columns, spark.range(0)]) == [*map(bool, additions), False]
 
 
+@pytest.mark.parametrize(
+    ("mine", "theirs", "counts"),
+    [
+        ([*range(-70, 70), -(2**63), 2**63 - 1, None, None], [*range(-1, 200), 2**63 - 1, None], (144, 72)),
+        ([1, 1, 2], [1], (3, 2)),
+        ([1, 2], [1, 1, 1], (4, 3)),
+        ([1], [], (1, 0)),
+        ([], [1], (0, 0)),
+    ],
+)
+def test_matches_are_counted_as_a_left_join_counts_them(spark, mine, theirs, counts):
+    rows, others = (small_table(spark, [(key,) for key in keys], "k bigint") for keys in (mine, theirs))
+    assert count_matches(rows, others, ["k"]) == counts
+
+
 def test_upsert_replaces_whole_rows_and_widens(spark):
     target = small_table(spark, [(1, "old"), (2, "old"), (None, "old")], "k int, v string")
     delivered = [(1, "new", 1), (1, None, 2), (3, "new", None), (None, "new", 1)]

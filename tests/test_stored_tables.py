@@ -7,6 +7,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows
+from tests.sessions import shuffled_rows
 from vitalake.operators.frames import materialize, small_table
 from vitalake.session import concurrently, shared_folder
 from vitalake.sources import stored
@@ -176,3 +178,12 @@ def test_plain_sql_reads_what_the_table_holds(spark, reopen, rows):
     table.upsert(rows(a=2, d=2).withColumn("added", F.lit("x")))
     table.remove(rows(b=None, d=None))
     assert sorted(spark.sql(table.as_sql()).collect()) == [("a", 2, "x"), ("c", 1, None)]
+
+
+def test_plain_sql_shuffles_only_the_rows_that_changes_touch(spark, reopen, as_if_large):
+    table = reopen()
+    table.replace(spark.range(20_000).selectExpr("nullif(id div 2, 0) AS k", "'old' AS v"))
+    table.upsert(spark.range(0, 10_100, 100).selectExpr("int(nullif(id, 0)) AS k", "'new' AS v"))
+    table.remove(spark.range(99, 102).toDF("k"))
+    assert_same_rows(spark.sql(table.as_sql()), table.read())
+    assert 0 < shuffled_rows(spark.sql(table.as_sql())) < 1000

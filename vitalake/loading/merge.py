@@ -7,6 +7,7 @@ from vitalake.loading.batches import batch_label, batch_numbers, one_batch
 from vitalake.loading.log import LOADED, TableLoad
 from vitalake.operators.differences import IS_NEW, IS_UPDATED, changed_rows
 from vitalake.operators.frames import Steps, named
+from vitalake.operators.frequent import count_matches
 from vitalake.sources.stored import StoredTable
 from vitalake.tables import BATCH, VERSION
 
@@ -22,8 +23,7 @@ def replace_rows(name: str, stored: StoredTable, rows: DataFrame) -> TableLoad:
     count = written.get["rows"]
     if before is None:
         return TableLoad(name, LOADED, count, inserted=count, updated=0, removed=0)
-    now = stored.read().select(*stored.keys, F.lit(True).alias("kept"))
-    size, kept = before.join(now, list(stored.keys), "left").agg(F.count("*"), F.count(now["kept"])).first()
+    size, kept = count_matches(before, stored.read(), stored.keys)
     return TableLoad(name, LOADED, count, inserted=count - kept, removed=size - kept)
 
 
